@@ -34,6 +34,11 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT_PATTERN), F.timestamp_seconds(seconds))
 
 
+def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+    """The elapsed seconds, with their fraction. Subtracting instants would follow local clocks."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     days = F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY)

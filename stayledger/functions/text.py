@@ -54,6 +54,11 @@ def html_escape(text: Column) -> Column:
     return text
 
 
+def markdown_escape(text: Column | str) -> Column:
+    """Make text safe within one line of Markdown."""
+    return F.regexp_replace(single_line(text), r"[\\`*_\[\]<>|#]", r"\\$0")
+
+
 def unbroken_base64(text: Column) -> Column:
     """Padded Base64 of the UTF-8 bytes, without the line breaks that Spark adds to long values."""
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"), F.lit(""))

@@ -34,6 +34,30 @@ def host_backfill(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def host_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """List the stored host ids and names that the latest lookup contradicts.
+
+    Backfilling never overwrites them, so a listing that changed hands shows up only here.
+    """
+    data = Datasets(spark, source)
+    found = hosts.latest_hosts(data.details).select(
+        "listing_id", "lookup_id", F.struct(*hosts.HOST_COLUMNS).alias("found")
+    )
+    comparisons = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("stored_value"),
+            F.col("found")[name].alias("found_value"),
+        )
+        for name in hosts.HOST_COLUMNS
+    ]
+    return (
+        data.stored.join(found, "listing_id")
+        .select("listing_id", "city", "lookup_id", F.inline(F.array(*comparisons)))
+        .where(F.col("stored_value") != F.col("found_value"))
+    )
+
+
 def host_lookup_worklist(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.containment import points_in_polygons
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import skew_join, with_group_totals
 from stayledger.algorithms.ranking import first_per_key
 from stayledger.algorithms.spelling import edit_distance_join
 from stayledger.algorithms.subtotals import subtotals
@@ -18,7 +18,7 @@ from stayledger.functions.addresses import (
     tidy,
     tidy_street_name,
 )
-from stayledger.operators import parcels, permits
+from stayledger.operators import parcels, permits, registry
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
@@ -94,6 +94,31 @@ def unused_permits(
     return listed.join(data.stored.select(*ADDRESS).distinct(), list(ADDRESS), "left_anti")
 
 
+def permit_renewals(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each of a city's permit lists with its previous one: renewed, added and lapsed.
+
+    A year for which the city has no list is skipped over, not taken for a year without permits.
+    """
+    listed = Datasets(spark, source).raw("permits").where(permits.has_address()).distinct()
+    year = F.col("permit_year")
+    by_city, by_address = (Window.partitionBy(*key).orderBy(year) for key in (["city"], ADDRESS))
+    flows = (
+        listed.withColumn("listed_before", F.lag(year).over(by_address))
+        .groupBy("city", year, "listed_before")
+        .count()
+        .withColumn(
+            "previous_year", F.max(year).over(by_city.rangeBetween(Window.unboundedPreceding, -1))
+        )
+    )
+    renewed = F.when(F.col("listed_before") == F.col("previous_year"), F.col("count")).otherwise(0)
+    return (
+        flows.groupBy("city", year, "previous_year")
+        .agg(F.sum("count").alias("n_addresses"), F.sum(renewed).alias("n_renewed"))
+        .withColumn("n_added", F.col("n_addresses") - F.col("n_renewed"))
+        .withColumn("n_lapsed", F.lag("n_addresses", 1, 0).over(by_city) - F.col("n_renewed"))
+    )
+
+
 def permit_near_matches(
     spark: SparkSession,
     source: Source,
@@ -159,6 +184,39 @@ def permit_zone_flags(
     )
 
 
+def enforcement_worklist(
+    spark: SparkSession, source: Source, *, permit_year: int = DEFAULT_PERMIT_YEAR
+) -> DataFrame:
+    """List the addresses that are advertised right now inside a permit zone without a permit.
+
+    Uses the merged registry with all hand edits. A listing is advertised if it was last seen on
+    its city's latest such date. Addresses are tidied on both sides, so that nobody is written to
+    over case, spaces or a spelled-out suffix.
+    """
+    data = Datasets(spark, source)
+    tidied = {"street_number": tidy("street_number"), "street_name": tidy_street_name("street_name")}
+    edited = registry.apply_edits(data.merged, data.raw("registry_edits")).withColumns(tidied)
+    listings = checkpointed(
+        edited.select("listing_id", *ADDRESS, "lat", "lon", "last_seen", "review_count")
+    )
+    advertised = with_group_totals(listings, ["city"], F.max("last_seen").alias("latest")).where(
+        (F.col("last_seen") == F.col("latest")) & is_addressed() & is_located()
+    )
+    permitted = permits.permitted_addresses(data.raw("permits"), permit_year).withColumns(tidied)
+    unpermitted = skew_join(advertised, permitted.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
+    return (
+        points_in_polygons(unpermitted, data.boundaries("permit_zone"), "boundary_id")
+        .drop("boundary_id")
+        .distinct()
+        .groupBy(*ADDRESS, "last_seen")
+        .agg(
+            F.count("*").alias("n_listings"),
+            F.min("listing_id").alias("first_listing_id"),
+            F.sum(F.coalesce("review_count", F.lit(0))).alias("total_reviews"),
+        )
+    )
+
+
 def address_match_audit(
     spark: SparkSession, source: Source, *, permit_year: int = DEFAULT_PERMIT_YEAR
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import skew_join, with_group_totals
 from stayledger.algorithms.ranking import numbered
-from stayledger.functions.text import single_line
+from stayledger.functions.text import blanks_to_nulls, single_line
 from stayledger.operators import pages, registry
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.operators.registry import LISTING_COLUMNS
@@ -32,6 +32,35 @@ def registry_load(spark: SparkSession, source: Source, output: str | None = None
     return out.save("stored_registry", registry.load_listings(rows))
 
 
+def registry_issues(spark: SparkSession, source: Source) -> DataFrame:
+    """List by line what is wrong in the stored registry, so that it can be put right by hand.
+
+    The `issue` is `no_id`, `superseded` by a later line of the same id, `half_address`, or
+    `unreadable_<column>`; `detail` is the offending text or the number of the later line.
+    """
+    rows = Datasets(spark, source).raw("registry_rows")
+    rows = rows.withColumns(blanks_to_nulls("listing_id", "street_number", "street_name"))
+    line = ["line_no", "city", "listing_id"]
+    number, name, last_line = F.col("street_number"), F.col("street_name"), F.col("last_line")
+    checks = {
+        "no_id": (F.col("listing_id").isNull(), F.lit(None)),
+        "superseded": (F.col("line_no") < last_line, last_line),
+        "half_address": (number.isNull() != name.isNull(), F.coalesce(number, name)),
+    }
+    findings = [
+        F.when(fails, F.struct(F.lit(issue).alias("issue"), detail.cast("string").alias("detail")))
+        for issue, (fails, detail) in checks.items()
+    ]
+    unreadable = registry.unreadable_cells(rows).select(
+        *line, F.concat(F.lit("unreadable_"), "column_name"), "cell"
+    )
+    return (
+        with_group_totals(rows, ["listing_id"], F.max("line_no").alias("last_line"))
+        .select(*line, F.inline(F.array_compact(F.array(*findings))))
+        .union(unreadable)
+    )
+
+
 def registry_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Upsert the search results into the stored registry, keeping all that was entered by hand.
 

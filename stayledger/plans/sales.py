@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join
-from stayledger.algorithms.ranking import exact_medians, first_per_key
+from stayledger.algorithms.ranking import exact_medians, first_per_key, numbered
 from stayledger.algorithms.subtotals import subtotals
 from stayledger.functions.addresses import ADDRESS, is_addressed, street_key
 from stayledger.functions.dates import utc_date
@@ -50,6 +50,15 @@ def latest_parcel_sales(
     return sales.latest_sales(Datasets(spark, source).sales, cutoff)
 
 
+def parcel_deed_history(spark: SparkSession, source: Source) -> DataFrame:
+    """List all deeds of each parcel, latest first, to show why a sale counts as the latest.
+
+    `deed_no` is 1 for the deciding deed and `n_deeds` for the oldest; undated deeds come last.
+    """
+    deeds = Datasets(spark, source).sales.select(*sales.SALE_COLUMNS)
+    return numbered(deeds, sales.PARCEL, sales.latest_first(), "deed_no", size="n_deeds")
+
+
 def parcel_resales(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each priced sale with the parcel's previous one, to show holding times and gains."""
     return sales.resales(Datasets(spark, source).sales)

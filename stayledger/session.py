@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied wherever the cluster and the caller have not chosen otherwise.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,8 +34,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,8 +44,12 @@ def build_session(
     builder = SparkSession.builder.appName("stayledger")
     if master:
         builder = builder.master(master)
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
-    return builder.config(map=chosen).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    apply_required_settings(spark)
+    return spark
 
 
 def apply_required_settings(spark: SparkSession) -> None:
@@ -71,6 +80,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block; lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan out over all cores before costly parsing, if it is too small to fill them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
