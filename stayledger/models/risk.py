@@ -70,9 +70,7 @@ def delisting_model(
     `current_to`: review growth, age and missed runs. Writes `gone_model` and `gone_quality`.
     """
     run_date, count = F.col("run_date"), F.col("review_count")
-    snapshots = checkpointed(
-        Datasets(spark, source).snapshots.select("listing_id", run_date, "city", "room_type", count)
-    )
+    snapshots = checkpointed(Datasets(spark, source).snapshots("city", "room_type", "review_count"))
     past = snapshots.where(run_date <= current_to)
     counted_on = F.when(count.isNotNull(), run_date)
     current = last_per_key(

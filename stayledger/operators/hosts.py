@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.ranking import last_per_key
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.dates import utc_date
 from stayledger.functions.documents import parse_any, parse_object
 from stayledger.functions.text import blank_to_null, unbroken_base64
@@ -53,16 +54,14 @@ def parse_details(details: DataFrame) -> DataFrame:
         .when(parse_any("body").isNotNull(), "no_detail_page")
         .otherwise("not_json")
     )
-    extracted = F.struct(
-        status.alias("status"),
-        blank_to_null(overview.loggingData.eventData.pdpContext.hostId).alias("host_id"),
-        blank_to_null(host_card.section.cardData["name"]).alias("host_name"),
-        F.when(page.isNull(), F.col("body")).alias("body"),
-    )
-    # Filters cannot pass a generator; pushed below it, each would parse the body once more.
-    return details.withColumn("response", parse_object("body", RESPONSE_FIELDS)).select(
-        "lookup_id", "listing_id", "fetched_at", F.inline(F.array(extracted))
+    extracted = computed_once(
+        status=status,
+        host_id=blank_to_null(overview.loggingData.eventData.pdpContext.hostId),
+        host_name=blank_to_null(host_card.section.cardData["name"]),
+        body=F.when(page.isNull(), F.col("body")),
     )
+    responses = details.withColumn("response", parse_object("body", RESPONSE_FIELDS))
+    return responses.select("lookup_id", "listing_id", "fetched_at", extracted)
 
 
 def broken_responses(parsed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.ranking import last_per_key
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.documents import as_number, parse_any, parse_expected
 from stayledger.functions.geo import valid_latitude, valid_longitude
 from stayledger.functions.text import blank_to_null
@@ -91,7 +92,7 @@ def _with_results(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse each page of a table or stream once, dropping repeated deliveries.
+    """Parse and validate each row of a table or stream of search pages.
 
     Adds `status`, `n_results` and, for good pages, `next_cursor` and the array `listings` of
     results in the searched city. Only bad pages keep their `body`, so raw text is not shuffled.
@@ -124,19 +125,25 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .withColumn("status", status)
         .select(
             *(name for name in pages.columns if name != "body"),
-            F.when(~is_ok(), F.col("body")).alias("body"),
-            "status",
-            "n_results",
-            F.when(is_ok(), F.col("next_cursor")).alias("next_cursor"),
-            F.when(is_ok(), F.col("listings")).alias("listings"),
+            computed_once(
+                body=F.when(~is_ok(), F.col("body")),
+                status=F.col("status"),
+                n_results=F.col("n_results"),
+                next_cursor=F.when(is_ok(), F.col("next_cursor")),
+                listings=F.when(is_ok(), F.col("listings")),
+            ),
         )
-        .dropDuplicates(["fetch_id"])
     )
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. This costs a shuffle, which only results that count rows need."""
+    return pages.dropDuplicates(["fetch_id"])
+
+
 def bad_pages(parsed: DataFrame) -> DataFrame:
-    """The pages that failed validation, whole, with their status."""
-    return parsed.where(~is_ok()).drop("listings", "next_cursor")
+    """The pages that failed validation, whole and each once, with their status."""
+    return distinct_pages(parsed.where(~is_ok()).drop("listings", "next_cursor"))
 
 
 def sightings(parsed: DataFrame, *page_columns: str) -> DataFrame:
@@ -156,11 +163,12 @@ def sightings(parsed: DataFrame, *page_columns: str) -> DataFrame:
     )
 
 
-def snapshots(seen: DataFrame) -> DataFrame:
-    """One row per run and listing, taken whole from the run's last sighting of it."""
+def snapshots(seen: DataFrame, *columns: str) -> DataFrame:
+    """One row per run and listing, with `columns` from the last of the run's `n_sightings`."""
     keys = ("run_date", "listing_id")
-    last = last_per_key(seen, keys, SIGHTING_ORDER, F.count("*").alias("n_sightings"))
-    return last.select(*keys, "city", *ADVERTISED_COLUMNS, "n_sightings")
+    last = F.max_by(F.struct(*columns), F.struct(*SIGHTING_ORDER[1:])).alias("last")
+    counted = seen.groupBy(*keys).agg(last, F.count("*").alias("n_sightings"))
+    return counted.select(*keys, "last.*", "n_sightings")
 
 
 def latest_sightings(seen: DataFrame) -> DataFrame:

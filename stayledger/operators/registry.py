@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.ranking import last_per_key
 from stayledger.functions import cells
 from stayledger.functions.addresses import ASSESSOR_ADDRESS, is_addressed, is_located, street_key
 from stayledger.functions.geo import valid_latitude, valid_longitude
@@ -59,9 +58,10 @@ def typed_cells(rows: DataFrame) -> DataFrame:
 
 def load_listings(rows: DataFrame) -> DataFrame:
     """One typed row per listing, taken whole from its last line, with its number of lines."""
-    n_rows = F.count("*").alias("n_rows")
-    current = last_per_key(rows.where(_has_id()), ["listing_id"], ["line_no"], n_rows)
-    return typed_cells(current).select(*LISTING_COLUMNS, "n_rows")
+    # Line numbers are unique, so cells can be picked one by one, and unused ones are never read.
+    last_cells = [F.max_by(name, "line_no").alias(name) for name in LISTING_COLUMNS[1:]]
+    by_listing = rows.where(_has_id()).groupBy("listing_id")
+    return typed_cells(by_listing.agg(*last_cells, F.count("*").alias("n_rows")))
 
 
 def merge_sightings(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.ranking import first_per_key
 from stayledger.functions.addresses import ADDRESS
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.dates import parse_instant, utc_date, utc_midnight
 from stayledger.functions.text import blank_to_null, blanks_to_nulls
 
@@ -29,9 +30,8 @@ def typed_sales(deeds: DataFrame) -> DataFrame:
         .otherwise("unreadable")
     )
     keys = blanks_to_nulls("parcel_number", "street_number", "street_name")
-    # Filters cannot pass a generator; pushed below it, each would parse the date once more.
-    sold_at = F.explode(F.array(parse_instant(F.col("sale_date"))))
-    return deeds.withColumn("sold_at", sold_at).withColumns({**keys, "date_status": date_status})
+    dated = deeds.select("*", computed_once(sold_at=parse_instant(F.col("sale_date"))))
+    return dated.withColumns({**keys, "date_status": date_status})
 
 
 def unreadable_deeds(deeds: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.documents import STRICT_JSON, parse_object
 from stayledger.functions.text import blank_to_null
 
@@ -43,9 +44,9 @@ def _is_ring(positions: Column) -> Column:
     return _at_least(4, _is_position)(positions) & (F.slice(first, 1, 2) == F.slice(last, 1, 2))
 
 
-def _if_sound(name: str, is_sound: Callable[[Column], Column]) -> Column:
-    # Filters cannot pass a generator; pushed below it, each would parse the text once more.
-    return F.explode(F.array(F.when(is_sound(F.col(name)), F.col(name))))
+def _sound_parts(is_sound: Callable[[Column], Column]) -> Column:
+    """The column `parts` if it has any and they all pass `is_sound`, otherwise null."""
+    return F.when(_at_least(1, is_sound)(F.col("parts")), F.col("parts"))
 
 
 def parse_boundaries(boundaries: DataFrame) -> DataFrame:
@@ -56,11 +57,11 @@ def parse_boundaries(boundaries: DataFrame) -> DataFrame:
     """
     return (
         boundaries.withColumn("geometry", parse_object("geojson", GEOMETRY_FIELDS))
-        .withColumn("polygons", parts(F.col("geometry"), "Polygon"))
-        .withColumn("polygons", _if_sound("polygons", _at_least(1, _at_least(1, _is_ring))))
+        .withColumn("parts", parts(F.col("geometry"), "Polygon"))
+        .select("*", computed_once(polygons=_sound_parts(_at_least(1, _is_ring))))
         .withColumn("is_valid", F.col("polygons").isNotNull())
         .withColumn("geojson", F.when(~F.col("is_valid"), F.col("geojson")))
-        .drop("geometry")
+        .drop("geometry", "parts")
     )
 
 
@@ -96,8 +97,8 @@ def parse_street_layers(layers: DataFrame) -> DataFrame:
         )
         .select("*", F.posexplode_outer("features").alias("feature_idx", "feature"))
         .where(F.col("feature_idx").isNotNull() | ~F.col("is_readable"))
-        .withColumn("lines", parts(feature["geometry"], "LineString"))
-        .withColumn("lines", _if_sound("lines", _at_least(1, _at_least(2, _is_position))))
+        .withColumn("parts", parts(feature["geometry"], "LineString"))
+        .select("*", computed_once(lines=_sound_parts(_at_least(2, _is_position))))
         .select(
             "layer_id",
             "feature_idx",

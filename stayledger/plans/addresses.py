@@ -95,9 +95,8 @@ def coordinate_offsets(
     """
     data = Datasets(spark, source)
     stored, shown = Point.named(), Point.named("shown_")
-    positions = data.snapshots.where(is_located()).select(
-        "listing_id", "run_date", *stored.aliased("shown_")
-    )
+    positions = data.snapshots("lat", "lon").where(is_located())
+    positions = positions.select("listing_id", "run_date", *stored.aliased("shown_"))
     verdict = (
         F.when((stored.lat == shown.lat) & (stored.lon == shown.lon), "uncorrected")
         .when(F.col("offset_m") > suspect_m, "suspect")

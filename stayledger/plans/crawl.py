@@ -87,9 +87,9 @@ def listing_snapshots(
     saved_pages = Datasets(spark, source).raw("search_pages")
     if run_date:
         saved_pages = saved_pages.where(F.col("run_date") == run_date)
-    seen = pages.sightings(pages.parse_pages(spread(saved_pages, "fetch_id")))
-    table = Output(spark, output).partitioned_table("snapshots", "run_date")
-    return table.write(pages.snapshots(seen))
+    parsed = pages.distinct_pages(pages.parse_pages(spread(saved_pages, "fetch_id")))
+    snapshots = pages.snapshots(pages.sightings(parsed), "city", *pages.ADVERTISED_COLUMNS)
+    return Output(spark, output).partitioned_table("snapshots", "run_date").write(snapshots)
 
 
 def search_resume_worklist(

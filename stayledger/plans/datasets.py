@@ -35,19 +35,23 @@ class Datasets:
         return self.stored.where(is_located())
 
     @cached_property
-    def pages(self) -> DataFrame:
-        """The search pages, parsed and validated."""
+    def deliveries(self) -> DataFrame:
+        """The search pages, parsed and validated, as often as they were delivered."""
         return pages.parse_pages(spread(self.raw("search_pages"), "fetch_id"))
 
     @cached_property
-    def sightings(self) -> DataFrame:
-        """Every sighting of a listing on a good page."""
-        return pages.sightings(self.pages)
+    def pages(self) -> DataFrame:
+        """The parsed search pages, each once."""
+        return pages.distinct_pages(self.deliveries)
 
     @cached_property
-    def snapshots(self) -> DataFrame:
-        """One row per run and listing."""
-        return pages.snapshots(self.sightings)
+    def sightings(self) -> DataFrame:
+        """The sightings on all deliveries: good for firsts, lasts and sets, but not for counts."""
+        return pages.sightings(self.deliveries)
+
+    def snapshots(self, *columns: str) -> DataFrame:
+        """One row per run and listing, with the given columns of the run's last sighting."""
+        return pages.snapshots(self.sightings, *columns).drop("n_sightings")
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.subtotals import subtotals
-from stayledger.operators import history
+from stayledger.operators import history, pages
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source
@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 
 
 def _presence(data: Datasets) -> DataFrame:
-    return checkpointed(data.snapshots.select("city", "listing_id", "run_date"))
+    return checkpointed(data.snapshots("city"))
 
 
 def listing_activity_spells(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,8 +44,8 @@ def listing_change_history(
     """
     table = Output(spark, output).table("change_history")
     known = table.read() if table.exists() and not rebuild else None
-    extended = history.extend_versions(known, Datasets(spark, source).snapshots)
-    return table.write(extended).drop("last_run")
+    snapshots = Datasets(spark, source).snapshots(*history.TRACKED_COLUMNS)
+    return table.write(history.extend_versions(known, snapshots)).drop("last_run")
 
 
 def review_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,7 +61,8 @@ def review_activity(spark: SparkSession, source: Source) -> DataFrame:
     previous_count = F.lag(count).over(Window.partitionBy("listing_id").orderBy(run_date))
     gain = F.col("latest_count") - F.col("baseline.review_count")
     return (
-        data.snapshots.where(count.isNotNull())
+        data.snapshots("review_count")
+        .where(count.isNotNull())
         .withColumns({"has_risen": count > previous_count, "is_early": run_date <= year_start})
         .groupBy("listing_id")
         .agg(
@@ -127,8 +128,8 @@ def approx_distinct_listings(
     and answers from all stored sketches; a later run can be added without the earlier pages.
     """
     per_run = (
-        Datasets(spark, source)
-        .sightings.groupBy("city", "run_date")
+        pages.sightings(Datasets(spark, source).pages)
+        .groupBy("city", "run_date")
         .agg(
             F.count("*").alias("n_sightings"),
             F.hll_sketch_agg("listing_id", SKETCH_BITS).alias("sketch"),

@@ -94,7 +94,11 @@ def neighborhood_sales_report(
 
 
 def _write_sales_report(report: DataFrame, path: str) -> None:
-    lines = report.orderBy("boundary_id", *REPORT_ORDER).select(
+    # Many small files take time however few bytes they hold, so the tasks must not be merged.
+    n_tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ("boundary_id", "row_no")
+    in_order = report.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    lines = in_order.select(
         "boundary_id",
         F.col("street_name").alias("street name"),
         F.col("street_number").alias("street number"),

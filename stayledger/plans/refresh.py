@@ -71,7 +71,7 @@ def _last_saved_listings(out: Output) -> DataFrame:
 
 
 def _refreshed(start: DataFrame, data: Datasets, out: Output, permit_year: int) -> DataFrame:
-    parsed = checkpointed(data.pages)
+    parsed = checkpointed(data.deliveries)
     out.quarantine("search_pages", pages.bad_pages(parsed))
     merged = registry.merge_sightings(start, pages.latest_sightings(pages.sightings(parsed)))
     hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(data.details), ~F.col("is_new"))
@@ -121,7 +121,8 @@ def registry_replay_runs(
         return listings
 
     # Pages and lookups are parsed once; each run then reads only its own partition of snapshots.
-    staged = out.partitioned_table("snapshots", "run_date").write(data.snapshots.where(is_pending))
+    snapshots = data.snapshots("city", *pages.ADVERTISED_COLUMNS).where(is_pending)
+    staged = Output(spark).partitioned_table("snapshots", "run_date").write(snapshots)
     lookups = checkpointed(hosts.host_history(data.details))
     for run_date in run_dates:
         is_outdated = F.coalesce(F.col("known_until") <= run_date, F.lit(False))

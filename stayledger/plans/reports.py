@@ -9,7 +9,7 @@ from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.ranking import last_per_key, top_per_key
 from stayledger.functions.addresses import ASSESSOR_ADDRESS, is_addressed, street_key
 from stayledger.functions.text import filled, folder_name, markdown_escape
-from stayledger.operators import history, parcels, permits, registry
+from stayledger.operators import history, pages, parcels, permits, registry
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source
@@ -66,7 +66,7 @@ def city_readable_report(
     `report`. Writes the texts to `city_reports`, one folder per city.
     """
     data = Datasets(spark, source)
-    snapshots = checkpointed(data.snapshots)
+    snapshots = checkpointed(data.snapshots("city", *pages.ADVERTISED_COLUMNS))
     fresh = last_per_key(snapshots, ["listing_id"], ["run_date"])
     merged = registry.merge_sightings(data.stored, fresh).drop("title", "comments")
     listings = checkpointed(data.with_status(merged, permit_year))

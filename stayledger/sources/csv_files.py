@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import reduce
@@ -51,7 +52,8 @@ def read_csv(
 
         schema = ", ".join(f"cell_{index} string" for index in range(len(layout)))
         cells = [cell(name, header) for name, header in headers.items()]
-        rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline).csv(paths)
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in paths]
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline).csv(literal)
         return rows.select(*cells, F.col("_metadata.file_path").alias("source_file"))
 
     scans = [scan(*layout) for layout in layouts.items()] or [scan(tuple(headers.values()), [])]

@@ -16,6 +16,11 @@ LATE_AFTER_S = 3600
 SESSION_GAP = "30 minutes"
 
 
+def _new_pages(spark: SparkSession, source: Source, files_per_batch: int) -> DataFrame:
+    deliveries = stream_input(spark, source, "search_pages", files_per_batch)
+    return pages.distinct_pages(pages.parse_pages(deliveries))
+
+
 def stream_sightings_ingest(
     spark: SparkSession,
     source: Source,
@@ -35,7 +40,7 @@ def stream_sightings_ingest(
             quarantine.write(pages.bad_pages(batch), f"batch{batch_id}")
             sightings.write(pages.sightings(batch), f"batch{batch_id}")
 
-    parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
+    parsed = _new_pages(spark, source, files_per_batch)
     return drain(parsed, sightings, append)
 
 
@@ -50,7 +55,7 @@ def stream_crawl_health(
 
     Upserts `crawl_health`. A page that is saved late updates the hour in which it was fetched.
     """
-    parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
+    parsed = _new_pages(spark, source, files_per_batch)
     hours = (
         parsed.groupBy("city", F.window("fetched_at", "1 hour")["start"].alias("window_start"))
         .agg(
@@ -116,7 +121,7 @@ def stream_host_lookups(
     Either side may arrive first. Appends to `lookup_sightings`. The UTC day is part of the join
     key, so a listing's long history is spread out and never compared as a whole.
     """
-    parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
+    parsed = _new_pages(spark, source, files_per_batch)
     page_day = utc_date("shown_at")
     shown = parsed.select(
         "fetch_id",

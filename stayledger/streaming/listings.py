@@ -125,4 +125,6 @@ def stream_delistings(
     silences = current.select("listing_id", F.inline("gaps"))
     clock = silences.where(F.col("listing_id").isNull()).agg(F.max("last_seen")).scalar()
     days_silent = F.datediff(F.coalesce("returned_on", clock), "last_seen")
-    return silences.withColumn("days_silent", days_silent).where(F.col("days_silent") > silent_days)
+    return silences.withColumn("days_silent", days_silent).where(
+        F.col("listing_id").isNotNull() & (F.col("days_silent") > silent_days)
+    )
