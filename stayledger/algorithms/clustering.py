@@ -56,4 +56,5 @@ def density_clusters(points: DataFrame, key: str, radius_m: float, min_neighbors
         .agg(F.min("cluster").alias("cluster"))
     )
     role = F.when(is_core, "core").when(F.col("cluster").isNotNull(), "border").otherwise("noise")
-    return skew_join(points, verdicts, place).select(key, "n_neighbors", role.alias("role"), "cluster")
+    clustered = skew_join(points, verdicts, place)
+    return clustered.select(key, "n_neighbors", role.alias("role"), "cluster")

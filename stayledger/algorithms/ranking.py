@@ -20,8 +20,10 @@ def _pick_per_key(
     totals: Sequence[Column],
 ) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"), *totals)
-    return picked.select(*("_row.*" if name == "_row" else name for name in picked.columns))
+    # Spark sorts to aggregate structs, which is quickest with the most specific key in front.
+    groups = rows.groupBy(*reversed(keys))
+    picked = groups.agg(pick(others, F.struct(*order)).alias("_row"), *totals)
+    return picked.select(*keys, "_row.*", *picked.columns[len(keys) + 1 :])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, *totals: Column) -> DataFrame:

@@ -15,12 +15,12 @@ def subtotals(rows: DataFrame, levels: Mapping[str, str], *aggregates: Column) -
     columns must never be null, and the aggregates must ignore a row of nulls.
     """
     columns = list(levels.values())
-    names = F.array(*map(F.lit, [*reversed(levels), "total"]))
+    level = F.lit([*reversed(levels), "total"])[F.bit_count(F.grouping_id())]
     row_of_nulls = rows.sparkSession.range(0, 1, 1, 1).select()
     return (
         rows.unionByName(row_of_nulls, allowMissingColumns=True)
         .rollup(*columns)
-        .agg(names[F.bit_count(F.grouping_id())].alias("level"), F.struct(*aggregates).alias("_all"))
+        .agg(level.alias("level"), F.struct(*aggregates).alias("_all"))
         .where(F.col(columns[0]).isNotNull() | (F.col("level") == "total"))
         .select("level", *columns, "_all.*")
     )

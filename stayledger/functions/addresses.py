@@ -12,17 +12,10 @@ ADDRESS = ("city", "street_number", "street_name")
 # Assessors write street names in capitals, so their records are matched on `street_key`.
 ASSESSOR_ADDRESS = ("city", "street_number", "street_key")
 
-# Street suffixes and their postal abbreviations.
-STREET_SUFFIXES = {
-    "STREET": "ST",
-    "AVENUE": "AVE",
-    "ROAD": "RD",
-    "DRIVE": "DR",
-    "LANE": "LN",
-    "COURT": "CT",
-    "TERRACE": "TER",
-    "BOULEVARD": "BLVD",
-}
+# Spelled-out street suffixes. The letters in parentheses make up the postal abbreviation.
+SUFFIX_PATTERN = (
+    "(ST)REET|(AVE)NUE|(R)OA(D)|(DR)IVE|(L)A(N)E|(C)OUR(T)|(TER)RACE|(B)OU(L)E(V)AR(D)"
+)
 
 
 def is_addressed() -> Column:
@@ -43,15 +36,13 @@ def street_key() -> Column:
 def tidy(text: Column | str) -> Column:
     """Capitals without periods or surplus spaces; null if nothing is left."""
     without_periods = F.replace(F.upper(text), F.lit("."), F.lit(""))
-    return blank_to_null(F.trim(F.regexp_replace(without_periods, " +", " ")))
+    return blank_to_null(F.trim(F.regexp_replace(without_periods, " {2,}", " ")))
 
 
 def tidy_street_name(name: Column | str) -> Column:
     """`tidy`, with a spelled-out suffix abbreviated."""
-    name = tidy(name)
-    for suffix, abbreviation in STREET_SUFFIXES.items():
-        name = F.regexp_replace(name, rf"(?<![^ ]){suffix}\z", abbreviation)
-    return name
+    abbreviation = "".join(f"${group + 1}" for group in range(SUFFIX_PATTERN.count("(")))
+    return F.regexp_replace(tidy(name), rf"(?<![^ ])(?:{SUFFIX_PATTERN})\z", abbreviation)
 
 
 def house_number(street_number: Column | str) -> Column:

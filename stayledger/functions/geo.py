@@ -113,12 +113,14 @@ def _ring_area(ring: Column) -> Column:
     return F.abs(_sum_over(segments(ring), twice_trapezoid)) / 2
 
 
+def _polygon_area(rings: Column) -> Column:
+    holes = F.slice(rings, 2, F.size(rings))
+    return _ring_area(rings[0]) - _sum_over(holes, _ring_area)
+
+
 def area_km2(polygons: Column, latitude: Column) -> Column:
     """Area of a multipolygon less its holes, with degrees scaled as they are at `latitude`."""
-    square_degrees = _sum_over(
-        polygons,
-        lambda rings: _ring_area(rings[0]) - _sum_over(F.slice(rings, 2, F.size(rings)), _ring_area),
-    )
+    square_degrees = _sum_over(polygons, _polygon_area)
     return square_degrees * (METERS_PER_DEGREE / 1000) ** 2 * F.cos(F.radians(latitude))
 
 

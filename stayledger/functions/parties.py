@@ -55,7 +55,7 @@ def parties(text: Column) -> Column:
 
     def person(piece: Column) -> Column:
         surname = F.substring_index(F.when(piece.contains(","), piece).otherwise(text), ",", 1)
-        forenames = F.trim(F.regexp_replace(piece, "^[^,]*,", ""))
+        forenames = F.trim(F.substring_index(piece, ",", -1))
         given = F.substring_index(forenames, " ", 1)
         initial = F.regexp_extract(forenames, rf"^\S+ (?!(?:{GENERATIONS})$)(\p{{L}})", 1)
         generation = F.regexp_extract(forenames, rf" (?:{GENERATIONS})$", 0)

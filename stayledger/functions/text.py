@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -37,6 +38,11 @@ def first_word(name: Column | str) -> Column:
     return blank_to_null(F.lower(F.regexp_extract(name, r"\p{L}+", 0)))
 
 
+def mapped(key: Column, values: Mapping[str, object]) -> Column:
+    """The constant that `values` gives for `key`, or null."""
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[key]
+
+
 def filled(template: str, **values: Column) -> Column:
     """`template` with each `{name}` replaced by that value; null prints as empty text."""
     parts = []

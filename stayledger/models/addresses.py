@@ -12,8 +12,10 @@ from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.proximity import nearest_within
 from stayledger.algorithms.ranking import first_per_key
 from stayledger.functions.addresses import is_addressed, is_located, tidy, tidy_street_name
+from stayledger.functions.barriers import computed_once
+from stayledger.functions.geo import Point
 from stayledger.functions.parties import comparable_owner_text, parties
-from stayledger.functions.text import first_word
+from stayledger.functions.text import first_word, mapped
 from stayledger.operators import hosts, pages, permits, registry, sales
 from stayledger.operators.geocoding import geocode
 from stayledger.plans.datasets import Datasets
@@ -94,30 +96,35 @@ def address_inference(spark: SparkSession, source: Source) -> DataFrame:
     )
     scope = ["city", "clue", "clue_value", "unused_permit"]
     shortlist = nearest_within(probes, _candidate_sites(data, known), RADIUS_M, SHORT_LIST, scope)
+    proposals = _best_proposals(shortlist)
+    return unknown.select("listing_id", "city").join(proposals, "listing_id", "left")
+
+
+def _best_proposals(shortlist: DataFrame) -> DataFrame:
+    closeness = F.exp(-((F.col("distance_m") / SCATTER_M) ** 2) / 2)
+    permit_odds = F.when(F.col("unused_permit"), UNUSED_PERMIT_ODDS).otherwise(1.0)
+    score = F.round(closeness * permit_odds * mapped(F.col("clue"), CLUE_ODDS), 6)
+    scored = shortlist.withColumn("score", score)
 
-    odds = F.create_map(*(F.lit(item) for pair in CLUE_ODDS.items() for item in pair))[F.col("clue")]
-    odds *= F.when(F.col("unused_permit"), UNUSED_PERMIT_ODDS).otherwise(1.0)
-    scored = shortlist.withColumn("score", odds * F.exp(-((F.col("distance_m") / SCATTER_M) ** 2) / 2))
-    best_first = [-F.round("score", 6), "site"]
+    best_first = [-F.col("score"), "site"]
     per_address = first_per_key(scored, ["listing_id", "site"], best_first)
-    proposals = first_per_key(per_address, ["listing_id"], best_first, F.sum("score").alias("all"))
-    confidence = F.round(F.col("score") / (F.col("all") + BACKGROUND_SCORE), 4)
-    proposals = proposals.select(
+    best = first_per_key(per_address, ["listing_id"], best_first, F.sum("score").alias("total"))
+    return best.select(
         "listing_id",
         "site.street_number",
         F.col("site.street").alias("street_name"),
         F.round("distance_m", 1).alias("distance_m"),
         "clue",
         "unused_permit",
-        confidence.alias("confidence"),
+        F.round(F.col("score") / (F.col("total") + BACKGROUND_SCORE), 4).alias("confidence"),
     )
-    return unknown.select("listing_id", "city").join(proposals, "listing_id", "left")
 
 
 def _with_place(rows: DataFrame) -> DataFrame:
-    return rows.where(permits.has_address()).withColumns(
-        {"street": tidy_street_name("street_name"), "street_number": tidy("street_number")}
-    )
+    """The rows that have an address, with that tidied into the columns of `PLACE`."""
+    tidied = {"street": tidy_street_name("street_name"), "street_number": tidy("street_number")}
+    others = (name for name in rows.columns if name not in ("street_name", "street_number"))
+    return rows.where(permits.has_address()).select(*others, computed_once(**tidied))
 
 
 def _placed_parcels(data: Datasets) -> DataFrame:
@@ -139,7 +146,7 @@ def _listings_with_best_positions(data: Datasets) -> DataFrame:
     """The merged registry with hosts; without a number, at the mean of all shown positions."""
     seen = checkpointed(data.sightings)
     shown = seen.where(is_located()).select("listing_id", "lat", "lon").distinct()
-    means = shown.groupBy("listing_id").agg(F.avg("lat").alias("mean_lat"), F.avg("lon").alias("mean_lon"))
+    means = shown.groupBy("listing_id").agg(*Point(F.avg("lat"), F.avg("lon")).aliased("mean_"))
     merged = registry.merge_sightings(data.stored, pages.latest_sightings(seen))
     hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(data.details))
     position = [

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Scores are compared in this many steps, which bounds the size of the window below.
-SCORE_STEPS = 10_000
+# Partial sums combine in no fixed order, but this many decimals of a risk are the same in every
+# run. They also bound the number of distinct risks, and so the window in `ranking_quality`.
+RISK_DECIMALS = 4
 
 
 def split(label: Column) -> Column:
@@ -23,23 +24,24 @@ def in_split(name: str) -> Column:
 def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
     """Per labelled split, its size and `auc`: the chance that a positive outranks a negative."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    outranked = F.sum(negatives).over(Window.partitionBy("split").orderBy("step")) - negatives / 2
+    outranked = F.sum(negatives).over(Window.partitionBy("split").orderBy("risk")) - negatives / 2
+    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         scored.where(~in_split("unknown"))
-        .groupBy("split", F.floor(F.col("risk") * SCORE_STEPS).alias("step"))
+        .groupBy("split", "risk")
         .agg(F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives"))
         .withColumn("wins", positives * outranked)
         .groupBy("split")
         .agg(
             F.sum(positives + negatives).alias("n_rows"),
             F.sum(positives).alias("n_positive"),
-            F.try_divide(F.try_divide(F.sum("wins"), F.sum(positives)), F.sum(negatives)).alias("auc"),
+            F.try_divide(F.sum("wins"), n_pairs).alias("auc"),
         )
     )
 
 
 def classification_quality(scored: DataFrame, label: str, prediction: str) -> DataFrame:
-    """Per labelled split, its size, its errors, and those of always guessing its commonest label."""
+    """Per labelled split, its size, its errors and those of guessing its commonest label."""
     return (
         scored.where(~in_split("unknown"))
         .groupBy("split", label)

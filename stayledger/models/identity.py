@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.joins import skew_join, with_group_totals
-from stayledger.algorithms.ranking import first_per_key
+from stayledger.algorithms.ranking import first_per_key, last_per_key
 from stayledger.algorithms.spelling import edit_distance_join
-from stayledger.functions.addresses import ASSESSOR_ADDRESS, street_key
+from stayledger.functions.addresses import ADDRESS, ASSESSOR_ADDRESS, street_key
 from stayledger.functions.owners import title_case
 from stayledger.functions.parties import comparable_owner_text, parties
 from stayledger.functions.text import blank_to_null, composite_key, first_word
@@ -42,42 +42,41 @@ def owner_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
     owners = checkpointed(_owner_mentions(data.raw("parcels")))
     listings = checkpointed(
         data.hosted.where(F.col("host_id").isNotNull()).select(
-            "host_id", "host_name", "city", "street_number", street_key()
+            "host_id", "host_name", *ADDRESS, street_key()
         )
     )
+    rented = parcels.rental_parcels(data.raw("parcels"), listings)
+    rented = rented.select(*ASSESSOR_ADDRESS, F.col("owner_raw").alias("source_key")).distinct()
+    landlords = checkpointed(skew_join(rented, owners, ["city", "source_key"]))
     evidence = [
         _omitted_initials(owners),
         _shared_households(owners),
         _family_trusts(owners),
         _typing_slips(owners),
-        _hosts_at_own_parcels(owners, listings, data.raw("parcels")),
+        _hosts_as_owners(listings, landlords),
     ]
     entities = connected_components(reduce(DataFrame.union, evidence))
-
-    hosts = listings.groupBy(F.col("host_id").alias("source_key")).agg(
-        F.min(F.upper("host_name")).alias("name"), F.count("*").alias("n_records")
-    )
-    hosts = hosts.withColumns(
-        {"source": F.lit("host"), "kind": F.lit("host"), "party_no": F.lit(1)}
-    ).withColumn("node", _host_node("source_key"))
-    mentions = owners.unionByName(hosts, allowMissingColumns=True)
+    mentions = owners.unionByName(_host_mentions(listings), allowMissingColumns=True)
     resolved = skew_join(mentions, entities, ["node"], "left").select(
         *MENTION, F.md5(F.coalesce("component", "node")).alias("entity_id")
     )
+    return _with_entity_totals(resolved)
 
+
+def _with_entity_totals(resolved: DataFrame) -> DataFrame:
     is_host, n_records = F.col("source") == "host", F.col("n_records")
     totals = {
-        "entity_name": title_case(F.min_by("name", F.struct(is_host, -n_records, "name"))),
+        "entity_name": F.min_by("name", F.struct(is_host, -n_records, "name")),
         "entity_parcels": F.sum(F.when(is_host, 0).otherwise(n_records)),
         "entity_listings": F.sum(F.when(is_host, n_records).otherwise(0)),
     }
-    summed = with_group_totals(resolved, ["entity_id"], *(v.alias(n) for n, v in totals.items()))
-    named = summed.withColumn("name", title_case(F.col("name")))
-    return named.select(*MENTION, "entity_id", *totals)
+    named = checkpointed(resolved.withColumn("name", title_case(F.col("name"))))
+    aggregates = (total.alias(name) for name, total in totals.items())
+    return with_group_totals(named, ["entity_id"], *aggregates).select(*named.columns, *totals)
 
 
-def _host_node(host_id: str) -> Column:
-    return composite_key(F.lit("host"), host_id)
+def _host_node() -> Column:
+    return composite_key(F.lit("host"), "host_id")
 
 
 def _owner_node(initial: Column | str = "initial") -> Column:
@@ -87,10 +86,11 @@ def _owner_node(initial: Column | str = "initial") -> Column:
 
 def _owner_mentions(parcel_rows: DataFrame) -> DataFrame:
     """One row per party on each distinct owner text of a city, with its closest `co_owner`."""
-    texts = spread(parcel_rows, "owner_raw").groupBy("city", F.col("owner_raw").alias("source_key"))
+    by_text = parcel_rows.groupBy("city", F.col("owner_raw").alias("source_key"))
+    texts = checkpointed(by_text.agg(F.count("*").alias("n_records")))
     place = F.col("place")
     return (
-        texts.agg(F.count("*").alias("n_records"))
+        spread(texts, "source_key")
         .withColumn("text", comparable_owner_text("source_key"))
         .withColumn("parties", parties(F.col("text")))
         .select("*", F.posexplode_outer("parties").alias("place", "party"))
@@ -108,6 +108,19 @@ def _owner_mentions(parcel_rows: DataFrame) -> DataFrame:
     )
 
 
+def _host_mentions(listings: DataFrame) -> DataFrame:
+    """One row per host id."""
+    return listings.groupBy("host_id").agg(
+        F.lit("host").alias("source"),
+        F.col("host_id").alias("source_key"),
+        F.lit(1).alias("party_no"),
+        F.lit("host").alias("kind"),
+        F.min(F.upper("host_name")).alias("name"),
+        F.count("*").alias("n_records"),
+        _host_node().alias("node"),
+    )
+
+
 def _omitted_initials(owners: DataFrame) -> DataFrame:
     """`DOE, JANE` is `DOE, JANE Q`, unless the city also has a Jane Doe with another initial."""
     initial = blank_to_null("initial")
@@ -169,40 +182,40 @@ def _typing_slips(owners: DataFrame) -> DataFrame:
     return likeliest.select("node", "meant_node")
 
 
-def _hosts_at_own_parcels(owners: DataFrame, listings: DataFrame, parcel_rows: DataFrame) -> DataFrame:
-    """A host is the owner who shares their first word at most of their addresses.
+def _hosts_as_owners(listings: DataFrame, landlords: DataFrame) -> DataFrame:
+    """A host is the namesake who owns most of their addresses, or else their main business.
 
-    Failing that, they are the business that alone owns several and most of their addresses.
+    All nodes of that name at the host's addresses are linked, in whichever cities they are.
     """
-    address = list(ASSESSOR_ADDRESS)
-    texts = parcels.rental_parcels(parcel_rows, listings.withColumnRenamed("street_key", "street_name"))
-    texts = texts.select(*address, F.col("owner_raw").alias("source_key")).distinct()
-    owned = checkpointed(skew_join(texts, owners, ["city", "source_key"]))
-
-    first = owned.withColumn("word", first_word("name")).select(*address, "word", "name", "node")
-    namesakes = skew_join(
-        listings.select("host_id", *address, first_word("host_name").alias("word")).distinct(),
-        first_per_key(first, [*address, "word"], ["node"]),
-        [*address, "word"],
-    )
-    sole_businesses = (
-        owned.groupBy(*address)
-        .agg(F.min("name").alias("name"), F.min("node").alias("node"), F.max("node").alias("last"))
-        .where(F.col("node").startswith(composite_key(F.lit("business"))))
-        .where(F.col("node") == F.col("last"))
+    claim = ["host_id", "name", "node"]
+    claims = checkpointed(
+        _namesakes(listings, landlords)
+        .select(*claim, F.lit(1).alias("votes"))
+        .union(_main_businesses(listings, landlords).select(*claim, F.lit(0)))
     )
-    held = skew_join(listings.select("host_id", *address).dropna().distinct(), sole_businesses, address, "left")
-    shares = with_group_totals(
-        held.groupBy("host_id", "name", "node").count(), ["host_id"], F.sum("count").alias("of")
-    )
-    landlords = shares.dropna().where((F.col("count") > 1) & (2 * F.col("count") > F.col("of")))
-
-    claims = namesakes.select("host_id", "name", "node", F.lit(1).alias("votes")).union(
-        landlords.select("host_id", "name", "node", F.lit(0))
-    )
-    claims = checkpointed(claims)
     tally = claims.groupBy("host_id", "name").agg(F.sum("votes").alias("votes"))
     winners = first_per_key(tally, ["host_id"], [-F.col("votes"), "name"])
-    return skew_join(claims, winners, ["host_id", "name"], "left_semi").select(
-        _host_node("host_id").alias("host"), "node"
+    upheld = skew_join(claims, winners, ["host_id", "name"], "left_semi")
+    return upheld.select(_host_node().alias("host"), "node")
+
+
+def _namesakes(listings: DataFrame, landlords: DataFrame) -> DataFrame:
+    """At each address of a host, an owner whose name starts with the same word as the host's."""
+    key = [*ASSESSOR_ADDRESS, "word"]
+    hosts = listings.withColumn("word", first_word("host_name")).select(*key, "host_id").distinct()
+    owners = landlords.withColumn("word", first_word("name")).select(*key, "name", "node")
+    return skew_join(hosts, first_per_key(owners, key, ["node"]), key)
+
+
+def _main_businesses(listings: DataFrame, landlords: DataFrame) -> DataFrame:
+    """For a host, the business that alone owns several and more than half of their addresses."""
+    is_sole_business = F.bool_and(F.col("kind") == "business") & (F.min("node") == F.max("node"))
+    businesses = landlords.groupBy(*ASSESSOR_ADDRESS).agg(
+        F.when(is_sole_business, F.min(F.struct("name", "node"))).alias("business")
     )
+    let = listings.select("host_id", *ASSESSOR_ADDRESS).dropna().distinct()
+    held = skew_join(let, businesses, ASSESSOR_ADDRESS, "left").groupBy("host_id", "business")
+    count = F.col("count")
+    largest = last_per_key(held.count(), ["host_id"], [count], F.sum(count).alias("n_addresses"))
+    main = largest.where((count > 1) & (2 * count > F.col("n_addresses")))
+    return main.select("host_id", "business.*").dropna()

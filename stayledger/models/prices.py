@@ -31,6 +31,8 @@ PLAUSIBLE_FROM = date(1901, 1, 1)
 DOUBTFUL_WEIGHT = 1e-4
 # Keeps the trend flat when the sales span little time; in observations times years squared.
 TREND_DAMPING = 10.0
+# Partial sums combine in no fixed order, but this many decimals are the same in every run.
+DECIMALS = 6
 # The logarithm of the largest amount that a deed can hold.
 MAX_LOG_PRICE = 43.0
 # A greater gain or loss between two sales is taken for a gift or an error.
@@ -73,15 +75,15 @@ def fit_prices(training: DataFrame) -> DataFrame:
         .agg(F.sum("rise") / (F.sum("run") + TREND_DAMPING))
         .first()
     )
-    growth = F.lit(growth).cast("double")
+    growth = F.round(F.lit(growth).cast("double"), DECIMALS)
     level = F.lit("market")
     for name, (keys, _) in PRICE_LEVELS.items():
         level = F.when(F.grouping(keys[-1]) == 0, name).otherwise(level)
     return votes.groupingSets([(), *(keys for keys, _ in PRICE_LEVELS.values())], *PLACE).agg(
         level.alias("level"),
         growth.alias("growth"),
-        _weighted_mean(log_price - growth * year).alias("log_price"),
-        F.sum("weight").alias("support"),
+        F.round(_weighted_mean(log_price - growth * year), DECIMALS).alias("log_price"),
+        F.round(F.sum("weight"), DECIMALS).alias("support"),
     )
 
 
@@ -90,9 +92,10 @@ def predict_prices(model: DataFrame, deeds: DataFrame) -> DataFrame:
 
     Each level pulls the estimate toward its own price, the harder the more sales support it.
     """
-    market = model.where(F.col("level") == "market").select(F.struct("growth", "log_price")).scalar()
+    market = model.where(F.col("level") == "market").select(F.struct("growth", "log_price"))
     estimate = F.col("estimate")
-    rows = deeds.withColumn("market", market).withColumn("estimate", F.col("market.log_price"))
+    rows = deeds.withColumn("market", market.scalar())
+    rows = rows.withColumn("estimate", F.col("market.log_price"))
     for name, (keys, half_support) in PRICE_LEVELS.items():
         prices = model.where(F.col("level") == name).select(*keys, "log_price", "support")
         trust = F.col("support") / (F.col("support") + half_support)

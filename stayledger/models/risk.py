@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,8 +21,60 @@ from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
 
 ROOM_TYPES = ("entire_home", "private_room", "shared_room", "hotel_room")
-# Partial sums combine in no fixed order; these many decimals are the same in every run.
-RISK_DECIMALS = 6
+# The columns of a table of examples that are not features, apart from the label.
+IDENTIFYING = ("listing_id", "split")
+
+
+def _as_features(listings: DataFrame, **features: Column) -> DataFrame:
+    """The given features and those of the advertisement itself as numbers, with null as zero."""
+    features |= {f"is_{kind}": F.col("room_type") == kind for kind in ROOM_TYPES}
+    features |= {"reviews": F.log1p("review_count"), "has_reviews": F.isnotnull("review_count")}
+    numbers = [value.cast("double").alias(name) for name, value in features.items()]
+    return listings.select("listing_id", *numbers).fillna(0.0)
+
+
+def permit_features(listings: DataFrame) -> DataFrame:
+    """What the permit model knows of each listing. No street cell, comment or permit is used."""
+    latest = listings.groupBy("city").agg(F.max("last_seen").alias("latest"))
+    sized = with_group_totals(listings, ["host_id"], F.count("*").alias("n_of_host"))
+    return _as_features(
+        skew_join(sized, latest, ["city"], "left"),
+        portfolio=F.log1p("n_of_host"),
+        has_host=F.col("host_id").isNotNull(),
+        staleness=F.log1p(F.datediff("latest", "last_seen")),
+    )
+
+
+def delisting_features(snapshots: DataFrame, current_from: date, current_to: date) -> DataFrame:
+    """What was known on `current_to` of each listing that had been seen since `current_from`."""
+    run_date, count = F.col("run_date"), F.col("review_count")
+    past = snapshots.where(run_date <= current_to)
+    counted_on = F.when(count.isNotNull(), run_date)
+    current = last_per_key(
+        past,
+        ["listing_id"],
+        [run_date],
+        F.min(run_date).alias("first_run"),
+        F.count("*").alias("n_runs"),
+        (F.max(count) - F.min(count)).alias("reviews_gained"),
+        F.datediff(F.max(counted_on), F.min(counted_on)).alias("days_counted"),
+    ).where(run_date >= current_from)
+    calendars = past.groupBy("city").agg(F.collect_set(run_date).alias("city_runs"))
+    chances = F.size(F.filter("city_runs", lambda run: run >= F.col("first_run")))
+    return _as_features(
+        skew_join(current, calendars, ["city"]),
+        monthly_reviews=F.log1p(30 * F.try_divide("reviews_gained", "days_counted")),
+        has_review_trend=F.col("days_counted") > 0,
+        age=F.log1p(F.datediff(F.lit(current_to), "first_run")),
+        attendance=F.col("n_runs") / chances,
+        missed_latest_run=run_date < F.array_max("city_runs"),
+    )
+
+
+def score_risk(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Add the `risk` that a fitted or reloaded model gives to rows of its features."""
+    risk = F.round(vector_to_array("probability")[1], evaluation.RISK_DECIMALS)
+    return model.transform(features).select(*features.columns, risk.alias("risk"))
 
 
 def unapproved_risk_model(
@@ -36,23 +87,14 @@ def unapproved_risk_model(
     """Score how likely each stored listing is to lack a permit, without looking at its address.
 
     Learns from room type, reviews, staleness and the size of the host's portfolio. Writes
-    `unapproved_model` and `unapproved_quality`.
+    `unapproved_risk_model` and `unapproved_risk_quality`.
     """
-    data = Datasets(spark, source)
-    listings = checkpointed(data.with_status(data.stored, permit_year).drop("title", "comments"))
-    latest = listings.groupBy("city").agg(F.max("last_seen").alias("latest"))
-    listings = with_group_totals(listings, ["host_id"], F.count("*").alias("n_of_host"))
-    status = F.col("status")
-    labelled = skew_join(listings, latest, ["city"], "left").withColumn(
-        "unapproved", F.when(status != "unknown", status == "unapproved")
+    data, status = Datasets(spark, source), F.col("status")
+    labels = data.with_status(data.stored, permit_year).select(
+        "listing_id", F.when(status != "unknown", status == "unapproved").alias("unapproved")
     )
-    features = {
-        **_advertised_features(),
-        "portfolio": F.log1p("n_of_host"),
-        "has_host": F.col("host_id").isNotNull(),
-        "staleness": F.log1p(F.datediff("latest", "last_seen")),
-    }
-    return _learn_risk(labelled, "unapproved", features, Output(spark, output))
+    examples = permit_features(data.stored).join(labels, "listing_id")
+    return _learn_risk(examples, "unapproved", Output(spark, output), "unapproved_risk")
 
 
 def delisting_model(
@@ -66,76 +108,31 @@ def delisting_model(
 ) -> DataFrame:
     """Predict which listings seen from `current_from` to `current_to` will leave the market.
 
-    A listing is `gone` if no run on or after `gone_by` saw it. Features use only the runs up to
-    `current_to`: review growth, age and missed runs. Writes `gone_model` and `gone_quality`.
+    A listing is `gone` if no run on or after `gone_by` saw it. Learns from review growth, age and
+    missed runs up to `current_to`. Writes `delisting_model` and `delisting_quality`.
     """
-    run_date, count = F.col("run_date"), F.col("review_count")
     snapshots = checkpointed(Datasets(spark, source).snapshots("city", "room_type", "review_count"))
-    past = snapshots.where(run_date <= current_to)
-    counted_on = F.when(count.isNotNull(), run_date)
-    current = last_per_key(
-        past,
-        ["listing_id"],
-        [run_date],
-        F.min(run_date).alias("first_run"),
-        F.count("*").alias("n_runs"),
-        (F.max(count) - F.min(count)).alias("reviews_gained"),
-        F.datediff(F.max(counted_on), F.min(counted_on)).alias("days_counted"),
-    ).where(run_date >= current_from)
-    calendars = past.groupBy("city").agg(F.collect_set(run_date).alias("city_runs"))
-    fates = snapshots.groupBy("listing_id").agg((F.max(run_date) < gone_by).alias("gone"))
-    labelled = skew_join(current.join(fates, "listing_id"), calendars, ["city"])
-
-    chances = F.size(F.filter("city_runs", lambda run: run >= F.col("first_run")))
-    features = {
-        **_advertised_features(),
-        "monthly_reviews": F.log1p(30 * F.try_divide("reviews_gained", "days_counted")),
-        "has_review_trend": F.col("days_counted") > 0,
-        "age": F.log1p(F.datediff(F.lit(current_to), "first_run")),
-        "attendance": F.col("n_runs") / chances,
-        "missed_latest_run": run_date < F.array_max("city_runs"),
-    }
-    return _learn_risk(labelled, "gone", features, Output(spark, output))
-
+    labels = snapshots.groupBy("listing_id").agg((F.max("run_date") < gone_by).alias("gone"))
+    examples = delisting_features(snapshots, current_from, current_to).join(labels, "listing_id")
+    return _learn_risk(examples, "gone", Output(spark, output), "delisting")
 
-def _advertised_features() -> dict[str, Column]:
-    return {
-        **{f"is_{kind}": F.col("room_type") == kind for kind in ROOM_TYPES},
-        "reviews": F.log1p("review_count"),
-        "has_reviews": F.col("review_count").isNotNull(),
-    }
 
-
-def score_risk(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Add the `risk` that a fitted or reloaded model gives to rows with its feature columns."""
-    risk = F.round(vector_to_array("probability")[1], RISK_DECIMALS)
-    return model.transform(examples).select(*examples.columns, risk.alias("risk"))
-
-
-def _learn_risk(
-    listings: DataFrame, label: str, features: Mapping[str, Column], out: Output
-) -> DataFrame:
+def _learn_risk(examples: DataFrame, label: str, out: Output, name: str) -> DataFrame:
     """Fit a logistic regression to the train split, save it, and score and assess all rows."""
-    examples = checkpointed(
-        listings.select(
-            "listing_id",
-            evaluation.split(F.col(label)).alias("split"),
-            label,
-            *(value.cast("double").alias(name) for name, value in features.items()),
-        ).fillna(0.0)
-    )
+    examples = checkpointed(examples.withColumn("split", evaluation.split(F.col(label))))
+    features = [column for column in examples.columns if column not in (*IDENTIFYING, label)]
     # Laplace's prior, one blank case of each outcome, gives even an empty train split a solution.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("boolean").alias(label))
+    prior = out.spark.range(0, 2, 1, 1).select(F.col("id").cast("boolean").alias(label))
     training = (
         examples.where(evaluation.in_split("train"))
         .unionByName(prior, allowMissingColumns=True)
         .fillna(0.0)
         .withColumn("label", F.col(label).cast("double"))
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     model = Pipeline(stages=[assembler, LogisticRegression(regParam=0.01)]).fit(training)
-    out.table(f"{label}_model").publish(model.save)
+    out.table(f"{name}_model").publish(model.save)
 
-    scored = checkpointed(score_risk(model, examples).drop(*features))
-    out.save(f"{label}_quality", evaluation.ranking_quality(scored, label))
+    scored = checkpointed(score_risk(model, examples).select(*IDENTIFYING, label, "risk"))
+    out.save(f"{name}_quality", evaluation.ranking_quality(scored, label))
     return scored

@@ -107,13 +107,11 @@ def _versions(spans: DataFrame) -> DataFrame:
     """Fuse each listing's consecutive spans of equal values, numbering on from its first span."""
     in_order = Window.partitionBy("listing_id").orderBy("valid_from")
     values = F.struct(*TRACKED_COLUMNS)
+    version_no = F.first("version_no").over(in_order) + F.count_if("has_changed").over(in_order)
     return (
         spans.withColumn("has_changed", values != F.lag(values).over(in_order))
-        .withColumn(
-            "version_no",
-            F.first("version_no").over(in_order) + F.count_if("has_changed").over(in_order),
-        )
-        .groupBy("listing_id", F.col("version_no").cast("int").alias("version_no"), *TRACKED_COLUMNS)
+        .withColumn("version_no", version_no.cast("int"))
+        .groupBy("listing_id", "version_no", *TRACKED_COLUMNS)
         .agg(
             F.min("valid_from").alias("valid_from"),
             F.max("last_run").alias("last_run"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.text import filled, html_escape, plain_degrees
+from stayledger.functions.text import filled, html_escape, mapped, plain_degrees
 from stayledger.operators.permits import status
 
 # The marker color of each permit status.
@@ -15,11 +15,6 @@ MAP_LINK = "https://maps.example/{query}"
 LISTING_LINK = "https://stays.example/rooms/{listing_id}"
 
 
-def color(permit_status: Column) -> Column:
-    """The marker color for a permit status."""
-    return F.create_map(*(F.lit(text) for pair in COLORS.items() for text in pair))[permit_status]
-
-
 def _link_item(url: Column, text: Column) -> Column:
     item = '<li><a href="{url}">{text}</a></li>'
     return filled(item, url=html_escape(url), text=html_escape(text))
@@ -54,7 +49,7 @@ def markers(
         "lat",
         "lon",
         F.col("room_type").alias("rental_type"),
-        color(status()).alias("color"),
+        mapped(status(), COLORS).alias("color"),
         F.lit("home").alias("icon"),
         F.lit("fa").alias("icon_prefix"),
         label.alias("label"),

@@ -165,10 +165,9 @@ def sightings(parsed: DataFrame, *page_columns: str) -> DataFrame:
 
 def snapshots(seen: DataFrame, *columns: str) -> DataFrame:
     """One row per run and listing, with `columns` from the last of the run's `n_sightings`."""
-    keys = ("run_date", "listing_id")
     last = F.max_by(F.struct(*columns), F.struct(*SIGHTING_ORDER[1:])).alias("last")
-    counted = seen.groupBy(*keys).agg(last, F.count("*").alias("n_sightings"))
-    return counted.select(*keys, "last.*", "n_sightings")
+    counted = seen.groupBy("listing_id", "run_date").agg(last, F.count("*").alias("n_sightings"))
+    return counted.select("run_date", "listing_id", "last.*", "n_sightings")
 
 
 def latest_sightings(seen: DataFrame) -> DataFrame:

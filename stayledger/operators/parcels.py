@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join
 from stayledger.functions.addresses import ASSESSOR_ADDRESS, street_key
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.owners import owner_name
 from stayledger.functions.text import blank_to_null
 from stayledger.operators.registry import rental_addresses
@@ -46,12 +47,13 @@ def address_owners(parcels: DataFrame, listings: DataFrame) -> DataFrame:
 
 def join_by_address(listings: DataFrame, records: DataFrame, how: str = "left") -> DataFrame:
     """Join listings to records that are keyed by `ASSESSOR_ADDRESS`."""
-    return skew_join(listings.withColumn("street_key", street_key()), records, ASSESSOR_ADDRESS, how)
+    keyed = listings.withColumn("street_key", street_key())
+    return skew_join(keyed, records, ASSESSOR_ADDRESS, how)
 
 
 def parcels_per_owner(parcels: DataFrame, *keys: str) -> DataFrame:
     """`n_parcels`, units included, for each non-null `owner_name` within `keys`."""
     # Counting by the raw text first means that each distinct text is cleaned only once.
     by_text = parcels.where(F.col("owner_raw") != "").groupBy(*keys, "owner_raw").count()
-    by_name = by_text.groupBy(*keys, owner_name("owner_raw").alias("owner_name"))
-    return by_name.agg(F.sum("count").alias("n_parcels"))
+    named = by_text.select("*", computed_once(owner_name=owner_name("owner_raw")))
+    return named.groupBy(*keys, "owner_name").agg(F.sum("count").alias("n_parcels"))

@@ -50,52 +50,63 @@ def _quarter(tile: Column, is_south: Column, is_west: Column) -> Column:
     )
 
 
-def adaptive_tiles(areas: DataFrame, points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
-    """Quarter each box, then every tile with more than `capacity` points, down to `max_depth`.
+def _whole_box() -> Column:
+    return F.struct(F.lit("").alias("path"), *CORNERS)
 
-    No loop over depths is needed. Each point works out its own path to the deepest tile and is
-    counted in every tile on the way. A crowded tile's parent is crowded too, so the final tiles
-    are exactly those quarters of crowded tiles that are not split themselves.
-    """
-    if max_depth < 1:
-        raise ValueError(f"Every box is split once, so the depth cannot be {max_depth}")
-    boxes = areas.select("area_id", *CORNERS)
-    whole_box = F.struct(F.lit("").alias("path"), *CORNERS)
+
+def _counts_per_quarter(boxes: DataFrame, points: DataFrame, max_depth: int) -> DataFrame:
+    """The points in each quarter of every box, and of every deeper tile that has any."""
 
     def toward_point(tile: Column, _: Column) -> Column:
         middle = _middle(tile)
         return _quarter(tile, F.col("lat") < middle.lat, F.col("lon") < middle.lon)
 
-    def along_path(tile: Column, number: Column) -> Column:
-        return _quarter(tile, number.isin("2", "3"), number.isin("1", "3"))
-
-    depths = F.sequence(F.lit(0), F.lit(max_depth - 1))
-    depth, n_listings = F.col("depth"), F.col("n_listings")
+    depths, depth = F.sequence(F.lit(0), F.lit(max_depth - 1)), F.col("depth")
     steps = (
-        points_in_boxes(points.select("lat", "lon"), boxes)
-        .select("area_id", F.aggregate(depths, whole_box, toward_point)["path"].alias("path"))
+        points_in_boxes(points.groupBy("lat", "lon").count(), boxes)
+        .withColumn("path", F.aggregate(depths, _whole_box(), toward_point)["path"])
         .withColumn("depth", F.explode(depths))
         .select(
             "area_id",
             F.left("path", depth).alias("parent"),
             F.substr("path", depth + 1, F.lit(1)).alias("quarter"),
+            "count",
         )
     )
-    always_split = boxes.select("area_id", F.lit("").alias("parent"))
-    per_quarter = F.array(*(F.count_if(F.col("quarter") == number) for number in "0123"))
-    final = (
-        steps.unionByName(always_split, allowMissingColumns=True)
+    every_box = boxes.select("area_id", F.lit("").alias("parent"))
+    sums = [F.sum(F.when(F.col("quarter") == n, F.col("count")).otherwise(0)) for n in "0123"]
+    return (
+        steps.unionByName(every_box, allowMissingColumns=True)
         .groupBy("area_id", "parent")
-        .agg(F.count("quarter").alias("n_in_parent"), per_quarter.alias("per_quarter"))
+        .agg(F.sum("count").alias("n_in_parent"), F.array(*sums).alias("per_quarter"))
+    )
+
+
+def adaptive_tiles(areas: DataFrame, points: DataFrame, capacity: int, max_depth: int) -> DataFrame:
+    """Quarter each box, then every tile with more than `capacity` points, down to `max_depth`.
+
+    No loop over depths is needed. Each point works out its own path to the deepest tile and is
+    counted in every tile on the way. A crowded tile's parent is crowded too, so the final tiles
+    are exactly those quarters of crowded tiles that are not split themselves.
+    """
+    if max_depth < 1:
+        raise ValueError(f"Every box is split once, so the depth cannot be {max_depth}")
+    boxes = areas.select("area_id", *CORNERS)
+    depth, n_listings = F.col("depth"), F.col("n_listings")
+    final = (
+        _counts_per_quarter(boxes, points, max_depth)
         .where((F.col("parent") == "") | (F.col("n_in_parent") > capacity))
         .select("area_id", "parent", F.posexplode("per_quarter").alias("quarter", "n_listings"))
         .withColumn("tile_path", F.concat("parent", F.col("quarter").cast("string")))
         .withColumn("depth", F.length("tile_path"))
         .where((n_listings <= capacity) | (depth == max_depth))
     )
-    tile = F.aggregate(F.split("tile_path", ""), whole_box, along_path)
+
+    def along_path(tile: Column, number: Column) -> Column:
+        return _quarter(tile, number.isin("2", "3"), number.isin("1", "3"))
+
     return (
         skew_join(final, boxes, ["area_id"])
-        .withColumn("tile", tile)
+        .withColumn("tile", F.aggregate(F.split("tile_path", ""), _whole_box(), along_path))
         .select("area_id", "tile_path", depth, *(f"tile.{name}" for name in CORNERS), n_listings)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.clustering import density_clusters
 from stayledger.functions import geo
-from stayledger.functions.text import filled, folder_name
+from stayledger.functions.text import filled, folder_name, mapped
 from stayledger.operators import markers, shapes
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.plans.datasets import Datasets
@@ -18,6 +18,9 @@ from stayledger.sources.outputs import Output
 # Web maps end here.
 MAX_LATITUDE = 85
 FEATURE_TEMPLATE = '{{"type":"Feature","properties":{properties},"geometry":{geometry}}}'
+INDEXED_FIELDS = (
+    f"properties struct<city: string, color: string>, geometry struct<{shapes.GEOMETRY_FIELDS}>"
+)
 
 
 def street_layer_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -96,7 +99,7 @@ def map_layer_export(
         _geometry("Point", F.array("lon", "lat")),
         "listing_id",
         F.col("room_type").alias("rental_type"),
-        markers.color(F.col("status")).alias("color"),
+        mapped(F.col("status"), markers.COLORS).alias("color"),
     )
     street_geometry = F.when(
         F.col("geometry_type") == "LineString", _geometry("LineString", F.col("lines")[0])
@@ -113,7 +116,9 @@ def _geometry(kind: str, coordinates: Column) -> Column:
     return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
 
 
-def _features(rows: DataFrame, layer: str, geometry: Column, *properties: Column | str) -> DataFrame:
+def _features(
+    rows: DataFrame, layer: str, geometry: Column, *properties: Column | str
+) -> DataFrame:
     described = F.to_json(F.struct("city", *properties), {"ignoreNullFields": "false"})
     return rows.select(
         filled(FEATURE_TEMPLATE, properties=described, geometry=geometry).alias("value"),
@@ -123,7 +128,6 @@ def _features(rows: DataFrame, layer: str, geometry: Column, *properties: Column
 
 
 def _index_features(lines: DataFrame) -> DataFrame:
-    schema = f"properties struct<city string, color string>, geometry struct<{shapes.GEOMETRY_FIELDS}>"
     geometry = F.col("feature.geometry")
     is_point = geometry["type"] == "Point"
     positions = F.when(is_point, shapes.parts(geometry, "Point")).otherwise(
@@ -134,7 +138,7 @@ def _index_features(lines: DataFrame) -> DataFrame:
         for name, value in geo.bounds(F.col("positions")).items()
     ]
     return (
-        lines.withColumn("feature", F.from_json("value", schema))
+        lines.withColumn("feature", F.from_json("value", INDEXED_FIELDS))
         .select(
             "feature.properties.*",
             F.when(is_point, "listings").otherwise("streets").alias("layer"),

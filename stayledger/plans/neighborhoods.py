@@ -114,7 +114,8 @@ def neighborhood_compliance(
     """Give each neighborhood its listings by permit status and per square kilometer."""
     data = Datasets(spark, source)
     neighborhoods = data.boundaries("neighborhood")
-    points = data.with_status(data.located, permit_year).select("listing_id", "lat", "lon", "status")
+    checked = data.with_status(data.located, permit_year)
+    points = checked.select("listing_id", "lat", "lon", "status")
     counts = (
         points_in_polygons(points, neighborhoods, "boundary_id")
         .groupBy("boundary_id")

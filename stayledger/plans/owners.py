@@ -30,8 +30,9 @@ def parcel_export_ingest(
     rows = Datasets(spark, source).raw("parcels").withColumns(blanks_to_nulls(*text_columns))
     rows = rows.withColumn("is_whole", parcels.is_whole())
     counted = with_group_totals(rows, ADDRESS, F.count_if("is_whole").alias("n_whole_at_address"))
-    by_city = counted.select(*rows.columns, "n_whole_at_address", folder_name("city").alias("place"))
-    return Output(spark, output).partitioned_table("parcels", "place").write(by_city).drop("place")
+    place = folder_name("city").alias("place")
+    table = Output(spark, output).partitioned_table("parcels", "place")
+    return table.write(counted.select(*rows.columns, "n_whole_at_address", place)).drop("place")
 
 
 def owner_names(spark: SparkSession, source: Source) -> DataFrame:

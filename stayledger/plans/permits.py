@@ -194,7 +194,10 @@ def enforcement_worklist(
     over case, spaces or a spelled-out suffix.
     """
     data = Datasets(spark, source)
-    tidied = {"street_number": tidy("street_number"), "street_name": tidy_street_name("street_name")}
+    tidied = {
+        "street_number": tidy("street_number"),
+        "street_name": tidy_street_name("street_name"),
+    }
     edited = registry.apply_edits(data.merged, data.raw("registry_edits")).withColumns(tidied)
     listings = checkpointed(
         edited.select("listing_id", *ADDRESS, "lat", "lon", "last_seen", "review_count")

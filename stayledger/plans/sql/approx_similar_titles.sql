@@ -1,7 +1,8 @@
 -- The shared words of all pairs of wordings, counted.
 -- uses: title_words
 WITH uses AS (
-    SELECT min(listing_id) AS wording, count(*) AS n_listings, len(words) AS n, unnest(words) AS word
+    SELECT min(listing_id) AS wording, count(*) AS n_listings,
+        len(words) AS n, unnest(words) AS word
     FROM title_words GROUP BY words
 )
 SELECT a.wording AS wording_a, b.wording AS wording_b,

@@ -1,6 +1,7 @@
 -- Each boundary with the measures of its rings.
 -- uses: boundary_rings
-SELECT boundary_id, city, layer, n_polygons IS NOT NULL AS is_valid, measures.* EXCLUDE (boundary_id)
+SELECT boundary_id, city, layer, n_polygons IS NOT NULL AS is_valid,
+    measures.* EXCLUDE (boundary_id)
 FROM boundaries LEFT JOIN (
     SELECT boundary_id, max(polygon_no)::INT AS n_polygons,
         (count(DISTINCT (polygon_no, ring_no)) FILTER (ring_no > 1))::INT AS n_holes,

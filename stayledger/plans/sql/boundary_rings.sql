@@ -11,7 +11,9 @@ WITH shapes AS (
         FROM shapes WHERE NOT regexp_matches(numbers, '"|null|true|false'))
 ), rings AS (
     SELECT boundary_id, polygon_no, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_no
-    FROM (FROM polygons QUALIFY bool_and(coalesce(len(rings), 0) > 0) OVER (PARTITION BY boundary_id))
+    FROM (
+        FROM polygons
+        QUALIFY bool_and(coalesce(len(rings), 0) > 0) OVER (PARTITION BY boundary_id))
 )
 SELECT * FROM rings
 QUALIFY bool_and(coalesce(len(ring) >= 4 AND ring[1][:2] = ring[-1][:2]

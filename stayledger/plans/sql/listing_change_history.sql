@@ -5,7 +5,8 @@ WITH starts AS (
         lag((title, room_type, lat, lon)) OVER (PARTITION BY listing_id ORDER BY run_date) AS starts
     FROM listing_snapshots
 ), versions AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY listing_id ORDER BY run_date) AS version_no
+    SELECT *,
+        count(*) FILTER (starts) OVER (PARTITION BY listing_id ORDER BY run_date) AS version_no
     FROM starts
 )
 SELECT listing_id, version_no::INT AS version_no, title, room_type, lat, lon,

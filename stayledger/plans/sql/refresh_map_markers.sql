@@ -2,8 +2,8 @@
 -- uses: registry_refresh
 WITH labelled AS (
     SELECT *, concat(lat, ',', lon) AS point,
-        if(street_number IS NULL, point || ' (approximate)', concat(street_number, ' ', street_name))
-            AS label
+        if(street_number IS NULL, point || ' (approximate)',
+            concat(street_number, ' ', street_name)) AS label
     FROM registry_refresh
 ), escaped AS (
     SELECT *,

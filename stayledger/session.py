@@ -16,6 +16,7 @@ REQUIRED_SETTINGS = {
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -90,6 +91,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan out over all cores before costly parsing, if it is too small to fill them."""
+    """Share a scan out over all cores before costly parsing, if it would leave half idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

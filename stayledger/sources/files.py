@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a single file."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if there is no folder."""
     file_system, target = _resolve(spark, folder)

@@ -93,10 +93,8 @@ def stream_input(
     location = locate(source, table)
     if location.file_format not in ("parquet", "json"):
         raise ValueError(f"{location.file_format} files cannot be read as a stream")
-    path = location.path.rstrip("/")
-    if not any(character in path for character in "*?[{"):
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"Path does not exist: {path}")
+    path = location.path
+    if files.is_file(spark, path):
         # A file stream refuses the plain path of a single file, but takes a glob that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
     schema = StructType.fromDDL(SCHEMAS[table])
@@ -135,8 +133,8 @@ def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFra
         cell = F.col(column.name)
         if found[column.name] != StringType() or column.dataType == StringType():
             return cell
-        problem = F.concat(F.lit(f"{column.name} is not a whole number: "), cell)
-        return F.when(cell != "", F.coalesce(cell.try_cast(column.dataType), F.raise_error(problem)))
+        failure = F.raise_error(F.concat(F.lit(f"{column.name} is not a whole number: "), cell))
+        return F.when(cell != "", F.coalesce(cell.try_cast(column.dataType), failure))
 
     return rows.select(*(typed(column).alias(column.name) for column in schema))
 

@@ -122,21 +122,21 @@ def stream_host_lookups(
     key, so a listing's long history is spread out and never compared as a whole.
     """
     parsed = _new_pages(spark, source, files_per_batch)
-    page_day = utc_date("shown_at")
     shown = parsed.select(
         "fetch_id",
         "run_date",
         "city",
         F.col("fetched_at").alias("shown_at"),
         F.explode(F.array_distinct("listings.listing_id")).alias("listing_id"),
-    ).withColumn("lookup_day", F.explode(F.array(page_day, F.date_add(page_day, 1))))
+    ).withColumn("shown_on", utc_date("shown_at"))
 
     details = hosts.parse_details(stream_input(spark, source, "detail_pages", files_per_batch))
     lookups = hosts.usable_responses(details).dropDuplicates(["lookup_id"])
     wait = seconds_between("shown_at", "fetched_at")
+    day = utc_date("fetched_at")
     pairs = (
-        lookups.withColumn("lookup_day", utc_date("fetched_at"))
-        .join(shown, ["listing_id", "lookup_day"])
+        lookups.withColumn("shown_on", F.explode(F.array(day, F.date_sub(day, 1))))
+        .join(shown, ["listing_id", "shown_on"])
         .where(wait.between(0, SECONDS_PER_DAY))
         .select(
             *("lookup_id", "fetch_id", "listing_id", "run_date", "city", *hosts.HOST_COLUMNS),

@@ -11,7 +11,7 @@ from stayledger.functions.addresses import is_located
 from stayledger.operators import pages, registry
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
-from stayledger.session import cached, checkpointed
+from stayledger.session import cached, checkpointed, spread
 from stayledger.sources.inputs import Source, stream_input
 from stayledger.sources.outputs import Output
 from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, drain
@@ -26,32 +26,33 @@ def stream_registry_upsert(
 ) -> DataFrame:
     """Merge arriving search pages into the registry, with the same result as `registry_merge`.
 
-    Seeds `live_registry` with the stored listings and upserts each batch; bad pages go to
-    `quarantine/live_registry`. Every row remembers the sighting it came from, so that a late or
-    replayed page never undoes a newer one.
+    The first call seeds `live_registry` with the stored listings, and each batch is upserted into
+    it. Every row remembers the sighting it came from, so that a late or replayed page never undoes
+    a newer one. Bad pages go to `quarantine/live_registry`.
     """
     out = Output(spark, output)
-    stored = checkpointed(Datasets(spark, source).stored.select(*LISTING_COLUMNS))
     sighting = F.col("sighting")
     newest_first = [sighting.isNull(), F.transform(sighting, F.bitwise_not)]
     table = UpsertTable(out, "live_registry", ["listing_id"], newest_first)
-    quarantine = out.log("quarantine/live_registry")
+    quarantine = UpsertTable(out, "quarantine/live_registry", ["fetch_id"])
     if not table.exists():
-        table.upsert(stored.withColumn("sighting", F.lit(None).cast("array<bigint>")))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.write(pages.bad_pages(batch), f"batch{batch_id}")
-            fresh = checkpointed(pages.latest_sightings(pages.sightings(batch)))
-        run_date, *place_in_run = pages.SIGHTING_ORDER
-        ranks = fresh.select(
-            "listing_id", F.array(F.unix_date(run_date), *place_in_run).alias("sighting")
-        )
-        merged = registry.merge_sightings(stored.join(ranks, "listing_id", "left_semi"), fresh)
-        table.upsert(merged.join(ranks, "listing_id").select(*LISTING_COLUMNS, sighting))
-
-    parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
-    return drain(parsed, table, upsert).drop("sighting")
+        unseen = F.lit(None).cast("array<bigint>").alias("sighting")
+        table.upsert(Datasets(spark, source).stored.select(*LISTING_COLUMNS, unseen))
+    seed = table.read_versions(min(table.versions())).select(*LISTING_COLUMNS)
+
+    run_date, *place_in_run = pages.SIGHTING_ORDER
+    rank = F.array(F.unix_date(run_date), *place_in_run).alias("sighting")
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        with cached(pages.parse_pages(spread(batch, "fetch_id"))) as parsed:
+            quarantine.upsert(pages.bad_pages(parsed))
+            fresh = checkpointed(pages.latest_sightings(pages.sightings(parsed)))
+        merged = registry.merge_sightings(seed.join(fresh, "listing_id", "left_semi"), fresh)
+        ranked = merged.join(fresh.select("listing_id", rank), "listing_id")
+        table.upsert(ranked.select(*LISTING_COLUMNS, sighting))
+
+    deliveries = stream_input(spark, source, "search_pages", files_per_batch)
+    return drain(deliveries, table, upsert).drop("sighting")
 
 
 def stream_new_listing_alerts(

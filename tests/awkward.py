@@ -11,6 +11,7 @@ import math
 from pathlib import Path
 from random import Random
 
+from stayledger.operators.tiles import CORNERS
 from tests import building as b
 
 # Each city and the point around which its listings lie.
@@ -109,12 +110,11 @@ def _registry(random: Random) -> list[dict]:
 
 
 def _areas() -> list[dict]:
-    def box(city: str, ne_lat: float, ne_lon: float, sw_lat: float, sw_lon: float) -> dict:
-        return {"city": city, "ne_lat": ne_lat, "ne_lon": ne_lon, "sw_lat": sw_lat, "sw_lon": sw_lon}
-
-    around = [box(city, lat + 0.01, lon + 0.01, lat, lon - 0.01) for city, (lat, lon) in CITIES.items()]
-    whole_world, swapped = box("007", 90, 180, -90, -180), box(b.CITY, 39, -76, 41, -74)
-    return [*around, whole_world, swapped, box(b.CITY, 40, -75, 40, -75)]
+    around = [(city, y + 0.01, x + 0.01, y, x - 0.01) for city, (y, x) in CITIES.items()]
+    whole_world = ("007", 90, 180, -90, -180)
+    swapped, one_point = (b.CITY, 39, -76, 41, -74), (b.CITY, 40, -75, 40, -75)
+    boxes = [*around, whole_world, swapped, one_point]
+    return [dict(zip(("city", *CORNERS), box, strict=True)) for box in boxes]
 
 
 def _result(random: Random, city: str) -> object:
@@ -210,12 +210,14 @@ def _deed(random: Random, sale_id: int) -> dict:
 
 
 def _boundaries() -> list[dict]:
-    outline, hole = b.box_ring(-75.002, 39.998, -74.998, 40.002), b.box_ring(-75, 40, -74.999, 40.001)
+    outline = b.box_ring(-75.002, 39.998, -74.998, 40.002)
+    exclave = b.box_ring(-1, 0, 0, 1)
+    hole = b.box_ring(-75, 40, -74.999, 40.001)
     star = [
         [-75 + radius * math.cos(step / 32), 40 + radius * math.sin(step / 32), 12]
         for step, radius in enumerate([0.00317, 0.00013] * 100)
     ]
-    overlapping = {"type": "MultiPolygon", "coordinates": [[outline], [hole], [b.box_ring(-1, 0, 0, 1)]]}
+    overlapping = {"type": "MultiPolygon", "coordinates": [[outline], [hole], [exclave]]}
     invalid = [None, "{", '{"type":"Point","coordinates":[1,2]}', '{"type":"Polygon"}']
     return [
         b.boundary(outline, hole[::-1], boundary_name="Ring"),

@@ -59,15 +59,16 @@ def meters(a: tuple, b: tuple) -> float:
 
 def test_numbering_a_group_that_spans_partitions(spark):
     values = [("hot" if n % 3 else [None, "a"][n % 2], n * 7919 % 2003) for n in range(2003)]
-    result = numbered(spark.createDataFrame(values, "k string, v int"), ["k"], ["v"], "no", "size")
+    table = spark.createDataFrame(values, "k string, v int")
+    result = rows(numbered(table, ["k"], ["v"], "no", "size"))
     for key, size in Counter(key for key, _ in values).items():
-        group = [(no, of) for k, _, no, of in rows(result) if k == key]
+        group = [(no, of) for k, _, no, of in result if k == key]
         assert group == [(no, size) for no in range(1, size + 1)]
 
 
 def test_exact_medians(spark):
     random = Random(1)
-    groups = {size: [random.randrange(size) for _ in range(size)] for size in (1, 2, 3, 4, 999, 1000)}
+    groups = {n: [random.randrange(n) for _ in range(n)] for n in (1, 2, 3, 4, 999, 1000)}
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     medians = exact_medians(spark.createDataFrame(values, "k int, v long"), ["k"], "v")
     assert rows(medians) == [(k, k, statistics.median(group)) for k, group in groups.items()]
@@ -115,8 +116,9 @@ def test_polygons_of_any_size_and_direction_hold_their_edges_but_not_their_holes
         for way in (1, -1)
     ]
     lattice = list(product(range(-1, 31), repeat=2))
+    points = [(x, y, x * unit, y * unit) for x, y in lattice]
     inside = points_in_polygons(
-        spark.createDataFrame([(x, y, x * unit, y * unit) for x, y in lattice], ["x", "y", "lon", "lat"]),
+        spark.createDataFrame(points, ["x", "y", "lon", "lat"]),
         spark.createDataFrame(shapes, "way int, polygons array<array<array<array<double>>>>"),
         "way",
     )

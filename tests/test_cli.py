@@ -13,7 +13,7 @@ from tests import building as b
 from tests.comparing import rows
 
 FILES = {
-    "registry_rows": "id,lat,lon,type,title,street number,street name\n5,0.5,0.5,hut,Old,7,Elm St\n",
+    "registry_rows": "id,lat,lon,type,title,street number,street name\n5,0.5,0.5,,Old,7,Elm St\n",
     "permits": "street number,street name\n7,Elm St\n",
     "parcels": 'OwnerName,ParcelNumber,StreetNumber,StreetName,Unit\n"DOE, JO",01,7,ELM ST,\n',
     "parcel_sales": (
@@ -32,7 +32,8 @@ def run(spark, inputs, output):
     for table, text in FILES.items():
         path = inputs / f"{table}.csv"
         path.write_text(text)
-        entries[table] = {"path": str(path), "constants": constants, "number_rows": "parcel" in table}
+        lacks_ids = table in ("parcels", "parcel_sales")
+        entries[table] = {"path": str(path), "constants": constants, "number_rows": lacks_ids}
     (inputs / "inputs.json").write_text(json.dumps(entries))
     common = ["--data", data, "--inputs", f"{inputs}/inputs.json", "--output", output]
     return lambda *words: cli.run(spark, cli.build_parser().parse_args([*words, *common]))

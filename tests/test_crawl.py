@@ -100,7 +100,8 @@ def test_history_is_the_same_run_by_run_twice_over_and_at_once(spark, inputs, ou
         (3, "A", b.day(3), None, 1),
     ]
     source = b.write_tables(inputs / "all", search_pages=pages)
-    assert rows(history.listing_change_history(spark, source, output, rebuild=True)) == rows(stepwise)
+    at_once = history.listing_change_history(spark, source, output, rebuild=True)
+    assert rows(at_once) == rows(stepwise)
 
 
 def test_a_later_run_merges_into_the_stored_sketches(spark, inputs, output):
@@ -121,7 +122,7 @@ def test_hosts_come_from_the_first_section_of_the_latest_usable_response(spark,
         b.lookup(4, "b", None, None, body='{"errors":[]}'),
         b.lookup(5, "b", None, None, body=no_sections),
     ]
-    listings = [b.stored("a"), b.stored("b", host_id="7"), b.stored("c", host_id="7", host_name="C")]
+    listings = [b.stored("a"), b.stored("b", host_id=7), b.stored("c", host_id=7, host_name="C")]
     source = b.write_tables(inputs, detail_pages=lookups * 2, registry_rows=listings)
     out = Output(spark, output)
 

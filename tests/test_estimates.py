@@ -51,8 +51,9 @@ def test_distinct_listings_are_close_to_the_exact_counts(spark, large):
     estimates = rows(approx_distinct_listings(spark, large))
     assert len(estimates) == len(groups)
     for _, city, quarter, n_sightings, estimate in estimates:
-        assert n_sightings == len(groups[city, quarter])
-        assert estimate == pytest.approx(groups[city, quarter].listing_id.nunique(), rel=0.03, abs=2)
+        ids = groups[city, quarter].listing_id
+        assert n_sightings == len(ids)
+        assert estimate == pytest.approx(ids.nunique(), rel=0.03, abs=2)
 
 
 def test_quantiles_occur_and_are_close_in_rank(spark, large):
@@ -102,10 +103,10 @@ def test_risk_models_rank_held_out_listings_and_say_how_well(spark, large, outpu
     assert scored.risk.between(0, 1).all() and set(held_out.listing_id.str[-1]) == {"0", "1"}
     assert auc > 0.65
 
-    out = Output(spark, output)
-    reported = dict(rows(out.table(f"{label}_quality").read(), "split", "auc"))
-    assert reported["test"] == pytest.approx(auc, abs=0.001)
-    model = PipelineModel.load(out.table(f"{label}_model").current().path)
+    out, name = Output(spark, output), job.__name__.removesuffix("_model")
+    reported = dict(rows(out.table(f"{name}_quality").read(), "split", "auc"))
+    assert reported["test"] == pytest.approx(auc)
+    model = PipelineModel.load(out.table(f"{name}_model").current().path)
     blank = spark.createDataFrame(pa.table(dict.fromkeys(model.stages[0].getInputCols(), [0.0])))
     assert 0 < risk.score_risk(model, blank).first().risk < 1
 
@@ -126,7 +127,8 @@ def test_permit_risk_ignores_held_out_labels_and_row_order(spark, inputs):
 
 def test_delisting_risk_ignores_what_held_out_listings_do_later(spark, inputs):
     def seen(run: int, ids: range) -> dict:
-        results = [b.result(str(n), avgRatingLocalized=f"5 ({n * run})" if n % 4 else None) for n in ids]
+        ratings = {str(n): f"5 ({n * run})" if n % 4 else None for n in ids}
+        results = [b.result(n, avgRatingLocalized=rating) for n, rating in ratings.items()]
         return b.page(run, *results, run=run)
 
     pages = [seen(100, range(25)), seen(200, range(20)), seen(340, range(12, 20))]
@@ -182,14 +184,17 @@ def test_sale_prices_follow_the_trend_and_the_parcel_and_reload(spark, inputs, o
     deeds = [b.deed(n, str(v), f"{y}-01-01", worth(v, y)) for n, (v, y) in enumerate(years, 10)]
     deeds += [b.deed(8, "100000", "2005-06-01", 1), b.deed(9, "100000", "1900-01-01", 900_000)]
     stranger = b.deed(2, None, "2022-01-01", 7, city="Unseen", street_name=None)
-    source = b.write_tables(inputs, parcel_sales=[*deeds, b.deed(1, "100000", "2022-01-01", 7), stranger])
+    deeds += [b.deed(1, "100000", "2022-01-01", 7), stranger]
+    source = b.write_tables(inputs, parcel_sales=deeds)
     valued = rows(prices.sale_price_model(spark, source, output), "sale_id", "predicted_amount")
-    assert dict(valued) == pytest.approx({1: worth(100_000, 2022), 2: worth(200_000, 2022)}, rel=0.02)
+    expected = {1: worth(100_000, 2022), 2: worth(200_000, 2022)}
+    assert dict(valued) == pytest.approx(expected, rel=0.02)
 
     model = Output(spark, output).table("price_model").read()
     again = prices.predict_prices(model, Datasets(spark, source).sales.where("sale_id < 3"))
     assert rows(again, "sale_id", "predicted_amount") == valued
-    untrained = prices.sale_price_model(spark, b.write_tables(inputs / "b", parcel_sales=[stranger]))
+    only_recent = b.write_tables(inputs / "b", parcel_sales=[stranger])
+    untrained = prices.sale_price_model(spark, only_recent)
     assert rows(untrained, "predicted_amount") == [(None,)]
 
 
@@ -205,7 +210,8 @@ def test_the_price_index_is_the_least_squares_solution(spark, medium, inputs):
     for city, used in pairs.query("bought != sold and 0.1 <= price_ratio <= 10").groupby("city"):
         first = used.bought.min()
         unit = np.eye(used.sold.max() - first + 1)
-        design = np.vstack([unit[used.sold - first] - unit[used.bought - first], np.diff(unit, axis=0)])
+        holdings = unit[used.sold - first] - unit[used.bought - first]
+        design = np.vstack([holdings, np.diff(unit, axis=0)])
         target = np.concatenate([np.log(used.price_ratio), np.zeros(len(unit) - 1)])
         levels = [0, *np.linalg.lstsq(design[:, 1:], target)[0]]
         for year, level in enumerate(levels, first):
@@ -220,15 +226,15 @@ def test_hidden_addresses_are_found_again(spark, medium, inputs):
     for line in lines:
         listing_id, number, name = line["listing_id"], line["street_number"], line["street_name"]
         if listing_id in seen and listing_id[-1] in "012":
-            truth |= {listing_id: (number, name.upper())} if number and name else {}
+            truth |= {listing_id: f"{number} {name.upper()}"} if number and name else {}
             line.update(street_number=None, street_name=None, lat=None, lon=None)
     hidden = locate(b.write_tables(inputs, registry_rows=lines), "registry_rows")
     source = {table: locate(medium, table) for table in SCHEMAS} | {"registry_rows": hidden}
 
-    found = frame(addresses.address_inference(spark, source)).set_index("listing_id").loc[list(truth)]
-    is_right = np.array([truth[row.Index] == (row.street_number, row.street_name) for row in found.itertuples()])
+    proposals = frame(addresses.address_inference(spark, source))
+    found = proposals[proposals.listing_id.isin(truth)]
+    is_right = found.street_number + " " + found.street_name == found.listing_id.map(truth)
     is_confident = found.confidence > 0.6
-    print(len(truth), is_right.mean(), is_confident.mean(), is_right[is_confident].mean())
     assert len(truth) > 100 and is_right.mean() > 0.5
     assert is_confident.mean() > 0.3 and is_right[is_confident].mean() > 0.85
 
@@ -237,7 +243,8 @@ def test_hidden_addresses_are_found_again(spark, medium, inputs):
 def one_street(inputs) -> str:
     """A street whose numbers 100 to 200 run westward, with listings known at two of them."""
     numbers = [str(number) for number in range(100, 201, 10)]
-    parcels = [b.address(n, "ELM ST", owner_raw="DOE, AL & BO" if n == "150" else "X") for n in numbers]
+    owners = dict.fromkeys(numbers, "ACME LLC") | {"150": "DOE, AL & BO"}
+    parcels = [b.address(n, "ELM ST", owner_raw=owner) for n, owner in owners.items()]
     return b.write_tables(
         inputs,
         parcels=[*parcels, b.address("rear", "ELM ST"), b.address("1", "LOST LN"), {}],
@@ -295,6 +302,7 @@ def test_identities_are_joined_on_evidence_and_namesakes_kept_apart(spark, input
         [(None, "other jane")],
     ]
     texts = [mention for entity in entities for mention in entity if mention[0]]
+    blanks = [("A", " "), ("A", None)]
     lets = [
         ("jane", "Jane & John", "A", "DOE, JANE"),
         ("other jane", "Jane", "A", "ROE, JOHN A"),
@@ -303,7 +311,7 @@ def test_identities_are_joined_on_evidence_and_namesakes_kept_apart(spark, input
     ]
     source = b.write_tables(
         inputs,
-        parcels=[b.address(t, "ST", city=c, owner_raw=t) for c, t in [*texts, ("A", " "), ("A", None)]],
+        parcels=[b.address(t, "ST", city=c, owner_raw=t) for c, t in [*texts, *blanks]],
         registry_rows=[
             b.stored(str(n), host_id=host, host_name=name, **b.address(text, "St", city=city))
             for n, (host, name, city, text) in enumerate(lets)

@@ -27,7 +27,8 @@ def test_a_new_parcel_export_replaces_only_its_city(spark, inputs, output):
     export = [{"city": city, "parcel_number": "001"} for city in ("A", "a", "a")]
     owners.parcel_export_ingest(spark, b.write_tables(inputs / "old", parcels=export), output)
     export = [{"city": "a", "parcel_number": "002"}]
-    table = owners.parcel_export_ingest(spark, b.write_tables(inputs / "new", parcels=export), output)
+    source = b.write_tables(inputs / "new", parcels=export)
+    table = owners.parcel_export_ingest(spark, source, output)
     assert rows(table, "city", "parcel_number") == [("A", "001"), ("a", "002")]
 
 
@@ -98,7 +99,8 @@ def test_valid_shapes_are_saved_as_multipolygons_and_others_set_aside(spark, inp
     assert rows(out.table("quarantine/boundaries").read(), "boundary_id") == [(2,)]
     maps.street_layer_load(spark, source, output)
     assert rows(out.table("streets").read(), "street_name", "lines") == [("Elm St", [ring[:2]])]
-    skipped = rows(out.table("quarantine/street_layers").read(), "layer_id", "feature_idx", "problem")
+    quarantine = out.table("quarantine/street_layers").read()
+    skipped = rows(quarantine, "layer_id", "feature_idx", "problem")
     assert skipped == [(1, 1, "not_a_line"), (2, None, "unreadable_layer")]
 
 

@@ -192,7 +192,8 @@ def test_edits_are_settled_cell_by_cell_and_strays_set_aside(spark, source, inpu
 def test_exported_cells_survive_other_csv_readers_and_a_second_trip(spark, inputs, output):
     texts = ['a "b", c', "a\r\nb", "a\rb", "a\n", "back\\", '\\"', " x ", "é😀", "#", "null"]
     lines = [b.stored(f"{n}" * 19, title=text, lat="-0.00001") for n, text in enumerate(texts)]
-    first = registry.registry_csv_round_trip(spark, b.write_tables(inputs, registry_rows=lines), output)
+    source = b.write_tables(inputs, registry_rows=lines)
+    first = registry.registry_csv_round_trip(spark, source, output)
     export = Output(spark, output).table("editable_registry").current().path
     header, cells = b.read_csv_folder(export)
     assert header == HEADERS

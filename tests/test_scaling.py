@@ -21,7 +21,8 @@ def plan(rows: DataFrame) -> str:
 
 @pytest.fixture
 def data(spark, data_dir, configure) -> Datasets:
-    configure({"spark.sql.debug.maxToStringFields": "999", "spark.sql.maxMetadataStringLength": "999"})
+    configure({"spark.sql.debug.maxToStringFields": "999"})
+    configure({"spark.sql.maxMetadataStringLength": "999"})
     return Datasets(spark, str(data_dir / "sf0.001"))
 
 
@@ -54,7 +55,7 @@ def test_picking_rows_reduces_them_before_the_shuffle(skewed):
 
 def test_filters_do_not_multiply_the_parsing(data):
     boundaries = shapes.valid_boundaries(shapes.parse_boundaries(data.raw("boundaries")))
-    assert plan(data.snapshots.where("lat > 0")).count("from_json(") == 1
+    assert plan(data.snapshots("lat").where("lat > 0")).count("from_json(") == 1
     assert plan(pages.bad_pages(data.pages)).count("from_json(") == 1
     assert plan(hosts.latest_hosts(data.details)).count("from_json(") == 1
     assert plan(boundaries).count("from_json(") == plan(data.streets).count("from_json(") == 2
@@ -68,7 +69,8 @@ def test_filters_and_column_choices_reach_the_scans(spark, data):
 
 
 @pytest.mark.parametrize(
-    "job", ["listing_boundaries", "listings_in_search_boxes", "nearest_street", "address_candidates"]
+    "job",
+    ["listing_boundaries", "listings_in_search_boxes", "nearest_street", "address_candidates"],
 )
 def test_spatial_joins_are_equi_joins_in_the_jvm(spark, data, job):
     text = plan(all_jobs()[job](spark, data.source))

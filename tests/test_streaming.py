@@ -14,6 +14,7 @@ from stayledger.jobs import all_jobs
 from stayledger.sources import files
 from stayledger.sources.outputs import Output
 from stayledger.streaming import crawl, listings, records
+from stayledger.streaming.sinks import UpsertTable
 from tests import building as b
 from tests.awkward import write_awkward_tables
 from tests.comparing import assert_matches_definition, rows
@@ -74,8 +75,13 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(
     with pytest.raises(StreamingQueryException):
         STREAMS[name](spark, source, output, files_per_batch=1)
     assert_matches_definition(STREAMS[name](spark, source, output, files_per_batch=1), name, source)
-    if table != "crawl_health":
-        assert rows(Output(spark, output).log(f"quarantine/{table}").read(), "fetch_id") == [(9,)]
+    out, set_aside = Output(spark, output), f"quarantine/{table}"
+    quarantines = {
+        "sighting_log": out.log(set_aside),
+        "live_registry": UpsertTable(out, set_aside, ["fetch_id"]),
+    }
+    if table in quarantines:
+        assert rows(quarantines[table].read(), "fetch_id") == [(9,)]
 
 
 def test_a_late_page_fuses_two_sessions(spark, inputs, output):
@@ -103,6 +109,7 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, inputs, output):
     (inputs / "parcel_sales.parquet").mkdir(parents=True)
     source = b.write_tables(inputs)
     assert records.stream_latest_sales(spark, source, output).isEmpty()
-    b.write_tables(inputs, parcel_sales=[b.deed(1, "p", "2020-01-01", 5), b.deed(2, "p", "soon", 9)])
+    deeds = [b.deed(1, "p", "2020-01-01", 5), b.deed(2, "p", "soon", 9)]
+    b.write_tables(inputs, parcel_sales=deeds)
     assert rows(records.stream_latest_sales(spark, source, output), "sale_id") == [(1,)]
     assert rows(Output(spark, output).log("quarantine/latest_sales").read(), "sale_id") == [(2,)]
