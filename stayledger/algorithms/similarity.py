@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join, with_group_totals
+from stayledger.session import checkpointed
 
 # The larger set of a similar pair has at most one word in five to itself, the smaller one in nine.
 LARGER_SHARE, SMALLER_SHARE = 5, 9
@@ -30,42 +31,30 @@ def jaccard(a: Column | str, b: Column | str) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def meeting_points(sets: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Describe who is similar to whom without listing pairs: `(hosts, visitors)`.
+def digest(*words: Column | str) -> Column:
+    """Sixteen bytes that stand for the given words and arrays of words."""
+    return F.unhex(F.md5(F.concat_ws(" ", *words)))
 
-    Both have `wording` and `meeting`. Every visitor of a meeting is similar to every host of it,
-    hosts are among its visitors, and of any two similar sets one visits a meeting that the other
-    hosts. Every set hosts at least one meeting.
+
+def meetings(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Say who is similar to whom without listing pairs: `wording`, `meeting` and `is_host`.
+
+    Everyone at a meeting is similar to each of its hosts, and any two similar sets are together at
+    a meeting that one of them hosts.
     """
-    short = sets.where(F.size("words") < LONG_SET)
-    core, dropped = F.col("core"), F.col("dropped")
-    # A visitor looks for hosts that dropped no more words than it did, within their joint budget.
-    budget = F.floor(F.size(core) / 4).cast("int")
-    sought = F.explode(F.sequence(F.lit(0), F.least(dropped, budget - dropped)))
-
-    def at_core(cores: DataFrame, host_dropped: str) -> DataFrame:
-        meeting = F.md5(F.concat_ws(" ", host_dropped, core))
-        return cores.select(*scope, "wording", meeting.alias("meeting"))
-
-    def at_home_of(rows: DataFrame, host: str) -> DataFrame:
-        return rows.select(*scope, "wording", F.concat(F.lit("home of "), host).alias("meeting"))
-
-    long = sets.where(F.size("words") >= LONG_SET_PARTNER)
-    at_home = at_home_of(long, "wording")
-    hosts = at_core(_cores(short, SMALLER_SHARE), "dropped").union(at_home)
-    visitors = (
-        at_core(_cores(short, LARGER_SHARE).withColumn("sought", sought), "sought")
-        .union(at_home)
-        .union(at_home_of(_long_pairs(long, scope), "partner"))
-    )
-    return hosts, visitors
+    size = F.size("words")
+    columns = [*scope, "wording", "meeting", "is_host"]
+    short = _meetings_at_cores(sets.where(size < LONG_SET))
+    long = _meetings_of_families(sets.where(size >= LONG_SET_PARTNER), scope)
+    return short.select(*columns).union(long.select(*columns))
 
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
     """Every pair of similar sets once, as `wording_a` before `wording_b`."""
-    hosts, visitors = meeting_points(sets)
+    present = meetings(sets)
+    hosts = present.where("is_host").select("meeting", F.col("wording").alias("partner"))
     return (
-        skew_join(visitors, hosts.withColumnRenamed("wording", "partner"), ["meeting"])
+        skew_join(present, hosts, ["meeting"])
         .where(F.col("wording") != F.col("partner"))
         .select(
             F.least("wording", "partner").alias("wording_a"),
@@ -75,37 +64,68 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
-def _cores(sets: DataFrame, share: int) -> DataFrame:
-    """Each `core` that is left after dropping up to one word in `share`, and how many `dropped`."""
-    size, first, second = F.size("words"), F.col("_first"), F.col("_second")
+def _meetings_at_cores(sets: DataFrame) -> DataFrame:
+    """A meeting is a core together with the number of words that its hosts dropped to reach it."""
+    size, first, second = F.size("words"), F.col("first"), F.col("second")
     # Places count from 1, and 0 stands for dropping nothing.
-    first_places = F.sequence(F.lit(0), F.when(size >= share, size).otherwise(0))
-    may_drop_two = (size >= 2 * share) & (first > 0)
+    first_places = F.sequence(F.lit(0), F.when(size >= LARGER_SHARE, size).otherwise(0))
+    may_drop_two = (size >= 2 * LARGER_SHARE) & (first > 0)
     second_places = F.sequence(F.lit(0), F.when(may_drop_two, first - 1).otherwise(0))
-    unwanted = F.array(F.get("words", first - 1), F.get("words", second - 1))
+    core = F.array_except("words", F.array(F.get("words", first - 1), F.get("words", second - 1)))
+
+    # A set looks for hosts that dropped no more words than it did, within their joint budget.
+    dropped = (first > 0).cast("int") + (second > 0).cast("int")
+    budget = ((size - dropped) / 4).cast("int")
+    host_drops = F.sequence(F.lit(0), F.least(dropped, budget - dropped))
     return (
-        sets.withColumn("_first", F.explode(first_places))
-        .withColumn("_second", F.explode(second_places))
-        .withColumn("core", F.array_except("words", unwanted))
-        .withColumn("dropped", size - F.size("core"))
+        sets.withColumn("first", F.explode(first_places))
+        .withColumn("second", F.explode(second_places))
+        .withColumn("host_dropped", F.explode(host_drops))
+        .withColumn("is_host", F.col("host_dropped") == dropped)
+        .withColumn("meeting", digest("host_dropped", core))
     )
 
 
-def _long_pairs(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each long `wording` with every similar `partner` that is no longer than it."""
-    uses = sets.select(*scope, "wording", F.explode("words").alias("word"))
-    uses = with_group_totals(uses, [*scope, "word"], F.count("*").alias("n_uses"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_uses", "word")))["word"]
-    ordered = uses.groupBy(*scope, "wording").agg(rarest_first.alias("words"))
+def _meetings_of_families(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each family hosts a meeting, and visits those of the similar families that are no larger."""
+    members = checkpointed(_with_families(sets, scope))
+    families = members.select(*scope, "family", "size", "shared").distinct()
+    size = F.col("size")
 
     def on_rarest_words(share: int) -> DataFrame:
-        rarest = F.slice("words", 1, (F.size("words") / share).cast("int") + 1)
-        return ordered.withColumn("word", F.explode(rarest))
-
-    larger = on_rarest_words(LARGER_SHARE).where(F.size("words") >= LONG_SET)
-    smaller = on_rarest_words(SMALLER_SHARE).toDF(*scope, "partner", "partner_words", "word")
-    return skew_join(larger, smaller, [*scope, "word"]).where(
-        (F.col("wording") != F.col("partner"))
-        & (F.size("partner_words") <= F.size("words"))
-        & (jaccard("words", "partner_words") >= 0.8)
+        n_rarest = (size / share).cast("int") + 1 - (size - F.size("shared"))
+        rarest = F.slice("shared", 1, F.greatest(n_rarest, F.lit(0)))
+        return families.withColumn("word", F.explode(rarest))
+
+    guests = on_rarest_words(LARGER_SHARE).where(size >= LONG_SET)
+    hosts = on_rarest_words(SMALLER_SHARE).toDF(*scope, "meeting", "host_size", "theirs", "word")
+    in_common = F.size(F.array_intersect("shared", "theirs"))
+    invitations = (
+        skew_join(guests, hosts, [*scope, "word"])
+        .where((F.col("family") != F.col("meeting")) & (F.col("host_size") <= size))
+        .where(4 * (size + F.col("host_size") - 2 * in_common) <= in_common)
+        .select(*scope, "family", "meeting", F.lit(False).alias("is_host"))
+        .distinct()
+    )
+    at_home = members.withColumns({"meeting": F.col("family"), "is_host": F.lit(True)})
+    return at_home.unionByName(skew_join(members, invitations, [*scope, "family"]))
+
+
+def _with_families(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each set its `size`, the words `shared` with any other (rarest first) and a `family`.
+
+    Sets that differ only in a few words of their own, like copies of a template with a unit
+    number, are similar to each other and alike to all others. They form one family, so that they
+    are never paired up.
+    """
+    uses = sets.select(*scope, "wording", F.explode("words").alias("word"))
+    uses = with_group_totals(uses, [*scope, "word"], F.count("*").alias("n_uses"))
+    shared = F.collect_list(F.when(F.col("n_uses") > 1, F.struct("n_uses", "word")))
+    size = F.col("size")
+    has_few_own = SMALLER_SHARE * (size - F.size("shared")) <= size
+    return (
+        uses.groupBy(*scope, "wording")
+        .agg(F.count("*").cast("int").alias("size"), F.sort_array(shared)["word"].alias("shared"))
+        .withColumn("family", F.when(has_few_own, digest(size, "shared")))
+        .withColumn("family", F.coalesce("family", digest(F.lit("only"), "wording")))
     )

@@ -9,7 +9,7 @@ from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.grid import CELL, Grid
 from stayledger.algorithms.joins import skew_join, with_group_totals
 from stayledger.algorithms.proximity import weight_within
-from stayledger.algorithms.similarity import jaccard, meeting_points, similar_pairs
+from stayledger.algorithms.similarity import jaccard, meetings, similar_pairs
 from stayledger.functions.addresses import is_addressed, is_located
 from stayledger.functions.geo import Point
 from stayledger.functions.text import word_set
@@ -84,15 +84,20 @@ def _relisting_links(listings: DataFrame, radius_m: float) -> DataFrame:
     visitor who is near any of them is linked only to the first.
     """
     wording, meeting = ["city", "wording"], ["city", "meeting"]
-    hosts, visitors = meeting_points(listings.select(*wording, "words").distinct(), ["city"])
-    hosts = checkpointed(hosts)
-    visitors = skew_join(visitors, hosts.select(*meeting).distinct(), meeting, "left_semi")
-
     nodes = listings.select(*wording, "node", "lat", "lon").distinct()
-    in_cells = nodes.withColumns(Grid.with_diagonal(radius_m).cell(Point.named()))
-    sites = with_group_totals(
-        skew_join(in_cells, hosts, wording), [*meeting, *CELL], F.min("node").alias("site")
+
+    # Most titles are like no other, so meetings of one are left out before any geometry is done.
+    of_similar = meetings(listings.select(*wording, "words").distinct(), ["city"])
+    is_lively = (F.bool_or("is_host") & (F.count("*") > 1)).alias("is_lively")
+    of_similar = with_group_totals(of_similar, ["meeting"], is_lively).where("is_lively")
+    of_equal = nodes.groupBy(*wording).count().where(F.col("count") > 1)
+    attendance = of_similar.select(*wording, "meeting", "is_host").union(
+        of_equal.select(*wording, F.col("wording").cast("binary"), F.lit(True))
     )
-    probes = skew_join(nodes, visitors, wording).drop("wording")
+    present = checkpointed(skew_join(nodes, attendance, wording))
+
+    hosts = present.where("is_host").withColumns(Grid.with_diagonal(radius_m).cell(Point.named()))
+    sites = with_group_totals(hosts, [*meeting, *CELL], F.min("node").alias("site"))
+    probes = present.select(*meeting, "node", "lat", "lon")
     reached = weight_within(probes, sites.withColumn("weight", F.lit(1)), radius_m, meeting)
     return reached.select("node", "site")

@@ -11,7 +11,7 @@ from stayledger.functions.addresses import ASSESSOR_ADDRESS, is_addressed, stree
 from stayledger.functions.text import filled, folder_name, markdown_escape
 from stayledger.operators import history, pages, parcels, permits, registry
 from stayledger.plans.datasets import Datasets
-from stayledger.session import checkpointed
+from stayledger.session import checkpointed, spread
 from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
 
@@ -108,7 +108,7 @@ def city_readable_report(
     )
     reports = checkpointed(sections.select(*figures.columns, report.alias("report")))
 
-    by_city = reports.select("report", folder_name("city").alias("place"))
+    by_city = spread(reports, "city").select("report", folder_name("city").alias("place"))
     Output(spark, output).table("city_reports").publish(by_city.write.partitionBy("place").text)
     return reports
 

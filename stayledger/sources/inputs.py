@@ -116,7 +116,7 @@ def fingerprints(spark: SparkSession, source: Source, tables: Sequence[str]) ->
     ]
     per_table = reduce(DataFrame.union, listings).groupBy("table").agg(F.bit_xor("digest"))
     digests = dict(per_table.collect())
-    return {table: short_digest(digests.get(table)) for table in tables}
+    return {table: short_digest(locate(source, table), digests.get(table)) for table in tables}
 
 
 def short_digest(*values: object) -> str:

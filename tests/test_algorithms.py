@@ -16,7 +16,7 @@ from stayledger.algorithms.chains import walk_chains
 from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.containment import points_in_boxes, points_in_polygons
 from stayledger.algorithms.ranking import exact_medians, numbered
-from stayledger.algorithms.similarity import similar_pairs
+from stayledger.algorithms.similarity import meetings, similar_pairs
 from stayledger.algorithms.spelling import edit_distance_join, one_edit_links
 from tests.building import box_ring
 from tests.comparing import assert_same_rows, rows
@@ -182,6 +182,10 @@ def test_similar_pairs_of_short_and_long_sets(spark):
     for size in [*range(4, 24), 60] * 25:
         words = set(random.sample(range(size + 2), size - random.randint(0, 1)))
         sets.add(frozenset(map(str, words | {random.randrange(size + 5)})))
+    for copy in range(200):
+        template = range(random.randint(12, 20))
+        own_words = [f"unit{copy}-{n}" for n in range(random.randint(1, 4))]
+        sets.add(frozenset([*map(str, template), *own_words]))
     named = {f"{n:04d}": words for n, words in enumerate(sorted(sets, key=sorted))}
     table = spark.createDataFrame([(n, sorted(w)) for n, w in named.items()], ["wording", "words"])
     expected = [
@@ -193,6 +197,18 @@ def test_similar_pairs_of_short_and_long_sets(spark):
     assert rows(similar_pairs(table)) == expected
 
 
+@pytest.mark.parametrize("size", [9, 20])
+def test_copies_of_a_template_meet_without_being_paired(spark, size):
+    def attendance(n_copies: int) -> Counter:
+        template = [f"word{n:02d}" for n in range(size - 1)]
+        copies = [(str(n), [f"unit{n}", *template]) for n in range(n_copies)]
+        present = meetings(spark.createDataFrame(copies, ["wording", "words"]))
+        return Counter(rows(present, "meeting"))
+
+    few, many = attendance(50), attendance(500)
+    assert many.total() == 10 * few.total() and max(many.values()) == 500
+
+
 @pytest.fixture(scope="module")
 def short_texts() -> list[str]:
     random = Random(6)
