@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join, with_group_totals
-from stayledger.algorithms.kernels import contract_links
+from stayledger.algorithms.kernels import resolve_links
 from stayledger.session import checkpointed
 
 
@@ -22,17 +22,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to itself is ignored, so callers treat a node that is not in the result as its own component.
     """
     a, b = edges.columns
-    links = _contracted(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
+    links = _resolved(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
     while not _are_stars(links):
-        links = _contracted(_small_star(_large_star(links)).hint("rebalance", "parent"))
+        links = _resolved(_small_star(_large_star(links)).hint("rebalance", "parent"))
     members = F.explode(F.array("node", "parent")).alias("node")
     return links.select(members, F.col("parent").alias("component")).distinct()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _resolved(links: DataFrame) -> DataFrame:
     """Let each task resolve the links that it holds, much like a combiner, and save the result."""
     proper = links.where(F.col("node") != F.col("parent"))
-    return checkpointed(proper.mapInArrow(contract_links, "node string, parent string"))
+    return checkpointed(proper.mapInArrow(resolve_links, "node string, parent string"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

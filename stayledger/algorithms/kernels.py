@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCHES_PER_CHUNK = 100
 
 
-def contract_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def resolve_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each chunk of `node`-`parent` links by links to the smallest connected node."""
     batches = iter(batches)
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):

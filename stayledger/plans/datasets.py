@@ -19,10 +19,13 @@ class Datasets:
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
         self.source = source
+        self._inputs: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        """An input table as it was delivered."""
-        return read_input(self.spark, self.source, table)
+        """An input table as it was delivered. Its files are listed once, for all its uses."""
+        if table not in self._inputs:
+            self._inputs[table] = read_input(self.spark, self.source, table)
+        return self._inputs[table]
 
     @cached_property
     def stored(self) -> DataFrame:

@@ -32,12 +32,21 @@ def sales_ingest(
     Writes `sales`, and copies the rows with unreadable dates to `quarantine/parcel_sales`. With
     `strict`, such a row raises ValueError before `sales` is replaced.
     """
-    out = Output(spark, output)
-    deeds = Datasets(spark, source).raw("parcel_sales")
-    unreadable = out.quarantine("parcel_sales", sales.unreadable_deeds(deeds))
-    if strict and (first := unreadable.orderBy("sale_id").first()):
-        raise ValueError(f"Sale {first.sale_id} has the unreadable date {first.sale_date!r}")
-    return out.save("sales", sales.typed_sales(deeds).select(*sales.SALE_COLUMNS, "date_status"))
+    data, out = Datasets(spark, source), Output(spark, output)
+    is_unreadable = F.col("date_status") == "unreadable"
+    typed = data.sales.withColumn("sale_date", F.when(is_unreadable, F.col("sale_date")))
+
+    # The new version is checked before it is marked complete, so the exports are parsed only once.
+    def save_and_check(path: str) -> None:
+        typed.write.parquet(path)
+        unreadable = spark.read.schema(typed.schema).parquet(path).where(is_unreadable)
+        out.quarantine("parcel_sales", unreadable.select(*data.raw("parcel_sales").columns))
+        if strict and (first := unreadable.orderBy("sale_id").first()):
+            raise ValueError(f"Sale {first.sale_id} has the unreadable date {first.sale_date!r}")
+
+    table = out.table("sales")
+    table.publish(save_and_check, schema=typed.schema)
+    return table.read().select(*sales.SALE_COLUMNS, "date_status")
 
 
 def latest_parcel_sales(

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.joins import with_group_totals
-from stayledger.algorithms.ranking import last_per_key, top_per_key
+from stayledger.algorithms.ranking import last_per_key, numbered, top_per_key
 from stayledger.jobs import all_jobs
 from stayledger.operators import hosts, pages, sales, shapes
 from stayledger.plans.datasets import Datasets
+from tests.comparing import rows
 
 
-def plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def plan(query: DataFrame) -> str:
+    return query._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture
@@ -53,6 +56,14 @@ def test_picking_rows_reduces_them_before_the_shuffle(skewed):
     assert "partial_max_by" in plan(last_per_key(skewed, ["key"], ["id"])).split("Exchange")[1]
 
 
+def test_cut_lineage_survives_the_loss_of_all_blocks_on_the_executors(spark):
+    edges = spark.createDataFrame(list(pairwise("abc")), ["a", "b"])
+    result = numbered(connected_components(edges), ["component"], ["node"], "place")
+    for persisted in spark.sparkContext._jsc.getPersistentRDDs().values():
+        persisted.unpersist(True)
+    assert rows(result) == [("a", "a", 1), ("b", "a", 2), ("c", "a", 3)]
+
+
 def test_filters_do_not_multiply_the_parsing(data):
     boundaries = shapes.valid_boundaries(shapes.parse_boundaries(data.raw("boundaries")))
     assert plan(data.snapshots("lat").where("lat > 0")).count("from_json(") == 1
