@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join, with_group_totals
 from stayledger.session import checkpointed
+from stayledger.sources.outputs import Output
 
 # A list of up to this many links is gathered in one row and walked there.
 SHORT_LIST = 64
@@ -61,6 +62,8 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     state = links.select(
         *at_cursor, "next_cursor", F.col("next_cursor").alias("jump"), first_step.alias("step")
     )
+    # A checkpoint would inherit the self-join's size estimate, whose digits double with each pass.
+    passes = Output(links.sparkSession).table("chain_walk")
     stride = 1
     # A walk can be longer than `stride` links only if it has reached that many.
     while not state.where(F.col("step") == stride - 1).isEmpty():
@@ -69,7 +72,7 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         onward = state.select(*at_cursor, "jump").toDF(*keys, "jump", "double_jump")
         state = skew_join(state.join(arrivals, at_cursor, "left"), onward, [*keys, "jump"], "left")
-        state = checkpointed(
+        state = passes.write(
             state.select(
                 *at_cursor,
                 "next_cursor",

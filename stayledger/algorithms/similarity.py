@@ -44,9 +44,11 @@ def meetings(sets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     size = F.size("words")
     columns = [*scope, "wording", "meeting", "is_host"]
-    short = _meetings_at_cores(sets.where(size < LONG_SET))
+    short = _meetings_at_cores(sets.where(size < LONG_SET)).select(*columns)
+    if sets.where(size >= LONG_SET).isEmpty():
+        return short
     long = _meetings_of_families(sets.where(size >= LONG_SET_PARTNER), scope)
-    return short.select(*columns).union(long.select(*columns))
+    return short.union(long.select(*columns))
 
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
@@ -123,9 +125,9 @@ def _with_families(sets: DataFrame, scope: Sequence[str]) -> DataFrame:
     shared = F.collect_list(F.when(F.col("n_uses") > 1, F.struct("n_uses", "word")))
     size = F.col("size")
     has_few_own = SMALLER_SHARE * (size - F.size("shared")) <= size
+    on_its_own = digest(F.lit("only"), "wording")
     return (
         uses.groupBy(*scope, "wording")
         .agg(F.count("*").cast("int").alias("size"), F.sort_array(shared)["word"].alias("shared"))
-        .withColumn("family", F.when(has_few_own, digest(size, "shared")))
-        .withColumn("family", F.coalesce("family", digest(F.lit("only"), "wording")))
+        .withColumn("family", F.when(has_few_own, digest(size, "shared")).otherwise(on_its_own))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,34 +78,16 @@ def _local_listings(results: Column, number: Callable[[Column], Column]) -> Colu
     return F.array_compact(F.transform(results, flatten))
 
 
-def _with_results(pages: DataFrame) -> DataFrame:
-    """Add the results as `typed`, and as `raw` VARIANT fields where `typed` leaves a doubt."""
-    typed = parse_expected("body", RESPONSE_FIELDS.format(text="string", number="double"))
-    raw_type = f"struct<{RESPONSE_FIELDS.format(text='variant', number='variant')}>"
-    in_doubt = F.coalesce(F.exists("typed.searchResults", _has_gap), F.lit(True))
-    return (
-        pages.withColumn("typed", typed)
-        .withColumn("typed", F.col(f"typed.{RESULTS_PATH}"))
-        .withColumn("document", F.when(in_doubt, parse_any("body")))
-        .withColumn("raw", F.try_variant_get("document", "$", raw_type))
-        .withColumn("raw", F.col(f"raw.{RESULTS_PATH}"))
-    )
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse and validate each row of a table or stream of search pages.
-
-    Adds `status`, `n_results` and, for good pages, `next_cursor` and the array `listings` of
-    results in the searched city. Only bad pages keep their `body`, so raw text is not shuffled.
-    The status is the first that applies:
+@cache
+def _parsing_steps() -> tuple[dict[str, Column], ...]:
+    """The columns that lead from `body` to `status`, each step building on those before.
 
-    - `not_json`: the body is not exactly one JSON value.
-    - `no_results`: it has no array of search results.
-    - `missing_key`: a listing has no city key, or is local and lacks a key that is read.
-    - `no_id`: a local listing's id is null or empty.
-    - `ok`.
+    The results are read as `typed` fields, and again as `raw` VARIANT where that leaves a doubt.
     """
+    typed_fields = RESPONSE_FIELDS.format(text="string", number="double")
+    raw_fields = RESPONSE_FIELDS.format(text="variant", number="variant")
     typed, raw = F.col("typed.searchResults"), F.col("raw.searchResults")
+    in_doubt = typed.isNull() | F.exists(typed, _has_gap)
     contents = {
         "n_results": F.coalesce(F.array_size(typed), F.array_size(raw)),
         "next_cursor": F.coalesce("typed.paginationInfo", "raw.paginationInfo")["nextPageCursor"],
@@ -120,20 +103,39 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_results(pages)
-        .withColumns(contents)
-        .withColumn("status", status)
-        .select(
-            *(name for name in pages.columns if name != "body"),
-            computed_once(
-                body=F.when(~is_ok(), F.col("body")),
-                status=F.col("status"),
-                n_results=F.col("n_results"),
-                next_cursor=F.when(is_ok(), F.col("next_cursor")),
-                listings=F.when(is_ok(), F.col("listings")),
-            ),
-        )
+        {"typed": parse_expected("body", typed_fields)},
+        {"typed": F.col(f"typed.{RESULTS_PATH}")},
+        {"document": F.when(in_doubt, parse_any("body"))},
+        {"raw": F.try_variant_get("document", "$", f"struct<{raw_fields}>")},
+        {"raw": F.col(f"raw.{RESULTS_PATH}")},
+        contents,
+        {"status": status},
+    )
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Parse and validate each row of a table or stream of search pages.
+
+    Adds `status`, `n_results` and, for good pages, `next_cursor` and the array `listings` of
+    results in the searched city. Only bad pages keep their `body`, so raw text is not shuffled.
+    The status is the first that applies:
+
+    - `not_json`: the body is not exactly one JSON value.
+    - `no_results`: it has no array of search results.
+    - `missing_key`: a listing has no city key, or is local and lacks a key that is read.
+    - `no_id`: a local listing's id is null or empty.
+    - `ok`.
+    """
+    findings = computed_once(
+        body=F.when(~is_ok(), F.col("body")),
+        status=F.col("status"),
+        n_results=F.col("n_results"),
+        next_cursor=F.when(is_ok(), F.col("next_cursor")),
+        listings=F.when(is_ok(), F.col("listings")),
     )
+    envelope = (name for name in pages.columns if name != "body")
+    parsed = reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(), pages)
+    return parsed.select(*envelope, findings)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

@@ -107,6 +107,15 @@ def test_both_ways_of_walking_chains(spark, short_list):
     assert rows(walk_chains(table, ["key"], short_list)) == expected
 
 
+def test_a_long_chain_does_not_inflate_the_plan(spark):
+    links = spark.range(1500).selectExpr(
+        "1 AS key", "string(nullif(id, 0)) AS cursor", "string(id % 1400 + 1) AS next_cursor"
+    )
+    walks = walk_chains(links, ["key"])
+    assert rows(walks) == [(1, 1401, "1")]
+    assert walks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**64
+
+
 @pytest.mark.parametrize("unit", [2**-20, 2**-9, 2.0])
 def test_polygons_of_any_size_and_direction_hold_their_edges_but_not_their_holes(spark, unit):
     diamond = [[16, 4], [28, 16], [16, 28], [4, 16], [16, 4]]
