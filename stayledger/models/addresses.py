@@ -128,7 +128,7 @@ def _with_place(rows: DataFrame) -> DataFrame:
 
 
 def _placed_parcels(data: Datasets) -> DataFrame:
-    parcels = _with_place(spread(data.raw("parcels"), "record_id"))
+    parcels = _with_place(spread(data.raw("parcels")))
     addresses = checkpointed(parcels.select(*PLACE).distinct())
     return geocode(addresses, _with_place(data.located), data.streets)
 
@@ -162,7 +162,7 @@ def _candidate_sites(data: Datasets, known: DataFrame) -> DataFrame:
     """Every placed parcel address, once for each clue that points to it."""
     place = list(PLACE)
     parcels = checkpointed(
-        _with_place(spread(data.raw("parcels"), "record_id"))
+        _with_place(spread(data.raw("parcels")))
         .withColumn("text", comparable_owner_text("owner_raw"))
         .select(*place, parties(F.col("text"))["given"].alias("given_names"))
     )

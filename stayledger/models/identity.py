@@ -90,7 +90,7 @@ def _owner_mentions(parcel_rows: DataFrame) -> DataFrame:
     texts = checkpointed(by_text.agg(F.count("*").alias("n_records")))
     place = F.col("place")
     return (
-        spread(texts, "source_key")
+        spread(texts)
         .withColumn("text", comparable_owner_text("source_key"))
         .withColumn("parties", parties(F.col("text")))
         .select("*", F.posexplode_outer("parties").alias("place", "party"))

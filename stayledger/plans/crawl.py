@@ -87,7 +87,7 @@ def listing_snapshots(
     saved_pages = Datasets(spark, source).raw("search_pages")
     if run_date:
         saved_pages = saved_pages.where(F.col("run_date") == run_date)
-    parsed = pages.distinct_pages(pages.parse_pages(spread(saved_pages, "fetch_id")))
+    parsed = pages.distinct_pages(pages.parse_pages(spread(saved_pages)))
     snapshots = pages.snapshots(pages.sightings(parsed), "city", *pages.ADVERTISED_COLUMNS)
     return Output(spark, output).partitioned_table("snapshots", "run_date").write(snapshots)
 

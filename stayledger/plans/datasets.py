@@ -40,7 +40,7 @@ class Datasets:
     @cached_property
     def deliveries(self) -> DataFrame:
         """The search pages, parsed and validated, as often as they were delivered."""
-        return pages.parse_pages(spread(self.raw("search_pages"), "fetch_id"))
+        return pages.parse_pages(spread(self.raw("search_pages")))
 
     @cached_property
     def pages(self) -> DataFrame:

@@ -37,7 +37,7 @@ def parcel_export_ingest(
 
 def owner_names(spark: SparkSession, source: Source) -> DataFrame:
     """Turn each parcel's owner text into a comparable name: `DOE, JOHN A, JR` is `John Doe`."""
-    rows = spread(Datasets(spark, source).raw("parcels"), "record_id")
+    rows = spread(Datasets(spark, source).raw("parcels"))
     return rows.select("record_id", owner_name("owner_raw").alias("owner_name"))
 
 
@@ -149,7 +149,7 @@ def owner_spelling_groups(spark: SparkSession, source: Source, *, min_length: in
     """
     rows = Datasets(spark, source).raw("parcels")
     names = checkpointed(parcels.parcels_per_owner(rows, "city"))
-    long_names = spread(names, "owner_name").where(F.length("owner_name") >= min_length)
+    long_names = spread(names).where(F.length("owner_name") >= min_length)
     slips = one_edit_links(long_names, ["city"], "owner_name")
     node = composite_key("city", "owner_name").alias("node")
     groups = connected_components(slips.select(node, composite_key("city", "other").alias("other")))

@@ -33,9 +33,9 @@ def registry_refresh(
     next refresh. Writes the next version of `registry`, its export `registry_csv` in the order of
     the ids as text, `quarantine/search_pages` and `quarantine/registry_rows`.
 
-    The refresh starts from the input `registry_rows` if those files are new to this output folder,
-    as after editing by hand. Otherwise it starts from the last completely saved registry, or from
-    nothing. Steps that were already finished for the same input files are not repeated.
+    The refresh starts from the last completely saved registry, or from nothing. If the files of
+    the input `registry_rows` are new to this output folder, as after editing by hand, their
+    listings are laid over it first. Steps already finished for the same files are not repeated.
     """
     data, out = Datasets(spark, source), Output(spark, output)
     saved, export = out.table("registry"), out.table("registry_csv")
@@ -48,11 +48,7 @@ def registry_refresh(
     tag = f"{origin}-{short_digest(digests, permit_year)}"
 
     if saved.current_tag() != tag:
-        if origin != last_origin:
-            out.quarantine("registry_rows", registry.rows_without_id(data.raw("registry_rows")))
-            start = data.stored
-        else:
-            start = _last_saved_listings(out)
+        start = _starting_listings(data, out, has_new_curation=origin != last_origin)
         saved.write(_refreshed(start, data, out, permit_year), tag)
 
     refreshed, version = saved.read(), str(saved.current().number)
@@ -62,12 +58,18 @@ def registry_refresh(
     return refreshed
 
 
-def _last_saved_listings(out: Output) -> DataFrame:
+def _starting_listings(data: Datasets, out: Output, has_new_curation: bool) -> DataFrame:
+    if has_new_curation:
+        rows = data.raw("registry_rows")
+        out.quarantine("registry_rows", registry.rows_without_id(rows))
+    else:
+        rows = data.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
+    curated = registry.load_listings(rows).select(*LISTING_COLUMNS)
     saved = out.table("registry")
-    if saved.exists():
-        return saved.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
-    no_rows = out.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
-    return registry.load_listings(no_rows)
+    if not saved.exists():
+        return curated
+    earlier = saved.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
+    return curated.unionByName(earlier.join(curated, "listing_id", "left_anti"))
 
 
 def _refreshed(start: DataFrame, data: Datasets, out: Output, permit_year: int) -> DataFrame:

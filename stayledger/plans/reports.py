@@ -108,7 +108,7 @@ def city_readable_report(
     )
     reports = checkpointed(sections.select(*figures.columns, report.alias("report")))
 
-    by_city = spread(reports, "city").select("report", folder_name("city").alias("place"))
+    by_city = spread(reports).select("report", folder_name("city").alias("place"))
     Output(spark, output).table("city_reports").publish(by_city.write.partitionBy("place").text)
     return reports
 

@@ -130,6 +130,8 @@ def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFra
     def typed(column: StructField) -> Column:
         if column.name in location.constants:
             return F.lit(location.constants[column.name]).cast(column.dataType)
+        if column.name not in found:
+            raise ValueError(f"{location.path} has no {column.name}; give it as a constant")
         cell = F.col(column.name)
         if found[column.name] != StringType() or column.dataType == StringType():
             return cell
@@ -142,12 +144,13 @@ def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFra
 def _read_export(
     spark: SparkSession, location: Location, table: str, schema: StructType
 ) -> DataFrame:
+    if table not in CSV_HEADERS:
+        raise ValueError(f"{table} cannot be read from CSV")
     is_registry = table == "registry_rows"
     row_number = schema.names[0] if is_registry or location.number_rows else None
-    known_headers = CSV_HEADERS.get(table, {name: name for name in schema.names})
     headers = {
         name: header
-        for name, header in known_headers.items()
+        for name, header in CSV_HEADERS[table].items()
         if name in schema.names and name not in location.constants and name != row_number
     }
     optional = OPTIONAL_REGISTRY_COLUMNS if is_registry else ()

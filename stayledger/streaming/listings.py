@@ -44,7 +44,7 @@ def stream_registry_upsert(
     rank = F.array(F.unix_date(run_date), *place_in_run).alias("sighting")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with cached(pages.parse_pages(spread(batch, "fetch_id"))) as parsed:
+        with cached(pages.parse_pages(spread(batch))) as parsed:
             quarantine.upsert(pages.bad_pages(parsed))
             fresh = checkpointed(pages.latest_sightings(pages.sightings(parsed)))
         merged = registry.merge_sightings(seed.join(fresh, "listing_id", "left_semi"), fresh)

@@ -102,14 +102,16 @@ def test_refresh_restarts_from_the_last_complete_registry(spark, source, inputs,
     assert rows(first) == before
 
 
-def test_a_hand_edited_export_is_the_next_starting_point(spark, source, inputs, output):
+def test_an_edited_part_of_the_export_is_taken_up(spark, source, inputs, output):
     refresh.registry_refresh(spark, source, output)
     (export,) = Path(Output(spark, output).table("registry_csv").current().path).glob("*.csv")
     edited = inputs / "edited.csv"
-    edited.write_text(export.read_text().replace("Home 11,,,", "Home 11,7,Elm St,"))
+    header, _, line, *_ = export.read_text().splitlines(keepends=True)
+    edited.write_text(header + line.replace("Home 11,,,", "Home 11,7,Elm St,"))
     again = refresh.registry_refresh(spark, feeds(source) | {"registry_rows": str(edited)}, output)
     found = again.where("listing_id = '11'")
     assert rows(found, "approved", "owner_name", "count_by_owner_name") == [(True, "Jo Doe", 4)] * 2
+    assert rows(again.select("listing_id").distinct()) == [("10",), ("11",), ("9",)]
 
 
 def test_markers_are_redone_without_repeating_the_refresh(spark, source, output, stop_at):

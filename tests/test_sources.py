@@ -79,6 +79,15 @@ def test_boundaries_are_read_from_bare_geometries_and_feature_collections(spark,
     assert all(json.loads(row[2]) == polygon for row in read)
 
 
+def test_a_street_layer_file_needs_its_city_as_a_constant(spark, inputs):
+    text = b.street_layer(b.street("Elm St", [[0, 0], [1, 1]]))["geojson"]
+    path = write(inputs / "streets.geojson", text)
+    with pytest.raises(ValueError, match="has no city"):
+        read_input(spark, {"street_layers": path}, "street_layers")
+    source = {"street_layers": Location(path, constants={"city": "A"})}
+    assert rows(read_input(spark, source, "street_layers")) == [(1, "A", text)]
+
+
 def test_wrong_and_missing_paths_fail(spark, inputs):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_input(spark, str(inputs), "permits")
