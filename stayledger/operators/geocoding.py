@@ -108,8 +108,9 @@ def _calibrate(extents: DataFrame, known: DataFrame) -> DataFrame:
     """
     point, sw, ne = Point.named(), Point.named("sw_"), Point.named("ne_")
     x, y = F.col("x"), F.col("y")
+    positions = known.select(*STREET, house_number("street_number").alias("number"), "lat", "lon")
     anchors = (
-        skew_join(known.withColumn("number", house_number("street_number")), extents, STREET)
+        skew_join(positions.distinct(), extents, STREET)
         .where(F.col("number").between(F.col("first_number"), F.col("last_number")))
         .where(point.lat.between(sw.lat - STRETCH, ne.lat + STRETCH))
         .where(point.lon.between(sw.lon - STRETCH, ne.lon + STRETCH))

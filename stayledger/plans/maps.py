@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.clustering import density_clusters
 from stayledger.functions import geo
+from stayledger.functions.addresses import ADDRESS
 from stayledger.functions.text import filled, folder_name, mapped
 from stayledger.operators import markers, shapes
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
@@ -55,18 +56,21 @@ def map_tile_counts(
     Writes `map_tiles`.
     """
     data = Datasets(spark, source)
-    counts = {"n_listings": F.count("*")} | {
-        f"n_{color}": F.count_if(F.col("status") == status)
+    sums = [F.sum(axis).alias(axis) for axis in ("lat", "lon")]
+    addresses = (
+        data.located.where(F.abs("lat") <= MAX_LATITUDE)
+        .withColumns(geo.web_tile(geo.Point.named(), max_zoom))
+        .groupBy("tile_x", "tile_y", *ADDRESS)
+        .agg(F.count("*").alias("n_here"), *sums)
+    )
+    counts = {"n_listings": F.sum("n_here")} | {
+        f"n_{color}": F.sum(F.when(F.col("status") == status, F.col("n_here")).otherwise(0))
         for status, color in markers.COLORS.items()
     }
     finest = (
-        data.with_status(data.located.where(F.abs("lat") <= MAX_LATITUDE), permit_year)
-        .withColumns(geo.web_tile(geo.Point.named(), max_zoom))
+        data.with_status(addresses, permit_year)
         .groupBy("tile_x", "tile_y")
-        .agg(
-            *(count.alias(name) for name, count in counts.items()),
-            *(F.sum(axis).alias(axis) for axis in ("lat", "lon")),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()), *sums)
     )
     shrinkage = F.pow(2, max_zoom - F.col("zoom"))
     tiles = (

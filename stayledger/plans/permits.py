@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.containment import points_in_polygons
@@ -229,14 +229,19 @@ def address_match_audit(
     """
     data = Datasets(spark, source)
     per_address = parcels.whole_parcels(data.raw("parcels")).groupBy(*ASSESSOR_ADDRESS).count()
-    matched = parcels.join_by_address(data.with_status(data.stored, permit_year), per_address)
-    n_permits, n_parcels = F.col("n_permits"), F.col("count")
-    n_rows = F.greatest(n_permits, F.lit(1)) * F.coalesce(n_parcels, F.lit(1))
+    addresses = data.stored.groupBy(*ADDRESS).agg(F.count("*").alias("n_here"))
+    matched = parcels.join_by_address(data.with_status(addresses, permit_year), per_address)
+    n_here, n_permits, n_parcels = F.col("n_here"), F.col("n_permits"), F.col("count")
+    rows_each = F.greatest(n_permits, F.lit(1)) * F.coalesce(n_parcels, F.lit(1))
+
+    def listings_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, n_here).otherwise(0))
+
     return matched.groupBy("city").agg(
-        F.count("*").alias("n_listings"),
-        F.count_if(is_addressed()).alias("n_addressed"),
-        F.count_if(is_addressed() & n_parcels.isNull()).alias("n_no_parcel"),
-        F.count_if(n_parcels > 1).alias("n_multi_parcel"),
-        F.count_if(n_permits > 1).alias("n_multi_permit"),
-        F.sum(n_rows - 1).alias("n_extra_rows"),
+        F.sum(n_here).alias("n_listings"),
+        listings_if(is_addressed()).alias("n_addressed"),
+        listings_if(is_addressed() & n_parcels.isNull()).alias("n_no_parcel"),
+        listings_if(n_parcels > 1).alias("n_multi_parcel"),
+        listings_if(n_permits > 1).alias("n_multi_permit"),
+        F.sum(n_here * (rows_each - 1)).alias("n_extra_rows"),
     )

@@ -14,7 +14,7 @@ from stayledger.plans.datasets import Datasets
 from stayledger.session import cached, checkpointed, spread
 from stayledger.sources.inputs import Source, stream_input
 from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, drain
+from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, detached, drain
 
 
 def stream_registry_upsert(
@@ -74,7 +74,7 @@ def stream_new_listing_alerts(
     described = ("listing_id", "first_seen_at", "city", "title", "lat", "lon")
 
     def alert(batch: DataFrame, _: int) -> None:
-        unknown = checkpointed(batch).join(known, "listing_id", "left_anti")
+        unknown = detached(batch, spark).join(known, "listing_id", "left_anti")
         points = unknown.where(is_located()).select("listing_id", "lat", "lon")
         zoned = points_in_polygons(points, zones, "boundary_id").groupBy("listing_id").count()
         in_zone = F.when(is_located(), F.col("count").isNotNull()).alias("in_permit_zone")

@@ -11,10 +11,10 @@ from stayledger.algorithms.joins import skew_join
 from stayledger.functions.addresses import ASSESSOR_ADDRESS
 from stayledger.operators import parcels, permits, registry, sales
 from stayledger.plans.datasets import Datasets
-from stayledger.session import cached, checkpointed
+from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source, stream_input
 from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, drain
+from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, detached, drain
 
 
 def stream_latest_sales(
@@ -72,20 +72,18 @@ def stream_edit_permit_checks(
         .otherwise("unapproved")
     )
 
-    # Joined batch by batch, where adaptive execution can split a hot key; a stream's plan cannot.
     def check(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            placed = skew_join(batch, cities, ["listing_id"], "left")
-            checked = permits.with_permit_status(placed, permitted)
-            judged = parcels.join_by_address(checked, parcel_counts).select(
-                "edit_id",
-                "listing_id",
-                "city",
-                F.when(is_stored, F.col("approved")).alias("approved"),
-                F.when(is_stored, n_parcels).alias("n_parcels"),
-                verdict.alias("verdict"),
-            )
-            checks.write(judged, f"batch{batch_id}")
+        placed = skew_join(detached(batch, spark), cities, ["listing_id"], "left")
+        checked = permits.with_permit_status(placed, permitted)
+        judged = parcels.join_by_address(checked, parcel_counts).select(
+            "edit_id",
+            "listing_id",
+            "city",
+            F.when(is_stored, F.col("approved")).alias("approved"),
+            F.when(is_stored, n_parcels).alias("n_parcels"),
+            verdict.alias("verdict"),
+        )
+        checks.write(judged, f"batch{batch_id}")
 
     entered = (
         stream_input(spark, source, "registry_edits", files_per_batch)

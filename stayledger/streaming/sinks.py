@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -66,6 +66,15 @@ class UpsertTable(Table):
         return first_per_key(rows, self.keys, order).select(*rows.columns)
 
 
+def detached(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """A batch saved to the shared folder and read back in `spark`, ready to be joined.
+
+    The session of a stateful stream has adaptive execution switched off, so joins planned there
+    could neither split a hot key nor broadcast a side that turns out to be small.
+    """
+    return Output(spark).save("batch", batch)
+
+
 def _run_until_caught_up(writer: DataStreamWriter, table_path: str) -> None:
     writer = writer.option("checkpointLocation", f"{table_path}/_checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()

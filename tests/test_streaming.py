@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from stayledger.jobs import all_jobs
 from stayledger.sources import files
+from stayledger.sources.inputs import stream_input
 from stayledger.sources.outputs import Output
 from stayledger.streaming import crawl, listings, records
-from stayledger.streaming.sinks import UpsertTable
+from stayledger.streaming.sinks import UpsertTable, detached, drain
 from tests import building as b
 from tests.awkward import write_awkward_tables
 from tests.comparing import assert_matches_definition, rows
@@ -113,3 +114,17 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, inputs, output):
     b.write_tables(inputs, parcel_sales=deeds)
     assert rows(records.stream_latest_sales(spark, source, output), "sale_id") == [(1,)]
     assert rows(Output(spark, output).log("quarantine/latest_sales").read(), "sale_id") == [(2,)]
+
+
+def test_a_detached_batch_is_planned_with_adaptive_execution(spark, inputs, output):
+    source = b.write_tables(inputs, search_pages=[b.page(1)])
+    stateful = stream_input(spark, source, "search_pages", 1).dropDuplicates(["fetch_id"])
+    table, is_adaptive = Output(spark, output).table("pages"), []
+
+    def handle(batch, _):
+        for planned in (batch, detached(batch, spark)):
+            is_adaptive.append(planned.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        table.write(planned)
+
+    assert rows(drain(stateful, table, handle), "fetch_id") == [(1,)]
+    assert is_adaptive == ["false", "true"]
