@@ -18,8 +18,9 @@ from stayledger.session import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` on an edge to its `component`, which is named by its smallest node.
 
-    `edges` has two non-null text columns. Direction and repeats don't matter. An edge from a node
-    to itself is ignored, so callers treat a node that is not in the result as its own component.
+    `edges` has two non-null columns of one type. Direction and repeats don't matter. An edge from
+    a node to itself is ignored, so callers treat a node that is not in the result as its own
+    component.
     """
     a, b = edges.columns
     links = _resolved(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _resolved(links: DataFrame) -> DataFrame:
     """Let each task resolve the links that it holds, much like a combiner, and save the result."""
     proper = links.where(F.col("node") != F.col("parent"))
-    return checkpointed(proper.mapInArrow(resolve_links, "node string, parent string"))
+    return checkpointed(proper.mapInArrow(resolve_links, proper.schema))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -53,4 +54,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node has one parent, a parent counting as its own."""
     claims = links.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
-    return claims.distinct().groupBy("node").count().where(F.col("count") > 1).isEmpty()
+    is_torn = (F.min("parent") != F.max("parent")).alias("is_torn")
+    return claims.groupBy("node").agg(is_torn).where("is_torn").isEmpty()

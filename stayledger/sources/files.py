@@ -9,7 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
@@ -18,21 +19,27 @@ def _is_visible(status: JavaObject) -> bool:
     return not status.getPath().getName().startswith(("_", "."))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and root that Spark would assume for it."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a single file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target) and file_system.getFileStatus(target).isFile()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if there is no folder."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         return []
     children = filter(_is_visible, file_system.listStatus(target))
@@ -41,7 +48,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The sorted non-empty files at or below a path or glob, which must match something."""
-    file_system, pattern = _resolve(spark, path)
+    file_system, pattern = resolve(spark, path)
 
     def walk(status: JavaObject) -> Iterator[str]:
         if status.isDirectory():
@@ -65,7 +72,7 @@ def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     decoder, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
 
     def first_line(path: str) -> str:
-        file_system, target = _resolve(spark, path)
+        file_system, target = resolve(spark, path)
         stream = file_system.open(target)
         if codec := codecs.getCodec(target):
             stream = codec.createInputStream(stream)
@@ -75,11 +82,16 @@ def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     return {path: first_line(path) for path in paths}
 
 
-def write_marker(spark: SparkSession, path: str, line: str) -> None:
-    """Create a one-line file that appears whole or not at all."""
-    file_system, target = _resolve(spark, path)
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all."""
+    file_system, target = resolve(spark, path)
     draft = target.suffix(".draft")
     with closing(file_system.create(draft, False)) as stream:
-        stream.write(line.encode())
+        stream.write(content)
     if not file_system.rename(draft, target):
         raise OSError(f"Could not create {path}")
+
+
+def write_marker(spark: SparkSession, path: str, line: str) -> None:
+    """Create a one-line file that appears whole or not at all."""
+    write_small_file(spark, path, line.encode())
