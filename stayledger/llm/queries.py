@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.llm import warc
 from stayledger.llm.chat import rotate_perspectives
 from stayledger.llm.decontamination import benchmark_overlap
 from stayledger.llm.exact_dedup import Equality, exact_duplicates, longest_first, without_whitespace
 from stayledger.llm.frames import new_folder, read_table
+from stayledger.llm.jaccard import Settings, jaccard_components
+from stayledger.llm.language import fit_languages, identify_languages
+from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.packing import pack_sequences, sequence_pieces
 from stayledger.llm.token_files import read_token_files, write_token_files
+from stayledger.llm.toxicity import fit_toxicity, score_toxicity
 from stayledger.session import spread
 
 IGNORING_WHITESPACE = Equality(normalize=without_whitespace, rank=longest_first)
@@ -20,6 +25,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
+def _is_in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a checksum of `doc_id` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def piece_checksums(sequences: DataFrame) -> DataFrame:
     """Where each piece of the packed `sequences` lies, with a checksum in place of its tokens."""
     return sequence_pieces(sequences).select(
@@ -39,6 +49,28 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return piece_checksums(pack_sequences(docs, capacity=2048, end_id=1))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn toxicity from the labels of two thirds of the ids, and score every document."""
+    docs, held_out = _documents(spark, folder), _is_in_fold(1, 3)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size("hits").alias("n_hits"),
+        F.size(F.filter("hits", lambda hit: hit["is_mention"])).alias("n_mentions"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages in `output`, make the archives seekable, and report what they hold."""
+    output = output or new_folder(spark, "archives")
+    streams = warc.write_archives(read_table(spark, folder, "pages"), f"{output}/whole")
+    seekable = warc.normalize_archives(streams, f"{output}/seekable")
+    return warc.resolve_revisits(warc.read_records(warc.read_indexes(seekable)))
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Render every conversation once per role that speaks in it, with that role's loss mask."""
     return rotate_perspectives(read_table(spark, folder, "conversations"))
@@ -49,6 +81,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(read_table(spark, folder, "documents"), IGNORING_WHITESPACE)
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and classify all of them."""
+    docs, held_out = _documents(spark, folder), _is_in_fold(2, 4)
+    verdicts = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return verdicts.select("doc_id", held_out.alias("held_out"), *verdicts.columns[1:])
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that are linked by sharing 85% of their four-word shingles."""
+    return jaccard_components(_documents(spark, folder), Settings(width=4, percent=85))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's words that lie in a run of ten words from a benchmark item."""
     report = benchmark_overlap(
@@ -73,3 +117,8 @@ def token_file_round_trip(spark: SparkSession, folder: str, output: str | None =
     return read_token_files(spark, output).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the licenses whose standard wordings each document contains."""
+    return scan_licenses(_documents(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 from weakref import WeakSet
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import stayledger
 from stayledger.llm.frames import new_folder
@@ -43,13 +44,29 @@ def supply_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, routine: Callable[..., Batches], schema: str, **options: object
+    rows: DataFrame, routine: Callable[..., Batches], schema: StructType | str, **options: object
 ) -> DataFrame:
     """Pass each partition to `routine` as a stream of Arrow batches, followed by `options`."""
     supply_package(rows.sparkSession)
     return rows.mapInArrow(partial(routine, **options), schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    routine: Callable[..., pa.Table],
+    schema: str,
+    **options: object,
+) -> DataFrame:
+    """Pass each group, which must be of bounded size, to `routine` as a table, with `options`."""
+    supply_package(rows.sparkSession)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return routine(group, **options)
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part has about `size` bytes in its `text` column."""
     for batch in batches:
