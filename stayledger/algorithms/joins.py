@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +21,17 @@ def skew_join(
     join key, changes no match but gives both sides a shuffle of their own.
 
     Nothing is broadcast by hint; Spark does so by itself if a side turns out to be small.
-    Null keys match nothing. In a left, semi or anti join the hot side must be the left one.
+    In a left, semi or anti join the hot side must be the left one. Null keys match nothing, so
+    left rows that have one are scattered by another of their columns, an id if there is one.
     """
     route = F.xxhash64(*keys)
-    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    right = right.withColumn("_route", route)
+    others = [name for name in left.columns if name not in keys]
+    if others and how in ("left", "left_anti"):
+        has_null = reduce(operator.or_, map(F.isnull, keys))
+        scatter_by = min(others, key=lambda name: not name.endswith("_id"))
+        route = F.when(has_null, F.xxhash64(scatter_by)).otherwise(route)
+    left = left.withColumn("_route", route)
     return left.join(right, ["_route", *keys], how).drop("_route")
 
 

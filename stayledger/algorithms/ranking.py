@@ -50,12 +50,15 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def sorted_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, n_slices: int | None = None
+) -> DataFrame:
     """Sort into slices of even size, so that a large group spans many of them.
 
     Slice borders come from a random sample; the checkpoint makes all readers see the same ones.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    how_many = [n_slices] if n_slices else []
+    in_order = rows.repartitionByRange(*how_many, *keys, *order).sortWithinPartitions(*keys, *order)
     return checkpointed(
         in_order.withColumns(
             {
@@ -86,10 +89,15 @@ def numbered(
 
     If `size` is given, a column of that name holds the number of rows in the group.
     """
+    return numbered_slices(sorted_slices(rows, keys, order), name, size)
+
+
+def numbered_slices(slices: DataFrame, name: str, size: str | None = None) -> DataFrame:
+    """As `numbered`, for the rows of `sorted_slices`."""
     number = F.col("_before") + F.col("_place") - F.col("_first_place") + 1
     added = [number.alias(name)] + ([F.col("_total").alias(size)] if size else [])
-    slices = _sorted_slices(rows, keys, order)
-    return _with_slice_totals(slices, F.lit(1)).select(*rows.columns, *added)
+    own = slices.drop("_group", "_slice", "_place").columns
+    return _with_slice_totals(slices, F.lit(1)).select(*own, *added)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -99,7 +107,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     counted first, and the counts are accumulated slice by slice to find the middle.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    slices = _with_slice_totals(_sorted_slices(histogram, keys, [value]), F.col("count"))
+    slices = _with_slice_totals(sorted_slices(histogram, keys, [value]), F.col("count"))
     within_slice = Window.partitionBy("_slice", "_group").orderBy(value)
     reached, half = F.col("_reached"), F.col("_total") / 2
     middle = F.col(value).cast("double")

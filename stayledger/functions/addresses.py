@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stayledger.functions.text import blank_to_null
+from stayledger.functions.barriers import once
+from stayledger.functions.text import blank_to_null, mapped
 
 # Permit lists are matched on the address as written.
 ADDRESS = ("city", "street_number", "street_name")
 # Assessors write street names in capitals, so their records are matched on `street_key`.
 ASSESSOR_ADDRESS = ("city", "street_number", "street_key")
 
-# Spelled-out street suffixes. The letters in parentheses make up the postal abbreviation.
-SUFFIX_PATTERN = (
-    "(ST)REET|(AVE)NUE|(R)OA(D)|(DR)IVE|(L)A(N)E|(C)OUR(T)|(TER)RACE|(B)OU(L)E(V)AR(D)"
-)
+# Spelled-out street suffixes and their postal abbreviations.
+SUFFIXES = {
+    "AVENUE": "AVE",
+    "BOULEVARD": "BLVD",
+    "COURT": "CT",
+    "DRIVE": "DR",
+    "LANE": "LN",
+    "ROAD": "RD",
+    "STREET": "ST",
+    "TERRACE": "TER",
+}
 
 
 def is_addressed() -> Column:
@@ -41,8 +49,13 @@ def tidy(text: Column | str) -> Column:
 
 def tidy_street_name(name: Column | str) -> Column:
     """`tidy`, with a spelled-out suffix abbreviated."""
-    abbreviation = "".join(f"${group + 1}" for group in range(SUFFIX_PATTERN.count("(")))
-    return F.regexp_replace(tidy(name), rf"(?<![^ ])(?:{SUFFIX_PATTERN})\z", abbreviation)
+
+    def abbreviate(tidied: Column) -> Column:
+        last_word = F.substring_index(tidied, " ", -1)
+        rest = F.left(tidied, F.length(tidied) - F.length(last_word))
+        return F.concat(rest, F.coalesce(mapped(last_word, SUFFIXES), last_word))
+
+    return once(tidy(name), abbreviate)
 
 
 def house_number(street_number: Column | str) -> Column:

@@ -7,6 +7,8 @@ generator of exactly one row changes nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ from pyspark.sql import functions as F
 def computed_once(**values: Column) -> Column:
     """The named `values` as columns of a `select`, shielded from the filters that follow it."""
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` a single time, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -8,11 +8,11 @@ therefore parsed as `[text, mark]`, and finding the mark in second place proves
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stayledger.functions.barriers import once
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MARK = "end_of_wrapped_document"
 
@@ -21,11 +21,6 @@ def _with_mark(text: Column | str) -> Column:
     return F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` a single time, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_expected(text: Column | str, fields: str) -> Column:
     """A JSON object as a struct of `fields`; null if the text or any value's type is wrong."""
     schema = f"values array<struct<{fields}, {_MARK}: boolean>>, rejected string"
@@ -35,7 +30,7 @@ def parse_expected(text: Column | str, fields: str) -> Column:
         is_whole = parsed["rejected"].isNull() & F.get(parsed["values"], 1)[_MARK]
         return F.when(is_whole, parsed["values"][0].dropFields(_MARK))
 
-    return _once(F.from_json(_with_mark(text), schema, options), unwrap)
+    return once(F.from_json(_with_mark(text), schema, options), unwrap)
 
 
 def parse_any(text: Column | str) -> Column:
@@ -45,7 +40,7 @@ def parse_any(text: Column | str) -> Column:
         is_whole = F.try_variant_get(parsed, f"$.values[1].{_MARK}", "boolean")
         return F.when(is_whole, F.try_variant_get(parsed, "$.values[0]", "variant"))
 
-    return _once(F.try_parse_json(_with_mark(text)), unwrap)
+    return once(F.try_parse_json(_with_mark(text)), unwrap)
 
 
 def parse_object(text: Column | str, fields: str) -> Column:

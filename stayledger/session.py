@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on these, so they are also applied to sessions that callers bring along.
+# Results depend on these, so they override even a caller's choice.
 REQUIRED_SETTINGS = {
     # A repeated key is valid JSON: the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -23,13 +23,9 @@ STARTUP_SETTINGS = {
 
 # Applied wherever the cluster and the caller have not chosen otherwise.
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Broadcast on measured sizes only. Estimates are far too low after parsing or exploding.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # The streams never drop late rows, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,9 +33,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Broadcast on measured sizes only, since estimates are far too low after parsing or exploding.
+# Whoever has set the first of these has also decided the second, which defaults to it.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def build_session(
@@ -50,20 +53,27 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    defaults = dict(RECOMMENDED_SETTINGS)
+    defaults = {"spark.sql.session.timeZone": "UTC"}
     if _is_single_machine(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    apply_required_settings(spark)
+    _set_if_unset(spark, defaults)
+    prepare_session(spark)
     return spark
 
 
-def apply_required_settings(spark: SparkSession) -> None:
-    """Give a running session the settings that results depend on."""
+def prepare_session(spark: SparkSession) -> None:
+    """Give any running session the required settings, and the recommended ones it has not set."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    _set_if_unset(spark, RECOMMENDED_SETTINGS)
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None) is None:
+        _set_if_unset(spark, BROADCAST_SETTINGS)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A line that ends inside a quoted cell: any whole cells, and then one that is not closed.
+QUOTED = r'"(?:[^"]++|"")*+'
+UNFINISHED_LINE = rf'^(?:(?:{QUOTED}"|(?!"))[^,]*+,)*+{QUOTED}\z'
 
 
 def read_csv(
@@ -29,20 +33,19 @@ def read_csv(
     path: str,
     headers: Mapping[str, str],
     optional: Collection[str] = (),
-    multiline: bool = True,
 ) -> DataFrame:
     """Read the cells under `headers` (column name to header) as text, plus `source_file`.
 
     Spark assumes that all files of a scan share one layout, so files are grouped by their header
     line and each may order its columns freely or have extra ones. A missing header raises
-    ValueError unless its column is `optional`. Without `multiline` a cell cannot hold a line
-    break, but a large file can be split among tasks.
+    ValueError unless its column is `optional`. A file is split among tasks unless one of its cells
+    holds a line break, for then only a reader that starts at the top can tell where records end.
     """
     layouts = defaultdict(list)
-    for file, line in files.first_lines(spark, files.data_files(spark, path)).items():
-        layouts[tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))].append(file)
+    for file, line, has_breaks in sorted(_survey(spark, path).collect()):
+        layouts[tuple(next(csv.reader([line]))), has_breaks].append(unquote(file))
 
-    def scan(layout: tuple[str, ...], paths: list[str]) -> DataFrame:
+    def scan(layout: tuple[str, ...], multiline: bool, paths: list[str]) -> DataFrame:
         def cell(name: str, header: str) -> Column:
             if header in layout:
                 return F.col(f"cell_{layout.index(header)}").alias(name)
@@ -56,13 +59,32 @@ def read_csv(
         rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline).csv(literal)
         return rows.select(*cells, F.col("_metadata.file_path").alias("source_file"))
 
-    scans = [scan(*layout) for layout in layouts.items()] or [scan(tuple(headers.values()), [])]
-    return reduce(DataFrame.unionByName, scans)
+    scans = [scan(*layout, paths) for layout, paths in layouts.items()]
+    return reduce(DataFrame.unionByName, scans or [scan(tuple(headers.values()), False, [])])
+
+
+def _survey(spark: SparkSession, path: str) -> DataFrame:
+    """Skim the files in parallel for their first line, and for line breaks inside cells."""
+    if not files.has_match(spark, path):
+        raise FileNotFoundError(f"Path does not exist: {path}")
+    line = F.col("value")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        line,
+        "_metadata.file_path",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (line.contains('"') & line.rlike(UNFINISHED_LINE)).alias("is_unfinished"),
+    )
+    # Beside a collected set, Spark picks the first line by hashing instead of sorting all lines.
+    has_breaks = F.array_contains(F.collect_set("is_unfinished"), True)
+    return lines.groupBy("file_path").agg(F.min_by(line, "place"), has_breaks)
 
 
 def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """Write headed UTF-8 CSV with doubled quotes, in one subfolder per value of `folder_columns`.
 
-    Sorted rows stay sorted when the files of a folder are read in the order of their names.
+    Sorted rows stay sorted when the files of a folder are read in the order of their names. Each
+    task moves its own files into place, which spares the driver thousands of folders, so the
+    output is whole only once this returns.
     """
-    rows.write.options(**CSV_OPTIONS).partitionBy(*folder_columns).csv(path)
+    writer = rows.write.options(**CSV_OPTIONS).partitionBy(*folder_columns)
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").csv(path)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from stayledger.session import shared_folder
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
@@ -46,40 +49,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in children)
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The sorted non-empty files at or below a path or glob, which must match something."""
-    file_system, pattern = resolve(spark, path)
-
-    def walk(status: JavaObject) -> Iterator[str]:
-        if status.isDirectory():
-            for child in filter(_is_visible, file_system.listStatus(status.getPath())):
-                yield from walk(child)
-        elif status.getLen():
-            yield status.getPath().toString()
-
-    matches = file_system.globStatus(pattern)
-    if not matches:
-        raise FileNotFoundError(f"Path does not exist: {path}")
-    return sorted(file for status in matches for file in walk(status))
-
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names any file or folder."""
+    file_system, target = resolve(spark, pattern)
+    return bool(file_system.globStatus(target))
 
-def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first line of each UTF-8 file, compressed or not. Nothing more of a file is read."""
-    jvm = spark._jvm
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
-        spark._jsc.hadoopConfiguration()
-    )
-    decoder, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
 
-    def first_line(path: str) -> str:
-        file_system, target = resolve(spark, path)
-        stream = file_system.open(target)
-        if codec := codecs.getCodec(target):
-            stream = codec.createInputStream(stream)
-        with closing(buffered(decoder(stream, "UTF-8"))) as reader:
-            return reader.readLine() or ""
-
-    return {path: first_line(path) for path in paths}
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The line that `write_marker` wrote."""
+    file_system, target = resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
@@ -95,3 +75,15 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
 def write_marker(spark: SparkSession, path: str, line: str) -> None:
     """Create a one-line file that appears whole or not at all."""
     write_small_file(spark, path, line.encode())
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder that all executors can reach. It is made for one block and removed after it."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    file_system, own_folder = resolve(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(own_folder, True)

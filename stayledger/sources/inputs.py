@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from stayledger.algorithms.ranking import numbered
 from stayledger.functions.documents import parse_any
-from stayledger.session import apply_required_settings
+from stayledger.session import prepare_session
 from stayledger.sources import files
 from stayledger.sources.csv_files import read_csv
 from stayledger.sources.schemas import CSV_HEADERS, SCHEMAS
@@ -35,14 +36,12 @@ class Location:
             suffix decides, and a path without a known suffix is Parquet.
         constants: Values for columns that the files lack, such as the city of a one-city export.
         number_rows: Number the rows of a CSV export that has no id column.
-        multiline: Whether CSV cells may hold line breaks. Files are splittable only without.
     """
 
     path: str
     format: str | None = None
     constants: Mapping[str, object] = field(default_factory=dict)
     number_rows: bool = False
-    multiline: bool = True
 
     @property
     def file_format(self) -> str:
@@ -72,7 +71,7 @@ def is_given(source: Source, table: str) -> bool:
 
 def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table with the columns in `SCHEMAS`. A wrong path fails at once."""
-    apply_required_settings(spark)
+    prepare_session(spark)
     location = locate(source, table)
     schema = StructType.fromDDL(SCHEMAS[table])
     if location.file_format == "csv":
@@ -89,7 +88,7 @@ def stream_input(
     spark: SparkSession, source: Source, table: str, files_per_batch: int
 ) -> DataFrame:
     """One input table as a stream of its Parquet or JSON-lines files, oldest first."""
-    apply_required_settings(spark)
+    prepare_session(spark)
     location = locate(source, table)
     if location.file_format not in ("parquet", "json"):
         raise ValueError(f"{location.file_format} files cannot be read as a stream")
@@ -119,6 +118,23 @@ def fingerprints(spark: SparkSession, source: Source, tables: Sequence[str]) ->
     return {table: short_digest(locate(source, table), digests.get(table)) for table in tables}
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short digest of all rows, whatever their order and whichever files they came from."""
+    row_digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    return short_digest(*rows.agg(F.count("*"), F.sum(row_digest)).first())
+
+
+def permit_years(source: Source, permits: DataFrame) -> set[int]:
+    """The years that the input `permits` has a list for, also if that list is only a header."""
+    location = locate(source, "permits")
+    if "permit_year" in location.constants:
+        return {int(location.constants["permit_year"])}
+    if location.file_format == "csv":
+        folders = (re.search(YEAR_FOLDER_PATTERN, file) for file in permits.inputFiles())
+        return {int(folder[1]) for folder in folders if folder}
+    return {row.permit_year for row in permits.select("permit_year").distinct().collect()}
+
+
 def short_digest(*values: object) -> str:
     """Twelve hexadecimal digits that stand for `values`."""
     return hashlib.sha256(repr(values).encode()).hexdigest()[:12]
@@ -154,7 +170,7 @@ def _read_export(
         if name in schema.names and name not in location.constants and name != row_number
     }
     optional = OPTIONAL_REGISTRY_COLUMNS if is_registry else ()
-    rows = read_csv(spark, location.path, headers, optional, location.multiline)
+    rows = read_csv(spark, location.path, headers, optional)
     if "city" in headers:
         rows = rows.fillna({"city": ""})
     if table == "permits":

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.algorithms.ranking import first_per_key
 from stayledger.session import shared_folder
 from stayledger.sources import files
 
 VERSION_PREFIX = "version="
 MARKER = "_COMPLETE"
+_COMPACTED = "compacted"
 
 
 class Version(NamedTuple):
@@ -29,6 +32,11 @@ class Version(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def folder(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
 
 class Table:
     """A result that each write replaces as a whole. A table has one writer at a time."""
@@ -63,19 +71,32 @@ class Table:
         """Whether any write has been completed."""
         return self.current_tag() is not None
 
+    def notes(self) -> dict:
+        """What the newest complete version has recorded beside its rows."""
+        return self._marker(self.current()).get("notes", {}) if self.exists() else {}
+
     def publish(
-        self, save: Callable[[str], None], tag: str = "", schema: StructType | None = None
+        self,
+        save: Callable[[str], None],
+        tag: str = "",
+        schema: StructType | None = None,
+        notes: Callable[[Version], dict] = lambda version: {},
     ) -> Version:
-        """Have `save` fill the next version's folder, in any format, then mark it complete."""
+        """Have `save` fill the next version's folder, in any format, then mark it complete.
+
+        The marker holds the version's `notes`, so they take effect together with its rows.
+        """
         number = 1 + max((version.number for version in self._started()), default=0)
         path = f"{self.path}/{VERSION_PREFIX}{number:06d}" + (f"_{tag}" if tag else "")
+        version = Version(number, tag, path)
         save(path)
-        files.write_marker(self.spark, f"{path}/{MARKER}", schema.json() if schema else "")
-        return Version(number, tag, path)
+        marker = {**(schema.jsonValue() if schema else {}), "notes": notes(version)}
+        files.write_marker(self.spark, f"{path}/{MARKER}", json.dumps(marker))
+        return version
 
-    def write(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Save `rows` as the next Parquet version and return them as saved."""
-        version = self.publish(rows.write.parquet, tag, rows.schema)
+    def write(self, rows: DataFrame, tag: str = "", **notes: object) -> DataFrame:
+        """Save `rows` as the next Parquet version, with any `notes`, and return them as saved."""
+        version = self.publish(rows.write.parquet, tag, rows.schema, lambda _: notes)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def read_versions(self, *versions: Version) -> DataFrame:
@@ -87,34 +108,54 @@ class Table:
         """The table's rows as they stand."""
         return self.read_versions(self.current())
 
+    def _marker(self, version: Version) -> dict:
+        return json.loads(files.read_marker(self.spark, f"{version.path}/{MARKER}"))
+
     def _schema(self, version: Version) -> StructType:
-        marker = f"{version.path}/{MARKER}"
-        return StructType.fromJson(json.loads(files.first_lines(self.spark, [marker])[marker]))
+        return StructType.fromJson(self._marker(version))
 
 
 class PartitionedTable(Table):
-    """A table in which a write replaces only the partitions that it has rows for."""
+    """A table that is replaced partition by partition.
+
+    Each version notes which folder holds every partition, so a read looks at one marker only.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         super().__init__(spark, path)
         self.column = column
 
-    def write(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Replace the partitions that occur in `rows` and return the whole table."""
+    def write(self, rows: DataFrame, tag: str = "", *, reloaded: Collection = ()) -> DataFrame:
+        """Replace the partitions that occur in `rows` and return the whole table.
+
+        The partitions of the numbers or dates in `reloaded` are replaced even if by nothing.
+        """
+        cleared = {f"{self.column}={value}" for value in reloaded}
+        kept = {name: at for name, at in self._partitions().items() if name not in cleared}
+
+        def notes(version: Version) -> dict:
+            written = files.child_names(self.spark, version.path)
+            return {"partitions": kept | dict.fromkeys(written, version.folder)}
+
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         writer = rows.hint("rebalance", self.column).write.partitionBy(self.column)
-        self.publish(writer.parquet, tag, rows.schema)
+        self.publish(writer.parquet, tag, rows.schema, notes)
         return self.read()
 
     def read(self) -> DataFrame:
-        """Each partition from the newest version that has it."""
+        """Each partition from the write that last replaced it."""
         schema = self._schema(self.current())
-        newest: dict[str, str] = {}
-        for version in self.versions():
-            for partition in files.child_names(self.spark, version.path):
-                newest.setdefault(partition, f"{version.path}/{partition}")
+        paths = [f"{self.path}/{folder}/{name}" for name, folder in self._partitions().items()]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*newest.values()).select(*schema.names)
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _partitions(self) -> dict[str, str]:
+        """The version folder of each partition; by listing, for a table that has no such note."""
+        noted = self.notes().get("partitions")
+        if noted is not None:
+            return noted
+        oldest_first = sorted(self.versions())
+        return {name: v.folder for v in oldest_first for name in files.child_names(self.spark, v.path)}
 
 
 class Log(Table):
@@ -131,6 +172,58 @@ class Log(Table):
         return self.read_versions(*newest.values())
 
 
+class UpsertTable(Table):
+    """A table with one row per key, to which a write adds only the rows that changed.
+
+    Reading settles each key: the row that is first by `precedence` wins, and then the one written
+    last. Writing the same rows twice thus changes nothing. After `compact_after` writes the
+    settled table is saved whole, so a read never has more versions than that to look at.
+    """
+
+    def __init__(
+        self,
+        out: Output,
+        name: str,
+        keys: Sequence[str],
+        precedence: Sequence[Column] = (),
+        compact_after: int = 16,
+    ) -> None:
+        super().__init__(out.spark, out.path(name))
+        self.keys = keys
+        self.precedence = precedence
+        self.compact_after = compact_after
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert new keys, and offer new rows for known ones."""
+        live = self._live_versions()
+        stamped = changes.withColumn("_after", F.lit(live[0].number if live else 0))
+        if len(live) < self.compact_after:
+            self.write(stamped)
+        else:
+            self.write(self._settled(stamped.unionByName(self.read_versions(*live))), _COMPACTED)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start afresh from `rows`."""
+        self.write(rows.withColumn("_after", F.lit(0)), _COMPACTED)
+
+    def read(self) -> DataFrame:
+        """The winning row of each key."""
+        live = self._live_versions() or [self.current()]
+        return self._settled(self.read_versions(*live)).drop("_after")
+
+    def _live_versions(self) -> list[Version]:
+        live = []
+        for version in self.versions():
+            live.append(version)
+            if version.tag == _COMPACTED:
+                break
+        return live
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        order = [*self.precedence, -F.col("_after")]
+        return first_per_key(rows, self.keys, order).select(*rows.columns)
+
+
 class Output:
     """A job's output folder; by default a new one inside the cluster's shared folder."""
 

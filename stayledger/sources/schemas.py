@@ -25,6 +25,7 @@ SCHEMAS = {
         "record_id bigint, city string, parcel_number string, street_number string, "
         "street_name string, unit string, owner_raw string"
     ),
+    "parcel_points": "point_id bigint, city string, parcel_number string, lat double, lon double",
     "parcel_sales": (
         "sale_id bigint, city string, parcel_number string, street_number string, "
         "street_name string, sale_date string, sale_amount bigint"

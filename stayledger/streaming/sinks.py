@@ -5,74 +5,27 @@ No stream here has a watermark: pages and deeds arrive weeks or years late and m
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayledger.algorithms.ranking import first_per_key
-from stayledger.sources.outputs import Output, Table, Version
+from stayledger.sources.files import scratch_folder
+from stayledger.sources.outputs import Output, Table
 
 FILES_PER_BATCH = 1000
-_COMPACTED = "compacted"
 
 
-class UpsertTable(Table):
-    """A table with one row per key, to which a write adds only the rows that changed.
-
-    Reading settles each key: the row that is first by `precedence` wins, and then the one written
-    last. Writing the same rows twice thus changes nothing. After `compact_after` writes the
-    settled table is saved whole, so a read never has more versions than that to look at.
-    """
-
-    def __init__(
-        self,
-        out: Output,
-        name: str,
-        keys: Sequence[str],
-        precedence: Sequence[Column] = (),
-        compact_after: int = 16,
-    ) -> None:
-        super().__init__(out.spark, out.path(name))
-        self.keys = keys
-        self.precedence = precedence
-        self.compact_after = compact_after
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys, and offer new rows for known ones."""
-        live = self._live_versions()
-        stamped = changes.withColumn("_after", F.lit(live[0].number if live else 0))
-        if len(live) < self.compact_after:
-            self.write(stamped)
-        else:
-            self.write(self._settled(stamped.unionByName(self.read_versions(*live))), _COMPACTED)
-
-    def read(self) -> DataFrame:
-        """The winning row of each key."""
-        live = self._live_versions() or [self.current()]
-        return self._settled(self.read_versions(*live)).drop("_after")
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.versions():
-            live.append(version)
-            if version.tag == _COMPACTED:
-                break
-        return live
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        order = [*self.precedence, -F.col("_after")]
-        return first_per_key(rows, self.keys, order).select(*rows.columns)
-
-
-def detached(batch: DataFrame, spark: SparkSession) -> DataFrame:
-    """A batch saved to the shared folder and read back in `spark`, ready to be joined.
+@contextmanager
+def detached(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """A batch saved to the shared folder for one block and read back in `spark`, ready to join.
 
     The session of a stateful stream has adaptive execution switched off, so joins planned there
     could neither split a hot key nor broadcast a side that turns out to be small.
     """
-    return Output(spark).save("batch", batch)
+    with scratch_folder(spark) as folder:
+        yield Output(spark, folder).save("batch", batch)
 
 
 def _run_until_caught_up(writer: DataStreamWriter, table_path: str) -> None:

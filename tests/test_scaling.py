@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.components import connected_components
-from stayledger.algorithms.joins import with_group_totals
+from stayledger.algorithms.joins import skew_join, with_group_totals
 from stayledger.algorithms.ranking import last_per_key, numbered, top_per_key
 from stayledger.jobs import all_jobs
 from stayledger.operators import hosts, pages, sales, shapes
@@ -51,6 +51,26 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(skewed, configure):
     assert "skew=true" in plan(summary)
 
 
+def test_rows_with_null_keys_are_spread_over_the_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    left = spark.range(8000).select(F.lit("A").alias("city"), F.col("id").alias("row_id"))
+    left = left.withColumn("id", F.when(F.col("row_id") < 3, F.col("row_id")))
+    joined = skew_join(left, spark.range(2).withColumn("found", F.lit(1)), ["id"], "left")
+    per_task = rows(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")))
+    assert [sum(column) for column in zip(*per_task)][1:] == [8000, 2]
+    assert max(row[1] for row in per_task) < 1200
+
+
+def test_a_plain_session_gets_the_settings_that_its_owner_has_not_chosen(spark, data_dir):
+    plain, opinionated = spark.newSession(), spark.newSession()
+    opinionated.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    for session in (plain, opinionated):
+        assert "RocksDB" not in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+        query = all_jobs()["listing_boundaries"](session, str(data_dir / "sf0.001"))
+        assert ("Broadcast" in plan(query)) == (session is opinionated)
+        assert "RocksDB" in session.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_picking_rows_reduces_them_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in plan(top_per_key(skewed, ["key"], ["id"], 3)).split("Exchange")[1]
     assert "partial_max_by" in plan(last_per_key(skewed, ["key"], ["id"])).split("Exchange")[1]

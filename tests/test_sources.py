@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.session import shared_folder
 from stayledger.sources.inputs import Location, read_input, stream_input
-from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import UpsertTable
+from stayledger.sources.outputs import Output, UpsertTable
 from tests import building as b
 from tests.comparing import rows
 
@@ -39,6 +38,21 @@ def test_each_csv_file_is_read_by_its_own_headers(spark, inputs):
     ]
 
 
+@pytest.mark.parametrize(
+    ("cell", "name", "is_split"),
+    [('"A, ""B"""', 'A, "B"', True), ('5" PIPE', '5" PIPE', True), ('"A""\n,B"', 'A"\n,B', False)],
+)
+def test_a_large_export_is_split_unless_a_cell_has_a_line_break(
+    spark, inputs, configure, cell, name, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    lines = "".join(f'{n},A,1",1,{cell},2020-01-01,5\n' for n in range(2000))
+    source = {"parcel_sales": write(inputs / "sales.csv", SALES_HEADER + lines)}
+    deeds = read_input(spark, source, "parcel_sales")
+    assert rows(deeds, "sale_id", "street_name") == [(n, name) for n in range(2000)]
+    assert (deeds.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_a_missing_header_fails_even_in_a_later_file(spark, inputs):
     write(inputs / "a.csv", SALES_HEADER)
     write(inputs / "b.csv", SALES_HEADER.replace("SaleDate", "Date"))
