@@ -13,6 +13,7 @@ from stayledger.functions.addresses import ADDRESS
 from stayledger.functions.barriers import computed_once
 from stayledger.functions.dates import parse_instant, utc_date, utc_midnight
 from stayledger.functions.text import blank_to_null, blanks_to_nulls
+from stayledger.session import checkpointed
 
 DEFAULT_CUTOFF = date(2000, 1, 1)
 PARCEL = ("city", "parcel_number")
@@ -34,12 +35,6 @@ def typed_sales(deeds: DataFrame) -> DataFrame:
     return dated.withColumns({**keys, "date_status": date_status})
 
 
-def unreadable_deeds(deeds: DataFrame) -> DataFrame:
-    """The raw deeds whose date is filled in but cannot be read."""
-    text = F.col("sale_date")
-    return deeds.where((text != "") & parse_instant(text).isNull())
-
-
 def is_priced() -> Column:
     """Whether a sale has a date and an amount above zero."""
     return F.col("sold_at").isNotNull() & (F.col("sale_amount") > 0)
@@ -74,6 +69,20 @@ def latest_sales(sales: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     return first_per_key(recent, PARCEL, latest_first()).select(*SALE_COLUMNS)
 
 
+def latest_and_unreadable(deeds: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The rows of `latest_sales`, and the raw deeds with an unreadable date, from one scan."""
+    is_unreadable = F.col("date_status") == "unreadable"
+    typed = typed_sales(deeds.withColumn("raw", F.struct("*")))
+    wanted = typed.where(sold_since(cutoff) | is_unreadable).select(
+        *SALE_COLUMNS,
+        F.when(is_unreadable, F.col("raw")).alias("raw"),
+        F.when(is_unreadable, F.col("sale_id")).alias("unreadable_id"),
+    )
+    picked = checkpointed(first_per_key(wanted, ["unreadable_id", *PARCEL], latest_first()))
+    latest = picked.where("raw IS NULL").select(*SALE_COLUMNS)
+    return latest, picked.where("raw IS NOT NULL").select("raw.*")
+
+
 def with_rental_flag(sales: DataFrame, rental_addresses: DataFrame) -> DataFrame:
     """Add `is_rental`: whether the sale's address is among the distinct `rental_addresses`."""
     rentals = rental_addresses.withColumnRenamed("street_key", "street_name")

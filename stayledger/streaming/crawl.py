@@ -9,11 +9,13 @@ from stayledger.functions.dates import SECONDS_PER_DAY, seconds_between, utc_dat
 from stayledger.operators import hosts, pages
 from stayledger.session import cached
 from stayledger.sources.inputs import Source, stream_input
-from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, drain, drain_to_files
+from stayledger.sources.outputs import Output, UpsertTable
+from stayledger.streaming.sinks import FILES_PER_BATCH, drain, drain_to_files
 
 LATE_AFTER_S = 3600
 SESSION_GAP = "30 minutes"
+# Part of the join state, so a stream that has started must keep it.
+LOOKUP_SALTS = 16
 
 
 def _new_pages(spark: SparkSession, source: Source, files_per_batch: int) -> DataFrame:
@@ -79,9 +81,9 @@ def stream_crawl_sessions(
 ) -> DataFrame:
     """Split each area's requests into bursts of work that pauses of over 30 minutes separate.
 
-    A late page can fuse two sessions, so sessions are not stored. The stream upserts
-    `request_slots`, a summary per tile and half hour. No session can end inside a half hour, so
-    the slots' first and last requests yield the same sessions as all requests would.
+    A late page can fuse two sessions, so each batch upserts `request_slots`, a summary per tile and
+    half hour. No session can end inside a half hour, so the slots' first and last requests yield
+    the same sessions as all requests would. These are saved as `crawl_sessions`.
     """
     slots = (
         stream_input(spark, source, "search_pages", files_per_batch)
@@ -94,8 +96,9 @@ def stream_crawl_sessions(
             F.count("*").alias("n_pages"),
         )
     )
-    table = UpsertTable(Output(spark, output), "request_slots", ["area_id", "tile_idx", "slot"])
-    return (
+    out = Output(spark, output)
+    table = UpsertTable(out, "request_slots", ["area_id", "tile_idx", "slot"])
+    sessions = (
         drain(slots, table, lambda batch, _: table.upsert(batch))
         .select("*", F.posexplode(F.array("first", "last")).alias("side", "at"))
         .groupBy("area_id", F.session_window("at", SESSION_GAP))
@@ -107,6 +110,7 @@ def stream_crawl_sessions(
         )
         .drop("session_window")
     )
+    return out.save("crawl_sessions", sessions)
 
 
 def stream_host_lookups(
@@ -119,7 +123,8 @@ def stream_host_lookups(
     """Pair each usable host lookup with the pages that showed the listing in the day before.
 
     Either side may arrive first. Appends to `lookup_sightings`. The UTC day is part of the join
-    key, so a listing's long history is spread out and never compared as a whole.
+    key, so a listing's long history is never compared as a whole. A busy day is spread further:
+    pages are salted by `fetch_id`, and each lookup is offered to every salt.
     """
     parsed = _new_pages(spark, source, files_per_batch)
     shown = parsed.select(
@@ -127,6 +132,7 @@ def stream_host_lookups(
         "run_date",
         "city",
         F.col("fetched_at").alias("shown_at"),
+        F.pmod(F.hash("fetch_id"), F.lit(LOOKUP_SALTS)).alias("salt"),
         F.explode(F.array_distinct("listings.listing_id")).alias("listing_id"),
     ).withColumn("shown_on", utc_date("shown_at"))
 
@@ -136,7 +142,8 @@ def stream_host_lookups(
     day = utc_date("fetched_at")
     pairs = (
         lookups.withColumn("shown_on", F.explode(F.array(day, F.date_sub(day, 1))))
-        .join(shown, ["listing_id", "shown_on"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+        .join(shown, ["listing_id", "shown_on", "salt"])
         .where(wait.between(0, SECONDS_PER_DAY))
         .select(
             *("lookup_id", "fetch_id", "listing_id", "run_date", "city", *hosts.HOST_COLUMNS),

@@ -13,8 +13,8 @@ from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
 from stayledger.session import cached, checkpointed, spread
 from stayledger.sources.inputs import Source, stream_input
-from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, detached, drain
+from stayledger.sources.outputs import Output, UpsertTable
+from stayledger.streaming.sinks import FILES_PER_BATCH, detached, drain
 
 
 def stream_registry_upsert(
@@ -26,33 +26,30 @@ def stream_registry_upsert(
 ) -> DataFrame:
     """Merge arriving search pages into the registry, with the same result as `registry_merge`.
 
-    The first call seeds `live_registry` with the stored listings, and each batch is upserted into
-    it. Every row remembers the sighting it came from, so that a late or replayed page never undoes
-    a newer one. Bad pages go to `quarantine/live_registry`.
+    The first call saves the stored listings as `seed_registry`. Each batch upserts its listings'
+    last sightings into `live_sightings`, where a late or replayed page never undoes a newer one.
+    When the stream has caught up, they are merged with the seed, once, into `live_registry`. Bad
+    pages go to `quarantine/live_sightings`.
     """
     out = Output(spark, output)
-    sighting = F.col("sighting")
-    newest_first = [sighting.isNull(), F.transform(sighting, F.bitwise_not)]
-    table = UpsertTable(out, "live_registry", ["listing_id"], newest_first)
-    quarantine = UpsertTable(out, "quarantine/live_registry", ["fetch_id"])
-    if not table.exists():
-        unseen = F.lit(None).cast("array<bigint>").alias("sighting")
-        table.upsert(Datasets(spark, source).stored.select(*LISTING_COLUMNS, unseen))
-    seed = table.read_versions(min(table.versions())).select(*LISTING_COLUMNS)
-
     run_date, *place_in_run = pages.SIGHTING_ORDER
-    rank = F.array(F.unix_date(run_date), *place_in_run).alias("sighting")
+    newest_first = [F.bitwise_not(step) for step in (F.unix_date(run_date), *place_in_run)]
+    winners = UpsertTable(out, "live_sightings", ["listing_id"], newest_first)
+    quarantine = UpsertTable(out, "quarantine/live_sightings", ["fetch_id"])
+    seed, live = out.table("seed_registry"), out.table("live_registry")
+    if not seed.exists():
+        seed.write(Datasets(spark, source).stored.select(*LISTING_COLUMNS))
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(pages.parse_pages(spread(batch))) as parsed:
             quarantine.upsert(pages.bad_pages(parsed))
-            fresh = checkpointed(pages.latest_sightings(pages.sightings(parsed)))
-        merged = registry.merge_sightings(seed.join(fresh, "listing_id", "left_semi"), fresh)
-        ranked = merged.join(fresh.select("listing_id", rank), "listing_id")
-        table.upsert(ranked.select(*LISTING_COLUMNS, sighting))
+            winners.upsert(pages.latest_sightings(pages.sightings(parsed)))
 
-    deliveries = stream_input(spark, source, "search_pages", files_per_batch)
-    return drain(deliveries, table, upsert).drop("sighting")
+    fresh = drain(stream_input(spark, source, "search_pages", files_per_batch), winners, upsert)
+    if live.current_tag() != (merged_up_to := str(winners.current().number)):
+        merged = registry.merge_sightings(seed.read(), fresh)
+        live.write(merged.select(*LISTING_COLUMNS), merged_up_to)
+    return live.read()
 
 
 def stream_new_listing_alerts(
@@ -74,11 +71,12 @@ def stream_new_listing_alerts(
     described = ("listing_id", "first_seen_at", "city", "title", "lat", "lon")
 
     def alert(batch: DataFrame, _: int) -> None:
-        unknown = detached(batch, spark).join(known, "listing_id", "left_anti")
-        points = unknown.where(is_located()).select("listing_id", "lat", "lon")
-        zoned = points_in_polygons(points, zones, "boundary_id").groupBy("listing_id").count()
-        in_zone = F.when(is_located(), F.col("count").isNotNull()).alias("in_permit_zone")
-        alerts.upsert(unknown.join(zoned, "listing_id", "left").select(*described, in_zone))
+        with detached(batch, spark) as sighted:
+            unknown = sighted.join(known, "listing_id", "left_anti")
+            points = unknown.where(is_located()).select("listing_id", "lat", "lon")
+            zoned = points_in_polygons(points, zones, "boundary_id").groupBy("listing_id").count()
+            in_zone = F.when(is_located(), F.col("count").isNotNull()).alias("in_permit_zone")
+            alerts.upsert(unknown.join(zoned, "listing_id", "left").select(*described, in_zone))
 
     parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
     seen = pages.sightings(parsed, "fetched_at").withColumnRenamed("fetched_at", "first_seen_at")
@@ -100,10 +98,10 @@ def stream_delistings(
 ) -> DataFrame:
     """Report listings that went unseen for more than `silent_days`, and whether they came back.
 
-    Upserts `silences` with each listing's long gaps between runs and the open gap after its last
-    run; a late page shortens or withdraws a gap. The row with a null id holds the clock, the
-    latest run of any page. Open gaps are measured against it on reading, so a new run doesn't
-    rewrite the rows of the listings that it missed.
+    Each batch upserts `sighting_gaps` with its listings' long gaps between runs and the open gap
+    after the last; a late page shortens or withdraws a gap. The row with a null id holds the
+    clock, the latest run of any page. When the stream has caught up, the gaps are measured against
+    the clock and saved as `silences`.
     """
     parsed = pages.parse_pages(stream_input(spark, source, "search_pages", files_per_batch))
     ids_and_clock = F.array_append(F.coalesce("listings.listing_id", F.array()), None)
@@ -120,12 +118,12 @@ def stream_delistings(
         return F.when(is_notable, gap)
 
     gaps = runs.select("listing_id", F.array_compact(F.transform("runs", gap_after)).alias("gaps"))
-    table = UpsertTable(Output(spark, output), "silences", ["listing_id"])
+    out = Output(spark, output)
+    table = UpsertTable(out, "sighting_gaps", ["listing_id"])
     current = drain(gaps, table, lambda batch, _: table.upsert(batch))
 
     silences = current.select("listing_id", F.inline("gaps"))
     clock = silences.where(F.col("listing_id").isNull()).agg(F.max("last_seen")).scalar()
     days_silent = F.datediff(F.coalesce("returned_on", clock), "last_seen")
-    return silences.withColumn("days_silent", days_silent).where(
-        F.col("listing_id").isNotNull() & (F.col("days_silent") > silent_days)
-    )
+    is_silence = F.col("listing_id").isNotNull() & (F.col("days_silent") > silent_days)
+    return out.save("silences", silences.withColumn("days_silent", days_silent).where(is_silence))

@@ -13,8 +13,8 @@ from stayledger.operators import parcels, permits, registry, sales
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source, stream_input
-from stayledger.sources.outputs import Output
-from stayledger.streaming.sinks import FILES_PER_BATCH, UpsertTable, detached, drain
+from stayledger.sources.outputs import Output, UpsertTable
+from stayledger.streaming.sinks import FILES_PER_BATCH, detached, drain
 
 
 def stream_latest_sales(
@@ -27,21 +27,22 @@ def stream_latest_sales(
 ) -> DataFrame:
     """Keep each parcel's latest sale current, and mark those at the registry's addresses.
 
-    Upserts `latest_sales`, where a deed that is recorded late wins only if it ranks higher than
-    the stored one. Deeds with unreadable dates go to `quarantine/latest_sales`. `is_rental` is
-    added on reading, so it follows the registry as that changes.
+    Each batch upserts `winning_deeds`, where a deed that is recorded late wins only if it ranks
+    higher than the stored one. When the stream has caught up, they are marked by the registry as
+    it is then and saved as `latest_sales`. Unreadable dates go to `quarantine/latest_sales`.
     """
     out = Output(spark, output)
     rentals = registry.rental_addresses(Datasets(spark, source).stored)
-    table = UpsertTable(out, "latest_sales", sales.PARCEL, sales.latest_first())
+    table = UpsertTable(out, "winning_deeds", sales.PARCEL, sales.latest_first())
     quarantine = out.log("quarantine/latest_sales")
 
     def upsert(deeds: DataFrame, batch_id: int) -> None:
-        quarantine.write(sales.unreadable_deeds(deeds), f"batch{batch_id}")
-        table.upsert(sales.latest_sales(sales.typed_sales(deeds), cutoff))
+        latest, unreadable = sales.latest_and_unreadable(deeds, cutoff)
+        quarantine.write(unreadable, f"batch{batch_id}")
+        table.upsert(latest)
 
     latest = drain(stream_input(spark, source, "parcel_sales", files_per_batch), table, upsert)
-    return sales.with_rental_flag(latest, rentals)
+    return out.save("latest_sales", sales.with_rental_flag(latest, rentals))
 
 
 def stream_edit_permit_checks(
@@ -72,10 +73,10 @@ def stream_edit_permit_checks(
         .otherwise("unapproved")
     )
 
-    def check(batch: DataFrame, batch_id: int) -> None:
-        placed = skew_join(detached(batch, spark), cities, ["listing_id"], "left")
+    def judged(edits: DataFrame) -> DataFrame:
+        placed = skew_join(edits, cities, ["listing_id"], "left")
         checked = permits.with_permit_status(placed, permitted)
-        judged = parcels.join_by_address(checked, parcel_counts).select(
+        return parcels.join_by_address(checked, parcel_counts).select(
             "edit_id",
             "listing_id",
             "city",
@@ -83,7 +84,10 @@ def stream_edit_permit_checks(
             F.when(is_stored, n_parcels).alias("n_parcels"),
             verdict.alias("verdict"),
         )
-        checks.write(judged, f"batch{batch_id}")
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        with detached(batch, spark) as edits:
+            checks.write(judged(edits), f"batch{batch_id}")
 
     entered = (
         stream_input(spark, source, "registry_edits", files_per_batch)

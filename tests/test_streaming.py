@@ -13,9 +13,9 @@ from pyspark.errors import StreamingQueryException
 from stayledger.jobs import all_jobs
 from stayledger.sources import files
 from stayledger.sources.inputs import stream_input
-from stayledger.sources.outputs import Output
+from stayledger.sources.outputs import Output, UpsertTable
 from stayledger.streaming import crawl, listings, records
-from stayledger.streaming.sinks import UpsertTable, detached, drain
+from stayledger.streaming.sinks import detached, drain
 from tests import building as b
 from tests.awkward import write_awkward_tables
 from tests.comparing import assert_matches_definition, rows
@@ -56,7 +56,7 @@ def test_a_resumed_stream_gives_the_rows_of_its_definition(resumed, name):
     [
         ("stream_sightings_ingest", "sighting_log"),
         ("stream_crawl_health", "crawl_health"),
-        ("stream_registry_upsert", "live_registry"),
+        ("stream_registry_upsert", "live_sightings"),
     ],
 )
 def test_a_batch_that_was_written_but_not_committed_is_not_doubled(
@@ -79,7 +79,7 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(
     out, set_aside = Output(spark, output), f"quarantine/{table}"
     quarantines = {
         "sighting_log": out.log(set_aside),
-        "live_registry": UpsertTable(out, set_aside, ["fetch_id"]),
+        "live_sightings": UpsertTable(out, set_aside, ["fetch_id"]),
     }
     if table in quarantines:
         assert rows(quarantines[table].read(), "fetch_id") == [(9,)]
@@ -95,6 +95,7 @@ def test_a_late_page_fuses_two_sessions(spark, inputs, output):
     b.write_tables(inputs, search_pages=[request(4, minutes=30)])
     sessions = crawl.stream_crawl_sessions(spark, source, output)
     assert rows(sessions, "n_pages", "n_tiles") == [(1, 1), (3, 2)]
+    assert rows(Output(spark, output).table("crawl_sessions").read()) == rows(sessions)
 
 
 def test_a_bad_page_moves_the_clock_and_a_late_one_withdraws_a_silence(spark, inputs, output):
@@ -104,6 +105,7 @@ def test_a_bad_page_moves_the_clock_and_a_late_one_withdraws_a_silence(spark, in
     assert rows(listings.stream_delistings(spark, source, output)) == silences
     b.write_tables(inputs, search_pages=[b.page(3, b.result("a"), run=1)])
     assert rows(listings.stream_delistings(spark, source, output)) == silences[1:]
+    assert rows(Output(spark, output).table("silences").read()) == silences[1:]
 
 
 def test_a_stream_can_start_before_any_file_has_arrived(spark, inputs, output):
@@ -114,17 +116,32 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, inputs, output):
     b.write_tables(inputs, parcel_sales=deeds)
     assert rows(records.stream_latest_sales(spark, source, output), "sale_id") == [(1,)]
     assert rows(Output(spark, output).log("quarantine/latest_sales").read(), "sale_id") == [(2,)]
+    assert rows(Output(spark, output).table("latest_sales").read(), "is_rental") == [(False,)]
 
 
 def test_a_detached_batch_is_planned_with_adaptive_execution(spark, inputs, output):
     source = b.write_tables(inputs, search_pages=[b.page(1)])
     stateful = stream_input(spark, source, "search_pages", 1).dropDuplicates(["fetch_id"])
-    table, is_adaptive = Output(spark, output).table("pages"), []
+    table, is_adaptive, scratch = Output(spark, output).table("pages"), [], []
 
     def handle(batch, _):
-        for planned in (batch, detached(batch, spark)):
-            is_adaptive.append(planned.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-        table.write(planned)
+        with detached(batch, spark) as saved:
+            for planned in (batch, saved):
+                is_adaptive.append(planned.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+            table.write(saved)
+            scratch.extend(saved.inputFiles())
 
     assert rows(drain(stateful, table, handle), "fetch_id") == [(1,)]
     assert is_adaptive == ["false", "true"]
+    assert scratch and not any(files.exists(spark, file) for file in scratch)
+
+
+def test_the_pages_of_a_hot_listing_meet_its_lookup_in_many_tasks(spark, inputs):
+    source = b.write_tables(
+        inputs,
+        search_pages=[b.page(fetch_id, b.result("hot")) for fetch_id in range(200)],
+        detail_pages=[b.lookup(1, "hot", "h", "Jo")],
+    )
+    pairs = crawl.stream_host_lookups(spark.newSession(), source)
+    assert rows(pairs, "fetch_id") == [(fetch_id,) for fetch_id in range(200)]
+    assert max(rows(pairs.groupBy("_metadata.file_path").count(), "count")) < (100,)
