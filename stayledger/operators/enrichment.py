@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join
+from stayledger.functions.addresses import ADDRESS
 from stayledger.operators.parcels import address_owners, join_by_address
 from stayledger.operators.permits import permitted_addresses, with_permit_status
 from stayledger.session import checkpointed
@@ -23,17 +24,21 @@ def enrich(
     """The full registry, with the four columns that every refresh recomputes.
 
     A listing appears once per combination of a matching permit row and a matching parcel, and
-    the counts by host and owner include these repeats. Until the last step the repeats are
-    carried as a number, so they are never shuffled. `listings` is read twice.
+    the counts by host and owner include these repeats. All of this is worked out on the key
+    columns, with the repeats as numbers, and then joined to the other cells once. `listings` is
+    read three times.
     """
-    checked = with_permit_status(listings, permitted_addresses(permits, permit_year))
-    owned = join_by_address(checked, address_owners(parcels, listings))
-    copies = F.greatest("n_permits", F.lit(1)) * F.coalesce("n_parcels", F.lit(1))
-    weighted = checkpointed(owned.withColumn("copies", copies))
+    keys = listings.select("listing_id", *ADDRESS, "host_id")
+    checked = with_permit_status(keys, permitted_addresses(permits, permit_year))
+    factors = {name: F.greatest(name, F.lit(1)) for name in ("n_permits", "n_parcels")}
+    owned = join_by_address(checked, address_owners(parcels, keys)).withColumns(factors)
+    weighted = checkpointed(owned.select("listing_id", "host_id", "owner_name", "approved", *factors))
 
-    counted = weighted
+    counted, copies = weighted, F.col("n_permits") * F.col("n_parcels")
     for key in ("host_id", "owner_name"):
-        sizes = weighted.groupBy(key).agg(F.sum("copies").alias(f"count_by_{key}"))
-        counted = skew_join(counted, sizes, [key], "left")
-    repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        sizes = weighted.groupBy(key).agg(F.sum(copies).alias(f"count_by_{key}"))
+        counted = skew_join(counted, sizes, [key], "left").select(*counted.columns, sizes[1])
+    repeated = listings.join(counted.drop("host_id"), "listing_id")
+    for factor in factors:
+        repeated = repeated.withColumn(factor, F.explode(F.sequence(F.lit(1), factor)))
     return repeated.select(*REGISTRY_COLUMNS)

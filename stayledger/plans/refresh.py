@@ -13,8 +13,8 @@ from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
 from stayledger.sources.csv_files import write_csv
-from stayledger.sources.inputs import Source, fingerprints, is_given, short_digest
-from stayledger.sources.outputs import Output
+from stayledger.sources.inputs import Source, content_digest, fingerprints, is_given, short_digest
+from stayledger.sources.outputs import Output, Table
 from stayledger.sources.schemas import SCHEMAS
 
 FEEDS = ("search_pages", "detail_pages", "permits", "parcels")
@@ -30,32 +30,38 @@ def registry_refresh(
     """Merge the search results into the registry, then add hosts, approval, owners and counts.
 
     A listing appears once per matching permit row and parcel. New listings get their host at the
-    next refresh. Writes the next version of `registry`, its export `registry_csv` in the order of
-    the ids as text, `quarantine/search_pages` and `quarantine/registry_rows`.
-
-    The refresh starts from the last completely saved registry, or from nothing. If the files of
-    the input `registry_rows` are new to this output folder, as after editing by hand, their
-    listings are laid over it first. Steps already finished for the same files are not repeated.
+    next refresh. Writes the next version of `registry`, `quarantine/search_pages`,
+    `quarantine/registry_rows`, and two exports in the order of the ids as text: `registry_csv`
+    under the 16 registry headers, and `editable_registry`, which also has each row's city.
+
+    The refresh starts from the last completely saved registry, or from nothing. If the content of
+    the input `registry_rows` is new to this output folder, as after editing by hand, its listings
+    are laid over that first. Content that was taken up before is never applied again, so an older
+    file cannot undo later edits. Steps already finished for the same feeds are not repeated.
     """
     data, out = Datasets(spark, source), Output(spark, output)
-    saved, export = out.table("registry"), out.table("registry_csv")
-
-    # A version's tag names the curated files that it descends from and the feeds that it merged.
-    curated = ["registry_rows"] if is_given(source, "registry_rows") else []
-    digests = fingerprints(spark, source, [*curated, *FEEDS])
-    last_origin = (saved.current_tag() or "empty").partition("-")[0]
-    origin = digests.pop("registry_rows", last_origin)
-    tag = f"{origin}-{short_digest(digests, permit_year)}"
-
-    if saved.current_tag() != tag:
-        start = _starting_listings(data, out, has_new_curation=origin != last_origin)
-        saved.write(_refreshed(start, data, out, permit_year), tag)
-
-    refreshed, version = saved.read(), str(saved.current().number)
-    if export.current_tag() != version:
-        cells = registry.as_csv_cells(refreshed.orderBy("listing_id", "owner_name"), permit_year)
-        export.publish(lambda path: write_csv(cells, path), version)
-    return refreshed
+    saved = out.table("registry")
+    taken_up = saved.notes().get("curations", [])
+    given = [content_digest(data.raw("registry_rows"))] if is_given(source, "registry_rows") else []
+    new = [digest for digest in given if digest not in taken_up]
+    tag = short_digest(fingerprints(spark, source, FEEDS), permit_year)
+    if new or saved.current_tag() != tag:
+        start = _starting_listings(data, out, has_new_curation=bool(new))
+        saved.write(_refreshed(start, data, out, permit_year), tag, curations=taken_up + new)
+    _export(saved, out, permit_year)
+    return saved.read()
+
+
+def _export(saved: Table, out: Output, permit_year: int) -> None:
+    """Bring both exports up to the saved registry, with one sort."""
+    version = f"of{saved.current().number}"
+    editable, plain = out.table("editable_registry"), out.table("registry_csv")
+    if editable.current_tag() == plain.current_tag() == version:
+        return
+    in_order = saved.read().orderBy("listing_id", "owner_name")
+    cells = checkpointed(registry.as_csv_cells(in_order, permit_year))
+    editable.publish(lambda path: write_csv(cells, path), version)
+    plain.publish(lambda path: write_csv(cells.drop("city"), path), version)
 
 
 def _starting_listings(data: Datasets, out: Output, has_new_curation: bool) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -64,8 +65,10 @@ def feeds(source: str) -> dict[str, Location]:
 def test_refresh_keeps_curated_cells_and_writes_all_its_outputs(spark, source, output):
     out = Output(spark, output)
     refresh.registry_refresh(spark, source, output)
-    header, lines = b.read_csv_folder(out.table("registry_csv").current().path)
+    header, lines = b.read_csv_folder(out.table("editable_registry").current().path)
     assert header == HEADERS
+    without_city = HEADERS[:16], [line[:16] for line in lines]
+    assert b.read_csv_folder(out.table("registry_csv").current().path) == without_city
     assert [",".join(line) for line in lines] == [
         "10,0.0005,,<hut>,,,,false,2023-12-02,,,,,,,,Elmford",
         "11,1.0,2.0,entire_home,Home 11,,,false,2024-01-06,,,,,,,,Elmford",
@@ -102,9 +105,9 @@ def test_refresh_restarts_from_the_last_complete_registry(spark, source, inputs,
     assert rows(first) == before
 
 
-def test_an_edited_part_of_the_export_is_taken_up(spark, source, inputs, output):
+def test_an_edited_part_of_the_export_is_taken_up_for_good(spark, source, inputs, output):
     refresh.registry_refresh(spark, source, output)
-    (export,) = Path(Output(spark, output).table("registry_csv").current().path).glob("*.csv")
+    (export,) = Path(Output(spark, output).table("editable_registry").current().path).glob("*.csv")
     edited = inputs / "edited.csv"
     header, _, line, *_ = export.read_text().splitlines(keepends=True)
     edited.write_text(header + line.replace("Home 11,,,", "Home 11,7,Elm St,"))
@@ -113,6 +116,10 @@ def test_an_edited_part_of_the_export_is_taken_up(spark, source, inputs, output)
     assert rows(found, "approved", "owner_name", "count_by_owner_name") == [(True, "Jo Doe", 4)] * 2
     assert rows(again.select("listing_id").distinct()) == [("10",), ("11",), ("9",)]
 
+    copied = shutil.copytree(source, inputs.with_name("copy"), copy_function=shutil.copy)
+    for original in (source, str(copied)):
+        assert rows(refresh.registry_refresh(spark, original, output)) == rows(again)
+
 
 def test_markers_are_redone_without_repeating_the_refresh(spark, source, output, stop_at):
     stop_at("/markers/")
