@@ -60,14 +60,14 @@ def _source(arguments: argparse.Namespace) -> Source:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the chosen job. One that writes nothing itself has its result saved under its name."""
+    """Run the chosen job. With an output folder, its rows are saved there as `results/<job>`."""
     job = arguments.job
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output" in inspect.signature(job).parameters:
-        return job(spark, _source(arguments), arguments.output, **options)
+        options["output"] = arguments.output
     result = job(spark, _source(arguments), **options)
     if arguments.output:
-        return Output(spark, arguments.output).save(job.__name__, result)
+        return Output(spark, arguments.output).save(f"results/{job.__name__}", result)
     return result
 
 

@@ -117,14 +117,15 @@ def sale_price_model(
     """Learn home prices from the deeds before `valued_from`, and value the priced sales since.
 
     A large gap between amount and prediction marks a purchase far from the market. Writes
-    `price_model`.
+    `price_model` and `price_predictions`.
     """
+    out = Output(spark, output)
     priced = Datasets(spark, source).sales.where(sales.is_priced())
     is_recent = sales.sold_since(valued_from)
-    model = Output(spark, output).save("price_model", fit_prices(priced.where(~is_recent)))
-    return predict_prices(model, priced.where(is_recent)).select(
-        "sale_id", "city", "sold_at", "sale_amount", "predicted_amount"
-    )
+    model = out.save("price_model", fit_prices(priced.where(~is_recent)))
+    valued = predict_prices(model, priced.where(is_recent))
+    columns = ("sale_id", "city", "sold_at", "sale_amount", "predicted_amount")
+    return out.save("price_predictions", valued.select(*columns))
 
 
 def repeat_sales_index(spark: SparkSession, source: Source) -> DataFrame:

@@ -87,7 +87,7 @@ def unapproved_risk_model(
     """Score how likely each stored listing is to lack a permit, without looking at its address.
 
     Learns from room type, reviews, staleness and the size of the host's portfolio. Writes
-    `unapproved_risk_model` and `unapproved_risk_quality`.
+    `unapproved_risk_model`, `unapproved_risk_scores` and `unapproved_risk_quality`.
     """
     data, status = Datasets(spark, source), F.col("status")
     labels = data.with_status(data.stored, permit_year).select(
@@ -109,7 +109,8 @@ def delisting_model(
     """Predict which listings seen from `current_from` to `current_to` will leave the market.
 
     A listing is `gone` if no run on or after `gone_by` saw it. Learns from review growth, age and
-    missed runs up to `current_to`. Writes `delisting_model` and `delisting_quality`.
+    missed runs up to `current_to`. Writes `delisting_model`, `delisting_scores` and
+    `delisting_quality`.
     """
     snapshots = checkpointed(Datasets(spark, source).snapshots("city", "room_type", "review_count"))
     labels = snapshots.groupBy("listing_id").agg((F.max("run_date") < gone_by).alias("gone"))
@@ -133,6 +134,7 @@ def _learn_risk(examples: DataFrame, label: str, out: Output, name: str) -> Data
     model = Pipeline(stages=[assembler, LogisticRegression(regParam=0.01)]).fit(training)
     out.table(f"{name}_model").publish(model.save)
 
-    scored = checkpointed(score_risk(model, examples).select(*IDENTIFYING, label, "risk"))
+    scored = score_risk(model, examples).select(*IDENTIFYING, label, "risk")
+    scored = out.save(f"{name}_scores", scored)
     out.save(f"{name}_quality", evaluation.ranking_quality(scored, label))
     return scored

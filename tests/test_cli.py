@@ -51,10 +51,16 @@ def test_sales_report_from_csv_and_geojson_files(run):
 
 def test_a_job_that_writes_nothing_has_its_result_saved(spark, run, output):
     run("neighborhood_rental_counts")
-    saved = Output(spark, output).table("neighborhood_rental_counts").read()
+    saved = Output(spark, output).table("results/neighborhood_rental_counts").read()
     assert rows(saved) == [(1, b.CITY, "docks", 1)]
 
 
+@pytest.mark.parametrize("job", ["search_page_validation", "map_layer_export", "room_type_model"])
+def test_a_job_that_writes_other_tables_has_its_result_saved_too(spark, run, output, job):
+    returned = rows(run(job))
+    assert returned and rows(Output(spark, output).table(f"results/{job}").read()) == returned
+
+
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in all_jobs())
