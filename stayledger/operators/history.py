@@ -77,53 +77,15 @@ def churn(presence: DataFrame) -> DataFrame:
     )
 
 
-def extend_versions(history: DataFrame | None, snapshots: DataFrame) -> DataFrame:
-    """Add snapshot rows to a versioned history of `TRACKED_COLUMNS`, or start one.
-
-    A listing's rows up to the `last_run` that its history already covers are ignored, so merging
-    a run twice changes nothing. Closed versions pass through without a shuffle.
-    """
-    spans = snapshots.select(
-        "listing_id",
-        *TRACKED_COLUMNS,
-        F.col("run_date").alias("valid_from"),
-        F.col("run_date").alias("last_run"),
-        F.lit(1).cast("long").alias("n_runs"),
-        F.lit(1).alias("version_no"),
-    )
-    if history is None:
-        return _versions(spans)
-    is_open = F.col("valid_to").isNull()
-    open_versions = history.where(is_open).select(*spans.columns)
-    covered = open_versions.select("listing_id", F.col("last_run").alias("covered_to"))
-    newer = spans.join(covered, "listing_id", "left").where(
-        F.col("covered_to").isNull() | (F.col("valid_from") > F.col("covered_to"))
-    )
-    continued = _versions(open_versions.unionByName(newer.drop("covered_to")))
-    return continued.unionByName(history.where(~is_open))
-
-
-def _versions(spans: DataFrame) -> DataFrame:
-    """Fuse each listing's consecutive spans of equal values, numbering on from its first span."""
-    in_order = Window.partitionBy("listing_id").orderBy("valid_from")
-    values = F.struct(*TRACKED_COLUMNS)
-    version_no = F.first("version_no").over(in_order) + F.count_if("has_changed").over(in_order)
+def versions(snapshots: DataFrame) -> DataFrame:
+    """Fuse each listing's consecutive runs with equal `TRACKED_COLUMNS` into numbered versions."""
+    by_listing = Window.partitionBy("listing_id")
+    in_order, values = by_listing.orderBy("run_date"), F.struct(*TRACKED_COLUMNS)
     return (
-        spans.withColumn("has_changed", values != F.lag(values).over(in_order))
-        .withColumn("version_no", version_no.cast("int"))
+        snapshots.withColumn("has_changed", values != F.lag(values).over(in_order))
+        .withColumn("version_no", (1 + F.count_if("has_changed").over(in_order)).cast("int"))
         .groupBy("listing_id", "version_no", *TRACKED_COLUMNS)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_run").alias("last_run"),
-            F.sum("n_runs").alias("n_runs"),
-        )
-        .select(
-            "listing_id",
-            "version_no",
-            *TRACKED_COLUMNS,
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            "n_runs",
-            "last_run",
-        )
+        .agg(F.min("run_date").alias("valid_from"), F.count("*").alias("n_runs"))
+        .withColumn("valid_to", F.lead("valid_from").over(by_listing.orderBy("version_no")))
+        .select("listing_id", "version_no", *TRACKED_COLUMNS, "valid_from", "valid_to", "n_runs")
     )

@@ -82,14 +82,16 @@ def listing_snapshots(
     """Unite all tiles and pages of each run into one row per listing; the last sighting wins.
 
     Writes `snapshots` by run and returns that whole table. Only the runs in the source, or only
-    `run_date` if given, are replaced.
+    `run_date` if given, are replaced; a run without any sighting is left empty.
     """
-    saved_pages = Datasets(spark, source).raw("search_pages")
+    data = Datasets(spark, source)
+    saved_pages = data.raw("search_pages")
     if run_date:
         saved_pages = saved_pages.where(F.col("run_date") == run_date)
     parsed = pages.distinct_pages(pages.parse_pages(spread(saved_pages)))
     snapshots = pages.snapshots(pages.sightings(parsed), "city", *pages.ADVERTISED_COLUMNS)
-    return Output(spark, output).partitioned_table("snapshots", "run_date").write(snapshots)
+    table = Output(spark, output).partitioned_table("snapshots", "run_date")
+    return table.write(snapshots, reloaded=[run_date] if run_date else data.run_dates)
 
 
 def search_resume_worklist(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,12 @@ class Datasets:
         """The sightings on all deliveries: good for firsts, lasts and sets, but not for counts."""
         return pages.sightings(self.deliveries)
 
+    @cached_property
+    def run_dates(self) -> list[date]:
+        """The dates of the runs that have any page, good or bad, in order."""
+        runs = self.raw("search_pages").select("run_date").distinct()
+        return sorted(run.run_date for run in runs.collect())
+
     def snapshots(self, *columns: str) -> DataFrame:
         """One row per run and listing, with the given columns of the run's last sighting."""
         return pages.snapshots(self.sightings, *columns).drop("n_sightings")

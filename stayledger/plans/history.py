@@ -10,7 +10,7 @@ from stayledger.operators import history, pages
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source
-from stayledger.sources.outputs import Output
+from stayledger.sources.outputs import Output, UpsertTable
 
 # A HyperLogLog sketch of 2^14 buckets takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -38,14 +38,23 @@ def listing_change_history(
 ) -> DataFrame:
     """Keep a versioned history of each listing's advertised title, room type and position.
 
-    Merges the source's newer runs into `change_history`, closing the versions that changed, and
-    returns that whole table. `valid_to` is exclusive. Pages that arrive after a later run has been
-    merged take effect only with `rebuild`.
+    Each run's last sighting of a listing is kept in `tracked_sightings`. The source's pages are
+    merged into that, and the versions of their listings in `change_history` are worked out anew,
+    so runs and pages may come in any order. Returns that whole table; `valid_to` is exclusive.
+    With `rebuild`, everything that is not in the source is forgotten.
     """
-    table = Output(spark, output).table("change_history")
-    known = table.read() if table.exists() and not rebuild else None
-    snapshots = Datasets(spark, source).snapshots(*history.TRACKED_COLUMNS)
-    return table.write(history.extend_versions(known, snapshots)).drop("last_run")
+    out, place_in_run = Output(spark, output), pages.SIGHTING_ORDER[1:]
+    last_first = [F.bitwise_not(step) for step in place_in_run]
+    tracked = UpsertTable(out, "tracked_sightings", ["run_date", "listing_id"], last_first)
+    table = out.table("change_history")
+    fresh = checkpointed(Datasets(spark, source).snapshots(*history.TRACKED_COLUMNS, *place_in_run))
+    if rebuild or not table.exists():
+        tracked.replace(fresh)
+        return table.write(history.versions(fresh))
+    tracked.upsert(fresh)
+    affected = fresh.select("listing_id").distinct()
+    redone = history.versions(tracked.read().join(affected, "listing_id", "left_semi"))
+    return table.write(redone.unionByName(table.read().join(affected, "listing_id", "left_anti")))
 
 
 def review_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,15 +136,17 @@ def approx_distinct_listings(
     Stores one sketch per city and run in `listing_sketches`, replacing only the source's runs,
     and answers from all stored sketches; a later run can be added without the earlier pages.
     """
+    data = Datasets(spark, source)
     per_run = (
-        pages.sightings(Datasets(spark, source).pages)
+        pages.sightings(data.pages)
         .groupBy("city", "run_date")
         .agg(
             F.count("*").alias("n_sightings"),
             F.hll_sketch_agg("listing_id", SKETCH_BITS).alias("sketch"),
         )
     )
-    stored = Output(spark, output).partitioned_table("listing_sketches", "run_date").write(per_run)
+    table = Output(spark, output).partitioned_table("listing_sketches", "run_date")
+    stored = table.write(per_run, reloaded=data.run_dates)
     return subtotals(
         stored.withColumn("quarter_start", F.trunc("run_date", "quarter")),
         {"city": "city", "quarter": "quarter_start"},

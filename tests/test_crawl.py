@@ -75,6 +75,8 @@ def test_reloading_a_run_replaces_only_its_snapshot(spark, inputs, output):
     source = b.write_tables(inputs / "again", search_pages=pages)
     reloaded = crawl.listing_snapshots(spark, source, output, run_date=b.day(0))
     assert rows(reloaded, "run_date", "listing_id") == [(b.day(0), "d"), (b.day(7), "c")]
+    failed = b.write_tables(inputs / "failed", search_pages=[b.page(1, body=None)])
+    assert rows(crawl.listing_snapshots(spark, failed, output), "listing_id") == [("c",)]
 
 
 def test_the_search_worklist_shrinks_as_pages_arrive(spark, inputs, output):
@@ -104,6 +106,24 @@ def test_history_is_the_same_run_by_run_twice_over_and_at_once(spark, inputs, ou
     assert rows(at_once) == rows(stepwise)
 
 
+def test_late_runs_and_pages_take_their_place_in_the_history(spark, inputs, output):
+    pages = [
+        b.page(5, b.result("1", name="A"), b.result("2", name="Once"), run=2),
+        b.page(1, b.result("1", name="A")),
+        b.page(3, b.result("1", name="B"), run=1),
+        b.page(2, b.result("1", name="Earlier in the run"), run=1),
+    ]
+    for step, page in enumerate(pages):
+        source = b.write_tables(inputs / str(step), search_pages=[page])
+        stepwise = history.listing_change_history(spark, source, output)
+    assert rows(stepwise, "listing_id", "version_no", "title", "valid_to") == [
+        ("1", 1, "A", b.day(1)),
+        ("1", 2, "B", b.day(2)),
+        ("1", 3, "A", None),
+        ("2", 1, "Once", None),
+    ]
+
+
 def test_a_later_run_merges_into_the_stored_sketches(spark, inputs, output):
     for run, ids in ((0, "abc"), (100, "cd"), (100, "cd")):
         pages = [b.page(run, *map(b.result, ids), run=run)]
