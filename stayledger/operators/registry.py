@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions import cells
 from stayledger.functions.addresses import ASSESSOR_ADDRESS, is_addressed, is_located, street_key
+from stayledger.functions.dates import utc_date
 from stayledger.functions.geo import valid_latitude, valid_longitude
 from stayledger.functions.text import blank_to_null, plain_degrees
 from stayledger.sources.schemas import CSV_HEADERS
@@ -140,6 +141,32 @@ def apply_edits(listings: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def addresses_as_of(presence: DataFrame, stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add the street number and name that each `listing_id` was known by on its `run_date`.
+
+    Edits up to that UTC day apply as in `apply_edits`. They are first reduced to one row per day,
+    so the calendar bounds the window.
+    """
+    parts = ("street_number", "street_name")
+    latest = [
+        F.max_by(part, F.when(F.col(part).isNotNull(), F.struct("edited_at", "edit_id")))
+        for part in parts
+    ]
+    daily = edits.groupBy("listing_id", utc_date("edited_at")).agg(*latest)
+    events = presence.withColumn("is_run", F.lit(True)).unionByName(
+        daily.toDF("listing_id", "run_date", *parts), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("listing_id").orderBy("run_date")
+    at_first = stored.select("listing_id", F.struct(*parts).alias("stored"))
+    return (
+        events.withColumns({part: F.last(part, ignorenulls=True).over(so_far) for part in parts})
+        .where("is_run")
+        .join(at_first, "listing_id", "left")
+        .withColumns({part: blank_to_null(F.coalesce(part, f"stored.{part}")) for part in parts})
+        .drop("is_run", "stored")
+    )
+
+
 def rental_addresses(listings: DataFrame) -> DataFrame:
     """The distinct addresses of the listings, in the form that assessors' records match."""
     return listings.where(is_addressed()).select("city", "street_number", street_key()).distinct()

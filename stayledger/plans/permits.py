@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.containment import points_in_polygons
-from stayledger.algorithms.joins import skew_join, with_group_totals
+from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.ranking import first_per_key
 from stayledger.algorithms.spelling import edit_distance_join
 from stayledger.algorithms.subtotals import subtotals
@@ -18,26 +18,28 @@ from stayledger.functions.addresses import (
     tidy,
     tidy_street_name,
 )
-from stayledger.operators import parcels, permits, registry
+from stayledger.operators import pages, parcels, permits, registry
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
-from stayledger.sources.inputs import Source
+from stayledger.sources.inputs import Source, permit_years
 from stayledger.sources.outputs import Output
 
 
 def permit_list_ingest(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the yearly lists of approved addresses, counting how often each address is listed.
 
-    Writes `permits` by year and returns that whole table; only the years in the source are
-    replaced. Rows with a blank number or name go to `quarantine/permits`.
+    Writes `permits` by year and returns that whole table. Rows with a blank number or name go to
+    `quarantine/permits`, also by year. In both, exactly the years in the source are replaced.
     """
     out = Output(spark, output)
-    rows = Datasets(spark, source).raw("permits")
-    out.quarantine("permits", rows.where(~permits.has_address()))
+    given = Datasets(spark, source).raw("permits")
+    rows, years = checkpointed(given), permit_years(source, given)
+    quarantine = out.partitioned_table("quarantine/permits", "permit_year")
+    quarantine.write(rows.where(~permits.has_address()), reloaded=years)
     listed = rows.where(permits.has_address()).groupBy(*rows.columns)
     table = out.partitioned_table("permits", "permit_year")
-    return table.write(listed.agg(F.count("*").alias("n_rows")))
+    return table.write(listed.agg(F.count("*").alias("n_rows")), reloaded=years)
 
 
 def permit_status(
@@ -71,6 +73,38 @@ def compliance_summary(
     return summary.withColumn("approval_rate", F.try_divide("n_approved", n_checked))
 
 
+def compliance_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Count each run's listings by permit status as it could be known then, and how that changed.
+
+    A listing is judged by its address after the edits up to the run's day, against the city's
+    latest list up to the run's year. Changes compare it with its previous run in that city.
+    """
+    data, run = Datasets(spark, source), ["city", "run_date"]
+    presence = checkpointed(data.snapshots("city"))
+    years = data.raw("permits").groupBy("city").agg(F.collect_set("permit_year").alias("years"))
+    in_force = F.array_max(F.filter("years", lambda year: year <= F.year("run_date")))
+    runs = presence.select(*run).distinct().join(years, "city", "left")
+    addressed = registry.addresses_as_of(presence, data.stored, data.raw("registry_edits"))
+    dated = skew_join(addressed, runs.select(*run, in_force.alias("permit_year")), run)
+    listed = data.raw("permits").distinct().withColumn("approved", F.lit(True))
+
+    status, earlier = F.col("status"), F.col("earlier")
+    appearances = Window.partitionBy("city", "listing_id").orderBy("run_date")
+    return (
+        skew_join(dated, listed, [*ADDRESS, "permit_year"], "left")
+        .withColumn("status", permits.status())
+        .withColumn("earlier", F.lag(status).over(appearances))
+        .groupBy(*run, "permit_year")
+        .agg(
+            F.count("*").alias("n_listings"),
+            *permits.status_counts(),
+            F.count_if((earlier == "unknown") & (status != "unknown")).alias("n_identified"),
+            F.count_if((earlier == "unapproved") & (status == "approved")).alias("n_legalized"),
+            F.count_if((earlier == "approved") & (status == "unapproved")).alias("n_lapsed"),
+        )
+    )
+
+
 def unused_permits(
     spark: SparkSession, source: Source, *, permit_year: int = DEFAULT_PERMIT_YEAR
 ) -> DataFrame:
@@ -185,28 +219,37 @@ def permit_zone_flags(
 
 
 def enforcement_worklist(
-    spark: SparkSession, source: Source, *, permit_year: int = DEFAULT_PERMIT_YEAR
+    spark: SparkSession, source: Source, *, permit_year: int | None = None
 ) -> DataFrame:
     """List the addresses that are advertised right now inside a permit zone without a permit.
 
-    Uses the merged registry with all hand edits. A listing is advertised if it was last seen on
-    its city's latest such date. Addresses are tidied on both sides, so that nobody is written to
-    over case, spaces or a spelled-out suffix.
+    A listing is advertised if it is on a page of `last_seen`, the latest run with a well-formed
+    page of its city. Its address and position come from the merged registry with all hand edits.
+    Each city's newest permit list counts, unless `permit_year` is given. Addresses are tidied on
+    both sides, so that nobody is written to over case, spaces or a spelled-out suffix.
     """
     data = Datasets(spark, source)
     tidied = {
         "street_number": tidy("street_number"),
         "street_name": tidy_street_name("street_name"),
     }
-    edited = registry.apply_edits(data.merged, data.raw("registry_edits")).withColumns(tidied)
-    listings = checkpointed(
-        edited.select("listing_id", *ADDRESS, "lat", "lon", "last_seen", "review_count")
-    )
-    advertised = with_group_totals(listings, ["city"], F.max("last_seen").alias("latest")).where(
-        (F.col("last_seen") == F.col("latest")) & is_addressed() & is_located()
+    good = checkpointed(data.deliveries.where(pages.is_ok()))
+    latest_runs = good.groupBy("city").agg(F.max("run_date").alias("run_date"))
+    current = pages.sightings(skew_join(good, latest_runs, ["city", "run_date"]))
+    shown = current.select("listing_id", "city", F.col("run_date").alias("last_seen")).distinct()
+    merged = registry.merge_sightings(data.stored, pages.latest_sightings(pages.sightings(good)))
+    edited = registry.apply_edits(merged, data.raw("registry_edits")).withColumns(tidied)
+    listings = edited.select("listing_id", *ADDRESS, "lat", "lon", "review_count")
+    advertised = checkpointed(listings.join(shown, ["listing_id", "city"]))
+
+    lists = data.raw("permits")
+    if permit_year is not None:
+        lists = lists.where(F.col("permit_year") == permit_year)
+    newest = lists.groupBy("city").agg(F.max("permit_year").alias("permit_year"))
+    permitted = skew_join(lists, newest, newest.columns).withColumns(tidied).select(*ADDRESS)
+    unpermitted = skew_join(
+        advertised.where(is_addressed() & is_located()), permitted.distinct(), ADDRESS, "left_anti"
     )
-    permitted = permits.permitted_addresses(data.raw("permits"), permit_year).withColumns(tidied)
-    unpermitted = skew_join(advertised, permitted.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
     return (
         points_in_polygons(unpermitted, data.boundaries("permit_zone"), "boundary_id")
         .drop("boundary_id")

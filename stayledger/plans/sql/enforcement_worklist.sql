@@ -1,15 +1,18 @@
 -- The latest run's addressed listings, less those with a permit, against every zone's edges.
--- uses: registry_merge, registry_apply_edits, tidy_street_names, boundary_edges
-WITH advertised AS (
-    SELECT listing_id, last_seen, review_count FROM registry_merge
-    QUALIFY last_seen = max(last_seen) OVER (PARTITION BY city)
+-- uses: search_page_validation, search_sightings, registry_merge, registry_apply_edits, tidy_street_names, boundary_edges
+WITH latest_runs AS (
+    SELECT city, max(run_date) AS run_date FROM search_page_validation WHERE status = 'ok' GROUP BY city
+), advertised AS (
+    SELECT DISTINCT listing_id, run_date AS last_seen, registry_merge.review_count
+    FROM search_sightings JOIN latest_runs USING (city, run_date)
+    JOIN registry_merge USING (listing_id, city)
 ), addresses AS (
     SELECT *, trim(regexp_replace(replace(upper(street_number), '.', ''), ' +', ' ', 'g'), ' ')
         AS number
     FROM (
         FROM advertised JOIN registry_apply_edits USING (listing_id)
         UNION ALL BY NAME
-        FROM permits WHERE permit_year = 2023)
+        FROM permits QUALIFY permit_year = max(permit_year) OVER (PARTITION BY city))
     JOIN tidy_street_names USING (street_name)
 ), unpermitted AS (
     FROM addresses
