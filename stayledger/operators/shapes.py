@@ -11,8 +11,8 @@ from stayledger.functions.barriers import computed_once
 from stayledger.functions.documents import STRICT_JSON, parse_object
 from stayledger.functions.text import blank_to_null
 
-# Coordinates stay JSON text at first, because their depth depends on the type beside them.
-GEOMETRY_FIELDS = "type: string, coordinates: string"
+# Coordinates stay untyped at first, because their depth depends on the type beside them.
+GEOMETRY_FIELDS = "type: string, coordinates: variant"
 LAYER_FIELDS = f"""type: string, features: array<struct<
     properties: struct<name: string>, geometry: struct<{GEOMETRY_FIELDS}>>>"""
 # How deeply the numbers are nested in the multi-part form of each kind of geometry.
@@ -24,8 +24,9 @@ def parts(geometry: Column, kind: str) -> Column:
 
     Null for any other type, and if the coordinates are not arrays of numbers.
     """
-    text = F.when(geometry["type"] == f"Multi{kind}", geometry["coordinates"]).when(
-        geometry["type"] == kind, F.concat(F.lit("["), geometry["coordinates"], F.lit("]"))
+    coordinates = F.to_json(geometry["coordinates"])
+    text = F.when(geometry["type"] == f"Multi{kind}", coordinates).when(
+        geometry["type"] == kind, F.concat(F.lit("["), coordinates, F.lit("]"))
     )
     return F.from_json(text, "array<" * NESTING[kind] + "double" + ">" * NESTING[kind], STRICT_JSON)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.algorithms.containment import points_in_polygons
 from stayledger.algorithms.joins import skew_join
-from stayledger.algorithms.ranking import numbered
+from stayledger.algorithms.ranking import numbered_slices, sorted_slices
 from stayledger.functions import geo
 from stayledger.functions.addresses import ADDRESS
 from stayledger.functions.dates import utc_text
@@ -80,24 +80,23 @@ def neighborhood_sales_report(
     data, out = Datasets(spark, source), Output(spark, output)
     parsed = checkpointed(shapes.parse_boundaries(data.raw("boundaries")))
     out.quarantine("boundaries", shapes.invalid_boundaries(parsed))
-    out.quarantine("parcel_sales", sales.unreadable_deeds(data.raw("parcel_sales")))
+    latest, unreadable = sales.latest_and_unreadable(data.raw("parcel_sales"), cutoff)
+    out.quarantine("parcel_sales", unreadable)
 
     neighborhoods = shapes.valid_boundaries(parsed).where(F.col("layer") == "neighborhood")
     inside = points_in_polygons(registry.address_points(data.stored), neighborhoods, "boundary_id")
     rentals = inside.select("boundary_id", *ADDRESS[:2], F.col("street_key").alias("street_name"))
-    sold = skew_join(sales.latest_sales(data.sales, cutoff), rentals, ADDRESS)
-    report = numbered(sold.drop("parcel_number"), ["boundary_id"], REPORT_ORDER, "row_no")
+    sold = skew_join(latest.drop("parcel_number"), rentals, ADDRESS)
+    # Many small files take time however few bytes they hold, so the slices must not be merged.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_order = sorted_slices(sold, ["boundary_id"], REPORT_ORDER, n_tasks)
 
-    out.table("sales_report").publish(lambda path: _write_sales_report(report, path))
+    out.table("sales_report").publish(lambda path: _write_sales_report(in_order, path))
     details = ("city", "street_name", "street_number", "sold_at", "sale_amount")
-    return report.select("boundary_id", "sale_id", "row_no", *details)
+    return numbered_slices(in_order, "row_no").select("boundary_id", "sale_id", "row_no", *details)
 
 
-def _write_sales_report(report: DataFrame, path: str) -> None:
-    # Many small files take time however few bytes they hold, so the tasks must not be merged.
-    n_tasks = int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ("boundary_id", "row_no")
-    in_order = report.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+def _write_sales_report(in_order: DataFrame, path: str) -> None:
     lines = in_order.select(
         "boundary_id",
         F.col("street_name").alias("street name"),

@@ -28,7 +28,7 @@ def parcel_export_ingest(
     """
     text_columns = ("parcel_number", "street_number", "street_name", "unit", "owner_raw")
     rows = Datasets(spark, source).raw("parcels").withColumns(blanks_to_nulls(*text_columns))
-    rows = rows.withColumn("is_whole", parcels.is_whole())
+    rows = checkpointed(rows.withColumn("is_whole", parcels.is_whole()))
     counted = with_group_totals(rows, ADDRESS, F.count_if("is_whole").alias("n_whole_at_address"))
     place = folder_name("city").alias("place")
     table = Output(spark, output).partitioned_table("parcels", "place")
@@ -187,8 +187,10 @@ def operator_networks(spark: SparkSession, source: Source) -> DataFrame:
     ownership = owners.select(node("owner", "owner_name"), address)
     networks = connected_components(listings.select("node", "address").dropna().union(ownership))
 
-    members = skew_join(listings, networks, ["node"], "left").select(
-        "listing_id", "host_id", F.coalesce("component", "node").alias("component")
+    members = checkpointed(
+        skew_join(listings, networks, ["node"], "left").select(
+            "listing_id", "host_id", F.coalesce("component", "node").alias("component")
+        )
     )
     owner_nodes = networks.where(F.col("node").startswith("owner:"))
     figures = (

@@ -20,7 +20,21 @@ def test_reloading_a_year_of_permits_replaces_only_that_year(spark, inputs, outp
     lists = [b.address(number, "Oak St ", permit_year=2023) for number in ("2", "", None)]
     table = permits.permit_list_ingest(spark, b.write_tables(inputs / "new", permits=lists), output)
     assert rows(table) == [(b.CITY, 2022, "1", "Elm St", 2), (b.CITY, 2023, "2", "Oak St ", 1)]
-    assert Output(spark, output).table("quarantine/permits").read().count() == 2
+    quarantine = Output(spark, output).partitioned_table("quarantine/permits", "permit_year")
+    assert quarantine.read().count() == 2
+
+
+@pytest.mark.parametrize("lines", ["", "A,,No Number\n"])
+def test_a_reload_without_usable_rows_clears_only_its_year(spark, inputs, output, lines):
+    lists = [b.address(n, "Elm St", permit_year=year) for n in ("1", "") for year in (2022, 2023)]
+    permits.permit_list_ingest(spark, b.write_tables(inputs / "old", permits=lists), output)
+    (inputs / "2023").mkdir()
+    (inputs / "2023/list.csv").write_text("city,street number,street name\n" + lines)
+    table = permits.permit_list_ingest(spark, {"permits": f"{inputs}/2023/list.csv"}, output)
+    assert rows(table, "permit_year") == [(2022,)]
+    quarantine = Output(spark, output).partitioned_table("quarantine/permits", "permit_year")
+    expected = [(2022, "Elm St")] + [(2023, "No Number")] * bool(lines)
+    assert rows(quarantine.read(), "permit_year", "street_name") == expected
 
 
 def test_a_new_parcel_export_replaces_only_its_city(spark, inputs, output):
@@ -104,6 +118,21 @@ def test_valid_shapes_are_saved_as_multipolygons_and_others_set_aside(spark, inp
     assert skipped == [(1, 1, "not_a_line"), (2, None, "unreadable_layer")]
 
 
+def test_coordinates_given_as_text_are_no_geometry(spark, inputs, output):
+    ring = b.box_ring(0, 0, 2, 1)
+    shapes = {"Polygon": [ring], "MultiPolygon": [[ring]]}
+    texts = [json.dumps({"type": kind, "coordinates": str(shapes[kind])}) for kind in shapes]
+    source = b.write_tables(
+        inputs,
+        boundaries=[{"layer": "neighborhood", "geojson": text} for text in texts],
+        street_layers=[b.street_layer(b.street("Elm St", str(ring)), b.street("Oak St", ring))],
+    )
+    assert rows(neighborhoods.boundary_load(spark, source), "is_valid") == [(False,)] * 2
+    assert rows(maps.street_layer_load(spark, source, output), "street_name") == [("Oak St",)]
+    quarantine = Output(spark, output).table("quarantine/street_layers").read()
+    assert rows(quarantine, "street_name", "problem") == [("Elm St", "not_a_line")]
+
+
 def test_map_layers_are_valid_geojson_features(spark, inputs, output):
     line = [[-0.00001, 1.5], [2.0, 3.123456789012345]]
     streets = [b.street('Rue "É"\n', line), b.street(None, [line], "MultiLineString")]
