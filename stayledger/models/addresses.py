@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from stayledger.algorithms.containment import points_in_polygons
 from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.proximity import nearest_within
-from stayledger.algorithms.ranking import first_per_key
+from stayledger.algorithms.ranking import first_per_key, last_per_key, top_per_key
 from stayledger.functions.addresses import is_addressed, is_located, tidy, tidy_street_name
 from stayledger.functions.barriers import computed_once
-from stayledger.functions.geo import Point
+from stayledger.functions.geo import Point, distance_m, valid_latitude, valid_longitude
 from stayledger.functions.parties import comparable_owner_text, parties
-from stayledger.functions.text import first_word, mapped
+from stayledger.functions.text import blank_to_null, first_word, mapped
 from stayledger.operators import hosts, pages, permits, registry, sales
 from stayledger.operators.geocoding import geocode
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed, spread
 from stayledger.sources.inputs import Source
+from stayledger.sources.outputs import Output
 
 # Addresses from different hands are compared after tidying.
 PLACE = ("city", "street", "street_number")
@@ -28,49 +29,59 @@ PLACE = ("city", "street", "street_number")
 # an owner has the host's given name, or if it has a permit that no known listing uses.
 CLUE_ODDS = {"same_host": 500.0, "owner_name": 300.0, "nearby": 1.0}
 UNUSED_PERMIT_ODDS = 15.0
-# The combined score of the unremarkable neighbors that are not on the short list.
-BACKGROUND_SCORE = 10.0
+# The score at which a proposal without any rival has a confidence of one half.
+EVEN_SCORE = 10.0
 # Blurring of up to about 170 m and the error of geocoding, as a standard deviation and a limit.
 SCATTER_M, RADIUS_M = 100.0, 250.0
-SHORT_LIST = 3
+# A surveyed point further than this from where its street puts the address is taken for an error.
+MAX_SURVEY_ERROR_M = 1000.0
 
 
 def parcel_positions(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the position of every parcel address from its number and its street's center line.
+    """Give every parcel address a position, from the parcel map or from its street's center line.
 
-    The numbering of each street is calibrated on the stored listings with a known address.
-    Addresses without a number or on an unmapped street are left out.
+    `placed_by` is `survey` for the latest plausible point of a parcel at the address, and `street`
+    for an estimate from the house number, calibrated on the stored listings with a known address.
+    If neither is possible, it and the coordinates are null.
     """
     placed = _placed_parcels(Datasets(spark, source)).withColumnRenamed("street", "street_name")
-    return placed.select("city", "street_number", "street_name", "lat", "lon")
+    return placed.select("city", "street_number", "street_name", "lat", "lon", "placed_by")
 
 
 def neighborhood_conversion_rates(
-    spark: SparkSession, source: Source, *, cutoff: date = sales.DEFAULT_CUTOFF
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    cutoff: date = sales.DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Estimate what share of each neighborhood's parcels sold since `cutoff` are rentals now.
 
     Deeds have no coordinates, so all of them, rentals included, are placed as in
-    `parcel_positions`. The rate is null for a neighborhood without such a sale.
+    `parcel_positions`. A city's sales that cannot be placed form a row without a `boundary_id`.
+    The rate is null without a sale. Writes `sales_placement`, each city's `n_placed` and
+    `n_unplaced`, which add up to all its latest sales.
     """
     data = Datasets(spark, source)
     neighborhoods = data.boundaries("neighborhood")
     latest = sales.latest_sales(data.sales, cutoff)
-    sold = (
-        _with_place(sales.with_rental_flag(latest, registry.rental_addresses(data.stored)))
+    sold = checkpointed(
+        _tidied(sales.with_rental_flag(latest, registry.rental_addresses(data.stored)))
         .groupBy(*PLACE)
         .agg(F.count("*").alias("n_sold"), F.count_if("is_rental").alias("n_rentals"))
-        .join(_placed_parcels(data), list(PLACE))
-    )
-    counts = (
-        points_in_polygons(sold, neighborhoods, "boundary_id")
-        .groupBy("boundary_id")
-        .agg(F.sum("n_sold").alias("n_sold"), F.sum("n_rentals").alias("n_rentals"))
+        .join(_placed_parcels(data), list(PLACE), "left")
     )
+    n_placed = F.sum(F.when(is_located(), F.col("n_sold")).otherwise(0))
+    placement = [n_placed.alias("n_placed"), (F.sum("n_sold") - n_placed).alias("n_unplaced")]
+    Output(spark, output).save("sales_placement", sold.groupBy("city").agg(*placement))
+
+    totals = [F.sum(name).alias(name) for name in ("n_sold", "n_rentals")]
+    inside = points_in_polygons(sold.where(is_located()), neighborhoods, "boundary_id")
     return (
         neighborhoods.select("boundary_id", "city", "boundary_name")
-        .join(counts, "boundary_id", "left")
+        .join(inside.groupBy("boundary_id").agg(*totals), "boundary_id", "left")
         .fillna(0)
+        .unionByName(sold.where(~is_located()).groupBy("city").agg(*totals), True)
         .withColumn("conversion_rate", F.try_divide("n_rentals", "n_sold"))
     )
 
@@ -80,8 +91,10 @@ def address_inference(spark: SparkSession, source: Source) -> DataFrame:
 
     Parcel addresses are placed along their streets and scored by their distance from the
     listing's blurred position, times the odds of any `clue` and of an `unused_permit`. With equal
-    evidence the nearer address scores higher, so a short list per kind of evidence is sure to hold
-    the best. `confidence` is its share of all scores. The proposal is null if nothing is in reach.
+    evidence the nearer address scores higher, so the two nearest per kind of evidence are sure to
+    hold the best and the runner-up. `confidence` is the margin between their scores, divided by
+    their sum plus `EVEN_SCORE`, so it is high only if the evidence is both strong and unrivalled.
+    The proposal is null if nothing is in reach.
     """
     data = Datasets(spark, source)
     listings = checkpointed(_listings_with_best_positions(data))
@@ -95,7 +108,7 @@ def address_inference(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("unused_permit", F.explode(F.lit([True, False])))
     )
     scope = ["city", "clue", "clue_value", "unused_permit"]
-    shortlist = nearest_within(probes, _candidate_sites(data, known), RADIUS_M, SHORT_LIST, scope)
+    shortlist = nearest_within(probes, _candidate_sites(data, known), RADIUS_M, 2, scope)
     proposals = _best_proposals(shortlist)
     return unknown.select("listing_id", "city").join(proposals, "listing_id", "left")
 
@@ -108,7 +121,9 @@ def _best_proposals(shortlist: DataFrame) -> DataFrame:
 
     best_first = [-F.col("score"), "site"]
     per_address = first_per_key(scored, ["listing_id", "site"], best_first)
-    best = first_per_key(per_address, ["listing_id"], best_first, F.sum("score").alias("total"))
+    two_best = top_per_key(per_address, ["listing_id"], best_first, 2)
+    best = first_per_key(two_best, ["listing_id"], best_first, F.sum("score").alias("total"))
+    margin = 2 * F.col("score") - F.col("total")
     return best.select(
         "listing_id",
         "site.street_number",
@@ -116,21 +131,43 @@ def _best_proposals(shortlist: DataFrame) -> DataFrame:
         F.round("distance_m", 1).alias("distance_m"),
         "clue",
         "unused_permit",
-        F.round(F.col("score") / (F.col("total") + BACKGROUND_SCORE), 4).alias("confidence"),
+        F.round(margin / (F.col("total") + EVEN_SCORE), 4).alias("confidence"),
     )
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    """The rows that have an address, with that tidied into the columns of `PLACE`."""
+def _tidied(rows: DataFrame) -> DataFrame:
+    """The rows with their address tidied into the columns of `PLACE`."""
     tidied = {"street": tidy_street_name("street_name"), "street_number": tidy("street_number")}
     others = (name for name in rows.columns if name not in ("street_name", "street_number"))
-    return rows.where(permits.has_address()).select(*others, computed_once(**tidied))
+    return rows.select(*others, computed_once(**tidied))
+
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    return _tidied(rows.where(permits.has_address()))
 
 
 def _placed_parcels(data: Datasets) -> DataFrame:
-    parcels = _with_place(spread(data.raw("parcels")))
-    addresses = checkpointed(parcels.select(*PLACE).distinct())
-    return geocode(addresses, _with_place(data.located), data.streets)
+    """Every distinct parcel address, with `lat`, `lon` and `placed_by`."""
+    place, parcel = list(PLACE), list(sales.PARCEL)
+    parcels = checkpointed(_with_place(spread(data.raw("parcels"))).select(*place, "parcel_number"))
+    addresses = checkpointed(parcels.select(*place).distinct())
+    on_street = geocode(addresses, _with_place(data.located), data.streets)
+    estimated = checkpointed(addresses.join(on_street, place, "left"))
+
+    surveyed = Point(valid_latitude(F.col("lat")), valid_longitude(F.col("lon")))
+    points = data.raw("parcel_points").where((surveyed.lat != 0) | (surveyed.lon != 0))
+    points = points.withColumn("parcel_number", blank_to_null(F.trim("parcel_number")))
+    points = points.select(*parcel, "point_id", *surveyed.aliased("survey_")).dropna()
+    parcels = parcels.withColumn("parcel_number", F.trim("parcel_number"))
+    at_address = skew_join(parcels, last_per_key(points, parcel, ["point_id"]), parcel)
+    error = distance_m(Point.named(), Point.named("survey_"))
+    plausible = skew_join(at_address, estimated, place).where(
+        ~is_located() | (error <= MAX_SURVEY_ERROR_M)
+    )
+    offers = plausible.select(
+        *place, *Point.named("survey_").aliased(""), F.lit("survey").alias("placed_by"), "point_id"
+    ).unionByName(estimated.withColumn("placed_by", F.when(is_located(), "street")), True)
+    return last_per_key(offers, place, ["point_id"]).drop("point_id")
 
 
 def _clues(**values: Column) -> Column:

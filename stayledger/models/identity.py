@@ -29,6 +29,8 @@ from stayledger.sources.inputs import Source
 MENTION = ("source", "city", "source_key", "party_no", "kind", "name", "n_records")
 # Shorter names are too easily one letter away from somebody else's.
 MIN_NAME_LENGTH = 8
+# Beyond a first case, at most this share of the names with a word have the same slip in it.
+SLIP_RATE = 0.02
 
 
 def owner_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,10 +87,14 @@ def _owner_node(initial: Column | str = "initial") -> Column:
 
 
 def _owner_mentions(parcel_rows: DataFrame) -> DataFrame:
-    """One row per party on each distinct owner text of a city, with its closest `co_owner`."""
+    """One row per party on each distinct owner text of a city, with its `co_owners`.
+
+    Those of the leading party are all the others, and that of any other is the leading one.
+    """
     by_text = parcel_rows.groupBy("city", F.col("owner_raw").alias("source_key"))
     texts = checkpointed(by_text.agg(F.count("*").alias("n_records")))
-    place = F.col("place")
+    place, names = F.col("place"), F.col("parties.name")
+    co_owners = F.when(place == 0, F.slice(names, 2, F.size(names))).otherwise(F.slice(names, 1, 1))
     return (
         spread(texts)
         .withColumn("text", comparable_owner_text("source_key"))
@@ -102,7 +108,7 @@ def _owner_mentions(parcel_rows: DataFrame) -> DataFrame:
             (place + 1).alias("party_no"),
             "party.*",
             "n_records",
-            F.get("parties", (place == 0).cast("int"))["name"].alias("co_owner"),
+            co_owners.alias("co_owners"),
         )
         .withColumn("node", _owner_node())
     )
@@ -138,7 +144,8 @@ def _omitted_initials(owners: DataFrame) -> DataFrame:
 def _shared_households(owners: DataFrame) -> DataFrame:
     """Namesakes in different cities are the same if they own together with the same person."""
     household = ["name", "initial", "co_owner"]
-    members = owners.where(F.col("co_owner").isNotNull()).select(*household, "node").distinct()
+    paired = owners.withColumn("co_owner", F.explode("co_owners"))
+    members = paired.select(*household, "node").distinct()
     linked = with_group_totals(members, household, F.min("node").alias("hub"))
     return linked.select("node", "hub")
 
@@ -160,26 +167,41 @@ def _family_trusts(owners: DataFrame) -> DataFrame:
 
 
 def _typing_slips(owners: DataFrame) -> DataFrame:
-    """A name with a word that no other name has is a slip of a sound name one edit away."""
+    """A name is a slip of one that differs in a single word, if its own word is a misspelling.
+
+    Only the city's own records tell which spellings are usual, so other cities change nothing.
+    """
     key = ["city", "kind", "name"]
-    words = owners.select("name", F.explode(F.split("name", " ")).alias("word")).distinct()
-    odd_names = (
-        words.groupBy("word")
-        .agg(F.min("name").alias("name"), (F.count("*") == 1).alias("is_odd"))
-        .where("is_odd")
-        .select("name", "is_odd")
-        .distinct()
+    names = owners.select(*key, "node", "n_records")
+    total = F.sum("n_records").alias("n_parcels")
+    names = checkpointed(first_per_key(names, key, [-F.col("n_records"), "node"], total))
+    words = names.select("*", F.posexplode(F.split("name", " ")).alias("place", "word"))
+
+    def mend(word: Column, place: Column) -> Column:
+        return F.when(place == F.col("place"), F.col("meant")).otherwise(word)
+
+    long_enough = words.where(F.length("name") >= MIN_NAME_LENGTH)
+    mended = skew_join(long_enough, _misspellings(words), ["city", "word"]).select(
+        *key[:2],
+        F.array_join(F.transform(F.split("name", " "), mend), " ").alias("name"),
+        F.col("node").alias("slip"),
+    )
+    likeliest = first_per_key(skew_join(mended, names, key), ["slip"], [-F.col("n_parcels"), "name"])
+    return likeliest.select("slip", "node")
+
+
+def _misspellings(words: DataFrame) -> DataFrame:
+    """Each `word` of a city that is as rare as a slip beside a word `meant` one edit away."""
+    usage = checkpointed(
+        words.groupBy("city", "word").agg(
+            F.count("*").alias("n_names"), F.sum("n_parcels").alias("n_parcels")
+        )
     )
-    names = owners.where(F.length("name") >= MIN_NAME_LENGTH).select(*key, "node", "n_records")
-    names = first_per_key(names, key, [-F.col("n_records"), "node"])
-    names = checkpointed(skew_join(names, odd_names, ["name"], "left"))
-
-    odd = names.where("is_odd").select(*key, "node")
-    sound = names.where(F.col("is_odd").isNull()).select(*key, "node", "n_records")
-    sound = sound.withColumnsRenamed({"name": "meant", "node": "meant_node"})
-    close = edit_distance_join(odd, sound, key[:2], "name", "meant", 1)
-    likeliest = first_per_key(close, ["node"], [-F.col("n_records"), "meant"])
-    return likeliest.select("node", "meant_node")
+    usual = usage.where(F.col("n_names") > 1).toDF("city", "meant", "meant_names", "meant_parcels")
+    is_rare = F.col("n_names") <= 1 + SLIP_RATE * F.col("meant_names")
+    close = edit_distance_join(usage, usual, ["city"], "word", "meant", 1)
+    slips = close.where(is_rare & (F.col("n_parcels") < F.col("meant_parcels")))
+    return slips.select("city", "word", "meant")
 
 
 def _hosts_as_owners(listings: DataFrame, landlords: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.algorithms.joins import skew_join
 from stayledger.functions.text import word_set
 from stayledger.models import evaluation
 from stayledger.plans.datasets import Datasets
@@ -15,47 +13,64 @@ from stayledger.session import checkpointed
 from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
 
-# Words in a smaller share of the titles are mostly place names, and add only noise.
-MIN_WORD_SHARE = 0.002
-# A term that every title has, so that the vocabulary is never empty.
-ANY_TITLE = "<title>"
+# A word is judged as if it had also been seen in this many titles with the usual mix of types.
+PRIOR_TITLES = 20
+# Sums of decimals do not depend on their order, so equal titles always score alike.
+LOG_TYPE = "decimal(18, 9)"
 
 
-def _terms() -> Column:
-    return F.array_append(word_set("title"), ANY_TITLE)
+def fit_room_types(listings: DataFrame) -> DataFrame:
+    """Naive Bayes as a table, with a row for every `word` and `room_type` that occur together.
+
+    `weight` is what the word adds to the type's `log_prior`. Each type also has a row without a
+    word. `listings` is read twice.
+    """
+    types = checkpointed(listings.groupBy("room_type").count())
+    shares = types.select("room_type", (types["count"] / types.agg(F.sum("count")).scalar()))
+    words = F.explode(F.array_append(word_set("title"), None)).alias("word")
+    counts = listings.select("room_type", words).groupBy("word", "room_type").count()
+    return skew_join(counts, shares.toDF("room_type", "share"), ["room_type"]).select(
+        "word",
+        "room_type",
+        F.col("count").alias("n_titles"),
+        F.log("share").cast(LOG_TYPE).alias("log_prior"),
+        F.log1p(F.col("count") / (PRIOR_TITLES * F.col("share"))).cast(LOG_TYPE).alias("weight"),
+    )
 
 
-def predict_room_types(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add the `predicted_type` that a fitted or reloaded model gives to each non-null `title`."""
-    indexer, vectorizer, classifier = model.stages
-    predicted = classifier.transform(vectorizer.transform(listings.withColumn("terms", _terms())))
-    room_type = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-    return predicted.select(*listings.columns, room_type.alias("predicted_type"))
+def predict_room_types(model: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the `predicted_type` that a fitted or reloaded model gives to each `title`.
+
+    A type that shares no word with a title scores its prior, so of those only the commonest can
+    win. `listings` is read twice.
+    """
+    commonest = model.agg(F.max(F.struct(F.col("log_prior").alias("score"), "room_type"))).scalar()
+    words = listings.select("title").distinct().withColumn("word", F.explode(word_set("title")))
+    best = (
+        skew_join(words, model, ["word"])
+        .groupBy("title", "room_type")
+        .agg((F.max("log_prior") + F.sum("weight")).cast(LOG_TYPE).alias("score"))
+        .groupBy("title")
+        .agg(F.max(F.struct("score", "room_type")).alias("_best"))
+    )
+    predicted = F.greatest("_best", commonest)["room_type"].alias("predicted_type")
+    return skew_join(listings, best, ["title"], "left").select(*listings.columns, predicted)
 
 
 def room_type_model(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Learn room types from titles, to fill blank types and spot homes advertised as rooms.
 
-    The model is naive Bayes over the title's words. Writes `room_type_model` and
-    `room_type_quality`. Without any listing to learn from, predictions are null.
+    The model is naive Bayes over all words of the titles, however rare. Writes `room_type_model`,
+    `room_type_predictions` and `room_type_quality`. With nothing to learn from, predictions are
+    null.
     """
     out = Output(spark, output)
     split = evaluation.split(F.col("room_type")).alias("split")
     titled = Datasets(spark, source).merged.where(F.col("title").isNotNull())
     examples = checkpointed(titled.select("listing_id", split, "room_type", "title"))
-    training = examples.where(evaluation.in_split("train")).withColumn("terms", _terms())
-    if training.isEmpty():
-        return examples.withColumn("predicted_type", F.lit(None).cast("string")).drop("title")
-
-    stages = [
-        StringIndexer(inputCol="room_type", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=MIN_WORD_SHARE),
-        NaiveBayes(),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    out.table("room_type_model").publish(model.save)
-
-    scored = checkpointed(predict_room_types(model, examples).drop("title"))
+    training = examples.where(evaluation.in_split("train"))
+    model = out.save("room_type_model", fit_room_types(training))
+    scored = out.save("room_type_predictions", predict_room_types(model, examples).drop("title"))
     quality = evaluation.classification_quality(scored, "room_type", "predicted_type")
     out.save("room_type_quality", quality)
     return scored

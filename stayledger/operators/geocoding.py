@@ -7,7 +7,7 @@ position is known. A street that doubles back on itself is placed only roughly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join, with_group_totals
@@ -31,7 +31,8 @@ def geocode(addresses: DataFrame, known: DataFrame, streets: DataFrame) -> DataF
     """Add `lat` and `lon` to the distinct `addresses` that have a number and a mapped street.
 
     `addresses` and `known` have `city`, a tidy street name `street` and `street_number`; `known`
-    also has `lat` and `lon`. `streets` are street features. `addresses` is read twice.
+    also has `lat` and `lon`. `streets` are street features. `addresses` is read twice. An
+    address that falls into a gap between segments is put at the nearer end of the gap.
     """
     start, end = Point.named("start_"), Point.named("end_")
     named = streets.withColumn("street_name", tidy_street_name("street_name"))
@@ -49,22 +50,45 @@ def geocode(addresses: DataFrame, known: DataFrame, streets: DataFrame) -> DataF
 
     share = clamp(0.5 + F.col("shift") + F.col("slope") * _number_offset(), 0.0, 1.0)
     measure = F.col("measure")
-    measured = skew_join(numbered, scales, STREET).withColumn(
-        "measure", F.col("low") + share * (F.col("high") - F.col("low"))
+    measured = checkpointed(
+        skew_join(numbered, scales, STREET)
+        .withColumn("measure", F.col("low") + share * (F.col("high") - F.col("low")))
+        .select(*addresses.columns, measure, F.floor(measure / STRETCH).alias("own_stretch"))
     )
     stretches = F.sequence(F.floor(_along(start) / STRETCH), F.floor(_along(end) / STRETCH))
     pieces = skew_join(segments, scales.select(*STREET, "runs_north"), STREET).select(
-        *STREET, *SEGMENT, F.explode(stretches).alias("stretch")
+        *STREET, *SEGMENT, "runs_north", F.explode(stretches).alias("stretch")
     )
+    nearby = skew_join(measured, _mapped_stretches(measured, pieces), [*STREET, "own_stretch"])
     reach = F.try_divide(measure - _along(start), _along(end) - _along(start))
     part = clamp(F.coalesce(reach, F.lit(0.5)), 0.0, 1.0)
     spot = Point(start.lat + part * (end.lat - start.lat), start.lon + part * (end.lon - start.lon))
-    spots = skew_join(
-        measured.withColumn("stretch", F.floor(measure / STRETCH)), pieces, [*STREET, "stretch"]
-    ).select(*addresses.columns, *spot.aliased(""), F.abs(_along(spot) - measure).alias("miss"))
+    spots = skew_join(nearby, pieces, [*STREET, "stretch"]).select(
+        *addresses.columns, *spot.aliased(""), F.abs(_along(spot) - measure).alias("miss")
+    )
     return first_per_key(spots, addresses.columns, ["miss", "lat", "lon"]).drop("miss")
 
 
+def _mapped_stretches(measured: DataFrame, pieces: DataFrame) -> DataFrame:
+    """For each `own_stretch` of an address: itself if it has a segment, else the next on each side.
+
+    The window sees one row per stretch of a street.
+    """
+    mapped = pieces.select(*STREET, F.col("stretch").alias("own_stretch"), "stretch")
+    both = mapped.unionByName(measured.select(*STREET, "own_stretch"), allowMissingColumns=True)
+    street = Window.partitionBy(*STREET)
+    sides = F.array(
+        F.max("stretch").over(street.orderBy("own_stretch")),
+        F.min("stretch").over(street.orderBy(F.desc("own_stretch"))),
+    )
+    return (
+        both.groupBy(*STREET, "own_stretch")
+        .agg(F.max("stretch").alias("stretch"))
+        .withColumn("stretch", F.array_distinct(F.array_compact(sides)))
+        .withColumn("stretch", F.explode("stretch"))
+    )
+
+
 def _along(point: Point) -> Column:
     return F.when(F.col("runs_north"), point.lat).otherwise(point.lon)
 

@@ -149,12 +149,19 @@ def test_room_types_beat_guessing_and_the_saved_model_scores_new_titles(spark, m
 
     out = Output(spark, output)
     assert ("test", n_wrong) in rows(out.table("room_type_quality").read(), "split", "n_wrong")
-    model = PipelineModel.load(out.table("room_type_model").current().path)
+    model = out.table("room_type_model").read()
     titles = spark.createDataFrame(pa.table({"title": ["SPARE ROOM", "spare room", "zzz", "★"]}))
     predicted = [kind for _, kind in rows(room_types.predict_room_types(model, titles))]
     assert predicted == ["private_room", "private_room", guess, guess]
 
 
+def test_a_rare_wording_is_learned_however_many_other_titles_there_are(spark, inputs):
+    usual = [b.stored(f"{n}5", title=f"Flat {n}", room_type="entire_home") for n in range(30_000)]
+    rare = [b.stored(f"{n}7", title="Privatzimmer ruhig", room_type="room") for n in range(50)]
+    scored = room_types.room_type_model(spark, b.write_tables(inputs, registry_rows=usual + rare))
+    assert scored.where("predicted_type = room_type").count() == 30_050
+
+
 def test_room_types_with_one_type_or_none_to_learn_from(spark, inputs):
     lines = [b.stored("10", title="Hut", room_type="held out"), b.stored("2", title="?")]
     source = b.write_tables(inputs / "none", registry_rows=[*lines, b.stored("untitled")])
@@ -266,7 +273,33 @@ def one_street(inputs) -> str:
 
 def test_parcels_are_placed_in_the_direction_of_the_known_addresses(spark, one_street):
     placed = rows(addresses.parcel_positions(spark, one_street), "street_number", "lat", "lon")
-    assert_same_rows(placed, [(str(n), 0.0, (200 - n) / 10_000) for n in range(100, 201, 10)])
+    on_street = [(str(n), 0.0, (200 - n) / 10_000) for n in range(100, 201, 10)]
+    assert_same_rows(placed, [("1", None, None), *on_street, ("REAR", None, None)])
+
+
+def test_addresses_in_a_gap_of_their_street_go_to_its_nearer_end(spark, inputs):
+    blocks = [b.street("Elm St", [[west, 0], [west + 0.001, 0]]) for west in (0, 0.019)]
+    parcels = [b.address(number, "ELM ST") for number in ("10", "13", "17", "20")]
+    source = b.write_tables(inputs, parcels=parcels, street_layers=[b.street_layer(*blocks)])
+    placed = rows(addresses.parcel_positions(spark, source), "street_number", "lon")
+    assert_same_rows(placed, [("10", 0.0), ("13", 0.001), ("17", 0.019), ("20", 0.02)])
+
+
+def test_the_latest_plausible_survey_beats_the_street(spark, one_street, inputs):
+    places = {"a": ("100", "ELM ST"), "b": ("110", "ELM ST"), "c": ("1", "LOST LN")}
+    points = [("a", 0.0002, 0.01), ("a ", 0.0001, 0.01), ("a", 0.0, 0.0), ("a", 91.0, 0.01)]
+    points += [("b", 3.0, 3.0), ("c", 5.0, 5.0), ("c", None, 6.0), ("", 1.0, 1.0)]
+    b.write_tables(
+        inputs,
+        parcels=[b.address(*place, parcel_number=number) for number, place in places.items()],
+        parcel_points=[dict(zip(("parcel_number", "lat", "lon"), point)) for point in points],
+    )
+    placed = addresses.parcel_positions(spark, one_street)
+    assert rows(placed, "street_number", "lat", "placed_by")[:3] == [
+        ("1", 5.0, "survey"),
+        ("100", 0.0001, "survey"),
+        ("110", 0.0, "street"),
+    ]
 
 
 def test_conversion_rates_count_all_placed_sales(spark, one_street):
@@ -274,6 +307,23 @@ def test_conversion_rates_count_all_placed_sales(spark, one_street):
     assert rows(rates, "n_sold", "n_rentals", "conversion_rate") == [(0, 0, None), (4, 1, 0.25)]
 
 
+def test_sales_that_cannot_be_placed_are_reported(spark, one_street, inputs, output):
+    lost = [{"street_name": "LOST LN"}, {"street_name": None}, {"street_number": "999"}]
+    deeds = [b.deed(n, f"p{n}", "2020-01-01", 5, **cells) for n, cells in enumerate(lost)]
+    b.write_tables(inputs, parcel_sales=deeds)
+    rates = addresses.neighborhood_conversion_rates(spark, one_street, output)
+    assert rows(rates, "boundary_id", "n_sold") == [(None, 3), (1, 4), (2, 0)]
+    assert rows(Output(spark, output).table("sales_placement").read()) == [(b.CITY, 11, 3)]
+
+
+def test_confidence_is_the_margin_over_the_runner_up(spark, one_street):
+    proposals = addresses.address_inference(spark, one_street)
+    best, second = (math.exp(-((step * 1111.95) ** 2) / 2) for step in (0.0001, 0.0009))
+    confidence = dict(rows(proposals, "listing_id", "confidence"))["by distance"]
+    expected = (best - second) / (best + second + addresses.EVEN_SCORE)
+    assert confidence == pytest.approx(expected, abs=1e-4)
+
+
 def test_each_kind_of_evidence_points_to_its_address(spark, one_street):
     proposals = addresses.address_inference(spark, one_street)
     assert rows(proposals, "listing_id", "street_number", "clue", "unused_permit") == [
@@ -294,6 +344,7 @@ def test_identities_are_joined_on_evidence_and_namesakes_kept_apart(spark, input
             *(("A", "DOE, JANE & JOHN"), ("B", "DOE, JANE & JOHN")),
         ],
         [("C", "DOE, JANE")],
+        [("B", "KORHONEN, JANNE")],
         [("A", "DOE, JOHN")],
         [("A", "DOE, JOHN, JR"), ("A", "DOE, JOHN JR")],
         *([("A", text)] for text in ("ROE, JOHN", "ROE, JOHN A", "ROE, JOHN B", "ROE, JANE")),
