@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.ranking import numbered
 from stayledger.functions.barriers import computed_once
 from stayledger.llm.frames import broadcast_if_small, saved, text_or_empty
@@ -34,9 +35,8 @@ def rotate_perspectives(
     Returns `conv_id`, `perspective` (the speaker), `part`, `n_parts`, `messages` (`role`, `name`,
     `content`), the rendered `text`, and its mask as `loss_spans` with their sum `n_loss_chars`.
     A span, from `start` up to `end` in code points from 0, covers the content and end marker of
-    one assistant message. A conversation is cut where its integer turn numbers pass a multiple
-    of `turns_per_part`, so that no row or task holds all of a huge one; its parts, joined in
-    order, are the whole dialogue.
+    one assistant message. A conversation of more than `turns_per_part` turns is cut into parts, so
+    that no row or task holds all of a huge one; joined in order, they are the whole dialogue.
 
     Rows that are equal in all four columns are one turn. Different turns with one number follow a
     fixed hash order, and those without a number come last. A null text is empty. A blank speaker
@@ -46,55 +46,44 @@ def rotate_perspectives(
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
-    number = F.col(turn_column).cast("long")
+    number, speaker, text = F.col(turn_column), *map(text_or_empty, (speaker_column, text_column))
+    # The keys are structs, which are equal even if their fields are null.
     turns = turns.select(
-        # Structs are equal even if their fields are null.
         F.struct(F.col(conversation_column).alias("id")).alias("conversation"),
-        F.coalesce(number, F.lit(2**63 - 1)).alias("turn"),
-        text_or_empty(speaker_column).alias("speaker"),
-        text_or_empty(text_column).alias("text"),
+        F.struct(number.isNull(), number, F.xxhash64(speaker, text)).alias("order"),
+        speaker.alias("speaker"),
+        text.alias("text"),
+        speaker.isin(list(system_speakers)).alias("is_system"),
     )
-    turns = _with_sections(turns, turns_per_part)
-    is_system = F.col("speaker").isin(list(system_speakers))
-    turn = F.struct("turn", "tie", "speaker", "text", is_system.alias("is_system"))
-    sections = turns.groupBy("conversation", "section").agg(
-        F.sort_array(F.collect_set(turn)).alias("turns")
+    cuts = saved(_parts_of_long_conversations(turns, turns_per_part))
+    parts = (
+        turns.join(broadcast_if_small(cuts).drop("n_parts"), ["conversation", "order"], "left")
+        .fillna({"part": 1})
+        .groupBy("conversation", "part")
+        .agg(F.sort_array(F.collect_set(F.struct(*turns.columns[1:]))).alias("turns"))
     )
-    participants = (
-        turns.where(~is_system & (F.col("speaker") != ""))
-        .select("conversation", F.col("speaker").alias("perspective"))
-        .distinct()
+    participants = turns.where(~F.col("is_system") & (F.col("speaker") != "")).select(
+        "conversation", F.col("speaker").alias("perspective")
     )
-    keys = turns.select("conversation", "section").distinct()
-    views = numbered(keys, ["conversation"], ["section"], "part", "n_parts").join(
-        participants.hint("merge"), "conversation"
+    lengths = cuts.select("conversation", "n_parts").distinct()
+    views = (
+        skew_join(participants.distinct(), lengths, ["conversation"], "left")
+        .fillna({"n_parts": 1})
+        .withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
     )
-    return _rendered(sections.join(views.hint("merge"), ["conversation", "section"]))
-
-
-def _with_sections(turns: DataFrame, size: int) -> DataFrame:
-    """Add each turn's `section`: a key that follows the order of turns and holds about `size`.
-
-    Normally that is a range of turn numbers. Where ties overfill a range, each number gets
-    sections of its own, which divide the hash `tie` evenly.
-    """
-    turns = turns.withColumns(
-        {
-            "range": F.expr(f"turn div {size}"),
-            "tie": F.shiftrightunsigned(F.xxhash64("speaker", "text"), 33),
-        }
+    return _rendered(parts.join(views.hint("merge"), ["conversation", "part"]))
+
+
+def _parts_of_long_conversations(turns: DataFrame, size: int) -> DataFrame:
+    """The `part` of each turn, and `n_parts`, where a conversation has more than `size` rows."""
+    keys = turns.select("conversation", "order")
+    long_ones = keys.groupBy("conversation").count().where(F.col("count") > size)
+    theirs = skew_join(keys, long_ones, ["conversation"], "left_semi").distinct()
+    return numbered(theirs, ["conversation"], ["order"], "place", "n_turns").select(
+        *keys.columns,
+        F.ceil(F.col("place") / size).alias("part"),
+        F.ceil(F.col("n_turns") / size).alias("n_parts"),
     )
-    counts = turns.groupBy("conversation", "range", "turn").count()
-    overfull = counts.groupBy("conversation", "range").agg(F.sum("count").alias("n_turns"))
-    crowded = counts.join(overfull.where(F.col("n_turns") > 2 * size), ["conversation", "range"])
-    shares = crowded.select("conversation", "turn", F.ceil(F.col("count") / size).alias("shares"))
-    shares = saved(shares)
-    if shares.isEmpty():
-        return turns.withColumn("section", F.col("range"))
-    share = F.shiftright(F.col("tie") * F.col("shares"), 31)
-    section = F.struct("range", F.when(share.isNotNull(), F.col("turn")), share)
-    joined = turns.join(broadcast_if_small(shares), ["conversation", "turn"], "left")
-    return joined.withColumn("section", section)
 
 
 def _message(turn: Column) -> Column:

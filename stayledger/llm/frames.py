@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.session import shared_folder
-from stayledger.sources import files
+from stayledger.session import prepare_session, shared_folder
+from stayledger.sources.files import scratch_folder
 
 # Rows of a few short cells each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
@@ -35,6 +35,7 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     The table ends the lineage, so Spark is told to free the shuffle files behind it at once.
     """
     spark = rows.sparkSession
+    prepare_session(spark)
     path = path or new_folder(spark, "table")
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
@@ -47,13 +48,9 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Save]:
-    """A version of `saved` whose tables last for one block, in a folder made for that block."""
-    folder = new_folder(spark, "scratch")
-    try:
+    """A version of `saved` whose tables last for one block."""
+    with scratch_folder(spark) as folder:
         yield lambda rows: saved(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system, own_folder = files.resolve(spark, folder)
-        file_system.delete(own_folder, True)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
