@@ -44,9 +44,10 @@ def build_postings(
 ) -> DataFrame:
     """The index: one row of `term`, `doc` and `position` for each word. Save it before use.
 
-    Each task sorts the postings of its own documents by term, so nothing is shuffled and the list
-    of a frequent term is spread over all files. `doc` numbers the input rows. After a document's
-    last word comes a posting of the term `END`, which alone carries the `doc_id`.
+    Each task gathers the postings of its own documents into one list per term, by a radix sort on
+    the term's hash. Nothing is shuffled, and the list of a frequent term is spread over all files.
+    `doc` numbers the input rows. After a document's last word comes a posting of the term `END`,
+    which alone carries the `doc_id`.
     """
     words = F.array_append(_words(text_or_empty(text_column)), END)
     numbered = docs.select(
@@ -63,7 +64,7 @@ def build_postings(
             "position",
             F.when(word == END, F.col("doc_id")).alias("doc_id"),
         )
-        .sortWithinPartitions("term")
+        .sortWithinPartitions(F.hash("term"))
     )
 
 
