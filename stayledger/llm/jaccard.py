@@ -279,7 +279,8 @@ def _search_cells(
     block = F.when(settled, n_open + one_of("n_settled")).otherwise(one_of("n_open"))
     partners = all_of(F.when(settled, n_open).otherwise(n_open + F.col("n_settled")))
     placed = sets.join(broadcast_if_small(save(crowded.where(n_open > 0))), "doc_id")
-    return within.union(search(placed.withColumns({"block": block, "partner": F.explode(partners)})))
+    between = search(placed.withColumns({"block": block, "partner": F.explode(partners)}))
+    return within.union(between)
 
 
 def _search_blocks(rows: pa.Table, percent: int, spanning: bool) -> pa.Table:

@@ -119,7 +119,7 @@ def identify_languages(
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), _lettered(text_column).alias("text"))
     languages = F.array(*map(F.lit, [UNDETERMINED, *model.languages]))
-    return _nearest_centroids(texts, model).select(
+    return _nearest_centroids(texts, "doc_id", model).select(
         "doc_id",
         F.get(languages, F.col("centroid") + 1).alias("lang_pred"),
         "score",
@@ -210,23 +210,22 @@ def _cluster_language(sample: pa.Table, idf: np.ndarray, n_clusters: int) -> pa.
 
 
 def _relabelled(model: LanguageModel, sample: DataFrame) -> LanguageModel:
-    nearest = _nearest_centroids(sample.select(F.col("lang").alias("doc_id"), "text"), model)
-    votes = nearest.groupBy("centroid", "doc_id").count().collect()
-    languages = list(model.languages)
-    for centroid, language, _ in sorted(
-        votes, key=lambda vote: (vote[2], vote[1] == model.languages[vote[0]], vote[1])
-    ):
-        languages[centroid] = language
+    """Give each centroid the language of most sample texts near it; on a tie it keeps its own."""
+    votes = _nearest_centroids(sample, "lang", model).groupBy("centroid", "lang").count().collect()
+    weakest_first = sorted((n, lang == model.languages[at], lang, at) for at, lang, n in votes)
+    winners = {at: lang for *_, lang, at in weakest_first}
+    languages = [winners.get(at, own) for at, own in enumerate(model.languages)]
     return LanguageModel(model.idf, model.centroids, languages)
 
 
-def _nearest_centroids(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    schema = f"doc_id {type_of(texts, 'doc_id')}, centroid int, cosine double, score double"
+def _nearest_centroids(texts: DataFrame, key: str, model: LanguageModel) -> DataFrame:
+    """The column `key` with each text's nearest `centroid`, or -1, its `cosine` and `score`."""
+    schema = f"{key} {type_of(texts, key)}, centroid int, cosine double, score double"
     shared = texts.sparkSession.sparkContext.broadcast(model)
-    return map_batches(texts, _classify, schema, model=shared)
+    return map_batches(texts, _classify, schema, key=key, model=shared)
 
 
-def _classify(batches: Batches, model: Broadcast[LanguageModel]) -> Batches:
+def _classify(batches: Batches, key: str, model: Broadcast[LanguageModel]) -> Batches:
     known = model.value
     for batch in batches:
         found = [
@@ -234,5 +233,5 @@ def _classify(batches: Batches, model: Broadcast[LanguageModel]) -> Batches:
             for counts in _all_counts([batch])
         ]
         centroid, cosine, score = np.array(found, np.float64).reshape(-1, 3).T
-        columns = [batch["doc_id"], centroid.astype(np.int32), cosine, score]
-        yield pa.record_batch(columns, names=["doc_id", "centroid", "cosine", "score"])
+        columns = [batch[key], centroid.astype(np.int32), cosine, score]
+        yield pa.record_batch(columns, names=[key, "centroid", "cosine", "score"])

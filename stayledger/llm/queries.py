@@ -30,8 +30,8 @@ def _is_in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """Where each piece of the packed `sequences` lies, with a checksum in place of its tokens."""
+def checksummed_pieces(sequences: DataFrame) -> DataFrame:
+    """Where each piece of the packed `sequences` lies, with its token `ids` and their checksum."""
     return sequence_pieces(sequences).select(
         "doc_id",
         "start",
@@ -40,13 +40,14 @@ def piece_checksums(sequences: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list the pieces."""
     docs = read_table(spark, folder, "documents")
-    return piece_checksums(pack_sequences(docs, capacity=2048, end_id=1))
+    return checksummed_pieces(pack_sequences(docs, capacity=2048, end_id=1)).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

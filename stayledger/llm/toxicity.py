@@ -62,16 +62,17 @@ def fit_toxicity(
     Null ids, labels and texts teach nothing. An id with both labels is toxic. Without usable rows
     the model has just the seed terms and the prior coefficients.
     """
-    labels = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).alias("toxic"))
-    verdicts = labels.dropna().groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    toxic = F.max(F.col(label_column).cast("int")).alias("toxic")
+    verdicts = labels.groupBy(F.col(id_column).alias("doc_id")).agg(toxic).dropna()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).dropna()
     with scratch(docs.sparkSession) as save:
         chosen = save(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
         sample = save(_one_per_family(texts.join(broadcast_if_small(chosen), "doc_id")))
         lexicon = _fit_lexicon(save(_vocabulary(sample)), seed_terms, max_terms, save)
-        hits = _text_hits(sample.select(F.col("toxic").alias("doc_id"), "text"), lexicon)
-        rows = hits.select("doc_id", *_features())
-        rows = rows.orderBy(F.xxhash64(*rows.columns)).limit(sample_size).collect()
+        # Different texts under one id could make the sample larger than its bound.
+        hits = _text_hits(sample, "toxic", lexicon).select("toxic", "n_words", "abuse")
+        hits = hits.orderBy(F.xxhash64(*hits.columns)).limit(sample_size)
+        rows = hits.select("toxic", *_features()).collect()
     return ToxicityModel(lexicon, _fit_logistic(np.array(rows, np.float64).reshape(-1, 4)))
 
 
@@ -89,25 +90,26 @@ def score_toxicity(
     texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
     log_odds = sum(weight * feature for weight, feature in zip(model.coefficients, _features()))
     score = (1 / (1 + F.exp(-log_odds))).alias("score")
-    return _text_hits(texts, model.lexicon).select("doc_id", score, "n_words", "hits")
+    return _text_hits(texts, "doc_id", model.lexicon).select("doc_id", score, "n_words", "hits")
 
 
 def _features() -> list[Column]:
     """A constant, the amount of abuse in a text, and its amount per hundred words."""
     density = 100 * F.col("abuse") / (F.col("n_words") + 20)
-    return [F.lit(1.0).alias("one"), F.log1p("abuse").alias("amount"), F.log1p(density).alias("rate")]
+    return [F.lit(1.0), F.log1p("abuse"), F.log1p(density)]
 
 
-def _text_hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _text_hits(texts: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
+    """The column `key` with each text's `n_words`, its `hits` and their sum `abuse`."""
     schema = (
-        f"doc_id {type_of(texts, 'doc_id')}, n_words long, abuse double, "
+        f"{key} {type_of(texts, key)}, n_words long, abuse double, "
         "hits array<struct<position: long, word: string, score: double, is_mention: boolean>>"
     )
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
-    return map_batches(texts, _hit_batches, schema, lexicon=shared)
+    return map_batches(texts, _hit_batches, schema, key=key, lexicon=shared)
 
 
-def _hit_batches(batches: Batches, lexicon: Broadcast[Lexicon]) -> Batches:
+def _hit_batches(batches: Batches, key: str, lexicon: Broadcast[Lexicon]) -> Batches:
     for batch in slices(batches):
         words = split_words(batch["text"])
         hits = find_hits(words, lexicon.value)
@@ -119,7 +121,7 @@ def _hit_batches(batches: Batches, lexicon: Broadcast[Lexicon]) -> Batches:
         cuts = hits.word.searchsorted(words.offsets).astype(np.int32)
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                key: batch[key],
                 "n_words": np.diff(words.offsets),
                 "abuse": np.bincount(hits.text, hits.score, len(batch)).astype(np.float64),
                 "hits": pa.ListArray.from_arrays(cuts, details),

@@ -33,7 +33,9 @@ from stayledger.llm.tasks import SLICE_BYTES, Batches, create_file, map_batches,
 from stayledger.sources import files
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 URI_SIGNS = "%/:?#[]@!$&'()*+,;="
 # An archive is read in stretches of this many compressed bytes.
 SPLIT_BYTES = 32 << 20
@@ -113,7 +115,7 @@ def normalize_archives(archives: DataFrame, folder: str, *, level: int = 4) -> D
 
 
 def read_indexes(manifest: DataFrame) -> DataFrame:
-    """The lines of all sidecars: `archive`, `offset`, `length`, `record_type`, `record_id`, `url`."""
+    """All sidecar lines: `archive`, `offset`, `length`, `record_type`, `record_id`, `url`."""
     return map_batches(manifest.select("archive", "index"), _read_indexes, from_arrow_schema(INDEX))
 
 
@@ -126,8 +128,8 @@ def read_records(index: DataFrame) -> DataFrame:
     stretch = F.floor(F.col("offset") / SPLIT_BYTES)
     places = index.select("archive", "offset", "length")
     n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = places.repartition(n_tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
-    return map_batches(places, _read_records, from_arrow_schema(RECORDS))
+    dealt = places.repartition(n_tasks, "archive", stretch).sortWithinPartitions(*places.columns)
+    return map_batches(dealt, _read_records, from_arrow_schema(RECORDS))
 
 
 def resolve_revisits(stored: DataFrame) -> DataFrame:

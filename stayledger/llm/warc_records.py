@@ -32,7 +32,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
-    """The next record's header, as it stands and as fields with lower-case names; None at the end."""
+    """The next header, as it stands and as fields with lower-case names; None at the end."""
     while (line := stream.readline(MAX_HEADER_BYTES)).isspace():
         pass
     if not line:

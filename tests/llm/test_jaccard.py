@@ -38,8 +38,11 @@ def corpus() -> list[list[str]]:
 
 def brute_force_links(texts: list[list[str]], width: int, percent: int) -> list[tuple]:
     sets = [{tuple(t[i : i + width]) for i in range(max(len(t) - width + 1, 1))} for t in texts]
-    pairs = combinations(enumerate(sets), 2)
-    return [(a, b, len(x & y)) for (a, x), (b, y) in pairs if 100 * len(x & y) >= percent * len(x | y)]
+    return [
+        (a, b, len(x & y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if 100 * len(x & y) >= percent * len(x | y)
+    ]
 
 
 @pytest.mark.parametrize("percent", [1, 50, 85, 100])

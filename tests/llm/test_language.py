@@ -25,7 +25,8 @@ def speak(syllables: str, seed: int, n_words: int = 40) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    kinds = [(PLAIN, "aa")] * 8 + [(LATIN, "bb"), (GREEK, "bb")] * 4 + [(LATIN, "aa"), (GREEK, None)]
+    kinds = [(PLAIN, "aa")] * 8 + [(LATIN, "bb"), (GREEK, "bb")] * 4
+    kinds += [(LATIN, "aa"), (GREEK, None)]
     values = [(n, speak(script, n), lang) for n, (script, lang) in enumerate(kinds * 10)]
     values += [(None, None, "cc"), (900, "123", "cc"), *values[:2]]
     return fit_languages(table(spark, LABELLED, values), sample_per_language=60)
@@ -54,7 +55,8 @@ def test_known_languages_are_accepted_and_others_rejected(spark, model):
     ]
     assert all(0 <= score <= 1 for (score,) in rows(found, "score"))
 
-    strangers = documents(spark, [(1, speak("жу щи фя дэ", 1)), (2, speak("qw zyv fjp", 2)), values[2]])
+    foreign = [(1, speak("жу щи фя дэ", 1)), (2, speak("qw zyv fjp", 2))]
+    strangers = documents(spark, [*foreign, values[2]])
     assert rows(identify_languages(strangers, model), "rejected") == [(False,), (True,), (True,)]
     kept = drop_rejected(strangers, model)
     assert kept.columns == strangers.columns and rows(kept, "doc_id") == [(3,)]

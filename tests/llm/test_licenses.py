@@ -71,7 +71,8 @@ def test_the_sample_matches_brute_force(spark, sample):
     templates, expected = [(name, shingles(text)) for name, text in standard_templates()], []
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
         own = shingles(text)
-        ranked = [(len(t) - 2 * len(t & own), n) for n, t in templates if len(t & own) >= 0.8 * len(t)]
+        shared = [(name, len(wanted & own), len(wanted)) for name, wanted in templates]
+        ranked = [(size - 2 * n, name) for name, n, size in shared if n / size >= 0.8]
         expected.append((doc_id, min(ranked, default=(0, None))[1]))
     findings = saved(queries.license_findings(spark, str(sample)))
     assert rows(findings, "doc_id", "license") == expected

@@ -25,7 +25,8 @@ def write_corpus(folder, values: list[tuple], items: list[str]) -> str:
 
 def test_every_stage_takes_effect(spark, inputs, output, encode):
     # A made-up language, with one planted case for each stage.
-    clean, item = [speak(PLAIN, n, 100 + 30_000 * (n == 9)) for n in range(30)], speak(PLAIN, 99, 12)
+    clean = [speak(PLAIN, n, 100 + 30_000 * (n == 9)) for n in range(30)]
+    item = speak(PLAIN, 99, 12)
     planted = {
         "language_id": [(100, None, "aa"), (101, "12 34", "aa"), (102, speak("жу щи фя", 1), None)],
         "exact_dedup": [(0, clean[0], "aa"), (104, clean[1].replace(" ", "", 1), "aa")],

@@ -47,11 +47,12 @@ def test_each_record_becomes_a_member_that_the_sidecar_locates(spark, tmp_path,
     for name, (content, *_) in contents.items():
         (tmp_path / name).write_bytes(content)
     paths = [(f"file:{tmp_path / name}",) for name in contents]
-    manifest = warc.normalize_archives(table(spark, "archive string", [*paths * 2, (None,)]), output)
+    archives = table(spark, "archive string", [*paths * 2, (None,)])
+    manifest = warc.normalize_archives(archives, output)
     assert manifest.count() == len(contents)
     for entry in manifest.collect():
         _, n_whole, is_damaged = contents[Path(entry.source).name]
-        archive, sidecar = (Path(entry[name].removeprefix("file:")) for name in ("archive", "index"))
+        archive, sidecar = (Path(entry[key].removeprefix("file:")) for key in ("archive", "index"))
         data, lines = archive.read_bytes(), map(json.loads, sidecar.read_text().splitlines())
         members = [data[line["offset"] :][: line["length"]] for line in lines]
         assert list(map(gzip.decompress, members)) == RECORDS[:n_whole]
