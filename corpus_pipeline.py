@@ -17,8 +17,8 @@ from stayledger.llm.exact_dedup import drop_exact_duplicates
 from stayledger.llm.frames import new_folder, read_table, saved
 from stayledger.llm.jaccard import Settings, drop_near_duplicates
 from stayledger.llm.language import drop_rejected, fit_languages
-from stayledger.llm.packing import pack_sequences, sequence_pieces
-from stayledger.llm.queries import IGNORING_WHITESPACE
+from stayledger.llm.packing import pack_sequences
+from stayledger.llm.queries import IGNORING_WHITESPACE, checksummed_pieces
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the one with the least id."""
+    """Of texts that differ only in white space, keep the longest, then the least id."""
     return drop_exact_duplicates(docs, IGNORING_WHITESPACE)
 
 
@@ -43,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts into sequences of 2,048 tokens, and return their pieces with the token ids."""
-    return sequence_pieces(pack_sequences(docs, capacity=2048, end_id=1))
+    return checksummed_pieces(pack_sequences(docs, capacity=2048, end_id=1))
 
 
 STAGES = [
