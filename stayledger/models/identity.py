@@ -186,8 +186,8 @@ def _typing_slips(owners: DataFrame) -> DataFrame:
         F.array_join(F.transform(F.split("name", " "), mend), " ").alias("name"),
         F.col("node").alias("slip"),
     )
-    likeliest = first_per_key(skew_join(mended, names, key), ["slip"], [-F.col("n_parcels"), "name"])
-    return likeliest.select("slip", "node")
+    existing = skew_join(mended, names, key)
+    return first_per_key(existing, ["slip"], [-F.col("n_parcels"), "name"]).select("slip", "node")
 
 
 def _misspellings(words: DataFrame) -> DataFrame:

@@ -32,7 +32,9 @@ def enrich(
     checked = with_permit_status(keys, permitted_addresses(permits, permit_year))
     factors = {name: F.greatest(name, F.lit(1)) for name in ("n_permits", "n_parcels")}
     owned = join_by_address(checked, address_owners(parcels, keys)).withColumns(factors)
-    weighted = checkpointed(owned.select("listing_id", "host_id", "owner_name", "approved", *factors))
+    weighted = checkpointed(
+        owned.select("listing_id", "host_id", "owner_name", "approved", *factors)
+    )
 
     counted, copies = weighted, F.col("n_permits") * F.col("n_parcels")
     for key in ("host_id", "owner_name"):

@@ -154,8 +154,11 @@ class PartitionedTable(Table):
         noted = self.notes().get("partitions")
         if noted is not None:
             return noted
-        oldest_first = sorted(self.versions())
-        return {name: v.folder for v in oldest_first for name in files.child_names(self.spark, v.path)}
+        return {
+            name: version.folder
+            for version in sorted(self.versions())
+            for name in files.child_names(self.spark, version.path)
+        }
 
 
 class Log(Table):

@@ -11,7 +11,7 @@ METER = 1 / 111_194.93
 
 
 def edit(edit_id: int, listing_id: str, days: float = 0, **cells: object) -> dict:
-    return {"edit_id": edit_id, "listing_id": listing_id, "edited_at": b.instant(days=days), **cells}
+    return dict(edit_id=edit_id, listing_id=listing_id, edited_at=b.instant(days=days), **cells)
 
 
 def host_tables(inputs) -> str:
@@ -25,7 +25,7 @@ def host_tables(inputs) -> str:
             b.stored("unasked"),
         ],
         detail_pages=[
-            *(b.lookup(n, name, 7, "Jo") for n, name in enumerate(["blank", "half", "full", "new"])),
+            *(b.lookup(n, name, 7, "Jo") for n, name in enumerate(["blank", "half", "full", "x"])),
             b.lookup(8, "blank", "old", "Old", fetched_at=b.instant()),
             b.lookup(9, "nameless", "9", None),
         ],
@@ -212,14 +212,14 @@ def test_renewals_skip_a_year_without_a_list(spark, inputs):
 
 
 def test_deeds_are_ranked_by_date_then_amount_with_nulls_last(spark, inputs):
-    sold = [(None, 9), ("2010-01-01", None), ("2010-01-01", 5), ("2010-01-01", 5), ("2020-01-01", 0)]
+    sold = [(None, 9), ("2010-01-01", None), *[("2010-01-01", 5)] * 2, ("2020-01-01", 0)]
     deeds = [b.deed(sale_id, "p", *sale) for sale_id, sale in enumerate(sold, 1)]
     ranked = sales.parcel_deed_history(spark, b.write_tables(inputs, parcel_sales=deeds))
     assert rows(ranked, "deed_no", "sale_id") == list(enumerate([5, 3, 4, 2, 1], 1))
 
 
 def test_each_fault_of_the_registry_is_listed_on_its_line(spark, inputs):
-    lines = [b.stored(""), b.stored("a"), b.stored("a", lat="north"), b.stored("b", street_name="X")]
+    lines = [b.stored(""), b.stored("a"), b.stored("a", lat="far"), b.stored("b", street_name="X")]
     issues = registry.registry_issues(spark, b.write_tables(inputs, registry_rows=lines))
     assert rows(issues, "line_no", "issue") == [
         (1, "no_id"),
