@@ -42,7 +42,7 @@ def read_csv(
     holds a line break, for then only a reader that starts at the top can tell where records end.
     """
     layouts = defaultdict(list)
-    for file, line, has_breaks in sorted(_survey(spark, path).collect()):
+    for file, line, has_breaks in sorted(_skim(spark, path).collect()):
         layouts[tuple(next(csv.reader([line]))), has_breaks].append(unquote(file))
 
     def scan(layout: tuple[str, ...], multiline: bool, paths: list[str]) -> DataFrame:
@@ -63,8 +63,8 @@ def read_csv(
     return reduce(DataFrame.unionByName, scans or [scan(tuple(headers.values()), False, [])])
 
 
-def _survey(spark: SparkSession, path: str) -> DataFrame:
-    """Skim the files in parallel for their first line, and for line breaks inside cells."""
+def _skim(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the files in parallel for their first line, and for line breaks inside cells."""
     if not files.has_match(spark, path):
         raise FileNotFoundError(f"Path does not exist: {path}")
     line = F.col("value")
@@ -83,7 +83,7 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """Write headed UTF-8 CSV with doubled quotes, in one subfolder per value of `folder_columns`.
 
     Sorted rows stay sorted when the files of a folder are read in the order of their names. Each
-    task moves its own files into place, which spares the driver thousands of folders, so the
+    task moves its own files into place, which is far quicker for thousands of folders, so the
     output is whole only once this returns.
     """
     writer = rows.write.options(**CSV_OPTIONS).partitionBy(*folder_columns)

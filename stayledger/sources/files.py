@@ -40,6 +40,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target) and file_system.getFileStatus(target).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    file_system, target = resolve(spark, path)
+    return file_system.getFileStatus(target).getLen()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark hides; none if there is no folder."""
     file_system, target = resolve(spark, folder)

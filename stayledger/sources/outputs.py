@@ -45,12 +45,13 @@ class Table:
         self.spark = spark
         self.path = path
 
+    def _version(self, folder: str) -> Version:
+        number, _, tag = folder.removeprefix(VERSION_PREFIX).partition("_")
+        return Version(int(number), tag, f"{self.path}/{folder}")
+
     def _started(self) -> list[Version]:
-        started = []
-        for name in files.child_names(self.spark, self.path):
-            if name.startswith(VERSION_PREFIX):
-                number, _, tag = name.removeprefix(VERSION_PREFIX).partition("_")
-                started.append(Version(int(number), tag, f"{self.path}/{name}"))
+        names = files.child_names(self.spark, self.path)
+        started = (self._version(name) for name in names if name.startswith(VERSION_PREFIX))
         return sorted(started, reverse=True)
 
     def versions(self) -> Iterator[Version]:
@@ -164,15 +165,46 @@ class PartitionedTable(Table):
 class Log(Table):
     """A table to which each write adds rows.
 
-    Writing again under the same non-empty tag replaces that write, so a replay adds nothing.
+    Repeating the last write under the same non-empty tag replaces it, so a replay adds nothing.
+    Each version notes the parts that make up the log. Whenever `compact_after` older parts of one
+    level have gathered, they are merged into one of the next level, so the number of parts grows
+    only with the logarithm of the number of writes.
     """
 
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 16) -> None:
+        super().__init__(spark, path)
+        self.compact_after = compact_after
+
+    def write(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Add `rows` and return them as saved."""
+        parts = self._parts()
+        if tag and parts and parts[-1][0].tag == tag:
+            parts.pop()
+        size = self.compact_after
+        while len(parts) >= size and (level := parts[-size][1]) == parts[-1][1]:
+            merged = self.read_versions(*(version for version, _ in parts[-size:]))
+            parts = self._add_part(parts[:-size], merged, _COMPACTED, level + 1)
+        return self.read_versions(self._add_part(parts, rows, tag, 0)[-1][0])
+
     def read(self) -> DataFrame:
         """The rows of all writes."""
-        newest: dict[str | int, Version] = {}
-        for version in (self.current(), *self.versions()):
-            newest.setdefault(version.tag or version.number, version)
-        return self.read_versions(*newest.values())
+        return self.read_versions(*[version for version, _ in self._parts()] or [self.current()])
+
+    def _parts(self) -> list[tuple[Version, int]]:
+        """The versions in use, oldest first, with their levels."""
+        noted = self.notes().get("parts")
+        if noted is None:
+            by_tag = {version.tag or version.number: version for version in sorted(self.versions())}
+            return [(version, 0) for version in by_tag.values()]
+        return [(self._version(folder), level) for folder, level in noted]
+
+    def _add_part(
+        self, parts: list[tuple[Version, int]], rows: DataFrame, tag: str, level: int
+    ) -> list[tuple[Version, int]]:
+        def notes(added: Version) -> dict:
+            return {"parts": [(version.folder, at) for version, at in [*parts, (added, level)]]}
+
+        return [*parts, (self.publish(rows.write.parquet, tag, rows.schema, notes), level)]
 
 
 class UpsertTable(Table):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.session import shared_folder
 from stayledger.sources.inputs import Location, read_input, stream_input
-from stayledger.sources.outputs import Output, UpsertTable
+from stayledger.sources.outputs import Log, Output, UpsertTable
 from tests import building as b
 from tests.comparing import rows
 
@@ -136,6 +136,15 @@ def test_a_log_takes_each_tag_once(spark, output):
     assert rows(log.read()) == [(1,), (2,), (3,), (3,)]
 
 
+def test_a_long_log_is_merged_into_few_parts_and_still_takes_replays(spark, output):
+    log = Log(spark, output, compact_after=2)
+    for number in range(9):
+        for _ in range(2):
+            log.write(spark.range(number, number + 1, 1, 1), f"batch{number}")
+    assert rows(log.read()) == [(number,) for number in range(9)]
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 2
+
+
 def test_upserts_settle_by_precedence_then_recency_across_compactions(spark, output):
     table = UpsertTable(Output(spark, output), "t", ["key"], [F.col("rank")], compact_after=2)
     batches = [[(None, 1, "a"), (1, 5, "b")], [(1, 9, "c")], [(None, 1, "d")], [(2, 1, "e")]]
