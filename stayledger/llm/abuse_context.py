@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from stayledger.llm.characters import alphabet, code_points, lower_code_points
-from stayledger.llm.levenshtein import LexiconTrie
+from stayledger.llm.levenshtein import LONGEST_MATCH, LexiconTrie
 from stayledger.llm.tasks import offsets_of
 
 # Signs that are read as a letter when they stand next to one.
@@ -74,12 +75,12 @@ class Lexicon:
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
         known, by_number = self._remembered, list(self.weights.values())
-        unknown = [word for word in spellings if word not in known]
+        unknown = [word for word in spellings if word not in known and len(word) <= LONGEST_MATCH]
         known.update(dict.fromkeys(unknown, 0.0))
         for word, term, edits in self._trie.search(unknown):
             if not edits or word not in self.innocent:
                 known[word] = max(known[word], by_number[term][edits])
-        return np.fromiter(map(known.get, spellings), np.float64, len(spellings))
+        return np.fromiter(map(known.get, spellings, repeat(0.0)), np.float64, len(spellings))
 
 
 def split_words(texts: pa.Array) -> Words:

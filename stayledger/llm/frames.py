@@ -10,18 +10,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.session import prepare_session, shared_folder
-from stayledger.sources.files import scratch_folder
+from stayledger.sources import files
 
 # Rows of a few short cells each: some tens of megabytes as a hash table.
 MAX_BROADCAST_ROWS = 500_000
+# Every task reports the salts that it has seen of a group, so there must not be too many.
+MAX_SALTS = 1024
+SMALL_FILE_BYTES = 128 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Save = Callable[[DataFrame], DataFrame]
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table `<folder>/<name>.parquet`.
+
+    With `spread`, a table that is one small file, and would go to one task, is dealt to all cores.
+    """
+    path = f"{str(folder).rstrip('/')}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if spread and files.is_file(spark, path) and files.file_size(spark, path) < SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -49,7 +59,7 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Save]:
     """A version of `saved` whose tables last for one block."""
-    with scratch_folder(spark) as folder:
+    with files.scratch_folder(spark) as folder:
         yield lambda rows: saved(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
@@ -76,19 +86,29 @@ def _match_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> Dat
 def with_salted_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, *totals: Column
 ) -> DataFrame:
-    """Put aggregates of each row's group on the row, sharing a large group among all tasks.
+    """Put aggregates of each row's group on the row, sharing a large group among many tasks.
 
     Rows are salted by `spread_by`. A group's totals are combined before the shuffle and sent back
     only to the salts that occur in it, so small groups cost nothing extra. Keys must not be null,
     and `rows` is computed twice.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
     per_salt = groups.withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def draw(*columns: str) -> Column:
+    """A repeatable random number from 0 to 1 for the values of `columns`."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def may_be_drawn(number: Column, n_rows: Column | int, n_drawn: int) -> Column:
+    """A generous first filter for the `n_drawn` rows with the least `draw`, so that few move."""
+    return number * n_rows < 2 * n_drawn + 50
+
+
 def text_or_empty(column: str) -> Column:
     """The text in `column`, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

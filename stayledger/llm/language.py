@@ -17,8 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.ranking import top_per_key
+from stayledger.functions.text import mapped
 from stayledger.llm.characters import alphabet, lower_code_points
-from stayledger.llm.frames import broadcast_if_small, saved, scratch, type_of, without_ids
+from stayledger.llm.frames import (
+    broadcast_if_small,
+    draw,
+    may_be_drawn,
+    saved,
+    scratch,
+    type_of,
+    without_ids,
+)
 from stayledger.llm.tasks import Batches, map_batches, map_groups, slices
 
 UNDETERMINED = "und"
@@ -75,20 +84,21 @@ def fit_languages(
     labelled = docs.select(
         F.col(language_column).cast("string").alias("lang"),
         _lettered(text_column).alias("text"),
-        F.shiftrightunsigned(F.xxhash64(id_column, text_column), 11).alias("draw"),
+        draw(id_column, text_column).alias("draw"),
     ).where("lang IS NOT NULL AND text != ''")
     max_languages = MAX_CENTROIDS // centroids_per_language
-    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    totals = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("draw"))
+    sizes = totals.limit(max_languages + 1).collect()
     if len(sizes) > max_languages:
         raise ValueError(f"More than {max_languages} languages; use fewer centroids for each")
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((DIMENSIONS, 0)), [])
-    idf = _inverse_frequencies(labelled, sum(sizes.values()))
+    idf = _inverse_frequencies(labelled, sum(n_rows for _, n_rows, _ in sizes))
 
-    size = F.create_map(*(F.lit(cell) for entry in sizes.items() for cell in entry))[F.col("lang")]
-    likely = labelled.where(F.col("draw") / 2**53 * size < 2 * sample_per_language + 50)
+    size = mapped(F.col("lang"), {lang: n_distinct for lang, _, n_distinct in sizes})
+    likely = labelled.where(may_be_drawn(F.col("draw"), size, sample_per_language))
     with scratch(docs.sparkSession) as save:
-        sample = save(top_per_key(likely, ["lang"], ["draw"], sample_per_language))
+        sample = save(top_per_key(likely.distinct(), ["lang"], ["draw"], sample_per_language))
         schema = "lang string, cluster long, centroid array<float>"
         fitted = map_groups(
             sample, ["lang"], _cluster_language, schema, idf=idf, n_clusters=centroids_per_language

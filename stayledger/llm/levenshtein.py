@@ -16,7 +16,9 @@ from stayledger.llm.characters import code_points
 from stayledger.llm.tasks import offsets_of, ranges
 
 MAX_EDITS = 2
-MAX_TERM_LENGTH = 29
+# The masks have 32 bits.
+LONGEST_MATCH = 31
+MAX_TERM_LENGTH = LONGEST_MATCH - MAX_EDITS
 WORDS_PER_WALK = 512
 
 

@@ -16,13 +16,12 @@ from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.packing import pack_sequences, sequence_pieces
 from stayledger.llm.token_files import read_token_files, write_token_files
 from stayledger.llm.toxicity import fit_toxicity, score_toxicity
-from stayledger.session import spread
 
 IGNORING_WHITESPACE = Equality(normalize=without_whitespace, rank=longest_first)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents"))
+    return read_table(spark, folder, "documents", spread=True)
 
 
 def _is_in_fold(fold: int, n_folds: int) -> Column:

@@ -18,7 +18,7 @@ from stayledger.llm.tasks import Batches, offsets_of, slices, string_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_BYTES_PER_STEP = 6 << 20
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_BYTES = 6 << 20
 WORDS_PER_CALL = 4096
 
 BYTES = np.arange(256)
@@ -99,13 +99,15 @@ class Encoder:
         uses[:n_known] += self.word_uses
         self.word_uses = uses
         tokens = self.word_tokens.take(codes)
-        if len(self.words) > MAX_REMEMBERED_WORDS:
-            self._forget_rare_words()
+        self._forget_rare_words()
         return tokens
 
     def _forget_rare_words(self) -> None:
-        worth = self.word_uses / pc.binary_length(self.words).to_numpy()
-        kept = np.argpartition(-worth, MAX_REMEMBERED_WORDS // 2)[: MAX_REMEMBERED_WORDS // 2]
+        sizes = pc.binary_length(self.words).to_numpy()
+        if sizes.sum() <= MAX_REMEMBERED_BYTES:
+            return
+        most_used_first = np.argsort(sizes / self.word_uses)
+        kept = most_used_first[np.cumsum(sizes[most_used_first]) <= MAX_REMEMBERED_BYTES // 2]
         self.words, self.word_tokens = self.words.take(kept), self.word_tokens.take(kept)
         self.word_uses = self.word_uses[kept]
 

@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.llm.abuse_context import Lexicon, find_hits, split_words
-from stayledger.llm.frames import Save, broadcast_if_small, scratch, text_or_empty, type_of
+from stayledger.llm.frames import (
+    Save,
+    broadcast_if_small,
+    draw,
+    may_be_drawn,
+    scratch,
+    text_or_empty,
+    type_of,
+)
 from stayledger.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
 from stayledger.llm.shingles import shingle_sets
 from stayledger.llm.tasks import Batches, map_batches, slices
@@ -66,7 +74,8 @@ def fit_toxicity(
     verdicts = labels.groupBy(F.col(id_column).alias("doc_id")).agg(toxic).dropna()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).dropna()
     with scratch(docs.sparkSession) as save:
-        chosen = save(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
+        likely = verdicts.where(may_be_drawn(draw("doc_id"), verdicts.count(), sample_size))
+        chosen = save(likely.orderBy(draw("doc_id"), "doc_id").limit(sample_size))
         sample = save(_one_per_family(texts.join(broadcast_if_small(chosen), "doc_id")))
         lexicon = _fit_lexicon(save(_vocabulary(sample)), seed_terms, max_terms, save)
         # Different texts under one id could make the sample larger than its bound.

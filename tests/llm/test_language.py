@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from collections import Counter
 
 import pyarrow as pa
@@ -11,16 +10,9 @@ import pytest
 from stayledger.llm import queries
 from stayledger.llm.language import drop_rejected, fit_languages, identify_languages, ngram_counts
 from tests.comparing import rows
-from tests.llm.corpora import documents, sample_rows, table
+from tests.llm.corpora import GREEK, LATIN, PLAIN, documents, sample_rows, speak, table
 
 LABELLED = "doc_id long, text string, lang string"
-# Syllables of two invented languages, of which the second has two scripts.
-PLAIN, LATIN, GREEK = "ka ti mo ru ne", "sch ung ell ür bäx", "λο γα πε σι ξυ"
-
-
-def speak(syllables: str, seed: int, n_words: int = 40) -> str:
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(syllables.split(), k=3)) for _ in range(n_words))
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +54,12 @@ def test_known_languages_are_accepted_and_others_rejected(spark, model):
     assert kept.columns == strangers.columns and rows(kept, "doc_id") == [(3,)]
 
 
+def test_a_language_of_one_much_repeated_row_is_learned(spark):
+    docs = table(spark, LABELLED, [(1, speak(GREEK, 1), "bb")] * 5000)
+    found = identify_languages(docs, fit_languages(docs, sample_per_language=2))
+    assert rows(found.distinct(), "lang_pred", "rejected") == [("bb", False)]
+
+
 def test_no_labels_and_no_rows(spark, model):
     ignorant = fit_languages(table(spark, LABELLED, [(1, "text", None)]))
     found = identify_languages(documents(spark, [(1, "text")]), ignorant)

@@ -29,7 +29,7 @@ def piece(doc_id: int, length: int) -> Piece:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 200)
     encoder = tokenizing.Encoder(Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name))))
     assert encoder.works_by_word == name.startswith("byte")
 
@@ -39,6 +39,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
         tokens, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(tokens, offsets[1:-1])] == expected
+        assert len("".join(encoder.words.to_pylist())) <= 200
 
     compare()
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from tests.comparing import rows
-from tests.llm.test_language import PLAIN, speak
+from tests.llm.corpora import PLAIN, speak
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "count": "int64"})
 
