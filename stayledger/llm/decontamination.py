@@ -21,8 +21,8 @@ from stayledger.llm.frames import (
     without_ids,
 )
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Ranges are tried in order, commonest first.
+WORD = r"[a-z\P{ASCII}A-Z0-9]++"
 # The term of the posting that closes each document. No word is empty.
 END = ""
 # Postings meet on stretches of 2**4 positions, which bounds the work on a much repeated word.
