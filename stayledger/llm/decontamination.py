@@ -125,10 +125,10 @@ def _slots_by_rarity(postings: DataFrame, phrases: DataFrame, save: Save) -> Dat
     slots = phrases.select(
         "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
     )
-    counts = _postings_of(postings, slots, save).groupBy("term").count()
+    counts = broadcast_if_small(save(_postings_of(postings, slots, save).groupBy("term").count()))
     rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = slots.join(counts, "term", "left").withColumn("rank", F.row_number().over(rarest_first))
-    return ranked.drop("count")
+    rank = F.row_number().over(rarest_first)
+    return slots.join(counts, "term", "left").withColumn("rank", rank).drop("count")
 
 
 def _postings_of(postings: DataFrame, slots: DataFrame, save: Save) -> DataFrame:
