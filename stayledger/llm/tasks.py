@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
@@ -48,7 +47,14 @@ def map_batches(
 ) -> DataFrame:
     """Pass each partition to `routine` as a stream of Arrow batches, followed by `options`."""
     supply_package(rows.sparkSession)
-    return rows.mapInArrow(partial(routine, **options), schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from routine(batches, **options)
+        # The worker lives on beside the JVM, and its allocators would keep their largest size.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
