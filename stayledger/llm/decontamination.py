@@ -25,6 +25,8 @@ from stayledger.llm.frames import (
 WORD = r"[a-z\P{ASCII}A-Z0-9]++"
 # The term of the posting that closes each document. No word is empty.
 END = ""
+# Postings take ten times the room of their text, and a segment should be sorted in memory.
+SEGMENTS_PER_PARTITION = 3
 # Postings meet on stretches of 2**4 positions, which bounds the work on a much repeated word.
 STRETCH_BITS = 4
 
@@ -44,16 +46,17 @@ def build_postings(
 ) -> DataFrame:
     """The index: one row of `term`, `doc` and `position` for each word. Save it before use.
 
-    Each task gathers the postings of its own documents into one list per term, by a radix sort on
-    the term's hash. Nothing is shuffled, and the list of a frequent term is spread over all files.
-    `doc` numbers the input rows. After a document's last word comes a posting of the term `END`,
-    which alone carries the `doc_id`.
+    Documents are dealt into small segments, and each segment's postings are sorted by term into a
+    file of its own. No posting is shuffled, and the list of a frequent term is spread over all
+    files. `doc` numbers the input rows. After a document's last word comes a posting of the term
+    `END`, which alone carries the `doc_id`.
     """
-    words = F.array_append(_words(text_or_empty(text_column)), END)
-    numbered = docs.select(
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
+    numbered = texts.repartition(SEGMENTS_PER_PARTITION * n_partitions).select(
         F.monotonically_increasing_id().alias("doc"),
-        F.col(id_column).alias("doc_id"),
-        words.alias("words"),
+        "doc_id",
+        F.array_append(_words(F.col("text")), END).alias("words"),
     )
     word = F.col("word")
     return (
@@ -64,7 +67,7 @@ def build_postings(
             "position",
             F.when(word == END, F.col("doc_id")).alias("doc_id"),
         )
-        .sortWithinPartitions(F.hash("term"))
+        .sortWithinPartitions("term")
     )
 
 

@@ -95,9 +95,8 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's words that lie in a run of ten words from a benchmark item."""
-    report = benchmark_overlap(
-        _documents(spark, folder), read_table(spark, folder, "benchmark"), window=10, slop=2
-    )
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    report = benchmark_overlap(docs, items, window=10, slop=2)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",
