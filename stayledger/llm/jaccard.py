@@ -24,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.ranking import numbered
 from stayledger.llm.count_tree import CountTreeJoin
 from stayledger.llm.frames import (
     Save,
@@ -213,7 +214,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Merge the buckets that have the same leader, their most typical set, into its `cell`."""
+    """Merge the buckets that have the same leader, their most typical set, into its `cell`.
+
+    A set's `reach` is the size of the largest set that it can link with after meeting it there.
+    """
     buckets = with_salted_totals(
         prefixes,
         ["bucket"],
@@ -222,74 +226,86 @@ def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
         F.max(F.struct("typicality", "doc_id")).getField("doc_id").alias("cell"),
     )
-    least_union = F.col("n_shingles") + F.col("smallest") - F.col("rest")
-    has_chance = (F.col("n_sets") > 1) & (100 * F.col("rest") >= percent * least_union)
+    reach = F.expr(f"rest * {100 + percent} div {percent}") - F.col("n_shingles")
     slots = F.greatest(F.col("n_shingles") / SHINGLES_PER_SLOT, F.lit(1)).cast("long")
-    return buckets.where(has_chance).select("cell", "doc_id", slots.alias("slots")).distinct()
+    return (
+        buckets.where((F.col("n_sets") > 1) & (reach >= F.col("smallest")))
+        .groupBy("cell", "doc_id", "n_shingles")
+        .agg(F.max(reach).alias("reach"), slots.alias("slots"))
+    )
 
 
 def _search_cells(
     cells: DataFrame, sets: DataFrame, settings: Settings, spanning: bool, save: Save
 ) -> DataFrame:
-    """Search each block together with its cell's leader, and then between the blocks of a cell.
+    """Search random blocks of each cell together with its leader, and then across the blocks.
 
-    With `spanning`, sets that the first pass has connected to their leader are `settled`. They get
-    blocks of their own in the second pass, and these are not compared with each other.
+    With `spanning`, sets that the first pass has connected to their leader are `settled`, and the
+    second pass does not compare them with each other.
     """
 
-    def n_blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("slots")).otherwise(0)) / settings.block_size)
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.col(count))
-
-    def all_of(count: Column) -> Column:
-        return F.sequence(F.lit(0), count - 1)
-
     def search(placed: DataFrame) -> DataFrame:
-        tasks = placed.select(
-            "cell",
-            F.least("block", "partner").alias("left"),
-            F.greatest("block", "partner").alias("right"),
-            *("block", "doc_id", "shingles"),
-        )
-        keys, schema = ["cell", "left", "right"], "cell long, a long, b long, overlap long"
+        task, schema = ["cell", "block", "share"], "cell long, a long, b long, overlap long"
+        placed = broadcast_if_small(save(placed.select(*task, "side", "doc_id")))
+        filled = sets.select("doc_id", "shingles").join(placed, "doc_id")
         options = {"percent": settings.percent, "spanning": spanning}
-        return saved(map_groups(tasks, keys, _search_blocks, schema, **options))
-
-    sets, is_leader = sets.select("doc_id", "shingles"), F.col("doc_id") == F.col("cell")
-    cells = save(with_salted_totals(cells, ["cell"], "doc_id", n_blocks(F.lit(True)).alias("n")))
-    blocks = F.when(is_leader, all_of(F.col("n"))).otherwise(F.array(one_of("n")))
-    placed = sets.join(broadcast_if_small(cells), "doc_id").withColumn("block", F.explode(blocks))
-    within = search(placed.withColumn("partner", F.col("block")))
-    crowded = cells.where("n > 1")
+        return saved(map_groups(filled, task, _search_block, schema, **options))
+
+    is_leader = F.col("doc_id") == F.col("cell")
+    cells = save(with_salted_totals(cells, ["cell"], "doc_id", _n_blocks(settings.block_size)))
+    block = F.explode(F.when(is_leader, _every_block()).otherwise(F.array(_random_block())))
+    within = search(cells.withColumns({"block": block, "share": F.lit(0), "side": F.lit(0)}))
+    crowded = cells.where("n_blocks > 1").drop("n_blocks")
     if crowded.isEmpty():
         return within
-
-    settled, n_open = F.col("settled"), F.col("n_open")
     led = within.where(F.lit(spanning) & (F.col("b") == F.col("cell")))
     crowded = crowded.join(led.withColumnRenamed("a", "doc_id"), ["cell", "doc_id"], "left")
-    crowded = with_salted_totals(
-        crowded.select("cell", "doc_id", "slots", (is_leader | ~F.isnull("b")).alias("settled")),
-        ["cell"],
-        "doc_id",
-        n_blocks(~settled).alias("n_open"),
-        n_blocks(settled).alias("n_settled"),
+    crowded = save(crowded.withColumn("settled", is_leader | ~F.isnull("b")))
+    return within.union(search(_across_blocks(crowded, settings.block_size, save)))
+
+
+def _across_blocks(members: DataFrame, block_size: int, save: Save) -> DataFrame:
+    """Place the sets of crowded cells so that each meets all smaller ones that are in its reach.
+
+    Only a set that reaches its own size can be the smaller of a pair. Those are cut into blocks by
+    size, and the sets that must probe a block are dealt into shares, each with a copy of it.
+    """
+    size, settled, block = F.col("n_shingles"), F.col("settled"), ["cell", "block"]
+    smaller = members.where(F.col("reach") >= size)
+    ranked = numbered(smaller, ["cell", "settled"], ["n_shingles", "doc_id"], "place")
+    number = F.floor((F.col("place") - 1) * F.col("slots") / block_size)
+    indexed = save(ranked.withColumn("block", F.struct(settled, number.alias("number"))))
+    blocks = save(indexed.groupBy(*block).agg(F.min(size).alias("smallest")))
+    probes = members.join(broadcast_if_small(blocks), "cell").where(
+        (F.col("smallest") <= F.least("reach", size)) & ~(settled & F.col("block.settled"))
+    )
+    shares = broadcast_if_small(save(probes.groupBy(*block).agg(_n_blocks(block_size))))
+    copied = {"share": F.explode(_every_block()), "side": F.lit(0)}
+    dealt = {"share": _random_block(), "side": F.lit(1)}
+    return indexed.join(shares, block).withColumns(copied).unionByName(
+        probes.join(shares, block).withColumns(dealt), allowMissingColumns=True
     )
-    block = F.when(settled, n_open + one_of("n_settled")).otherwise(one_of("n_open"))
-    partners = all_of(F.when(settled, n_open).otherwise(n_open + F.col("n_settled")))
-    placed = sets.join(broadcast_if_small(save(crowded.where(n_open > 0))), "doc_id")
-    between = search(placed.withColumns({"block": block, "partner": F.explode(partners)}))
-    return within.union(between)
 
 
-def _search_blocks(rows: pa.Table, percent: int, spanning: bool) -> pa.Table:
-    """The links within one block or between two; with `spanning`, from each set to its root."""
-    ids, blocks, cell = rows["doc_id"].to_numpy(), rows["block"].to_numpy(), rows["cell"][0].as_py()
+def _n_blocks(block_size: int) -> Column:
+    return F.ceil(F.sum("slots") / block_size).alias("n_blocks")
+
+
+def _random_block() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col("n_blocks"))
+
+
+def _every_block() -> Column:
+    return F.sequence(F.lit(0), F.col("n_blocks") - 1)
+
+
+def _search_block(rows: pa.Table, percent: int, spanning: bool) -> pa.Table:
+    """The links within one side or between two; with `spanning`, from each set to its root."""
+    ids, sides, cell = rows["doc_id"].to_numpy(), rows["side"].to_numpy(), rows["cell"][0].as_py()
     shingles = rows["shingles"].combine_chunks()
     ends = np.cumsum(shingles.value_lengths().to_numpy())
     join = CountTreeJoin(np.split(shingles.flatten().to_numpy(), ends[:-1]), percent)
-    trees = [join.tree(np.flatnonzero(blocks == block)) for block in set(blocks.tolist())]
+    trees = [join.tree(np.flatnonzero(sides == side)) for side in set(sides.tolist())]
     links = join.links(trees[0], trees[-1])
     if spanning:
         for a, b, _ in links:
@@ -297,5 +313,6 @@ def _search_blocks(rows: pa.Table, percent: int, spanning: bool) -> pa.Table:
         for leader in np.flatnonzero(ids == cell):
             join.labels[join.labels == join.labels[leader]] = leader
         links = ((member, root, 0) for member, root in enumerate(join.labels) if member != root)
-    a, b, overlap = np.fromiter(links, np.dtype((np.int64, 3))).T
+    proper = (link for link in links if ids[link[0]] != ids[link[1]])
+    a, b, overlap = np.fromiter(proper, np.dtype((np.int64, 3))).T
     return pa.table({"cell": np.full(len(a), cell), "a": ids[a], "b": ids[b], "overlap": overlap})
