@@ -37,6 +37,9 @@ DIMENSIONS = 1 << HASH_BITS
 # A centroid takes 256 KB, so the model that is broadcast never exceeds 256 MB.
 MAX_CENTROIDS = 1024
 KMEANS_PASSES = 10
+# A text may be mixed if another language reaches this share of the nearest one's cosine.
+RIVAL_SHARE = 0.7
+PASSAGE_CHARACTERS = 80
 CHARACTERS_PER_STEP = 1 << 17
 SPACE, HASH_FACTOR = np.uint32(0x20), np.uint32(0x9E3779B1)
 
@@ -56,13 +59,35 @@ class LanguageModel:
         """Row k holds the greatest cosine with each centroid that k + 1 n-grams can reach."""
         return np.sqrt(np.cumsum(np.sort(self.centroids**2, axis=0)[::-1], axis=0))
 
-    def nearest(self, counts: Sparse) -> tuple[int, float, float]:
-        """The nearest centroid, its cosine, and that as a share of the best for so short a text."""
+    @cached_property
+    def _language_numbers(self) -> np.ndarray:
+        return np.unique(self.languages, return_inverse=True)[1]
+
+    def classify(self, counts: Sparse, text: pa.StringScalar) -> tuple[int, float, float]:
+        """The centroid that names a text, the best cosine, and that as a share of what is possible.
+
+        If a second language is close as well, the text's passages decide between the languages.
+        """
+        cosines, language = self._cosines(counts), self._language_numbers
+        best = nearest = cosines.argmax()
+        if (cosines[language != language[nearest]] > RIVAL_SHARE * cosines[nearest]).any():
+            best = np.lexsort([-cosines, -self._votes(text)[language]])[0]
+        share = cosines[nearest] / self._best_cosines[len(counts[0]) - 1, nearest]
+        return int(best), min(float(cosines[nearest]), 1.0), min(float(share), 1.0)
+
+    def _cosines(self, counts: Sparse) -> np.ndarray:
         dimensions, weights = _unit_vector(counts, self.idf)
-        cosines = weights @ self.centroids.take(dimensions, axis=0)
-        best = int(cosines.argmax())
-        share = cosines[best] / self._best_cosines[len(dimensions) - 1, best]
-        return best, min(float(cosines[best]), 1.0), min(float(share), 1.0)
+        return weights @ self.centroids.take(dimensions, axis=0)
+
+    def _votes(self, text: pa.StringScalar) -> np.ndarray:
+        """For each language, the number of n-grams in the passages that are nearest to it."""
+        whole, step = text.as_buffer().to_pybytes().decode(errors="replace"), PASSAGE_CHARACTERS
+        passages = [whole[start : start + step] for start in range(0, len(whole), step)]
+        votes = np.zeros(len(self.languages))
+        for counts in _all_counts([pa.record_batch({"text": passages})]):
+            if len(counts[0]):
+                votes[self._language_numbers[self._cosines(counts).argmax()]] += counts[1].sum()
+        return votes
 
 
 def fit_languages(
@@ -118,10 +143,11 @@ def identify_languages(
 ) -> DataFrame:
     """Classify every whole text, without a shuffle.
 
-    Returns `doc_id`, `lang_pred` (the nearest centroid's language), its `cosine`, `score` and
-    `rejected`. A short text cannot come close to any centroid, so the score is the cosine as a
-    share of the best that its number of n-grams allows. A text is rejected if its distance, 1 less
-    the score, exceeds `max_distance`.
+    Returns `doc_id`, `lang_pred`, `score`, the nearest centroid's `cosine` and `rejected`. The
+    language is that centroid's or, for a text close to several, the one nearest to most of its
+    passages. A short text cannot come close to any centroid, so the score is the cosine as a share
+    of the best that its number of n-grams allows. A text is rejected if its distance, 1 less the
+    score, exceeds `max_distance`.
 
     Each row gives one row, also if its id is null or repeated. A text that is null or has no
     letter is `und`, has a score of 0 and is rejected; so is any text if the model knows no
@@ -229,7 +255,7 @@ def _relabelled(model: LanguageModel, sample: DataFrame) -> LanguageModel:
 
 
 def _nearest_centroids(texts: DataFrame, key: str, model: LanguageModel) -> DataFrame:
-    """The column `key` with each text's nearest `centroid`, or -1, its `cosine` and `score`."""
+    """The column `key` with the `centroid` that names each text, or -1, `cosine` and `score`."""
     schema = f"{key} {type_of(texts, key)}, centroid int, cosine double, score double"
     shared = texts.sparkSession.sparkContext.broadcast(model)
     return map_batches(texts, _classify, schema, key=key, model=shared)
@@ -239,8 +265,8 @@ def _classify(batches: Batches, key: str, model: Broadcast[LanguageModel]) -> Ba
     known = model.value
     for batch in batches:
         found = [
-            known.nearest(counts) if len(counts[0]) and known.languages else (-1, 0, 0)
-            for counts in _all_counts([batch])
+            known.classify(counts, text) if len(counts[0]) and known.languages else (-1, 0, 0)
+            for counts, text in zip(_all_counts([batch]), batch["text"])
         ]
         centroid, cosine, score = np.array(found, np.float64).reshape(-1, 3).T
         columns = [batch[key], centroid.astype(np.int32), cosine, score]

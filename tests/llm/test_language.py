@@ -54,6 +54,16 @@ def test_known_languages_are_accepted_and_others_rejected(spark, model):
     assert kept.columns == strangers.columns and rows(kept, "doc_id") == [(3,)]
 
 
+def test_a_mixed_text_takes_the_language_of_most_of_it(spark):
+    kinds = enumerate([(PLAIN, "aa"), (LATIN, "bb")] * 40)
+    pure = [(n, speak(script, n), lang) for n, (script, lang) in kinds]
+    model = fit_languages(table(spark, LABELLED, pure))
+    lengths = [(n, 2000 - n) for n in (800, 900, 1100, 1200)]
+    texts = [speak(PLAIN, a, 300)[:a] + " " + speak(LATIN, b, 300)[:b] for a, b in lengths]
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert rows(found, "doc_id", "lang_pred") == list(enumerate(["bb", "bb", "aa", "aa"]))
+
+
 def test_a_language_of_one_much_repeated_row_is_learned(spark):
     docs = table(spark, LABELLED, [(1, speak(GREEK, 1), "bb")] * 5000)
     found = identify_languages(docs, fit_languages(docs, sample_per_language=2))
