@@ -46,10 +46,10 @@ def build_postings(
 ) -> DataFrame:
     """The index: one row of `term`, `doc` and `position` for each word. Save it before use.
 
-    Documents are dealt into small segments, and each segment's postings are sorted by term into a
-    file of its own. No posting is shuffled, and the list of a frequent term is spread over all
-    files. `doc` numbers the input rows. After a document's last word comes a posting of the term
-    `END`, which alone carries the `doc_id`.
+    Documents are dealt into small segments, and each segment's postings are gathered into one list
+    per term by a radix sort on the term's hash. No posting is shuffled, and the list of a frequent
+    term is spread over all files. `doc` numbers the input rows. After a document's last word comes
+    a posting of the term `END`, which alone carries the `doc_id`.
     """
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
@@ -67,7 +67,7 @@ def build_postings(
             "position",
             F.when(word == END, F.col("doc_id")).alias("doc_id"),
         )
-        .sortWithinPartitions("term")
+        .sortWithinPartitions(F.hash("term"))
     )
 
 
