@@ -7,30 +7,24 @@ and lengths of text can each have their own centroid.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.ranking import top_per_key
+from stayledger.functions.barriers import computed_once
 from stayledger.functions.text import mapped
 from stayledger.llm.characters import alphabet, lower_code_points
-from stayledger.llm.frames import (
-    broadcast_if_small,
-    draw,
-    may_be_drawn,
-    saved,
-    scratch,
-    type_of,
-    without_ids,
-)
-from stayledger.llm.tasks import Batches, map_batches, map_groups, slices
+from stayledger.llm.frames import draw, may_be_drawn, scratch
+from stayledger.llm.tasks import Batches, map_batches, map_column, map_groups, slices
 
 UNDETERMINED = "und"
+MAX_DISTANCE = 0.75
 LONGEST_NGRAM = 3
 HASH_BITS = 16
 DIMENSIONS = 1 << HASH_BITS
@@ -137,7 +131,7 @@ def identify_languages(
     docs: DataFrame,
     model: LanguageModel,
     *,
-    max_distance: float = 0.75,
+    max_distance: float = MAX_DISTANCE,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -153,24 +147,32 @@ def identify_languages(
     letter is `und`, has a score of 0 and is rejected; so is any text if the model knows no
     language. Ties go to the first centroid. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), _lettered(text_column).alias("text"))
+    nearest = _nearest_centroid(docs.sparkSession, text_column, model)
+    found = docs.select(F.col(id_column).alias("doc_id"), computed_once(nearest=nearest))
     languages = F.array(*map(F.lit, [UNDETERMINED, *model.languages]))
-    return _nearest_centroids(texts, "doc_id", model).select(
+    return found.select(
         "doc_id",
-        F.get(languages, F.col("centroid") + 1).alias("lang_pred"),
-        "score",
-        "cosine",
-        ((F.col("centroid") < 0) | (1 - F.col("score") > max_distance)).alias("rejected"),
+        F.get(languages, F.col("nearest.centroid") + 1).alias("lang_pred"),
+        "nearest.score",
+        "nearest.cosine",
+        _is_rejected(F.col("nearest"), max_distance).alias("rejected"),
     )
 
 
 def drop_rejected(
-    docs: DataFrame, model: LanguageModel, *, id_column: str = "doc_id", **options: object
+    docs: DataFrame,
+    model: LanguageModel,
+    *,
+    max_distance: float = MAX_DISTANCE,
+    text_column: str = "text",
 ) -> DataFrame:
-    """The rows, with all columns, that `identify_languages` accepts. Equal ids go together."""
-    verdicts = identify_languages(docs, model, id_column=id_column, **options)
-    rejected = saved(verdicts.where("rejected").select("doc_id"))
-    return without_ids(docs, id_column, broadcast_if_small(rejected))
+    """The rows, with all columns, that `identify_languages` accepts.
+
+    Each row is judged by its own text, whatever its id. Rows are filtered where they are read, so
+    nothing is shuffled or broadcast but the model, however many are rejected.
+    """
+    nearest = _nearest_centroid(docs.sparkSession, text_column, model)
+    return docs.where(~_is_rejected(nearest, max_distance))
 
 
 def ngram_counts(texts: pa.Array) -> Iterator[Sparse]:
@@ -247,27 +249,32 @@ def _cluster_language(sample: pa.Table, idf: np.ndarray, n_clusters: int) -> pa.
 
 def _relabelled(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     """Give each centroid the language of most sample texts near it; on a tie it keeps its own."""
-    votes = _nearest_centroids(sample, "lang", model).groupBy("centroid", "lang").count().collect()
+    centroid = _nearest_centroid(sample.sparkSession, "text", model)["centroid"]
+    votes = sample.withColumn("centroid", centroid).groupBy("centroid", "lang").count().collect()
     weakest_first = sorted((n, lang == model.languages[at], lang, at) for at, lang, n in votes)
     winners = {at: lang for *_, lang, at in weakest_first}
     languages = [winners.get(at, own) for at, own in enumerate(model.languages)]
     return LanguageModel(model.idf, model.centroids, languages)
 
 
-def _nearest_centroids(texts: DataFrame, key: str, model: LanguageModel) -> DataFrame:
-    """The column `key` with the `centroid` that names each text, or -1, `cosine` and `score`."""
-    schema = f"{key} {type_of(texts, key)}, centroid int, cosine double, score double"
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    return map_batches(texts, _classify, schema, key=key, model=shared)
+def _nearest_centroid(spark: SparkSession, text_column: str, model: LanguageModel) -> Column:
+    """A struct of the `centroid` that names a text, or -1, its `cosine` and the `score`."""
+    fields = "struct<centroid: int, cosine: double, score: double>"
+    shared = spark.sparkContext.broadcast(model)
+    return map_column(spark, _lettered(text_column), _classify, fields, model=shared)
+
+
+def _is_rejected(nearest: Column, max_distance: float) -> Column:
+    return (nearest["centroid"] < 0) | (1 - nearest["score"] > max_distance)
 
 
-def _classify(batches: Batches, key: str, model: Broadcast[LanguageModel]) -> Batches:
+def _classify(arrays: Iterable[pa.Array], model: Broadcast[LanguageModel]) -> Iterator[pa.Array]:
     known = model.value
-    for batch in batches:
+    for texts in arrays:
         found = [
             known.classify(counts, text) if len(counts[0]) and known.languages else (-1, 0, 0)
-            for counts, text in zip(_all_counts([batch]), batch["text"])
+            for counts, text in zip(_all_counts([pa.record_batch({"text": texts})]), texts)
         ]
         centroid, cosine, score = np.array(found, np.float64).reshape(-1, 3).T
-        columns = [batch[key], centroid.astype(np.int32), cosine, score]
-        yield pa.record_batch(columns, names=[key, "centroid", "cosine", "score"])
+        fields = [centroid.astype(np.int32), cosine, score]
+        yield pa.StructArray.from_arrays(fields, ["centroid", "cosine", "score"])

@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import stayledger
@@ -50,13 +51,37 @@ def map_batches(
 
     def apply(batches: Batches) -> Batches:
         yield from routine(batches, **options)
-        # The worker lives on beside the JVM, and its allocators would keep their largest size.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def map_column(
+    spark: SparkSession,
+    column: Column,
+    routine: Callable[..., Iterable[pa.Array]],
+    result_type: str,
+    **options: object,
+) -> Column:
+    """A column that `routine` computes from a stream of Arrow arrays, one value for each value.
+
+    The rest of each row stays in the JVM, so rows can be filtered by the result without a join.
+    """
+    supply_package(spark)
+
+    def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from routine(arrays, **options)
+        _release_memory()
+
+    return F.arrow_udf(apply, result_type)(column)
+
+
+def _release_memory() -> None:
+    """The worker lives on beside the JVM, and its allocators would keep their largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

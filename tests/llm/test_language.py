@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stayledger.llm import queries
+from stayledger.llm.frames import saved
 from stayledger.llm.language import drop_rejected, fit_languages, identify_languages, ngram_counts
 from tests.comparing import rows
 from tests.llm.corpora import GREEK, LATIN, PLAIN, documents, sample_rows, speak, table
@@ -54,6 +55,16 @@ def test_known_languages_are_accepted_and_others_rejected(spark, model):
     assert kept.columns == strangers.columns and rows(kept, "doc_id") == [(3,)]
 
 
+def test_dropping_judges_each_row_alone_in_one_pass(spark, model):
+    known, foreign = speak(PLAIN, -1), speak("жу щи фя дэ", 1)
+    values = [(1, known), (1, known), (1, foreign), (None, known), (None, None), (2, "")]
+    kept = drop_rejected(saved(documents(spark, values)), model)
+    assert rows(kept, "doc_id", "text") == [(None, known), (1, known), (1, known)]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert drop_rejected(documents(spark, []), model).isEmpty()
+
+
 def test_a_mixed_text_takes_the_language_of_most_of_it(spark):
     kinds = enumerate([(PLAIN, "aa"), (LATIN, "bb")] * 40)
     pure = [(n, speak(script, n), lang) for n, (script, lang) in kinds]
