@@ -78,6 +78,8 @@ def item_windows(
 
     A shorter item is one run, and one without words has none.
     """
+    if window < 1:
+        raise ValueError("window must be at least 1")
     terms = F.transform(_words(text_or_empty(text_column)), _term)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     return (
@@ -182,13 +184,10 @@ def benchmark_overlap(
     is listed once however often it is given; one without an id hits words but is not listed. Other
     columns are ignored, and an empty benchmark leaves all documents clean.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
     with scratch(docs.sparkSession) as save:
-        postings = save(build_postings(docs, id_column=id_column, text_column=text_column))
         windows = save(item_windows(items, window))
-        phrases = windows.select("terms").distinct()
-        phrases = save(phrases.withColumn("phrase", F.monotonically_increasing_id()))
+        phrases = save(_numbered_phrases(windows))
+        postings = save(build_postings(docs, id_column=id_column, text_column=text_column))
         matches = search_phrases(postings, phrases, slop)
         owners = broadcast_if_small(save(windows.join(phrases, "terms").drop("terms")))
         report = (
@@ -216,14 +215,23 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, with all columns, that `benchmark_overlap` finds clean. Equal ids go together."""
-    report = benchmark_overlap(
-        docs, items, window=window, slop=0, id_column=id_column, text_column=text_column
-    )
-    leaked = report.where("contaminated").select("doc_id")
+    """The rows, with all columns, that `benchmark_overlap` finds clean. Equal ids go together.
+
+    The search is the same, but neither spans nor items are worked out.
+    """
+    with scratch(docs.sparkSession) as save:
+        phrases = save(_numbered_phrases(item_windows(items, window)))
+        postings = save(build_postings(docs, id_column=id_column, text_column=text_column))
+        hit = search_phrases(postings, phrases).select("doc").distinct()
+        closing = postings.where(F.col("term") == END)
+        leaked = saved(closing.join(hit, "doc", "left_semi").select("doc_id").distinct())
     return without_ids(docs, id_column, broadcast_if_small(leaked))
 
 
+def _numbered_phrases(windows: DataFrame) -> DataFrame:
+    return windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
+
+
 def _hit_spans(matches: DataFrame) -> DataFrame:
     """Fuse the matches that overlap or touch. A document has at most one row per word here."""
     ends = matches.groupBy("doc", "start").agg(F.max(F.col("start") + F.col("length")).alias("end"))

@@ -69,8 +69,10 @@ def test_the_report_on_odd_documents_and_items(spark):
     assert spans[4] == [{"start": 2, "end": 4}, {"start": 5, "end": 7}]
 
 
+@pytest.mark.usefixtures("only_built_in_steps")
 def test_dropping_keeps_clean_rows_whole(spark):
-    docs = documents(spark, [(1, SENTENCE), (2, SENTENCE.replace("six", "6")), (3, None)])
+    leaks = [(1, SENTENCE), (1, SENTENCE), (None, SENTENCE.upper())]
+    docs = documents(spark, [*leaks, (2, SENTENCE.replace("six", "6")), (3, None)])
     kept = drop_contaminated(docs, table(spark, ITEMS, [(1, SENTENCE)]))
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(2,), (3,)]
 
