@@ -4,21 +4,28 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 tables. The first four return those of the documents that they keep, with all their columns.
 
 Null texts and texts without a letter go in the first stage, and repeated rows in the second. The
-first, third and fourth stage remove by id, so different rows with one id stay or go together. An
+third and fourth stage remove by id, so different rows with one id stay or go together there. An
 empty table passes through every stage.
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.llm.cli import add_folders
 from stayledger.llm.decontamination import drop_contaminated
 from stayledger.llm.exact_dedup import drop_exact_duplicates
-from stayledger.llm.frames import new_folder, read_table, saved
+from stayledger.llm.frames import read_table, saved
 from stayledger.llm.jaccard import Settings, drop_near_duplicates
 from stayledger.llm.language import drop_rejected, fit_languages
 from stayledger.llm.packing import pack_sequences
 from stayledger.llm.queries import IGNORING_WHITESPACE, checksummed_pieces
+from stayledger.session import build_session
+from stayledger.sources.inputs import fingerprints, short_digest
+from stayledger.sources.outputs import Output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +63,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`, saving each result as `<output>/<stage>`; return the last.
+    """Apply all stages to `documents`, saving each as a table of `output`; return the last.
 
-    By default `output` is a new folder in `spark.checkpoint.dir`.
+    A stage that `output` already holds for the same input files is not repeated, so a stopped run
+    goes on where it was. Only the files are compared: after editing a stage, take a new folder. By
+    default `output` is a new folder in `spark.checkpoint.dir`.
     """
-    output = output or new_folder(spark, "corpus")
+    out = Output(spark, output)
     docs = read_table(spark, sf_dir, "documents")
+    tag = short_digest(fingerprints(spark, sf_dir, ["documents", "benchmark"]))
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), f"{output}/{name}")
+        table = out.table(name)
+        if table.current_tag() != tag:
+            kept = stage(spark, docs, sf_dir)
+            table.publish(partial(saved, kept), tag, kept.schema)
+        docs, tag = table.read(), short_digest(name, table.current().folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    arguments = add_folders(parser).parse_args()
+    run(build_session(), arguments.data, arguments.output).drop("ids").show()

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from stayledger.sources.outputs import Output
 from tests.comparing import rows
 from tests.llm.corpora import PLAIN, speak
 
@@ -15,7 +17,7 @@ DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "c
 
 
 def write_corpus(folder, values: list[tuple], items: list[str]) -> str:
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     docs = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in values], DOCUMENTS)
     pq.write_table(docs, folder / "documents.parquet")
     benchmark = {"item_id": pa.array(range(len(items)), "int64"), "text": pa.array(items, "string")}
@@ -40,7 +42,7 @@ def test_every_stage_takes_effect(spark, inputs, output, encode):
     left = Counter(row[:1] for row in values)
     for stage, cases in planted.items():
         left -= Counter(row[:1] for row in cases)
-        kept = spark.read.parquet(f"{output}/{stage}")
+        kept = Output(spark, output).table(stage).read()
         assert kept.columns == DOCUMENTS.names
         assert rows(kept, "doc_id") == sorted(left.elements())
     lengths = rows(pieces.groupBy("doc_id").sum("length"))
@@ -49,3 +51,26 @@ def test_every_stage_takes_effect(spark, inputs, output, encode):
 
 def test_an_empty_corpus_passes_through(spark, inputs):
     assert corpus_pipeline.run(spark, write_corpus(inputs, [], [])).isEmpty()
+
+
+def test_a_stopped_run_goes_on_and_new_inputs_start_afresh(spark, inputs, output, monkeypatch):
+    started, failing = [], {"second"}
+
+    def stage(name: str):
+        def apply(spark, docs, folder):
+            started.append(name)
+            return docs.where("raise_error('stopped') IS NULL") if name in failing else docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    source = write_corpus(inputs, [(1, "text", "aa")], [])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source, output)
+    failing.clear()
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, source, output), "doc_id") == [(1,)]
+    assert started == ["first", "second", "second"]
+
+    write_corpus(inputs, [(2, "another text", "aa")], [])
+    assert rows(corpus_pipeline.run(spark, source, output), "doc_id") == [(2,)]
