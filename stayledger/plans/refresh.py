@@ -11,9 +11,16 @@ from stayledger.operators.enrichment import enrich
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
-from stayledger.session import checkpointed
+from stayledger.session import checkpointed, spread
 from stayledger.sources.csv_files import write_csv
-from stayledger.sources.inputs import Source, content_digest, fingerprints, is_given, short_digest
+from stayledger.sources.inputs import (
+    Source,
+    content_digest,
+    fingerprints,
+    is_given,
+    read_arrivals,
+    short_digest,
+)
 from stayledger.sources.outputs import Output, Table
 from stayledger.sources.schemas import SCHEMAS
 
@@ -37,7 +44,8 @@ def registry_refresh(
     The refresh starts from the last completely saved registry, or from nothing. If the content of
     the input `registry_rows` is new to this output folder, as after editing by hand, its listings
     are laid over that first. Content that was taken up before is never applied again, so an older
-    file cannot undo later edits. Steps already finished for the same feeds are not repeated.
+    file cannot undo later edits. Steps already finished for the same feeds are not repeated,
+    and the log `parsed_pages` lets a later refresh parse only the search pages of new files.
     """
     data, out = Datasets(spark, source), Output(spark, output)
     saved = out.table("registry")
@@ -78,8 +86,19 @@ def _starting_listings(data: Datasets, out: Output, has_new_curation: bool) -> D
     return curated.unionByName(earlier.join(curated, "listing_id", "left_anti"))
 
 
+def _parsed_pages(data: Datasets, out: Output) -> DataFrame:
+    """All deliveries of search pages, parsing only those that the output folder lacks."""
+    log = out.log("parsed_pages")
+    mark = log.current_tag()
+    arrivals = read_arrivals(data.spark, data.source, "search_pages", mark)
+    if arrivals.mark != mark:
+        write = log.write if arrivals.are_additions else log.replace
+        write(pages.parse_pages(spread(arrivals.rows)), arrivals.mark)
+    return log.read()
+
+
 def _refreshed(start: DataFrame, data: Datasets, out: Output, permit_year: int) -> DataFrame:
-    parsed = checkpointed(data.deliveries)
+    parsed = _parsed_pages(data, out)
     out.quarantine("search_pages", pages.bad_pages(parsed))
     merged = registry.merge_sightings(start, pages.latest_sightings(pages.sightings(parsed)))
     hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(data.details), ~F.col("is_new"))

@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,17 +108,39 @@ def fingerprints(spark: SparkSession, source: Source, tables: Sequence[str]) ->
 
     Only names, sizes and modification times are looked at.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    file_digest = F.xxhash64("path", "length", "modificationTime").alias("digest")
-    listings = [
-        reader.load(locate(source, table).path).select(F.lit(table).alias("table"), file_digest)
-        for table in tables
-    ]
+    listings = [_listing(spark, source, name).withColumn("table", F.lit(name)) for name in tables]
     per_table = reduce(DataFrame.union, listings).groupBy("table").agg(F.bit_xor("digest"))
     digests = dict(per_table.collect())
     return {table: short_digest(locate(source, table), digests.get(table)) for table in tables}
 
 
+class Arrivals(NamedTuple):
+    """Rows of an input, whether they add to those read before, and a mark for the next read."""
+
+    rows: DataFrame
+    are_additions: bool
+    mark: str
+
+
+def read_arrivals(spark: SparkSession, source: Source, table: str, mark: str | None) -> Arrivals:
+    """The rows of the Parquet or JSON-lines files that came after the read that gave `mark`.
+
+    A mark is the time of the newest file and a digest of all files. If the files up to that time
+    are no longer the same, as when one was removed, rewritten or moved in with an old date, the
+    whole input is read. A file that lands during a read may be returned again by the next.
+    """
+    location, written = locate(source, table), F.col("written")
+    time = (mark or "").partition("-")[0]
+    since = int(time) if time.isdigit() else -1
+    digests = F.bit_xor("digest"), F.bit_xor(F.when(written <= since, F.col("digest")))
+    newest, of_all, of_older = _listing(spark, source, table).agg(F.max(written), *digests).first()
+    rows = read_input(spark, source, table)
+    are_additions = mark == f"{since}-{short_digest(location, of_older)}"
+    if are_additions:
+        rows = rows.where(F.unix_millis("_metadata.file_modification_time") > since)
+    return Arrivals(rows, are_additions, f"{newest or 0}-{short_digest(location, of_all)}")
+
+
 def content_digest(rows: DataFrame) -> str:
     """A short digest of all rows, whatever their order and whichever files they came from."""
     row_digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
@@ -140,6 +163,15 @@ def short_digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:12]
 
 
+def _listing(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """When each file of an input was `written`, and a `digest` of its name, size and time."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load(locate(source, table).path).select(
+        F.unix_millis("modificationTime").alias("written"),
+        F.xxhash64("path", "length", "modificationTime").alias("digest"),
+    )
+
+
 def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFrame:
     found = {column.name: column.dataType for column in rows.schema}
 

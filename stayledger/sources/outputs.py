@@ -186,6 +186,10 @@ class Log(Table):
             parts = self._add_part(parts[:-size], merged, _COMPACTED, level + 1)
         return self.read_versions(self._add_part(parts, rows, tag, 0)[-1][0])
 
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Start afresh from `rows`."""
+        self._add_part([], rows, tag, 0)
+
     def read(self) -> DataFrame:
         """The rows of all writes."""
         return self.read_versions(*[version for version, _ in self._parts()] or [self.current()])

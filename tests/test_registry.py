@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from stayledger.plans import refresh, registry
 from stayledger.sources import files
-from stayledger.sources.inputs import Location, locate
+from stayledger.sources.inputs import Location, locate, read_arrivals
 from stayledger.sources.outputs import Output
 from tests import building as b
 from tests.comparing import assert_matches_definition, rows
@@ -105,6 +106,29 @@ def test_refresh_restarts_from_the_last_complete_registry(spark, source, inputs,
     assert rows(first) == before
 
 
+def test_a_later_refresh_parses_only_new_files(spark, source, inputs, output):
+    refresh.registry_refresh(spark, source, output)
+    late = b.page(3, b.result("9", name="Outdated"), b.result("12"), run=-30)
+    b.write_tables(inputs, search_pages=[late, b.page(4, body="")])
+    again = refresh.registry_refresh(spark, source, output).distinct()
+    assert rows(again, "title") == [(None,), ("Home 11",), ("Home 12",), ("Home 9",)]
+    out = Output(spark, output)
+    assert rows(out.table("quarantine/search_pages").read(), "fetch_id") == [(2,), (4,)]
+    log = out.log("parsed_pages")
+    assert rows(log.read_versions(log.current()), "fetch_id") == [(3,), (4,)]
+
+
+def test_a_file_with_an_old_date_makes_all_pages_be_read_again(spark, source, inputs):
+    first = read_arrivals(spark, source, "search_pages", None)
+    unchanged = read_arrivals(spark, source, "search_pages", first.mark)
+    assert unchanged.mark == first.mark and unchanged.rows.rdd.getNumPartitions() == 0
+
+    b.write_tables(inputs, search_pages=[b.page(3)])
+    os.utime(max((inputs / "search_pages.parquet").iterdir()), (1, 1))
+    again = read_arrivals(spark, source, "search_pages", first.mark)
+    assert not again.are_additions and rows(again.rows, "fetch_id") == [(1,), (2,), (3,)]
+
+
 def test_an_edited_part_of_the_export_is_taken_up_for_good(spark, source, inputs, output):
     refresh.registry_refresh(spark, source, output)
     (export,) = Path(Output(spark, output).table("editable_registry").current().path).glob("*.csv")
