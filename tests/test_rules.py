@@ -6,9 +6,6 @@ from stayledger.plans import crawl, duplicates, hosts, maps, owners, permits, re
 from tests import building as b
 from tests.comparing import rows
 
-# A meter along a meridian, in degrees.
-METER = 1 / 111_194.93
-
 
 def edit(edit_id: int, listing_id: str, days: float = 0, **cells: object) -> dict:
     return dict(edit_id=edit_id, listing_id=listing_id, edited_at=b.instant(days=days), **cells)
@@ -94,7 +91,7 @@ def test_networks_chain_hosts_and_owners_but_not_nulls_or_namesakes(spark, input
 def test_a_border_listing_joins_the_first_hotspot_and_connects_nothing(spark, inputs):
     north = {"9": 0, "91": 0, "92": 0, "93": 140, "0": 289, "10": 438, "11": 578, "12": 578}
     north |= {"13": 578, "far": 729}
-    lines = [b.stored(name, lat=f"{meters * METER:.9f}", lon=0) for name, meters in north.items()]
+    lines = [b.stored(name, lat=f"{m * b.METER:.9f}", lon=0) for name, m in north.items()]
     source = b.write_tables(inputs, registry_rows=[*lines, b.stored("unlocated", lat=0)])
     assert rows(maps.rental_hotspots(spark, source)) == [
         *(("0", 3, "border", "10"), ("10", 5, "core", "10")),
@@ -106,7 +103,7 @@ def test_a_border_listing_joins_the_first_hotspot_and_connects_nothing(spark, in
 
 def test_relistings_need_four_words_four_fifths_in_common_and_400_meters(spark, inputs):
     def home(name: str, title: str, meters: int, **cells: object) -> dict:
-        return b.stored(name, title=title, lat=f"{meters * METER:.9f}", lon=0, **cells)
+        return b.stored(name, title=title, lat=f"{meters * b.METER:.9f}", lon=0, **cells)
 
     lines = [
         home("9", "Sunny loft near park", 0, **b.address("1", "Elm St")),
