@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: two NumPy routines on input of bounded size.
+"""NumPy routines for graphs and price indexes, which run inside tasks on input of bounded size.
 
 The module is sent along with each task, so executors don't need this package installed.
 """

@@ -100,6 +100,13 @@ def numbered_slices(slices: DataFrame, name: str, size: str | None = None) -> Da
     return _with_slice_totals(slices, F.lit(1)).select(*own, *added)
 
 
+def with_preceding_total(rows: DataFrame, order: Order, weight: Column, name: str) -> DataFrame:
+    """Add the sum of `weight` over all earlier rows, without giving the table to one task."""
+    slices = _with_slice_totals(sorted_slices(rows, [], order), weight)
+    within_slice = F.sum(weight).over(Window.partitionBy("_slice").orderBy("_place")) - weight
+    return slices.select(*rows.columns, (F.col("_before") + within_slice).alias(name))
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The count `n` and exact `median` of the non-null values of each group.
 

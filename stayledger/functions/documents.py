@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from stayledger.functions.barriers import once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A VARIANT value holds 128 MiB, and takes less than four times the room of its text.
+ALWAYS_FITTING_BYTES = 32 << 20
 _MARK = "end_of_wrapped_document"
 
 
@@ -50,6 +52,13 @@ def parse_object(text: Column | str, fields: str) -> Column:
     )
 
 
+def parse_large_object(text: str, fields: str, label: str) -> Column:
+    """As `parse_object`, but fail, naming the row by its `label`, if size may be all that is wrong."""
+    problem = F.concat(F.lit(f"The {text} of {label} "), label, F.lit(" is too large to read"))
+    is_large = F.octet_length(text) > ALWAYS_FITTING_BYTES
+    return F.coalesce(parse_object(text, fields), F.when(is_large, F.raise_error(problem)))
+
+
 def as_number(value: Column) -> Column:
     """A VARIANT number as a double; null for text and booleans, which a cast would convert."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
