@@ -9,6 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.session import checkpointed
+
+# Short keys: some tens of megabytes as a hash table.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -41,3 +46,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     Unlike a window, this never gathers a group in one task. `rows` is computed twice.
     """
     return skew_join(rows, rows.groupBy(*keys).agg(*totals), keys, "left")
+
+
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of costly work, drop the `rows` that match none of `keys`, if that takes no shuffle.
+
+    The keys are counted, and where they are too many to broadcast, all rows stay.
+    """
+    keys = checkpointed(keys)
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.jobs import Job, all_jobs
+from stayledger.plans.registry import registry_reconcile_copies
 from stayledger.session import build_session
 from stayledger.sources.inputs import Location, Source, locate
 from stayledger.sources.outputs import Output
@@ -29,26 +30,39 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="stayledger", description="Run one registry job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for job in [*all_jobs().values(), registry_reconcile_copies]:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data", help="folder that holds <table>.parquet for each input")
-        command.add_argument("--inputs", type=Path, help="JSON file that locates single inputs")
+        _add_inputs(command, job)
         command.add_argument("--output", help="folder for the results")
         for option in _options(job):
-            flag = "--" + option.name.replace("_", "-")
-            if option.annotation == "bool":
-                command.add_argument(flag, action="store_true")
-            else:
-                convert = OPTION_TYPES[option.annotation.removesuffix(" | None")]
-                command.add_argument(
-                    flag, type=convert, default=option.default, help="default: %(default)s"
-                )
+            _add_option(command, option)
     return parser
 
 
+def _add_inputs(command: argparse.ArgumentParser, job: Job) -> None:
+    if job is registry_reconcile_copies:
+        command.add_argument("--base", required=True, help="the CSV export that was copied")
+        command.add_argument("--copies", required=True, nargs="+", help="its edited copies")
+    else:
+        command.add_argument("--data", help="folder that holds <table>.parquet for each input")
+        command.add_argument("--inputs", type=Path, help="JSON file that locates single inputs")
+
+
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag = "--" + option.name.replace("_", "-")
+    if option.annotation == "bool":
+        command.add_argument(flag, action="store_true")
+    elif option.annotation == "Sequence[str]":
+        command.add_argument(flag, nargs="+", default=option.default)
+    else:
+        convert = OPTION_TYPES[option.annotation.removesuffix(" | None")]
+        shown = "default: %(default)s"
+        command.add_argument(flag, type=convert, default=option.default, help=shown)
+
+
 def _source(arguments: argparse.Namespace) -> Source:
     locations = {table: locate(arguments.data, table) for table in SCHEMAS if arguments.data}
     entries = json.loads(arguments.inputs.read_text("utf-8")) if arguments.inputs else {}
@@ -62,10 +76,9 @@ def _source(arguments: argparse.Namespace) -> Source:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run the chosen job. With an output folder, its rows are saved there as `results/<job>`."""
     job = arguments.job
-    options = {option.name: getattr(arguments, option.name) for option in _options(job)}
-    if "output" in inspect.signature(job).parameters:
-        options["output"] = arguments.output
-    result = job(spark, _source(arguments), **options)
+    _, *names = inspect.signature(job).parameters
+    given = vars(arguments) | ({"source": _source(arguments)} if "source" in names else {})
+    result = job(spark, **{name: given[name] for name in names})
     if arguments.output:
         return Output(spark, arguments.output).save(f"results/{job.__name__}", result)
     return result

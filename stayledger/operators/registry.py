@@ -29,22 +29,23 @@ INSERTED_COLUMNS = ("city", "lat", "lon", "room_type")
 EDITABLE_COLUMNS = ("street_number", "street_name", "lat", "lon", "comments")
 
 
-def _has_id() -> Column:
+def has_id() -> Column:
+    """Whether a stored row belongs to a listing."""
     return blank_to_null("listing_id").isNotNull()
 
 
 def rows_without_id(rows: DataFrame) -> DataFrame:
     """The stored rows that belong to no listing."""
-    return rows.where(~_has_id())
+    return rows.where(~has_id())
 
 
-def unreadable_cells(rows: DataFrame) -> DataFrame:
-    """One row per non-empty cell that doesn't fit its column's type."""
+def unreadable_cells(rows: DataFrame, found_by: str = "line_no") -> DataFrame:
+    """One row per non-empty cell that doesn't fit its column's type, with the column `found_by`."""
     rejected = [
         F.when(read(F.col(name)).isNull(), blank_to_null(name)).alias(name)
         for name, read in CELL_READERS.items()
     ]
-    place = ["line_no", "city", "listing_id"]
+    place = [found_by, "city", "listing_id"]
     by_cell = rows.select(*place, *rejected).unpivot(place, None, "column_name", "cell")
     return by_cell.where(F.col("cell").isNotNull())
 
@@ -61,7 +62,7 @@ def load_listings(rows: DataFrame) -> DataFrame:
     """One typed row per listing, taken whole from its last line, with its number of lines."""
     # Line numbers are unique, so cells can be picked one by one, and unused ones are never read.
     last_cells = [F.max_by(name, "line_no").alias(name) for name in LISTING_COLUMNS[1:]]
-    by_listing = rows.where(_has_id()).groupBy("listing_id")
+    by_listing = rows.where(has_id()).groupBy("listing_id")
     return typed_cells(by_listing.agg(*last_cells, F.count("*").alias("n_rows")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.barriers import computed_once
-from stayledger.functions.documents import STRICT_JSON, parse_object
+from stayledger.functions.documents import STRICT_JSON, parse_large_object
 from stayledger.functions.text import blank_to_null
 
 # Coordinates stay untyped at first, because their depth depends on the type beside them.
@@ -56,8 +56,9 @@ def parse_boundaries(boundaries: DataFrame) -> DataFrame:
     A valid shape is a Polygon or MultiPolygon whose polygons all have rings, each of them closed
     and of four positions or more. Only invalid shapes keep their `geojson`.
     """
+    geometry = parse_large_object("geojson", GEOMETRY_FIELDS, "boundary_id")
     return (
-        boundaries.withColumn("geometry", parse_object("geojson", GEOMETRY_FIELDS))
+        boundaries.withColumn("geometry", geometry)
         .withColumn("parts", parts(F.col("geometry"), "Polygon"))
         .select("*", computed_once(polygons=_sound_parts(_at_least(1, _is_ring))))
         .withColumn("is_valid", F.col("polygons").isNotNull())
@@ -79,19 +80,21 @@ def invalid_boundaries(parsed: DataFrame) -> DataFrame:
 def parse_street_layers(layers: DataFrame) -> DataFrame:
     """One row per feature of each layer, and one for each layer that cannot be read.
 
-    `problem` is `unreadable_layer`, `not_a_line` or null. Rows with a problem have the offending
-    text in `geojson`; the others have their `geometry_type` and their coordinates as `lines`.
+    A row of `layers` is a whole layer or, if it has a `first_feature`, the part of one that begins
+    there. `problem` is `unreadable_layer`, `unreadable_feature`, `not_a_line` or null. Rows with a
+    problem have the offending text in `geojson`; the others have their `geometry_type` and their
+    coordinates as `lines`.
     """
-    collection, feature = F.col("collection"), F.col("feature")
+    collection, feature, first = F.col("collection"), F.col("feature"), F.col("first_feature")
     features = F.when(collection["type"] == "FeatureCollection", collection["features"])
-    problem = F.when(~F.col("is_readable"), "unreadable_layer").when(
-        F.col("lines").isNull(), "not_a_line"
-    )
+    unreadable = F.when(first.isNull(), "unreadable_layer").otherwise("unreadable_feature")
+    problem = F.when(~F.col("is_readable"), unreadable).when(F.col("lines").isNull(), "not_a_line")
     return (
-        layers.withColumn("collection", parse_object("geojson", LAYER_FIELDS))
+        layers.withColumn("collection", parse_large_object("geojson", LAYER_FIELDS, "layer_id"))
         .select(
             "layer_id",
             "city",
+            first,
             features.alias("features"),
             features.isNotNull().alias("is_readable"),
             F.when(features.isNull(), F.col("geojson")).alias("geojson"),
@@ -102,7 +105,7 @@ def parse_street_layers(layers: DataFrame) -> DataFrame:
         .select("*", computed_once(lines=_sound_parts(_at_least(2, _is_position))))
         .select(
             "layer_id",
-            "feature_idx",
+            F.coalesce(first + F.col("feature_idx"), first, "feature_idx").alias("feature_idx"),
             "city",
             blank_to_null(feature["properties"]["name"]).alias("street_name"),
             feature["geometry"]["type"].alias("geometry_type"),

@@ -83,10 +83,17 @@ class Datasets:
         """The recorded deeds with their dates read."""
         return sales.typed_sales(self.raw("parcel_sales"))
 
+    @cached_property
+    def street_features(self) -> DataFrame:
+        """All features of the street layers, each with its problem if it has one."""
+        whole_layers = {"first_feature": F.lit(None).cast("int")}
+        layers = read_input(self.spark, self.source, "street_layers", whole_layers)
+        return shapes.parse_street_layers(layers)
+
     @cached_property
     def streets(self) -> DataFrame:
         """The usable street features."""
-        return shapes.streets(shapes.parse_street_layers(self.raw("street_layers")))
+        return shapes.streets(self.street_features)
 
     def with_status(self, listings: DataFrame, permit_year: int) -> DataFrame:
         """`listings` checked against one year's permit lists."""

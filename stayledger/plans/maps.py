@@ -31,7 +31,7 @@ def street_layer_load(spark: SparkSession, source: Source, output: str | None =
     features to `quarantine/street_layers`.
     """
     out = Output(spark, output)
-    parsed = checkpointed(shapes.parse_street_layers(Datasets(spark, source).raw("street_layers")))
+    parsed = checkpointed(Datasets(spark, source).street_features)
     out.quarantine("street_layers", shapes.skipped_streets(parsed))
     measures = {
         "n_lines": F.size("lines"),

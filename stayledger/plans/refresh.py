@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.algorithms.joins import thinned
 from stayledger.operators import hosts, markers, pages, registry
 from stayledger.operators.enrichment import enrich
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
+from stayledger.operators.reconciliation import cell_texts, crawl_changes, reconcile
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
+from stayledger.plans.registry import report_unusable
 from stayledger.session import checkpointed, spread
+from stayledger.sources.copies import copy_digests, read_copies, read_curated
 from stayledger.sources.csv_files import write_csv
-from stayledger.sources.inputs import (
-    Source,
-    content_digest,
-    fingerprints,
-    is_given,
-    read_arrivals,
-    short_digest,
-)
-from stayledger.sources.outputs import Output, Table
-from stayledger.sources.schemas import SCHEMAS
+from stayledger.sources.inputs import Source, fingerprints, is_given, read_arrivals, short_digest
+from stayledger.sources.outputs import Output
+from stayledger.sources.saved_registry import SavedRegistry
+from stayledger.sources.schemas import SCHEMAS, STAMP_HEADER
 
 FEEDS = ("search_pages", "detail_pages", "permits", "parcels")
 
@@ -33,59 +34,99 @@ def registry_refresh(
     output: str | None = None,
     *,
     permit_year: int = DEFAULT_PERMIT_YEAR,
+    copies: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the search results into the registry, then add hosts, approval, owners and counts.
 
     A listing appears once per matching permit row and parcel. New listings get their host at the
     next refresh. Writes the next version of `registry`, `quarantine/search_pages`,
     `quarantine/registry_rows`, and two exports in the order of the ids as text: `registry_csv`
-    under the 16 registry headers, and `editable_registry`, which also has each row's city.
+    under the 16 registry headers, and `editable_registry`, which adds each row's city and revision.
+
+    The first refresh starts from the input `registry_rows`, or from nothing, and later ones from
+    the last completely saved registry. Hand-edited CSV files are given as `copies`, or one at a
+    time as `registry_rows`. Only the cells that a file changed against the revision it came from
+    are applied, so no file undoes another's work. Where edits of a cell disagree, the saved value
+    stays and the others go to the log `registry_conflicts`. The log `registry_history` gets every
+    change, by hand or by the crawl, with its old value.
 
-    The refresh starts from the last completely saved registry, or from nothing. If the content of
-    the input `registry_rows` is new to this output folder, as after editing by hand, its listings
-    are laid over that first. Content that was taken up before is never applied again, so an older
-    file cannot undo later edits. Steps already finished for the same feeds are not repeated,
-    and the log `parsed_pages` lets a later refresh parse only the search pages of new files.
+    Steps already finished for the same files and feeds are not repeated, and the log
+    `parsed_pages` lets a later refresh parse only the search pages of new files.
     """
-    data, out = Datasets(spark, source), Output(spark, output)
-    saved = out.table("registry")
-    taken_up = saved.notes().get("curations", [])
-    given = [content_digest(data.raw("registry_rows"))] if is_given(source, "registry_rows") else []
-    new = [digest for digest in given if digest not in taken_up]
+    data, saved = Datasets(spark, source), SavedRegistry(Output(spark, output))
+    curated, edited, digests = None, None, []
+    if is_given(source, "registry_rows"):
+        curated, digests = _not_taken_up(read_curated(spark, source), saved, numbered=True)
+    if copies:
+        edited, more = _not_taken_up(checkpointed(read_copies(spark, copies)), saved)
+        digests += more
     tag = short_digest(fingerprints(spark, source, FEEDS), permit_year)
-    if new or saved.current_tag() != tag:
-        start = _starting_listings(data, out, has_new_curation=bool(new))
-        saved.write(_refreshed(start, data, out, permit_year), tag, curations=taken_up + new)
-    _export(saved, out, permit_year)
-    return saved.read()
+    if digests or saved.table.current_tag() != tag:
+        start, changes, conflicts = _with_hand_edits(saved, curated, edited)
+        crawled = _with_crawl(start, data, saved.out)
+        listings = crawled.select(*LISTING_COLUMNS)
+        rows = enrich(listings, data.raw("permits"), data.raw("parcels"), permit_year)
+        saved.commit(rows, tag, [*changes, crawl_changes(crawled, "before")], conflicts, digests)
+    _export(saved, permit_year)
+    return saved.table.read()
+
+
+def _not_taken_up(
+    lines: DataFrame, saved: SavedRegistry, numbered: bool = False
+) -> tuple[DataFrame | None, list[str]]:
+    """The lines, if any, and the digests of those copies whose content is new to the registry."""
+    digests = copy_digests(lines, numbered=numbered)
+    new = {copy: digest for copy, digest in digests.items() if not saved.has_taken_up(digest)}
+    return lines.where(F.col("copy").isin(*new)) if new else None, list(new.values())
+
+
+def _with_hand_edits(
+    saved: SavedRegistry, curated: DataFrame | None, edited: DataFrame | None
+) -> tuple[DataFrame, list[DataFrame], list[DataFrame]]:
+    """The listings that the crawl is merged into, and any changes and conflicts on the way."""
+    given = [lines for lines in (curated, edited) if lines is not None]
+    no_rows = saved.out.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
+    if given:
+        report_unusable(reduce(DataFrame.unionByName, given), saved.out)
+    if saved.table.exists():
+        start = saved.table.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
+    else:
+        first_load = no_rows if curated is None else given.pop(0)
+        start = registry.load_listings(first_load).select(*LISTING_COLUMNS)
+    if not given:
+        return start, [], []
+    lines = reduce(DataFrame.unionByName, given)
+    dated = lines.withColumn("base_revision", saved.revision_of(F.col("stamp")))
+    merged = reconcile(start, dated, saved.history())
+    listings = checkpointed(merged.listings.select(*LISTING_COLUMNS))
+    return listings, [merged.changes], [merged.conflicts]
+
+
+def _with_crawl(start: DataFrame, data: Datasets, out: Output) -> DataFrame:
+    """The listings with their latest sightings and hosts, and their cells as they were `before`."""
+    parsed = _parsed_pages(data, out)
+    out.quarantine("search_pages", pages.bad_pages(parsed))
+    fresh = pages.latest_sightings(pages.sightings(parsed))
+    merged = registry.merge_sightings(start.withColumn("before", cell_texts()), fresh)
+    without_host = start.where(F.isnull("host_id") | F.isnull("host_name")).select("listing_id")
+    lookups = hosts.parse_details(thinned(data.raw("detail_pages"), without_host))
+    hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(lookups), ~F.col("is_new"))
+    return checkpointed(hosted.select(*LISTING_COLUMNS, "before"))
 
 
-def _export(saved: Table, out: Output, permit_year: int) -> None:
+def _export(saved: SavedRegistry, permit_year: int) -> None:
     """Bring both exports up to the saved registry, with one sort."""
-    version = f"of{saved.current().number}"
-    editable, plain = out.table("editable_registry"), out.table("registry_csv")
+    version = f"of{saved.table.current().number}"
+    editable, plain = saved.out.table("editable_registry"), saved.out.table("registry_csv")
     if editable.current_tag() == plain.current_tag() == version:
         return
-    in_order = saved.read().orderBy("listing_id", "owner_name")
+    in_order = saved.table.read().orderBy("listing_id", "owner_name")
     cells = checkpointed(registry.as_csv_cells(in_order, permit_year))
-    editable.publish(lambda path: write_csv(cells, path), version)
+    stamped = cells.withColumn(STAMP_HEADER, F.lit(saved.stamp))
+    editable.publish(lambda path: write_csv(stamped, path), version)
     plain.publish(lambda path: write_csv(cells.drop("city"), path), version)
 
 
-def _starting_listings(data: Datasets, out: Output, has_new_curation: bool) -> DataFrame:
-    if has_new_curation:
-        rows = data.raw("registry_rows")
-        out.quarantine("registry_rows", registry.rows_without_id(rows))
-    else:
-        rows = data.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
-    curated = registry.load_listings(rows).select(*LISTING_COLUMNS)
-    saved = out.table("registry")
-    if not saved.exists():
-        return curated
-    earlier = saved.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
-    return curated.unionByName(earlier.join(curated, "listing_id", "left_anti"))
-
-
 def _parsed_pages(data: Datasets, out: Output) -> DataFrame:
     """All deliveries of search pages, parsing only those that the output folder lacks."""
     log = out.log("parsed_pages")
@@ -97,21 +138,13 @@ def _parsed_pages(data: Datasets, out: Output) -> DataFrame:
     return log.read()
 
 
-def _refreshed(start: DataFrame, data: Datasets, out: Output, permit_year: int) -> DataFrame:
-    parsed = _parsed_pages(data, out)
-    out.quarantine("search_pages", pages.bad_pages(parsed))
-    merged = registry.merge_sightings(start, pages.latest_sightings(pages.sightings(parsed)))
-    hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(data.details), ~F.col("is_new"))
-    listings = checkpointed(hosted.select(*LISTING_COLUMNS))
-    return enrich(listings, data.raw("permits"), data.raw("parcels"), permit_year)
-
-
 def refresh_map_markers(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     *,
     permit_year: int = DEFAULT_PERMIT_YEAR,
+    copies: Sequence[str] = (),
     map_link: str = markers.MAP_LINK,
     listing_link: str = markers.LISTING_LINK,
 ) -> DataFrame:
@@ -122,7 +155,7 @@ def refresh_map_markers(
     `registry_refresh`; a refresh that has already finished is not repeated.
     """
     out = Output(spark, output)
-    saved = registry_refresh(spark, source, out.folder, permit_year=permit_year)
+    saved = registry_refresh(spark, source, out.folder, permit_year=permit_year, copies=copies)
     return out.save("markers", markers.markers(saved, map_link, listing_link))
 
 

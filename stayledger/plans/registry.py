@@ -1,18 +1,22 @@
-"""Single steps in the upkeep of the registry: load, merge, edit and export."""
+"""Single steps in the upkeep of the registry: load, merge, edit, export and reconcile."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join, with_group_totals
-from stayledger.algorithms.ranking import numbered
+from stayledger.algorithms.ranking import last_per_key, numbered
 from stayledger.functions.text import blanks_to_nulls, single_line
 from stayledger.operators import pages, registry
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
+from stayledger.operators.reconciliation import reconcile
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
+from stayledger.sources.copies import read_copies
 from stayledger.sources.csv_files import read_csv, write_csv
 from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
@@ -126,6 +130,49 @@ def registry_csv_round_trip(
     return numbered(read_back.select(*LISTING_COLUMNS), ["city"], ["listing_id"], "row_no")
 
 
+def registry_reconcile_copies(
+    spark: SparkSession, base: str, copies: Sequence[str], output: str | None = None
+) -> DataFrame:
+    """Merge hand-edited copies of one export against it, so that none erases another's work.
+
+    `base` is the CSV export, and `copies` are files, folders or globs with all or part of it. Each
+    cell is decided alone. If all copies that changed it agree, it takes that value, even a blank.
+    Otherwise it conflicts and keeps the base's value. The order of the copies, repeated copies and
+    untouched ones make no difference. A copy that bears another export's revision is refused.
+
+    Writes the next versions of `reconciled_registry`, with all columns, and of `conflicting_cells`,
+    with each copy's value. Lines without an id go to `quarantine/registry_rows`, and mistyped
+    numbers and dates, which change nothing, to `unreadable_cells`.
+    """
+    out = Output(spark, output)
+    exported = read_copies(spark, [base]).where(registry.has_id())
+    last_lines = last_per_key(exported, ["listing_id"], ["copy", "line_no"])
+    listings = checkpointed(registry.typed_cells(last_lines).select(*LISTING_COLUMNS, "stamp"))
+    lines = checkpointed(read_copies(spark, copies))
+    _refuse_other_exports(listings, lines)
+    report_unusable(lines, out)
+
+    dated = lines.withColumn("base_revision", F.when(F.col("stamp").isNotNull(), 0))
+    merged = reconcile(listings.drop("stamp"), dated)
+    out.save("conflicting_cells", merged.conflicts.drop("kept_value"))
+    return out.save("reconciled_registry", merged.listings).select(
+        "listing_id", "city", *registry.EDITABLE_COLUMNS, "n_changed", "n_conflicts"
+    )
+
+
+def _refuse_other_exports(base: DataFrame, lines: DataFrame) -> None:
+    """Against the wrong base, every cell that is merely out of date would pass for an edit."""
+    stamp = base.agg(F.max("stamp")).first()[0]
+    if stamp and (stray := lines.where(F.trim("stamp") != stamp).first()):
+        raise ValueError(f"{stray['copy']} was made from revision {stray['stamp']}, not {stamp}")
+
+
+def report_unusable(lines: DataFrame, out: Output) -> None:
+    """Save the lines of copies that have no id, and the cells that do not fit their type."""
+    out.quarantine("registry_rows", registry.rows_without_id(lines).drop("stamp", "absent"))
+    out.save("unreadable_cells", registry.unreadable_cells(lines, "copy"))
+
+
 def listing_title_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     """Put every listing title on one line, for exports and labels."""
     clean_title = single_line("title")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -30,7 +30,7 @@ UNFINISHED_LINE = rf'^(?:(?:{QUOTED}"|(?!"))[^,]*+,)*+{QUOTED}\z'
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     headers: Mapping[str, str],
     optional: Collection[str] = (),
 ) -> DataFrame:
@@ -38,37 +38,45 @@ def read_csv(
 
     Spark assumes that all files of a scan share one layout, so files are grouped by their header
     line and each may order its columns freely or have extra ones. A missing header raises
-    ValueError unless its column is `optional`. A file is split among tasks unless one of its cells
-    holds a line break, for then only a reader that starts at the top can tell where records end.
+    ValueError unless its column is `optional`; then it is null and listed in the column `absent`.
+    A file is split among tasks unless one of its cells holds a line break, for then only a reader
+    that starts at the top can tell where records end.
     """
     layouts = defaultdict(list)
-    for file, line, has_breaks in sorted(_skim(spark, path).collect()):
+    skimmed = _skim(spark, [paths] if isinstance(paths, str) else list(map(str, paths)))
+    for file, line, has_breaks in sorted(skimmed.collect()):
         layouts[tuple(next(csv.reader([line]))), has_breaks].append(unquote(file))
 
-    def scan(layout: tuple[str, ...], multiline: bool, paths: list[str]) -> DataFrame:
+    def scan(layout: tuple[str, ...], multiline: bool, group: list[str]) -> DataFrame:
         def cell(name: str, header: str) -> Column:
             if header in layout:
                 return F.col(f"cell_{layout.index(header)}").alias(name)
             if name in optional:
                 return F.lit(None).cast("string").alias(name)
-            raise ValueError(f"{paths[0]} lacks the header {header!r}")
+            raise ValueError(f"{group[0]} lacks the header {header!r}")
 
         schema = ", ".join(f"cell_{index} string" for index in range(len(layout)))
         cells = [cell(name, header) for name, header in headers.items()]
-        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in paths]
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in group]
         rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=multiline).csv(literal)
-        return rows.select(*cells, F.col("_metadata.file_path").alias("source_file"))
-
-    scans = [scan(*layout, paths) for layout, paths in layouts.items()]
+        absent = F.array(*(F.lit(name) for name, header in headers.items() if header not in layout))
+        return rows.select(
+            *cells,
+            F.col("_metadata.file_path").alias("source_file"),
+            absent.cast("array<string>").alias("absent"),
+        )
+
+    scans = [scan(*layout, group) for layout, group in layouts.items()]
     return reduce(DataFrame.unionByName, scans or [scan(tuple(headers.values()), False, [])])
 
 
-def _skim(spark: SparkSession, path: str) -> DataFrame:
+def _skim(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Scan the files in parallel for their first line, and for line breaks inside cells."""
-    if not files.has_match(spark, path):
-        raise FileNotFoundError(f"Path does not exist: {path}")
+    for path in paths:
+        if not files.has_match(spark, path):
+            raise FileNotFoundError(f"Path does not exist: {path}")
     line = F.col("value")
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(paths, recursiveFileLookup=True).select(
         line,
         "_metadata.file_path",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),

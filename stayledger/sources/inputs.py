@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stayledger.algorithms.ranking import numbered
-from stayledger.functions.documents import parse_any
 from stayledger.session import prepare_session
-from stayledger.sources import files
+from stayledger.sources import files, geojson
 from stayledger.sources.csv_files import read_csv
-from stayledger.sources.schemas import CSV_HEADERS, SCHEMAS
+from stayledger.sources.schemas import CSV_HEADERS, SCHEMAS, STAMP_HEADER
 
 FORMAT_BY_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "geojson": "geojson"}
+GEOJSON_READERS = {
+    "boundaries": geojson.read_boundaries,
+    "street_layers": geojson.read_street_layers,
+}
 # Registry files from before these columns existed can still be read.
 OPTIONAL_REGISTRY_COLUMNS = ("last_seen", "review_count", "host_id", "host_name", "comments")
 # A permit list lies in a folder called `2023` or `permit_year=2023`.
@@ -70,8 +73,13 @@ def is_given(source: Source, table: str) -> bool:
     return not isinstance(source, Mapping) or source.get(table) is not None
 
 
-def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """One input table with the columns in `SCHEMAS`. A wrong path fails at once."""
+def read_input(
+    spark: SparkSession, source: Source, table: str, extras: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One input table with the columns in `SCHEMAS`. A wrong path fails at once.
+
+    `extras` names further columns that only some formats have, each with its value for the others.
+    """
     prepare_session(spark)
     location = locate(source, table)
     schema = StructType.fromDDL(SCHEMAS[table])
@@ -82,7 +90,11 @@ def read_input(spark: SparkSession, source: Source, table: str) -> DataFrame:
     else:
         reader = spark.read.format(location.file_format).schema(schema)
         rows = reader.options(mode="FAILFAST", timeZone="UTC").load(location.path)
-    return _conform(rows, location, schema)
+    further = (
+        F.col(name) if name in rows.columns else default.alias(name)
+        for name, default in (extras or {}).items()
+    )
+    return _conform(rows, location, schema, *further)
 
 
 def stream_input(
@@ -141,12 +153,6 @@ def read_arrivals(spark: SparkSession, source: Source, table: str, mark: str | N
     return Arrivals(rows, are_additions, f"{newest or 0}-{short_digest(location, of_all)}")
 
 
-def content_digest(rows: DataFrame) -> str:
-    """A short digest of all rows, whatever their order and whichever files they came from."""
-    row_digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
-    return short_digest(*rows.agg(F.count("*"), F.sum(row_digest)).first())
-
-
 def permit_years(source: Source, permits: DataFrame) -> set[int]:
     """The years that the input `permits` has a list for, also if that list is only a header."""
     location = locate(source, "permits")
@@ -172,7 +178,7 @@ def _listing(spark: SparkSession, source: Source, table: str) -> DataFrame:
     )
 
 
-def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFrame:
+def _conform(rows: DataFrame, location: Location, schema: StructType, *more: Column) -> DataFrame:
     found = {column.name: column.dataType for column in rows.schema}
 
     def typed(column: StructField) -> Column:
@@ -186,7 +192,7 @@ def _conform(rows: DataFrame, location: Location, schema: StructType) -> DataFra
         failure = F.raise_error(F.concat(F.lit(f"{column.name} is not a whole number: "), cell))
         return F.when(cell != "", F.coalesce(cell.try_cast(column.dataType), failure))
 
-    return rows.select(*(typed(column).alias(column.name) for column in schema))
+    return rows.select(*(typed(column).alias(column.name) for column in schema), *more)
 
 
 def _read_export(
@@ -201,8 +207,9 @@ def _read_export(
         for name, header in CSV_HEADERS[table].items()
         if name in schema.names and name not in location.constants and name != row_number
     }
-    optional = OPTIONAL_REGISTRY_COLUMNS if is_registry else ()
-    rows = read_csv(spark, location.path, headers, optional)
+    stamp = {"stamp": STAMP_HEADER} if is_registry else {}
+    optional = [*OPTIONAL_REGISTRY_COLUMNS, *stamp] if is_registry else []
+    rows = read_csv(spark, location.path, headers | stamp, optional)
     if "city" in headers:
         rows = rows.fillna({"city": ""})
     if table == "permits":
@@ -218,36 +225,6 @@ def _read_export(
 
 
 def _read_geojson(spark: SparkSession, location: Location, table: str) -> DataFrame:
-    texts = spark.read.text(location.path, wholetext=True).select(
-        F.col("value").alias("geojson"), "_metadata.file_path", "_metadata.file_name"
-    )
-    if table == "street_layers":
-        return numbered(texts, [], ["file_path"], "layer_id")
-    if table != "boundaries":
+    if table not in GEOJSON_READERS:
         raise ValueError(f"{table} cannot be read from GeoJSON")
-
-    # A boundary file is a bare geometry, one feature or a collection of features.
-    document, feature = F.col("document"), F.col("feature")
-    features = F.coalesce(
-        F.try_variant_get(document, "$.features", "array<variant>"), F.array(document)
-    )
-    geometry = F.coalesce(F.try_variant_get(feature, "$.geometry", "variant"), feature)
-    name = F.try_variant_get(feature, "$.properties.name", "string")
-    file_stem = F.regexp_replace("file_name", r"\.[^.]*$", "")
-    shapes = (
-        texts.withColumn("document", parse_any("geojson"))
-        .select(
-            "file_path",
-            "file_name",
-            F.when(document.isNull(), F.col("geojson")).alias("unreadable_text"),
-            F.posexplode(features).alias("place", "feature"),
-        )
-        .select(
-            "file_path",
-            "place",
-            F.lit("neighborhood").alias("layer"),
-            F.coalesce(name, file_stem).alias("boundary_name"),
-            F.coalesce(F.to_json(geometry), "unreadable_text").alias("geojson"),
-        )
-    )
-    return numbered(shapes, [], ["file_path", "place"], "boundary_id")
+    return GEOJSON_READERS[table](spark, location.path)

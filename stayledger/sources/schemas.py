@@ -55,6 +55,8 @@ REGISTRY_HEADERS = {
     "count_by_owner_name": "count by owner name",
     "comments": "comments",
 }
+# The further header under which an export for editing says which revision each line comes from.
+STAMP_HEADER = "revision"
 
 # Column names and CSV headers of the tables that cities and assessors publish.
 CSV_HEADERS = {

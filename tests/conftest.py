@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stayledger.session import build_session
+from stayledger.sources import files
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -68,3 +69,20 @@ def inputs(tmp_path: Path) -> Path:
 def output(tmp_path: Path) -> str:
     """An empty folder for a job's results."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_at(monkeypatch) -> Callable[[str], None]:
+    """Make the next write whose path holds the given text stop just before it is complete."""
+    write_marker = files.write_marker
+
+    def arm(text: str) -> None:
+        def stop_once(spark, path, line):
+            if text in path:
+                monkeypatch.undo()
+                raise InterruptedError
+            write_marker(spark, path, line)
+
+        monkeypatch.setattr(files, "write_marker", stop_once)
+
+    return arm

@@ -11,9 +11,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stayledger.plans import refresh, registry
-from stayledger.sources import files
 from stayledger.sources.inputs import Location, locate, read_arrivals
 from stayledger.sources.outputs import Output
+from stayledger.sources.saved_registry import SavedRegistry
 from tests import building as b
 from tests.comparing import assert_matches_definition, rows
 
@@ -42,23 +42,6 @@ def source(inputs) -> str:
     )
 
 
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Make the next write whose path holds the given text stop just before it is complete."""
-    write_marker = files.write_marker
-
-    def arm(text: str) -> None:
-        def stop_once(spark, path, line):
-            if text in path:
-                monkeypatch.undo()
-                raise InterruptedError
-            write_marker(spark, path, line)
-
-        monkeypatch.setattr(files, "write_marker", stop_once)
-
-    return arm
-
-
 def feeds(source: str) -> dict[str, Location]:
     return {table: locate(source, table) for table in refresh.FEEDS}
 
@@ -67,7 +50,8 @@ def test_refresh_keeps_curated_cells_and_writes_all_its_outputs(spark, source, o
     out = Output(spark, output)
     refresh.registry_refresh(spark, source, output)
     header, lines = b.read_csv_folder(out.table("editable_registry").current().path)
-    assert header == HEADERS
+    assert header == [*HEADERS, "revision"]
+    assert {line.pop() for line in lines} == {SavedRegistry(out).stamp}
     without_city = HEADERS[:16], [line[:16] for line in lines]
     assert b.read_csv_folder(out.table("registry_csv").current().path) == without_city
     assert [",".join(line) for line in lines] == [
