@@ -86,7 +86,7 @@ def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     routine: Callable[..., pa.Table],
-    schema: str,
+    schema: StructType | str,
     **options: object,
 ) -> DataFrame:
     """Pass each group, which must be of bounded size, to `routine` as a table, with `options`."""
@@ -115,11 +115,21 @@ def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
+    """The texts between 64-bit `offsets` into `data`, without a copy: `string_bytes` in reverse."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts if they lie end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers between each offset and the next; 0 where there are none."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers of the given ranges, one range after the other."""
     offsets = offsets_of(lengths)

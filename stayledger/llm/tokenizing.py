@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from stayledger.llm.tasks import Batches, offsets_of, slices, string_bytes
+from stayledger.llm.tasks import Batches, cut_bytes, offsets_of, slices, string_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_BYTES_PER_STEP = 6 << 20
@@ -52,6 +52,42 @@ def _encoder(vocabulary: str) -> Encoder:
     return Encoder(Tokenizer.from_str(vocabulary))
 
 
+class WordCache:
+    """Remembers the value that `compute` gives each word, for up to `max_bytes` of words."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int) -> None:
+        self.compute, self.max_bytes = compute, max_bytes
+        self.words = pa.array([], pa.large_string())
+        self.values = compute(self.words)
+        self.uses = np.zeros(0, np.int64)
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The value of each word."""
+        n_known = len(self.words)
+        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
+        self.words, codes = coded.dictionary, coded.indices[n_known:]
+        new_values = [
+            self.compute(self.words[start : start + WORDS_PER_CALL])
+            for start in range(n_known, len(self.words), WORDS_PER_CALL)
+        ]
+        self.values = pa.concat_arrays([self.values, *new_values])
+        uses = np.bincount(codes.to_numpy(), minlength=len(self.words))
+        uses[:n_known] += self.uses
+        self.uses = uses
+        values = self.values.take(codes)
+        self._forget_rare_words()
+        return values
+
+    def _forget_rare_words(self) -> None:
+        sizes = pc.binary_length(self.words).to_numpy()
+        if sizes.sum() <= self.max_bytes:
+            return
+        most_used_first = np.argsort(sizes / self.uses)
+        kept = most_used_first[np.cumsum(sizes[most_used_first]) <= self.max_bytes // 2]
+        self.words, self.values = self.words.take(kept), self.values.take(kept)
+        self.uses = self.uses[kept]
+
+
 class Encoder:
     """Gives the same ids as the tokenizer, several times faster for plain byte-level BPE.
 
@@ -68,9 +104,7 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.words = pa.array([], pa.large_string())
-        self.word_tokens = pa.array([], pa.large_list(pa.uint32()))
-        self.word_uses = np.zeros(0, np.int64)
+        self.cache = WordCache(self.encode_words, MAX_REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of non-null texts, end to end, and the offsets between the texts."""
@@ -79,39 +113,12 @@ class Encoder:
             return np.concatenate(ids), offsets_of([len(tokens) for tokens in ids])
         data, text_offsets = string_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        )
-        tokens = self._look_up(words)
+        tokens = self.cache.look_up(cut_bytes(data, cuts))
         offsets = tokens.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
         return tokens.values.to_numpy(), offsets
 
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        n_known = len(self.words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self.words, words]))
-        self.words, codes = coded.dictionary, coded.indices[n_known:]
-        new_tokens = [
-            self._encode_words(self.words[start : start + WORDS_PER_CALL])
-            for start in range(n_known, len(self.words), WORDS_PER_CALL)
-        ]
-        self.word_tokens = pa.concat_arrays([self.word_tokens, *new_tokens])
-        uses = np.bincount(codes.to_numpy(), minlength=len(self.words))
-        uses[:n_known] += self.word_uses
-        self.word_uses = uses
-        tokens = self.word_tokens.take(codes)
-        self._forget_rare_words()
-        return tokens
-
-    def _forget_rare_words(self) -> None:
-        sizes = pc.binary_length(self.words).to_numpy()
-        if sizes.sum() <= MAX_REMEMBERED_BYTES:
-            return
-        most_used_first = np.argsort(sizes / self.word_uses)
-        kept = most_used_first[np.cumsum(sizes[most_used_first]) <= MAX_REMEMBERED_BYTES // 2]
-        self.words, self.word_tokens = self.words.take(kept), self.word_tokens.take(kept)
-        self.word_uses = self.word_uses[kept]
-
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+    def encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """The tokens of each word by itself, straight from a tokenizer that `works_by_word`."""
         ids = self._ids(words.to_pylist())
         offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), string_bytes(words)[1])
         return pa.LargeListArray.from_arrays(offsets, ids)

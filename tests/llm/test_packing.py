@@ -39,7 +39,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name, monkeypatch):
         tokens, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(tokens, offsets[1:-1])] == expected
-        assert len("".join(encoder.words.to_pylist())) <= 200
+        assert len("".join(encoder.cache.words.to_pylist())) <= 200
 
     compare()
 
