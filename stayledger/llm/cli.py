@@ -14,12 +14,15 @@ from stayledger.sources.outputs import Output
 
 JOBS = (
     queries.language_predictions,
+    queries.quality_verdicts,
     queries.exact_copies,
     queries.near_copy_components,
     queries.benchmark_leaks,
     queries.toxicity_scores,
     queries.license_findings,
     queries.chat_perspectives,
+    queries.infilling_examples,
+    queries.tokenizer_alignment,
     queries.packed_pieces,
     queries.token_file_round_trip,
     queries.archive_round_trip,

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm import warc
+from stayledger.llm.alignment import align_tokenizers
 from stayledger.llm.chat import rotate_perspectives
 from stayledger.llm.decontamination import benchmark_overlap
 from stayledger.llm.exact_dedup import Equality, exact_duplicates, longest_first, without_whitespace
 from stayledger.llm.frames import new_folder, read_table
+from stayledger.llm.infilling import fill_in_middle, restored
 from stayledger.llm.jaccard import Settings, jaccard_components
 from stayledger.llm.language import fit_languages, identify_languages
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.packing import pack_sequences, sequence_pieces
+from stayledger.llm.quality import judge_quality
 from stayledger.llm.token_files import read_token_files, write_token_files
 from stayledger.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -121,3 +124,28 @@ def token_file_round_trip(spark: SparkSession, folder: str, output: str | None =
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licenses whose standard wordings each document contains."""
     return scan_licenses(_documents(spark, folder))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Line up two tokenizations of every document, and weigh its links by their corpus counts."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_tokenizers(_documents(spark, folder), keep=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange 90% of the documents for filling in the middle, and rebuild them from that."""
+    examples = fill_in_middle(_documents(spark, folder), seed=1, fim_percent=90, spm_percent=20)
+    return examples.select(
+        *examples.drop("output").columns,
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold every document to thresholds that are learned for its language and source."""
+    return judge_quality(_documents(spark, folder)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", F.array_join("failed_signals", ",").alias("failed_signals")),
+    )
