@@ -6,7 +6,6 @@ few windows open at each fill level, so that for most lengths some window has ju
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
@@ -66,31 +65,37 @@ class SumOfSquaresPacker:
         if level:
             window = self._take(level)
         window.append(piece)
-        level += len(piece.tokens)
+        yield from self._put(window, level + len(piece.tokens))
+
+    def evict(self, n_kept: int) -> Iterator[list[Piece]]:
+        """Fill the fullest windows with pieces cut from the emptiest, until `n_kept` stay open."""
+        while self.n_open > max(n_kept, 1):
+            low, high = np.flatnonzero(self.counts)[[0, -1]].tolist()
+            window, spare = self._take(high), self._take(low)
+            missing = n_moved = min(self.capacity - high, low)
+            while missing:
+                head, rest = spare.pop().cut(missing)
+                window.append(head)
+                missing -= len(head.tokens)
+                if len(rest.tokens):
+                    spare.append(rest)
+            yield from self._put(window, high + n_moved)
+            yield from self._put(spare, low - n_moved)
+
+    def close(self) -> Iterator[list[Piece]]:
+        """Yield all open windows, of which only the last may have room left."""
+        yield from self.evict(1)
+        if self.n_open:
+            yield self._take(int(self.counts.argmax()))
+
+    def _put(self, window: list[Piece], level: int) -> Iterator[list[Piece]]:
         if level == self.capacity:
             yield window
-        else:
+        elif level:
             self.windows[level].append(window)
             self.counts[level] += 1
             self.n_open += 1
 
-    def close(self) -> Iterator[list[Piece]]:
-        """Yield all open windows, filling the fullest with pieces cut from the emptiest."""
-        levels = np.repeat(np.arange(self.capacity + 1), self.counts).tolist()
-        windows = deque(self._take(level) for level in levels)
-        spare: list[Piece] = []
-        while windows or spare:
-            window = windows.pop() if windows else []
-            room = self.capacity - sum(len(piece.tokens) for piece in window)
-            while room and (spare or windows):
-                spare = spare or windows.popleft()
-                head, rest = spare.pop().cut(room)
-                window.append(head)
-                room -= len(head.tokens)
-                if len(rest.tokens):
-                    spare.append(rest)
-            yield window
-
     def _take(self, level: int) -> list[Piece]:
         self.counts[level] -= 1
         self.n_open -= 1
@@ -107,8 +112,7 @@ def pack_windows(documents: Iterable[Piece], capacity: int) -> Iterator[list[Pie
         if len(piece.tokens):
             # A waiting piece must not keep its whole batch of tokens alive.
             yield from packer.place(piece._replace(tokens=piece.tokens.copy()))
-        if packer.n_open * capacity > MAX_OPEN_TOKENS:
-            yield from packer.close()
+        yield from packer.evict(MAX_OPEN_TOKENS // capacity)
     yield from packer.close()
 
 
@@ -124,13 +128,13 @@ def pack_sequences(
     """Tokenize all documents and pack them into sequences of at most `capacity` tokens.
 
     Each task packs its own documents as they stream by, so nothing is shuffled. A long document
-    fills whole sequences first, and its remainder is placed like a short one. When a task ends,
-    or its open windows outgrow `MAX_OPEN_TOKENS`, the emptiest are cut up to fill the others,
-    which leaves one padded sequence.
+    fills whole sequences first, and its remainder is placed like a short one. If open windows
+    outgrow `MAX_OPEN_TOKENS`, just enough of the emptiest are cut up to fill the fullest. At its
+    end a task does so with all, which leaves at most one sequence that is not full.
 
     Returns one row per sequence: a unique `sequence_id`, `ids` (little-endian unsigned 32-bit
-    numbers, without padding), `n_padding`, and `pieces`, each with `doc_id`, `start` in its
-    document, `length`, `doc_tokens` and `offset` in the sequence.
+    numbers, without padding), `n_padding` (up to `capacity`, but none at a power of two), and
+    `pieces`, each with `doc_id`, `start` in its document, `length`, `doc_tokens` and `offset`.
 
     Every row is a document that ends with `end_id`, also if its id is null or repeated. A null or
     empty text is just that token. Other columns are ignored, and no rows give no sequences.
@@ -186,6 +190,6 @@ def _sequence_row(sequence_id: int, window: list[Piece], capacity: int) -> dict[
     return {
         "sequence_id": sequence_id,
         "ids": np.concatenate([piece.tokens for piece in window], dtype=TOKEN_TYPE).tobytes(),
-        "n_padding": capacity - offset,
+        "n_padding": 0 if offset.bit_count() == 1 else capacity - offset,
         "pieces": pieces,
     }

@@ -67,7 +67,12 @@ def test_documents_that_never_fit_together_need_neither_padding_nor_much_memory(
     first = next(windows)
     assert len(taken) == 51
     fills = [sum(len(part.tokens) for part in window) for window in (first, *windows)]
-    assert sum(fills) == 9000 and max(fills) == 16 and len(fills) <= 9000 / 16 + 20
+    assert fills == [16] * (9000 // 16) + [9000 % 16]
+
+
+@pytest.mark.parametrize(("text", "n_padding"), [("a b c", 0), ("a b", 2045)])
+def test_a_sequence_is_not_padded_at_a_power_of_two(spark, text, n_padding):
+    assert rows(pack_sequences(documents(spark, [(1, text)])), "n_padding") == [(n_padding,)]
 
 
 @pytest.mark.parametrize("capacity", [1, 7, 2048])
