@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import re
+from functools import cache, cached_property
 from itertools import repeat
 from typing import NamedTuple
 
@@ -10,26 +11,30 @@ import numpy as np
 import pyarrow as pa
 
 from stayledger.llm.characters import alphabet, code_points, lower_code_points
-from stayledger.llm.levenshtein import LONGEST_MATCH, LexiconTrie
+from stayledger.llm.levenshtein import LexiconTrie
 from stayledger.llm.tasks import offsets_of
 
 # Signs that are read as a letter when they stand next to one.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 # Signs that hide a letter when they stand between two.
 MASKS = "*!#"
-QUOTATION_MARKS = '"“”„«»「」'
-# Words that introduce reported speech, and words that address someone: in English, German, French
-# and Spanish.
+# Opening and closing marks of quotations: those that hug their words, and those that need not.
+TIGHT_MARKS = ('""', "''", "“”", "‘’", "„“", "‚‘", "»«")
+LOOSE_MARKS = ("«»", "「」", "『』")
+APOSTROPHES = "'’"
+# Words that introduce reported speech, address someone, or stand for the speaker: in English,
+# German, French and Spanish.
 REPORTING_WORDS = frozenset(
     "said says wrote writes called calling quoted reported word term slur "
     "sagte schrieb nannte wort begriff dit écrit traité mot terme "
     "dijo escribió llamó palabra término".split()
 )
 ADDRESSING_WORDS = frozenset("you your yourself du dich dein tu toi vous tú usted eres".split())
-CONTEXT_WORDS = 5
+SPEAKER_WORDS = frozenset("i we ich wir je j nous yo nosotros".split())
+CONTEXT_WORDS, SUBJECT_WORDS = 5, 2
 # How much of a term's weight remains in each kind of context.
 QUOTED, REPORTED, ADDRESSED = 0.1, 0.3, 2.0
-MAX_REMEMBERED_WORDS = 400_000
+MAX_REMEMBERED_CHARACTERS = 3_000_000
 
 
 class Words(NamedTuple):
@@ -41,6 +46,7 @@ class Words(NamedTuple):
         starts: Where each word begins in `points`.
         offsets: The number of words before each text, and of all.
         points: The code points of the texts, each between two line feeds.
+        borders: Where each text begins in `points`, and where the last one ends.
     """
 
     spellings: list[str]
@@ -48,6 +54,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     offsets: np.ndarray
     points: np.ndarray
+    borders: np.ndarray
 
 
 class Hits(NamedTuple):
@@ -65,6 +72,7 @@ class Lexicon:
     def __init__(self, weights: dict[str, list[float]], innocent: frozenset[str]) -> None:
         self.weights, self.innocent = weights, innocent
         self._remembered: dict[str, float] = {}
+        self._n_characters = 0
 
     @cached_property
     def _trie(self) -> LexiconTrie:
@@ -72,10 +80,11 @@ class Lexicon:
 
     def weigh(self, spellings: list[str]) -> np.ndarray:
         """The weight of each word's best match, or 0."""
-        if len(self._remembered) > MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
+        if self._n_characters > MAX_REMEMBERED_CHARACTERS:
+            self._remembered, self._n_characters = {}, 0
         known, by_number = self._remembered, list(self.weights.values())
-        unknown = [word for word in spellings if word not in known and len(word) <= LONGEST_MATCH]
+        unknown = [word for word in spellings if word not in known]
+        self._n_characters += sum(map(len, unknown))
         known.update(dict.fromkeys(unknown, 0.0))
         for word, term, edits in self._trie.search(unknown):
             if not edits or word not in self.innocent:
@@ -102,42 +111,57 @@ def split_words(texts: pa.Array) -> Words:
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     spellings = " ".encode("utf-32-le").join(distinct).decode("utf-32-le").split()
     codes = coded.indices.to_numpy()
-    return Words(spellings, codes, starts, starts.searchsorted(text_offsets), points)
+    return Words(spellings, codes, starts, starts.searchsorted(text_offsets), points, text_offsets)
 
 
 def find_hits(words: Words, lexicon: Lexicon) -> Hits:
     """Score each match by its context window.
 
     A term in quotation marks or a quoted line, or soon after a reporting word, is a mention and
-    counts little. Any other counts double if someone is addressed nearby.
+    counts little. Any other counts double if someone is addressed nearby. Speakers who report their
+    own words to the person addressed, as in "I said you are…", are repeating them.
     """
     weights = lexicon.weigh(words.spellings)
     word = np.flatnonzero((weights > 0)[words.codes])
     text = words.offsets.searchsorted(word, "right") - 1
-    is_quoted = _is_quoted(words.points, words.starts[word])
+    is_quoted = _is_quoted(words, words.starts[word], text)
+
+    def is_cue(steps: np.ndarray, cues: frozenset[str]) -> np.ndarray:
+        places = word + steps[:, None]
+        codes = words.codes.take(places, mode="clip")
+        cue_codes = [code for code in np.unique(codes) if words.spellings[code] in cues]
+        is_in_text = (places >= words.offsets[text]) & (places < words.offsets[text + 1])
+        return np.isin(codes, cue_codes) & is_in_text
+
     before, around = np.arange(-CONTEXT_WORDS, 0), np.arange(-CONTEXT_WORDS, CONTEXT_WORDS + 1)
-    is_reported = _has_cue(words, word, text, before, REPORTING_WORDS)
+    is_addressed = is_cue(around, ADDRESSING_WORDS).any(axis=0)
+    subjects = [is_cue(before - 1 - step, SPEAKER_WORDS) for step in range(SUBJECT_WORDS)]
+    is_repeated = np.any(subjects, axis=0) & is_addressed
+    is_reported = (is_cue(before, REPORTING_WORDS) & ~is_repeated).any(axis=0)
     is_mention = is_quoted | is_reported
-    is_addressed = _has_cue(words, word, text, around, ADDRESSING_WORDS) & ~is_mention
-    factor = QUOTED**is_quoted * REPORTED**is_reported * ADDRESSED**is_addressed
+    factor = QUOTED**is_quoted * REPORTED**is_reported * ADDRESSED ** (is_addressed & ~is_mention)
     return Hits(word, text, is_mention, weights[words.codes[word]] * factor)
 
 
-def _has_cue(
-    words: Words, word: np.ndarray, text: np.ndarray, steps: np.ndarray, cues: frozenset[str]
-) -> np.ndarray:
-    window = np.clip(word + steps[:, None], words.offsets[text], words.offsets[text + 1] - 1)
-    codes = words.codes[window]
-    cue_codes = [code for code in np.unique(codes) if words.spellings[code] in cues]
-    return np.isin(codes, cue_codes).any(axis=0)
-
-
-def _is_quoted(points: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether each place is in a line that starts with `>`, or inside a pair of marks in a line."""
-    breaks = np.flatnonzero(points == ord("\n"))
-    marks = np.flatnonzero(np.isin(points, code_points(QUOTATION_MARKS), kind="sort"))
-    line = breaks.searchsorted(places)
-    start, end = breaks[line - 1], breaks[line]
-    at_start, at_place, at_end = (marks.searchsorted(place) for place in (start, places, end))
-    is_enclosed = ((at_place - at_start) % 2 == 1) & (at_end > at_place)
-    return is_enclosed | (points[start + 1] == ord(">"))
+@cache
+def _quotations() -> re.Pattern:
+    """Matches a line that starts with `>`, or a pair of marks on any lines with all between."""
+    patterns = [r"^>.*"]
+    for opening, closing in TIGHT_MARKS:
+        inside = f"[^{opening}{closing}]*"
+        if closing in APOSTROPHES:
+            inside += rf"(?:\b{closing}\b{inside})*"
+        patterns.append(rf"{opening}(?<!\w.)(?=\S){inside}(?<=\S){closing}(?!\w)")
+    patterns += [f"{opening}[^{opening}{closing}]*{closing}" for opening, closing in LOOSE_MARKS]
+    return re.compile("|".join(patterns), re.MULTILINE)
+
+
+def _is_quoted(words: Words, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each place in `points` is inside a quotation. Only the given `texts` are searched."""
+    edges = []
+    for text in np.unique(texts):
+        start, end = words.borders[text : text + 2]
+        content = words.points[start:end].tobytes().decode("utf-32-le")
+        for quotation in _quotations().finditer(content):
+            edges += [start + quotation.start(), start + quotation.end()]
+    return np.searchsorted(edges, places, "right") % 2 == 1

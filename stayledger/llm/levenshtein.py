@@ -3,12 +3,15 @@
 Each word gets a Levenshtein automaton, which accepts the strings within two edits of it, and the
 automaton is run along the branches of the lexicon's trie until it dies (Schulz and Mihov, 2002).
 Its state is one bit mask per number of edits (Wu and Manber, 1992): bit j is set if the letters
-read so far are within that many edits of the word's first j. Many words advance together.
+read so far are within that many edits of the word's first j. Many words advance together. The rare
+terms that are too long for the masks are compared directly, with the same result.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from os.path import commonprefix
 
 import numpy as np
 
@@ -16,9 +19,8 @@ from stayledger.llm.characters import code_points
 from stayledger.llm.tasks import offsets_of, ranges
 
 MAX_EDITS = 2
-# The masks have 32 bits.
-LONGEST_MATCH = 31
-MAX_TERM_LENGTH = LONGEST_MATCH - MAX_EDITS
+# The masks have 32 bits, and a word may be longer than its term.
+LONGEST_IN_TRIE = 31 - MAX_EDITS
 WORDS_PER_WALK = 512
 
 
@@ -29,10 +31,16 @@ class LexiconTrie:
     """
 
     def __init__(self, tolerances: Mapping[str, int]) -> None:
-        for term, edits in tolerances.items():
-            if not (0 < len(term) <= MAX_TERM_LENGTH and 0 <= edits <= MAX_EDITS):
+        short, self.long_terms = {}, defaultdict(list)
+        for number, (term, edits) in enumerate(tolerances.items()):
+            if not (term and 0 <= edits <= MAX_EDITS):
                 raise ValueError(f"Cannot match {term!r} within {edits} edits")
-        prefixes = {term[:end] for term in tolerances for end in range(len(term) + 1)} | {""}
+            if len(term) <= LONGEST_IN_TRIE:
+                short[term] = number, edits
+            else:
+                for word_length in range(len(term) - edits, len(term) + edits + 1):
+                    self.long_terms[word_length].append((term, number, edits))
+        prefixes = {term[:end] for term in short for end in range(len(term) + 1)} | {""}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([node_of[prefix[:-1]] for prefix in prefixes[1:]], np.int64)
@@ -46,7 +54,7 @@ class LexiconTrie:
         self.tolerance = np.array(list(tolerances.values()), np.int64)
         self.most_edits = np.zeros(len(prefixes), np.int8)
         self.word_lengths = np.zeros(len(prefixes), np.uint32)
-        for number, (term, edits) in enumerate(tolerances.items()):
+        for term, (number, edits) in short.items():
             path = [node_of[term[:end]] for end in range(len(term) + 1)]
             self.term[path[-1]] = number
             self.most_edits[path] = np.maximum(self.most_edits[path], edits)
@@ -54,6 +62,10 @@ class LexiconTrie:
 
     def search(self, words: list[str]) -> Iterator[tuple[str, int, int]]:
         """All matches as the word, the term's number and the edit distance between them."""
+        for word in words if self.long_terms else ():
+            for term, number, tolerance in self.long_terms.get(len(word), ()):
+                if (edits := _distance(word, term, tolerance)) <= tolerance:
+                    yield word, number, edits
         fitting = int(self.word_lengths[0])
         words = [word for word in words if fitting >> len(word) & 1]
         for first in range(0, len(words), WORDS_PER_WALK):
@@ -96,3 +108,12 @@ def _step(states: list[np.ndarray], matching: np.ndarray) -> list[np.ndarray]:
     for fewer, same in zip(states, states[1:]):
         following.append(same << 1 & matching | fewer | (fewer | following[-1]) << 1)
     return following
+
+
+def _distance(a: str, b: str, limit: int) -> int:
+    """The edit distance, if it is at most `limit`, and otherwise something greater."""
+    n_same = len(commonprefix([a, b]))
+    a, b = a[n_same:], b[n_same:]
+    if not (a and b and limit):
+        return max(len(a), len(b))
+    return 1 + min(_distance(*rest, limit - 1) for rest in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))

@@ -26,12 +26,13 @@ from stayledger.llm.frames import (
     text_or_empty,
     type_of,
 )
-from stayledger.llm.levenshtein import MAX_TERM_LENGTH, LexiconTrie
+from stayledger.llm.levenshtein import LexiconTrie
 from stayledger.llm.shingles import shingle_sets
 from stayledger.llm.tasks import Batches, map_batches, slices
 
 MIN_PRECISION = 0.75
-MAX_INNOCENT_WORDS = 50_000
+# Word lists go to every task. A longer one fails the fit, rather than being cut.
+MAX_LEXICON_CHARACTERS = 2_000_000
 # Until labels show otherwise, each edit makes a match this much less likely to be abuse.
 EDIT_DISCOUNT = 0.9
 # The intercept and the two coefficients of `_features` that hold without labels.
@@ -56,16 +57,15 @@ def fit_toxicity(
     *,
     seed_terms: Sequence[str] = (),
     sample_size: int = 30_000,
-    max_terms: int = 1000,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `sample_size` labelled ids, chosen by hash.
 
-    `labels` has the id column and a label of 0 or 1. Up to `max_terms` words become terms if they,
-    alone or with the words spelled like them, are in toxic texts too often for chance. Lower-case
-    `seed_terms` are terms in any case. Copies and most near copies of a text count once.
+    `labels` has the id column and a label of 0 or 1. A word becomes a term if it, alone or with the
+    words spelled like it, is in toxic texts too often for chance. Lower-case `seed_terms` are terms
+    in any case. Copies and most near copies of a text count once.
 
     Null ids, labels and texts teach nothing. An id with both labels is toxic. Without usable rows
     the model has just the seed terms and the prior coefficients.
@@ -77,7 +77,7 @@ def fit_toxicity(
         likely = verdicts.where(may_be_drawn(draw("doc_id"), verdicts.count(), sample_size))
         chosen = save(likely.orderBy(draw("doc_id"), "doc_id").limit(sample_size))
         sample = save(_one_per_family(texts.join(broadcast_if_small(chosen), "doc_id")))
-        lexicon = _fit_lexicon(save(_vocabulary(sample)), seed_terms, max_terms, save)
+        lexicon = _fit_lexicon(save(_vocabulary(sample)), seed_terms, save)
         # Different texts under one id could make the sample larger than its bound.
         hits = _text_hits(sample, "toxic", lexicon).select("toxic", "n_words", "abuse")
         hits = hits.orderBy(F.xxhash64(*hits.columns)).limit(sample_size)
@@ -94,7 +94,8 @@ def score_toxicity(
     the words, the `word` as it was read, its context `score` and whether it `is_mention` only.
 
     Each row gives one row, also if its id is null or repeated. A null or empty text scores like
-    any text without hits. Other columns are ignored, and no rows give no rows.
+    any text without hits, and one of any length is read to its end. Other columns are ignored, and
+    no rows give no rows.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
     log_odds = sum(weight * feature for weight, feature in zip(model.coefficients, _features()))
@@ -184,14 +185,12 @@ def _evidence(toxic: Column, clean: Column, base_rate: float) -> Column:
     return F.when(is_precise, toxic * F.log(rate / base_rate) + against)
 
 
-def _fit_lexicon(words: DataFrame, seeds: Sequence[str], max_terms: int, save: Save) -> Lexicon:
+def _fit_lexicon(words: DataFrame, seeds: Sequence[str], save: Save) -> Lexicon:
     toxic, clean = F.col("toxic"), F.col("clean")
     n_words, n_toxic, n_clean = words.agg(F.count("*"), F.sum(toxic), F.sum(clean)).first()
     base_rate = (1 + (n_toxic or 0)) / (2 + (n_toxic or 0) + (n_clean or 0))
-    evidence = _evidence(toxic, clean, base_rate)
-    eligible = evidence.isNotNull() & (F.col("uses") > 1) & (F.length("word") <= MAX_TERM_LENGTH)
-    strongest = words.where(eligible).orderBy(evidence.desc(), F.desc("uses"), "word")
-    candidates = sorted({*seeds, *(row.word for row in strongest.limit(max_terms).collect())})
+    eligible = _evidence(toxic, clean, base_rate).isNotNull() & (F.col("uses") > 1)
+    candidates = sorted({*seeds, *_word_list(words.where(eligible), "word")})
     schema = "word string, toxic long, clean long, term string, edits long"
     neighbors = save(map_batches(words, _neighbor_batches, schema, terms=candidates))
 
@@ -199,17 +198,24 @@ def _fit_lexicon(words: DataFrame, seeds: Sequence[str], max_terms: int, save: S
     within = Window.partitionBy("term").orderBy("edits")
     pooled = _evidence(F.sum(toxic).over(within), F.sum(clean).over(within), base_rate)
     proven = neighbors.withColumn("pooled", pooled).where(F.col("pooled") > math.log(2 + n_words))
-    terms = sorted({*seeds, *(row.term for row in proven.select("term").distinct().collect())})
+    terms = sorted({*seeds, *_word_list(proven, "term")})
 
     # A look-alike seen just once stays in the counts, where it stands for those not seen at all.
     neighbors = neighbors.where(F.col("term").isin(terms))
     is_innocent = (F.col("edits") > 0) & (clean > 1) & (clean > toxic)
-    innocent = neighbors.where(is_innocent).select("word", "clean").distinct()
-    innocent = innocent.orderBy(clean.desc(), "word").limit(MAX_INNOCENT_WORDS).collect()
     rings = neighbors.where(~is_innocent).groupBy("term", "edits").sum("toxic", "clean")
     counts = {(term, edits): counts for term, edits, *counts in rings.collect()}
     weights = {term: _term_weights(term, counts) for term in terms}
-    return Lexicon(weights, frozenset(row.word for row in innocent))
+    return Lexicon(weights, frozenset(_word_list(neighbors.where(is_innocent), "word")))
+
+
+def _word_list(rows: DataFrame, column: str) -> list[str]:
+    """All distinct words of a column, which are measured before they are fetched."""
+    words = rows.select(column).distinct()
+    size = words.agg(F.sum(F.length(column))).first()[0] or 0
+    if size > MAX_LEXICON_CHARACTERS:
+        raise ValueError(f"A word list of {size} characters is too large; lower sample_size")
+    return [word for (word,) in words.collect()]
 
 
 def _term_weights(term: str, counts: dict[tuple[str, int], list[int]]) -> list[float]:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from random import Random
+from string import ascii_lowercase
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stayledger.llm import queries
+from stayledger.llm import queries, toxicity
 from stayledger.llm.abuse_context import Lexicon, find_hits, split_words
 from stayledger.llm.levenshtein import LexiconTrie
 from stayledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -31,7 +35,7 @@ def edit_distance(a: str, b: str) -> int:
 @given(
     st.dictionaries(st.text("abé", min_size=1, max_size=6), st.integers(0, 2)),
     st.sets(st.text("abéz", min_size=1, max_size=9)),
-    st.sampled_from(["", "q" * 23]),
+    st.sampled_from(["", "q" * 26, "q" * 70]),
 )
 def test_automata_find_what_comparing_every_term_finds(tolerances, words, stem):
     tolerances = {stem + term: edits for term, edits in tolerances.items()}
@@ -57,6 +61,11 @@ def test_automata_find_what_comparing_every_term_finds(tolerances, words, stem):
         ("the word «nitwit» is rude", [0.03]),
         ('an open " mark shields no nitwit\nnor " does this', [1.0]),
         ("> nitwit\nblockhead", [0.1, 1.0]),
+        ("I said you are a nitwit", [2.0]),
+        ("she said you are a nitwit", [0.3]),
+        ("a note: 'you aren't a nitwit' and ‘you’re a blockhead’", [0.1, 0.1]),
+        ('a note: "you are\na nitwit" and « un\nblockhead »', [0.1, 0.1]),
+        ("you're a nitwit, and that's the dogs' view", [2.0]),
     ],
 )
 def test_hits_are_weighed_by_spelling_and_context(text, scores):
@@ -88,6 +97,60 @@ def test_terms_are_learned_but_not_the_rare_words_of_a_copied_text(spark):
     assert [score >= 0.7 for _, score, *_ in rows(score_toxicity(unseen, model))] == [True, False]
 
 
+def test_every_attested_word_becomes_a_term_or_the_fit_fails(spark, monkeypatch):
+    random = Random(1)
+    insults = ["".join(random.choices(ascii_lowercase, k=k)) for k in [9] * 1498 + [30, 200]]
+    values = [(n, " ".join(prose(n, 300, vocabulary=900))) for n in range(1000)]
+    values += [(-n, " ".join(random.sample(insults, 500))) for n in range(1, 61)]
+    docs = documents(spark, values)
+    labels = table(spark, LABELS, [(n, int(n < 0)) for n, _ in values])
+    lexicon = fit_toxicity(docs, labels).lexicon
+    assert set(lexicon.weights) == set(insults)
+    assert (lexicon.weigh([word[1:] for word in insults]) > 0.5).all()
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_CHARACTERS", 10_000)
+    with pytest.raises(ValueError, match="sample_size"):
+        fit_toxicity(docs, labels)
+
+
+def test_scores_match_a_plain_loop_over_the_words(spark):
+    def weight(word: str) -> float:
+        distances = [(edit_distance(word, term), ws) for term, ws in LEXICON.weights.items()]
+        found = [weights[edits] for edits, weights in distances if edits < len(weights)]
+        return 0 if word in LEXICON.innocent else max(found, default=0)
+
+    def expected(words: list[str]) -> tuple:
+        bare, hits = [word.strip('"') for word in words], []
+        for at, word in enumerate(bare):
+            start = max(at - 5, 0)
+            is_addressed, is_quoted = "you" in bare[start : at + 6], word != words[at]
+            is_own = ["i" in bare[max(n - 2, 0) : n] for n in range(start, at) if bare[n] == "said"]
+            is_reported = any(not (own and is_addressed) for own in is_own)
+            is_mention = is_quoted or is_reported
+            factor = 0.1**is_quoted * 0.3**is_reported * 2 ** (is_addressed and not is_mention)
+            if weight(word):
+                hits.append((at, word, pytest.approx(weight(word) * factor), is_mention))
+        abuse = sum(hit[2].expected for hit in hits)
+        odds = math.exp(-4) * ((1 + abuse) * (1 + 100 * abuse / (len(words) + 20))) ** 2
+        return pytest.approx(odds / (1 + odds)), len(words), hits
+
+    random = Random(2)
+    choices = ["nitwit", '"nitwit"', "nitwin", "blokhed", "you", "i", "said", *["hum"] * 9]
+    texts = [random.choices(choices, k=n % 40) for n in range(300)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    for doc_id, score, n_words, hits in score_toxicity(docs, ToxicityModel(LEXICON)).collect():
+        assert (score, n_words, list(map(tuple, hits))) == expected(texts[doc_id])
+
+
+def test_held_out_labels_have_no_effect(spark, sample, inputs):
+    inputs.mkdir()
+    (inputs / "documents.parquet").symlink_to(sample / "documents.parquet")
+    spark.read.parquet(f"{sample}/labels.parquet").selectExpr(
+        "doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
+    ).write.parquet(f"{inputs}/labels.parquet")
+    flipped, true = (rows(queries.toxicity_scores(spark, str(at))) for at in (inputs, sample))
+    assert flipped == true
+
+
 def test_without_labels_only_seed_terms_count(spark):
     docs = documents(spark, [(1, "you nitwitt"), (2, "hello")])
     model = fit_toxicity(docs, table(spark, LABELS, []), seed_terms=["nitwit"])
