@@ -71,7 +71,8 @@ def archive_round_trip(spark: SparkSession, folder: str, output: str | None = No
     output = output or new_folder(spark, "archives")
     streams = warc.write_archives(read_table(spark, folder, "pages"), f"{output}/whole")
     seekable = warc.normalize_archives(streams, f"{output}/seekable")
-    return warc.resolve_revisits(warc.read_records(warc.read_indexes(seekable)))
+    index = warc.read_indexes(warc.require_complete(streams, seekable))
+    return warc.resolve_revisits(warc.read_records(index))
 
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -28,7 +29,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.algorithms.joins import skew_join
 from stayledger.llm import warc_records as records
-from stayledger.llm.frames import broadcast_if_small, saved, text_or_empty, with_salted_totals
+from stayledger.llm.frames import (
+    broadcast_if_small,
+    saved,
+    scratch,
+    text_or_empty,
+    with_salted_totals,
+)
 from stayledger.llm.tasks import SLICE_BYTES, Batches, create_file, map_batches, open_file, slices
 from stayledger.sources import files
 
@@ -66,32 +73,37 @@ def write_archives(
 
     Of equal payloads of at least `min_revisit_bytes`, the page with the largest integer id is the
     `response` and the others are `revisit` records without a payload. Returns the manifest, with
-    the path of each `archive`.
+    the path of each `archive` and its `n_records`.
 
     Null html is an empty payload, and a null URL is `about:blank`. A null id is smaller than any
-    other. A repeated row gives repeated records. Other columns are ignored, and no rows give no
-    archives.
+    other. A repeated row gives repeated records. Pages and URLs of any length are stored whole.
+    Other columns are ignored, and no rows give no archives.
     """
     pages = pages.select(
         F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("text")
     ).withColumn("key", F.struct("page_id", F.sha1("text").alias("digest")))
-    digests = saved(pages.where(F.length("text") >= min_revisit_bytes).select("key.*"))
-    digests = with_salted_totals(digests, ["digest"], "page_id", F.max("page_id").alias("original"))
-    revisits = digests.where(~F.col("page_id").eqNullSafe(F.col("original")))
-    revisits = revisits.select(F.struct("page_id", "digest").alias("key"), "original").distinct()
     instant = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-    written = map_batches(
-        pages.join(broadcast_if_small(saved(revisits)), "key", "left"),
-        _write_archive,
-        "archive string",
-        folder=files.qualified(pages.sparkSession, folder),
-        date=f"{instant:%Y-%m-%dT%H:%M:%SZ}",
-        level=level,
-    )
-    return saved(written, f"{folder}/manifest")
-
-
-def normalize_archives(archives: DataFrame, folder: str, *, level: int = 4) -> DataFrame:
+    with scratch(pages.sparkSession) as save:
+        digests = save(pages.where(F.length("text") >= min_revisit_bytes).select("key.*"))
+        revisits = (
+            with_salted_totals(digests, ["digest"], "page_id", F.max("page_id").alias("original"))
+            .where(~F.col("page_id").eqNullSafe(F.col("original")))
+            .select(F.struct("page_id", "digest").alias("key"), "original")
+        )
+        written = map_batches(
+            pages.join(broadcast_if_small(save(revisits.distinct())), "key", "left"),
+            _write_archive,
+            "archive string, n_records long",
+            folder=files.qualified(pages.sparkSession, folder),
+            date=f"{instant:%Y-%m-%dT%H:%M:%SZ}",
+            level=level,
+        )
+        return saved(written, f"{folder}/manifest")
+
+
+def normalize_archives(
+    archives: DataFrame, folder: str, *, level: int = 4, salvage: bool = False
+) -> DataFrame:
     """Rewrite each file whose URI is in the column `archive` with one gzip member per record.
 
     Each file is inflated once, as a stream, by a task of its own. It may be one gzip stream, have
@@ -99,19 +111,34 @@ def normalize_archives(archives: DataFrame, folder: str, *, level: int = 4) -> D
     `<archive>.idx` has a JSON line for each record, with its `offset` and `length`.
 
     Returns the manifest: `source`, the new `archive`, its `index`, `n_records`, `n_bytes` and
-    `damage`. A damaged or cut-off file keeps the records that could be read before the fault,
-    which `damage` describes. An empty file gives an empty archive. Null paths are skipped, a
-    repeated one is done once, and a missing file fails the job.
+    `damage`, the first fault. After a fault, reading goes on at the next record for as long as the
+    stream inflates. Any damage then fails the job, unless it is told to `salvage` what there is.
+    An empty file gives an empty archive. Null paths are skipped, a repeated one is done once, and
+    a missing file fails the job.
     """
-    paths = saved(archives.select("archive").dropna().distinct())
-    normalized = map_batches(
-        paths.repartitionByRange(max(paths.count(), 1), "archive"),
-        _normalize_partition,
-        from_arrow_schema(MANIFEST),
-        folder=files.qualified(archives.sparkSession, folder),
-        level=level,
-    )
-    return saved(normalized, f"{folder}/manifest")
+    with scratch(archives.sparkSession) as save:
+        paths = save(archives.select("archive").dropna().distinct())
+        normalized = map_batches(
+            paths.repartitionByRange(max(paths.count(), 1), "archive"),
+            _normalize_partition,
+            from_arrow_schema(MANIFEST),
+            folder=files.qualified(archives.sparkSession, folder),
+            level=level,
+        )
+        manifest = saved(normalized, f"{folder}/manifest")
+    if not salvage and (entry := manifest.dropna(subset="damage").first()):
+        raise records.DamagedArchive(f"{entry.source} is damaged: {entry.damage}")
+    return manifest
+
+
+def require_complete(written: DataFrame, normalized: DataFrame) -> DataFrame:
+    """The manifest `normalized`, after making sure that it has every record of `written`."""
+    expected = written.select("archive", "n_records").toDF("source", "n_written")
+    compared = expected.join(normalized, "source", "left").fillna({"n_records": 0})
+    if entry := compared.where("n_records != n_written").first():
+        counts = f"{entry.n_records} of its {entry.n_written} records"
+        raise records.DamagedArchive(f"{entry.source} gave {counts}")
+    return normalized
 
 
 def read_indexes(manifest: DataFrame) -> DataFrame:
@@ -120,14 +147,14 @@ def read_indexes(manifest: DataFrame) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Read the records that `index` lists, sharing a large archive among tasks.
+    """Read the records that `index` lists, with a task for every `SPLIT_BYTES` of an archive.
 
     Returns `record_id`, `record_type`, `page_id`, `url`, `original_id` (the record that a revisit
     refers to), the stored `payload` and its `payload_digest`.
     """
     stretch = F.floor(F.col("offset") / SPLIT_BYTES)
     places = index.select("archive", "offset", "length")
-    n_tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(places.select("archive", stretch).distinct().count(), 1)
     dealt = places.repartition(n_tasks, "archive", stretch).sortWithinPartitions(*places.columns)
     return map_batches(dealt, _read_records, from_arrow_schema(RECORDS))
 
@@ -194,12 +221,13 @@ def _write_archive(batches: Batches, folder: str, date: str, level: int) -> Batc
     if (first := next(pages, None)) is None:
         return
     archive = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-    deflater = zlib.compressobj(level, wbits=records.GZIP_WINDOW)
+    deflater, n_records = zlib.compressobj(level, wbits=records.GZIP_WINDOW), 0
     with create_file(archive) as target:
         for page in chain([first], pages):
             target.write(deflater.compress(_page_record(page, date)))
+            n_records += 1
         target.write(deflater.flush())
-    yield pa.record_batch({"archive": [archive]})
+    yield pa.record_batch({"archive": [archive], "n_records": [n_records]})
 
 
 def _normalize_partition(batches: Batches, folder: str, level: int) -> Batches:
@@ -215,8 +243,9 @@ def _normalize(source: str, folder: str, level: int) -> dict:
         create_file(entry["index"]) as sidecar,
     ):
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
+        report = partial(entry.setdefault, "damage")
         try:
-            for fields, member in records.record_members(stream, level):
+            for fields, member in records.record_members(stream, level, report):
                 line = {
                     "offset": target.tell(),
                     "length": len(member),
@@ -227,8 +256,8 @@ def _normalize(source: str, folder: str, level: int) -> dict:
                 target.write(member)
                 sidecar.write(json.dumps(line).encode() + b"\n")
                 entry["n_records"] += 1
-        except (records.DamagedArchive, gzip.BadGzipFile, EOFError, zlib.error) as fault:
-            entry["damage"] = str(fault)
+        except (gzip.BadGzipFile, EOFError, zlib.error) as fault:
+            report(str(fault))
         return entry | {"n_bytes": target.tell()}
 
 

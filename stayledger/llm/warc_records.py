@@ -5,13 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
 LINE_END = b"\r\n"
 RECORD_END = LINE_END * 2
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
-MAX_HEADER_BYTES = 16 << 20
 READ_BYTES = 1 << 20
 
 
@@ -31,44 +30,62 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return header.encode() + block + RECORD_END
 
 
-def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
-    """The next header, as it stands and as fields with lower-case names; None at the end."""
-    while (line := stream.readline(MAX_HEADER_BYTES)).isspace():
-        pass
-    if not line:
-        return None
-    if not line.startswith(b"WARC/"):
-        raise DamagedArchive(f"A record starts with {line[:20]!r}")
-    header, fields, name = bytearray(line), {}, None
-    while (line := stream.readline(MAX_HEADER_BYTES)) not in (LINE_END, b"\n"):
-        header += line
-        if not line or len(header) > MAX_HEADER_BYTES:
-            raise DamagedArchive("A header has no end")
+def _refuse(fault: str) -> None:
+    raise DamagedArchive(fault)
+
+
+def read_header(
+    stream: BinaryIO, report: Callable[[str], object] = _refuse
+) -> tuple[bytes, dict[str, str]] | None:
+    """The next whole header, as it stands and as fields with lower-case names; None at the end.
+
+    Anything else on the way is described to `report`, and passed over if that returns.
+    """
+    header, fields, name = bytearray(), {}, None
+    while line := stream.readline(-1 if header else READ_BYTES):
         text = line.decode(errors="replace")
-        if name and text[0] in " \t":
+        if line.startswith(b"WARC/"):
+            if header:
+                report("A header has no end")
+            header, fields, name = bytearray(), {}, None
+        elif not header:
+            if not line.isspace():
+                report(f"A record starts with {line[:20]!r}")
+            continue
+        elif line in (LINE_END, b"\n") and fields.get("content-length", "").isdecimal():
+            return bytes(header + line), fields
+        elif name and text[0] in " \t":
             fields[name] += " " + text.strip()
-        else:
+        elif ":" in text:
             name, _, value = text.partition(":")
             name = name.strip().lower()
             fields[name] = value.strip()
-    if not fields.get("content-length", "").isdecimal():
-        raise DamagedArchive("A record has no length")
-    return bytes(header + line), fields
+        else:
+            report("A header has no length, or a line that is no field")
+            header.clear()
+            continue
+        header += line
+    if header:
+        report("A header has no end")
+    return None
 
 
-def record_members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
+def record_members(
+    stream: BinaryIO, level: int, report: Callable[[str], object] = _refuse
+) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields of each record in an inflated stream, and the record as a gzip member.
 
     Records are found by their stated length, so a payload may itself look like a record. Only the
-    compressed form of one record is held at a time.
+    compressed form of one record is held at a time. Faults go to `report`, as in `read_header`.
     """
-    while found := read_header(stream):
+    while found := read_header(stream, report):
         header, fields = found
         deflater = zlib.compressobj(level, wbits=GZIP_WINDOW)
         member, missing = [deflater.compress(header)], int(fields["content-length"])
         while missing:
             if not (data := stream.read(min(missing, READ_BYTES))):
-                raise DamagedArchive("The last record is cut off")
+                report("The last record is cut off")
+                return
             member.append(deflater.compress(data))
             missing -= len(data)
         yield fields, b"".join([*member, deflater.compress(RECORD_END), deflater.flush()])

@@ -43,12 +43,16 @@ def test_each_record_becomes_a_member_that_the_sidecar_locates(spark, tmp_path,
         "cut stream": (gzip.compress(whole, 1)[:-9999], 2, True),
         "cut record": (whole[:-9999], 2, True),
         "no archive": (gzip.compress(RECORDS[0] + b"junk"), 1, True),
+        "junk between": (b"junk\r\nWARC/1.1\r\nno field\r\n".join(RECORDS), 3, True),
+        "cut header": (b"WARC/1.1\r\nWARC-Type: lost\r\n".join(RECORDS), 3, True),
     }
     for name, (content, *_) in contents.items():
         (tmp_path / name).write_bytes(content)
     paths = [(f"file:{tmp_path / name}",) for name in contents]
     archives = table(spark, "archive string", [*paths * 2, (None,)])
-    manifest = warc.normalize_archives(archives, output)
+    with pytest.raises(ValueError, match="is damaged"):
+        warc.normalize_archives(archives, f"{output}/strict")
+    manifest = warc.normalize_archives(archives, f"{output}/salvaged", salvage=True)
     assert manifest.count() == len(contents)
     for entry in manifest.collect():
         _, n_whole, is_damaged = contents[Path(entry.source).name]
@@ -84,6 +88,18 @@ def test_small_payloads_are_always_stored_and_no_pages_give_no_records(spark, ou
     assert warc.resolve_revisits(round_trip(spark, [], f"{output}/none")).isEmpty()
 
 
+def test_a_page_with_a_huge_url_loses_no_record(spark, output):
+    values = [(n, "u" * (17 << 20 if n == 3 else 1), f"page {n}") for n in range(100)]
+    assert rows(round_trip(spark, values, output).select("page_id")) == [(n,) for n in range(100)]
+
+
+def test_an_archive_that_ends_cleanly_but_early_is_noticed(spark, output):
+    written = warc.write_archives(table(spark, PAGES, [(1, "u", "page")]), f"{output}/whole")
+    Path(written.first().archive.removeprefix("file:")).write_bytes(gzip.compress(b""))
+    with pytest.raises(ValueError, match="0 of its 1 records"):
+        warc.require_complete(written, warc.normalize_archives(written, f"{output}/new"))
+
+
 def test_the_sample_survives_the_round_trip(spark, sample):
     pages = sample_rows(sample, "pages", "page_id", "html")
     last = {html: page_id for page_id, html in pages}
