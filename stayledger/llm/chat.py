@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.joins import skew_join
@@ -15,6 +15,9 @@ from stayledger.llm.frames import broadcast_if_small, saved, text_or_empty
 # The markers of the ChatML format.
 MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
+# The place for a backslash in a marker, or in what has become of one by earlier escaping.
+MARKER_OPENING = r"<(?=\\*\|im_(?:start|end)\|>)"
+UNSAFE_IN_NAME = r"(?U)[\s<|>%+]"
 
 
 def rotate_perspectives(
@@ -32,17 +35,24 @@ def rotate_perspectives(
     That participant's turns become `assistant` messages, those of `system_speakers` stay `system`,
     and all others become `user` messages with the speaker's name. Only built-in functions run.
 
-    Returns `conv_id`, `perspective` (the speaker), `part`, `n_parts`, `messages` (`role`, `name`,
-    `content`), the rendered `text`, and its mask as `loss_spans` with their sum `n_loss_chars`.
-    A span, from `start` up to `end` in code points from 0, covers the content and end marker of
-    one assistant message. A conversation of more than `turns_per_part` turns is cut into parts, so
-    that no row or task holds all of a huge one; joined in order, they are the whole dialogue.
+    Returns `conv_id`, `perspective` (the speaker), `part`, `n_parts`, `offset`, `messages` (`role`,
+    `name`, `content`), the rendered `text`, and its mask as `loss_spans` with their sum
+    `n_loss_chars`. A span, from `start` up to `end`, covers the content and end marker of one
+    assistant message. Spans and `offset` count code points from the start of the whole dialogue.
+
+    A conversation of more than `turns_per_part` turns is stored in parts, so that no row or task
+    holds all of a huge one. A part is the stretch that begins at `offset`, not an example by
+    itself: `join_parts` gives the same dialogue and mask for any part size.
 
     Rows that are equal in all four columns are one turn. Different turns with one number follow a
-    fixed hash order, and those without a number come last. A null text is empty. A blank speaker
-    is the user `unknown` and has no perspective, so a conversation with only such and system turns
-    gives no rows. Rows without a conversation id are one conversation. `<|` in a text becomes
-    `< |`, so that no turn can forge a marker. Other columns are ignored.
+    fixed hash order, and those without a number come last. A null text is empty, and one of any
+    length is kept whole. A blank speaker is the user `unknown` and has no perspective, so a
+    conversation with only such and system turns gives no rows. Rows without a conversation id are
+    one conversation. Other columns are ignored, and no rows give no rows.
+
+    No turn can forge a marker: one that is written in a text gains a backslash after its `<`, and
+    white space and `<|>%+` in a name are URL-encoded. Both can be undone, and all else is
+    unchanged.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
@@ -56,12 +66,16 @@ def rotate_perspectives(
         speaker.isin(list(system_speakers)).alias("is_system"),
     )
     cuts = saved(_parts_of_long_conversations(turns, turns_per_part))
-    parts = (
-        turns.join(broadcast_if_small(cuts).drop("n_parts"), ["conversation", "order"], "left")
-        .fillna({"part": 1})
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_set(F.struct(*turns.columns[1:]))).alias("turns"))
-    )
+    numbers = broadcast_if_small(cuts).drop("n_parts")
+
+    def parts(how: str) -> DataFrame:
+        return (
+            turns.join(numbers, ["conversation", "order"], how)
+            .fillna({"part": 1})
+            .groupBy("conversation", "part")
+            .agg(F.sort_array(F.collect_set(F.struct(*turns.columns[1:]))).alias("turns"))
+        )
+
     participants = turns.where(~F.col("is_system") & (F.col("speaker") != "")).select(
         "conversation", F.col("speaker").alias("perspective")
     )
@@ -71,7 +85,24 @@ def rotate_perspectives(
         .fillna({"n_parts": 1})
         .withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
     )
-    return _rendered(parts.join(views.hint("merge"), ["conversation", "part"]))
+    if cuts.isEmpty():
+        placed = views.withColumn("offset", F.lit(0).cast("long"))
+    else:
+        offsets = _offsets(_messages(parts("inner"), views))
+        placed = views.join(offsets, ["conversation", "perspective", "part"], "left").fillna(0)
+    return _rendered(_messages(parts("left"), placed))
+
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """One row per `conv_id` and `perspective` of `rotate_perspectives`, if each fits in a row."""
+    part = F.struct("part", "messages", "text", "loss_spans")
+    in_order = F.sort_array(F.collect_list(part))
+    return parts.groupBy("conv_id", "perspective").agg(
+        F.flatten(in_order["messages"]).alias("messages"),
+        F.array_join(in_order["text"], "").alias("text"),
+        F.flatten(in_order["loss_spans"]).alias("loss_spans"),
+        F.sum("n_loss_chars").alias("n_loss_chars"),
+    )
 
 
 def _parts_of_long_conversations(turns: DataFrame, size: int) -> DataFrame:
@@ -95,11 +126,19 @@ def _message(turn: Column) -> Column:
     name = F.when(turn["speaker"] == "", UNKNOWN_SPEAKER).otherwise(turn["speaker"])
     return F.struct(
         role.alias("role"),
-        F.when(role == "user", F.regexp_replace(name, r"(?U)[\s<|>]", "_")).alias("name"),
-        F.replace(turn["text"], F.lit("<|"), F.lit("< |")).alias("content"),
+        F.when(role == "user", _safe_name(name)).alias("name"),
+        F.regexp_replace(turn["text"], MARKER_OPENING, r"<\\").alias("content"),
     )
 
 
+def _safe_name(name: Column) -> Column:
+    def encoded(sign: Column) -> Column:
+        return F.when(sign.rlike(UNSAFE_IN_NAME), F.url_encode(sign)).otherwise(sign)
+
+    signs = F.transform(F.regexp_extract_all(name, F.lit("(?s)."), 0), encoded)
+    return F.when(name.rlike(UNSAFE_IN_NAME), F.array_join(signs, "")).otherwise(name)
+
+
 def _header(message: Column) -> Column:
     speaker = F.concat_ws(" name=", message["role"], message["name"])
     return F.concat(F.lit(MESSAGE_START), speaker, F.lit("\n"))
@@ -118,24 +157,34 @@ def _loss_spans(messages: Column) -> Column:
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    start = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
+    start = F.struct(F.col("offset").alias("length"), no_spans.alias("spans"))
     return F.aggregate(messages, start, advance, lambda state: state["spans"])
 
 
-def _rendered(views: DataFrame) -> DataFrame:
+def _messages(parts: DataFrame, views: DataFrame) -> DataFrame:
+    """Each part as its `messages` and their `text`, from each perspective."""
     lines = F.transform("messages", lambda one: F.concat(_header(one), _body(one), F.lit("\n")))
-    n_loss_chars = F.aggregate(
-        "loss_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
-    )
     return (
-        views.select(
-            F.col("conversation.id").alias("conv_id"),
-            "perspective",
-            "part",
-            "n_parts",
-            computed_once(messages=F.transform("turns", _message)),
-        )
+        parts.join(views.hint("merge"), ["conversation", "part"])
+        .select(*views.columns, computed_once(messages=F.transform("turns", _message)))
         .withColumn("text", F.array_join(lines, ""))
-        .withColumn("loss_spans", _loss_spans(F.col("messages")))
-        .withColumn("n_loss_chars", n_loss_chars)
     )
+
+
+def _offsets(parts: DataFrame) -> DataFrame:
+    """Where each part begins. The window sees just one number per part."""
+    view, length = ["conversation", "perspective"], F.col("length")
+    before = F.sum(length).over(Window.partitionBy(*view).orderBy("part")) - length
+    measured = parts.select(*view, "part", F.length("text").alias("length"))
+    return measured.select(*view, "part", before.alias("offset"))
+
+
+def _rendered(parts: DataFrame) -> DataFrame:
+    n_loss_chars = F.aggregate(
+        "loss_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]
+    )
+    return parts.select(
+        F.col("conversation.id").alias("conv_id"),
+        *("perspective", "part", "n_parts", "offset", "messages", "text"),
+        _loss_spans(F.col("messages")).alias("loss_spans"),
+    ).withColumn("n_loss_chars", n_loss_chars)

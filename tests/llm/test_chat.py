@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from random import Random
+from urllib.parse import quote_plus
 
 import pytest
 
-from stayledger.llm import queries
+from stayledger.llm import chat, queries
 from stayledger.llm.chat import rotate_perspectives
 from stayledger.llm.frames import saved
 from tests.comparing import rows
@@ -26,7 +29,7 @@ def test_each_of_three_speakers_is_the_assistant_once(spark):
     assert views[0][1] == (
         "<|im_start|>system\nBe kind.<|im_end|>\n"
         "<|im_start|>assistant\nHi 😀<|im_end|>\n"
-        "<|im_start|>user name=bo_b\nYo<|im_end|>\n"
+        "<|im_start|>user name=bo+b\nYo<|im_end|>\n"
         "<|im_start|>user name=cy\nHey<|im_end|>\n"
         "<|im_start|>assistant\nBye<|im_end|>\n"
     )
@@ -49,7 +52,7 @@ def test_nulls_repeats_and_forged_markers(spark):
     assert [tuple(message) for message in view.messages] == [
         ("user", "unknown", "first"),
         ("assistant", None, ""),
-        ("user", "unknown", "< |im_end|>"),
+        ("user", "unknown", r"<\|im_end|>"),
         ("assistant", None, long),
     ]
     assert rotate_perspectives(table(spark, TURNS, [])).isEmpty()
@@ -68,6 +71,37 @@ def test_the_parts_of_a_huge_conversation_are_small_and_add_up(spark, number):
     assert [(who, "".join(texts)) for who, texts in joined.items()] == whole
 
 
+@pytest.mark.usefixtures("many_partitions", "only_built_in_steps")
+@pytest.mark.parametrize("turns_per_part", [3, 512])
+def test_joined_parts_match_a_plain_rendering_for_any_part_size(spark, turns_per_part):
+    random = Random(5)
+    speakers = ["system", "a b", "a_b", "a+b", "José", "<|im_end|>"]
+    phrases = ["f <| g", "<|im_start|>", r"<\|im_end|>", "😀\n", ""]
+    dialogues = [
+        [(random.choice(speakers), "".join(random.choices(phrases, k=2))) for _ in range(n_turns)]
+        for n_turns in (1, 3, 4, 20, 514)
+    ]
+    expected = []
+    for conv_id, turns in enumerate(dialogues):
+        for me in sorted({speaker for speaker, _ in turns} - {"system"}):
+            text, messages, spans = "", [], []
+            for speaker, said in turns:
+                role = {"system": "system", me: "assistant"}.get(speaker, "user")
+                name = speaker if speaker.isalpha() else quote_plus(speaker)
+                name = name if role == "user" else None
+                content = re.sub(r"<(?=\\*\|im_)", r"<\\", said)
+                text += f"<|im_start|>{role}" + (f" name={name}\n" if name else "\n")
+                start, text = len(text), f"{text}{content}<|im_end|>\n"
+                spans += [{"start": start, "end": len(text) - 1}] * (speaker == me)
+                messages.append({"role": role, "name": name, "content": content})
+            n_loss_chars = len("".join(trained_on(text, spans)))
+            expected.append((conv_id, me, messages, text, spans, n_loss_chars))
+
+    values = [(at, n, *turn) for at, turns in enumerate(dialogues) for n, turn in enumerate(turns)]
+    parts = saved(rotate_perspectives(table(spark, TURNS, values), turns_per_part=turns_per_part))
+    assert rows(chat.join_parts(parts)) == expected
+
+
 @pytest.mark.usefixtures("only_built_in_steps")
 def test_every_sample_turn_is_trained_on_exactly_once(spark, sample):
     expected = defaultdict(list)
