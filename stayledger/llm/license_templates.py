@@ -1,5 +1,19 @@
 """The wordings by which common licenses are recognized, under their SPDX identifiers."""
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A wording of a license, with the `required` phrases that tell it from its siblings."""
+
+    license: str
+    wording: str
+    required: Sequence[str] = ()
+
+
 # How one-line notices name each license, as in "Released under the MIT License".
 NOTICE_NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3"],
@@ -8,13 +22,18 @@ NOTICE_NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License", "the New BSD License"],
     "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "EPL-2.0": ["the Eclipse Public License 2.0"],
+    "GFDL-1.2": ["the GNU Free Documentation License, Version 1.2"],
     "GFDL-1.3": ["the GNU Free Documentation License, Version 1.3"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MIT-0": ["the MIT No Attribution License"],
+    "MPL-1.1": ["the Mozilla Public License 1.1"],
     "MPL-2.0": ["the Mozilla Public License, v. 2.0", "the Mozilla Public License 2.0"],
 }
 
@@ -28,6 +47,16 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# The kind, version and date in the title of each GNU license.
+GNU_EDITIONS = {
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+}
 GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "Public License as published by the Free Software Foundation, either version {} of the License"
@@ -41,14 +70,30 @@ BSD_CONDITIONS = (
     "materials provided with the distribution."
 )
 
-# The passages that grant or withhold each license.
+# Titles and short statements, which count only word for word.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+# The passages that grant each license, with the phrases that they cannot do without.
 PASSAGES = [
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    ("AGPL-3.0", GNU_HEADER.format("Affero General", "3")),
     (
         "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at",
+        ["Apache License, Version 2.0"],
+    ),
+    (
+        "Artistic-1.0-Perl",
+        'The "Artistic License" Preamble The intent of this document is to state the conditions '
+        "under which a Package may be copied, such that the Copyright Holder maintains some "
+        "semblance of artistic control",
     ),
     ("BSD-2-Clause", BSD_CONDITIONS),
     (
@@ -56,18 +101,14 @@ PASSAGES = [
         f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its "
         "contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
+        ["endorse or promote"],
     ),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", GNU_HEADER.format("General", "2")),
-    ("GPL-3.0", GNU_HEADER.format("General", "3")),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    ("LGPL-2.1", GNU_HEADER.format("Lesser General", "2.1")),
-    ("LGPL-3.0", GNU_HEADER.format("Lesser General", "3")),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -78,6 +119,18 @@ PASSAGES = [
         "conditions: The above copyright notice and this permission notice shall be included in "
         "all copies or substantial portions of the Software.",
     ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the "
+        '"License"); you may not use this file except in compliance with the License.',
+        ["Mozilla Public License Version 1.1"],
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at",
+        ["Mozilla Public License, v. 2.0"],
+    ),
     (
         "Unlicense",
         "This is free and unencumbered software released into the public domain. Anyone is free "
@@ -86,14 +139,20 @@ PASSAGES = [
 ]
 
 
-def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a license and one of its wordings: passages, notices and SPDX tags."""
-    templates = list(PASSAGES)
+def standard_templates() -> list[Template]:
+    """The passages, which may be slightly edited, and the titles, notices and SPDX tags."""
+    passages, verbatim = [Template(*passage) for passage in PASSAGES], list(TITLES.items())
+    for license_id, (kind, version, date) in GNU_EDITIONS.items():
+        required = f"GNU {kind} Public License", f"either version {version}"
+        passages.append(Template(license_id, GNU_HEADER.format(kind, version), required))
+        verbatim.append((license_id, f"GNU {kind} Public License Version {version}, {date}"))
     for license_id, names in NOTICE_NAMES.items():
         for name in names:
-            templates += [(license_id, f"under {name}"), (license_id, f"terms of {name}")]
+            verbatim += [(license_id, f"under {name}"), (license_id, f"terms of {name}")]
     for short, spelled_out in CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
             wordings = f"CC {short} {version}", f"Creative Commons {spelled_out} {version}"
-            templates += [(f"CC-{short}-{version}", wording) for wording in wordings]
-    return templates + [(name, f"SPDX-License-Identifier: {name}") for name in NOTICE_NAMES]
+            verbatim += [(f"CC-{short}-{version}", wording) for wording in wordings]
+    known = sorted({name for name, *_ in passages + verbatim if not name.startswith("LicenseRef")})
+    verbatim += [(name, f"SPDX-License-Identifier: {name}") for name in known]
+    return passages + [Template(name, wording, [wording]) for name, wording in verbatim]

@@ -8,6 +8,10 @@ lie. Let a document have k of a template's n shingles, with k / n at least c. Th
 windows of w shingles. If the least hash of these windows and the template is that of a shared
 shingle, its window collides with the template, and the chance of that is at least
 k / (k w + n - k), or c / (c w + 1 - c). `bands_needed` repeats it often enough.
+
+Containment is verified in the stretches that overlap a colliding window. A template's stretches
+begin at every quarter of its length and are half as long again, so a wording that has grown by up
+to a quarter lies wholly in one, and shingles that are scattered over a document match nothing.
 """
 
 from __future__ import annotations
@@ -19,16 +23,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.barriers import computed_once
+from stayledger.functions.barriers import computed_once, once
 from stayledger.llm.frames import broadcast_if_small, saved, text_or_empty
-from stayledger.llm.license_templates import standard_templates
+from stayledger.llm.license_templates import Template, standard_templates
 
-WORD = r"[\p{L}\p{N}]+"
+# A version stays in one word, as in `2.1` or `MIT-0`, but a last `.0` is left out.
+WORD = r"([\p{L}\p{N}]++(?:(?:-|\.(?!0\b))\p{N}++)*+)(?:\.0\b)?"
 SHINGLE_WORDS = 3
 # In shingles.
 WINDOW, STRIDE = 8, 7
 # Templates travel with the plan, so their total length is limited.
 MAX_TEMPLATE_CHARACTERS = 5_000_000
+CATALOG = (
+    "array<struct<license: string, length: int, shingles: array<long>, required: array<long>>>"
+)
 
 
 def bands_needed(min_containment: float, max_miss_probability: float) -> int:
@@ -39,17 +47,17 @@ def bands_needed(min_containment: float, max_miss_probability: float) -> int:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
+    templates: Sequence[Template] | DataFrame | None = None,
     *,
     min_containment: float = 0.8,
     max_miss_probability: float = 1e-4,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Find the templates of which a text has at least `min_containment` of the shingles.
+    """Find the templates of which some stretch of a text has `min_containment` of the shingles.
 
-    `templates` are pairs of a license and a wording of three words or more; by default those of
-    `standard_templates`. Case and punctuation do not matter.
+    `templates` is a list or table of `license`, `wording` and optionally `required` phrases, all of
+    three words or more; by default `standard_templates`. Case and most punctuation do not matter.
 
     Returns `doc_id`, the best `license` and its `containment` (null without a match), all
     `licenses`, and the `matches`, best first, each with `license`, `containment`, `n_shared`
@@ -58,7 +66,8 @@ def scan_licenses(
     shared shingles less missing ones, and ties go to the first license by name.
 
     Each row gives one row, also if its id is null or repeated. A null text, or one of under three
-    words, has no match. Other columns are ignored, and no rows give no rows.
+    words, has no match, and one of any length is scanned to its end. Other columns are ignored, and
+    no rows give no rows.
     """
     if not (0 < min_containment <= 1 and 0 < max_miss_probability < 1):
         raise ValueError("min_containment and max_miss_probability must lie between 0 and 1")
@@ -69,8 +78,9 @@ def scan_licenses(
     retrieved = saved(
         _window_bands(texts, bands)
         .join(broadcast_if_small(saved(_template_bands(spark, catalog, bands))), "minhash")
+        .withColumn("start", F.explode(_stretch_starts(F.col("first"), F.col("length"))))
         .groupBy(F.col("doc_id").alias("retrieved_id"))
-        .agg(F.collect_set("template").alias("candidates"))
+        .agg(F.collect_set(F.struct("template", "start")).alias("candidates"))
     )
     is_same = F.col("doc_id").eqNullSafe(F.col("retrieved_id"))
     shingles = F.when(F.col("candidates").isNotNull(), _shingles(F.col("text")))
@@ -91,7 +101,7 @@ def scan_licenses(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 1)
 
 
 def _shingle(words: Column, first: Column) -> Column:
@@ -105,26 +115,63 @@ def _shingles(text: Column) -> Column:
         firsts = F.slice(words, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
         return F.transform(firsts, lambda _, first: _shingle(words, first))
 
-    # As the argument of a function, the text is split only once.
-    return F.transform(F.array(_words(text)), of_words)[0]
+    return once(_words(text), of_words)
+
+
+def _stretches(length: Column) -> tuple[Column, Column]:
+    """How far apart and how long the stretches are, for a template of `length` shingles."""
+    step = F.ceil(length / 4).cast("int")
+    return step, length + 2 * step - 1
+
 
+def _stretch_starts(first: Column, length: Column) -> Column:
+    """Where the stretches begin that overlap the window whose `first` shingle is given."""
+    step, span = _stretches(length)
+    earliest = F.ceil(F.greatest(first - span + 1, F.lit(0)) / step).cast("int") * step
+    return F.sequence(earliest, first + WINDOW - 1, step)
 
-def _catalog(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Column:
-    """A constant array with the `license` and the distinct `shingles` of each template."""
-    if sum(len(name) + len(wording) for name, wording in templates) > MAX_TEMPLATE_CHARACTERS:
+
+def _listed(templates: Sequence[Template] | DataFrame) -> list[Template]:
+    """The templates as a list. A table is measured before it is fetched."""
+    if isinstance(templates, DataFrame):
+        table = templates.select(*(name for name in Template._fields if name in templates.columns))
+        size, fetch = table.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0], table.collect
+    else:
+        size, fetch = len(json.dumps(list(templates))), lambda: templates
+    if (size or 0) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
+    return [Template(*row) for row in fetch()]
+
+
+def _catalog(spark: SparkSession, templates: Sequence[Template] | DataFrame) -> Column:
+    """A constant array of the type `CATALOG`, with the distinct shingles of each template."""
 
-    def entry(pair: Column) -> Column:
-        shingles = F.array_distinct(_shingles(pair[1]))
-        return F.struct(pair[0].alias("license"), shingles.alias("shingles"))
+    def entry(template: Column) -> Column:
+        shingles = _shingles(template["wording"])
+        return F.struct(
+            template["license"].alias("license"),
+            F.size(shingles).alias("length"),
+            F.array_distinct(shingles).alias("shingles"),
+            F.flatten(F.transform(template["required"], _shingles)).alias("required"),
+        )
 
-    pairs = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    entries = spark.range(1).select(F.transform(pairs, entry).alias("entries"))
-    has_empty = F.exists("entries", lambda template: F.size(template["shingles"]) == 0)
-    constant, is_faulty = entries.select(F.to_json("entries"), has_empty).first()
-    if is_faulty:
-        raise ValueError(f"Every template needs at least {SHINGLE_WORDS} words")
-    return F.from_json(F.lit(constant), "array<struct<license: string, shingles: array<long>>>")
+    def is_sound(template: Column) -> Column:
+        def is_part(phrase: Column) -> Column:
+            foreign = F.array_except(_shingles(phrase), _shingles(template["wording"]))
+            return (F.size(_shingles(phrase)) > 0) & (F.size(foreign) == 0)
+
+        return F.forall(F.array_append(template["required"], template["wording"]), is_part)
+
+    listed = [one._replace(required=one.required or ())._asdict() for one in _listed(templates)]
+    fields = "array<struct<license: string, wording: string, required: array<string>>>"
+    given = F.from_json(F.lit(json.dumps(listed)), fields)
+    outcome = F.to_json(F.transform(given, entry)), F.forall(given, is_sound)
+    constant, are_sound = spark.range(1).select(*outcome).first()
+    if not are_sound:
+        raise ValueError(
+            f"Wordings need {SHINGLE_WORDS} words or more, and so do the phrases required of them"
+        )
+    return F.from_json(F.lit(constant), CATALOG)
 
 
 def _template_bands(spark: SparkSession, catalog: Column, bands: Column) -> DataFrame:
@@ -133,7 +180,7 @@ def _template_bands(spark: SparkSession, catalog: Column, bands: Column) -> Data
         spark.range(1)
         .select(F.posexplode(catalog).alias("template", "entry"))
         .withColumn("band", F.explode(bands))
-        .select("template", F.array_min(hashes).alias("minhash"))
+        .select("template", "entry.length", F.array_min(hashes).alias("minhash"))
     )
 
 
@@ -149,33 +196,43 @@ def _window_bands(texts: DataFrame, bands: Column) -> DataFrame:
         texts.select("doc_id", computed_once(words=_words(F.col("text"))))
         .where(last >= 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(STRIDE))))
-        .select("doc_id", *(shingle.alias(name) for name, shingle in shingles.items()))
+        .select("doc_id", "first", *(shingle.alias(name) for name, shingle in shingles.items()))
         .withColumn("band", F.explode(bands))
-        .select("doc_id", minhash.alias("minhash"))
+        .select("doc_id", "first", minhash.alias("minhash"))
     )
 
 
 def _verified(catalog: Column, min_containment: float) -> Column:
-    """The `candidates` that the document's `shingles` contain, best first."""
+    """Each template's best match in the `candidates` stretches of `shingles`, best first."""
 
-    def compare(template: Column) -> Column:
-        shared = F.array_intersect("shingles", template["shingles"])
-        return F.struct(template.alias("template"), shared.alias("shared"))
-
-    def describe(compared: Column) -> Column:
-        template, shared = compared["template"], compared["shared"]
-        return F.struct(
-            (F.size(template["shingles"]) - 2 * F.size(shared)).alias("rank"),
-            template["license"].alias("license"),
-            (F.size(shared) / F.size(template["shingles"])).alias("containment"),
-            F.size(shared).alias("n_shared"),
-            (F.array_position("shingles", F.get(shared, 0)) - 1).alias("first_word"),
-            shared.alias("shared"),
+    def best_match(number: Column) -> Column:
+        own = F.filter("candidates", lambda candidate: candidate["template"] == number)["start"]
+        return once(
+            F.get(catalog, number),
+            lambda template: F.array_min(F.transform(own, lambda start: match(template, start))),
         )
 
-    candidates = F.transform(F.coalesce("candidates", F.array()), lambda at: F.get(catalog, at))
-    matches = F.transform(F.transform(candidates, compare), describe)
-    return F.sort_array(F.filter(matches, lambda match: match["containment"] >= min_containment))
+    def match(template: Column, start: Column) -> Column:
+        stretch = F.slice("shingles", start + 1, _stretches(template["length"])[1])
+        n_shingles = F.size(template["shingles"])
+
+        def describe(shared: Column) -> Column:
+            containment = F.size(shared) / n_shingles
+            has_required = F.size(F.array_except(template["required"], shared)) == 0
+            found = F.struct(
+                (n_shingles - 2 * F.size(shared)).alias("rank"),
+                template["license"].alias("license"),
+                containment.alias("containment"),
+                F.size(shared).alias("n_shared"),
+                (start + F.array_position(stretch, F.get(shared, 0)) - 1).alias("first_word"),
+                shared.alias("shared"),
+            )
+            return F.when((containment >= min_containment) & has_required, found)
+
+        return once(F.array_intersect(stretch, template["shingles"]), describe)
+
+    numbers = F.array_distinct(F.coalesce("candidates.template", F.array()))
+    return F.sort_array(F.array_compact(F.transform(numbers, best_match)))
 
 
 def _distinct_matches(verified: Column) -> Column:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from functools import cache
+from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -11,28 +14,50 @@ from stayledger.llm.frames import saved
 from stayledger.llm.license_templates import PASSAGES, standard_templates
 from stayledger.llm.licenses import bands_needed, scan_licenses
 from tests.comparing import rows
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, table
 
 
-def shingles(text: str) -> set[tuple[str, ...]]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:], words[2:]))
+def shingles(text: str) -> list[tuple[str, ...]]:
+    words = re.findall(r"[^\W_]+(?:[.-]\d+)*", text.lower())
+    words = [word.removesuffix(".0") for word in words]
+    return list(zip(words, words[1:], words[2:]))
+
+
+def best_match(text: str) -> tuple[str | None, float | None]:
+    """The license and containment found by trying every template in every stretch."""
+    own, found = shingles(text), []
+    distinct = set(own)
+    for name, wanted, required in shingled_templates():
+        step = -(-len(wanted) // 4)
+        for start in range(0, 0 if distinct.isdisjoint(wanted) else len(own), step):
+            shared = set(wanted) & set(own[start : start + len(wanted) + 2 * step - 1])
+            if required <= shared and (containment := len(shared) / len(set(wanted))) >= 0.8:
+                found.append((len(set(wanted)) - 2 * len(shared), name, containment))
+    return min(found, default=(0, None, None))[1:]
+
+
+@cache
+def shingled_templates() -> list[tuple[str, list, set]]:
+    return [
+        (name, shingles(wording), {shingle for phrase in required for shingle in shingles(phrase)})
+        for name, wording, required in standard_templates()
+    ]
 
 
 def test_every_template_is_found_wherever_it_lies_and_hides_its_siblings(spark):
     templates = standard_templates()
     texts = [
         " ".join([*prose(n, n % 17), wording.upper(), *prose(-n, n % 5)])
-        for n, (_, wording) in enumerate(templates)
+        for n, (_, wording, *_) in enumerate(templates)
     ]
     found = rows(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses", "matches")
     assert [(names, matches[0]["first_word"]) for _, names, matches in found] == [
-        ([name], n % 17) for n, (name, _) in enumerate(templates)
+        ([name], n % 17) for n, (name, *_) in enumerate(templates)
     ]
 
 
 def test_edited_partial_double_and_odd_texts(spark):
-    grant = dict(PASSAGES)["MIT"]
+    grant = next(wording for name, wording, *_ in PASSAGES if name == "MIT")
     values = [
         (-4, grant.replace("any person", "anyone").replace("merge, ", "")),
         (-3, grant[: len(grant) // 2]),
@@ -44,7 +69,7 @@ def test_edited_partial_double_and_odd_texts(spark):
     found = rows(scan_licenses(documents(spark, values)), "doc_id", "licenses", "containment")
     assert found == [
         (None, ["CC-BY-4.0"], 1),
-        (-4, ["MIT"], len(shingles(grant) & shingles(values[0][1])) / len(shingles(grant))),
+        (-4, ["MIT"], best_match(values[0][1])[1]),
         (-3, [], None),
         (-2, ["MIT", "LicenseRef-All-Rights-Reserved"], 1),
         *[(-1, ["LicenseRef-All-Rights-Reserved"], 1)] * 2,
@@ -66,14 +91,59 @@ def test_the_hardest_templates_are_missed_no_more_often_than_stated(spark):
         scan_licenses(docs, [("short", "two words")])
 
 
+def test_unknown_versions_and_scattered_words_name_no_license(spark):
+    expected = {
+        "Released under the GNU General Public License, version 4": None,
+        "Released under the GNU General Public License, version 2.5": None,
+        "Released under the GNU General Public License, version 2.0.": "GPL-2.0",
+        "SPDX-License-Identifier: MIT-0": "MIT-0",
+        "SPDX-License-Identifier: CC0-1.0": "CC0-1.0",
+        " ".join(["under the MIT dome", *prose(1, 3000), "the MIT license plate"]): None,
+        "under the MIT dome hangs the MIT license plate": None,
+    }
+    found = rows(scan_licenses(documents(spark, enumerate(expected))), "doc_id", "license")
+    assert found == list(enumerate(expected.values()))
+
+
+def test_the_whole_texts_that_debian_ships_get_their_own_names(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {"MPL-1.1": "MPL-1.1", "MPL-2.0": "MPL-2.0"}
+    names |= {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
+    paths = [Path("/usr/share/common-licenses", name) for name in names]
+    if not all(map(Path.exists, paths)):
+        pytest.skip("This system does not have the texts")
+    found = scan_licenses(documents(spark, enumerate(map(Path.read_text, paths))))
+    assert rows(found, "doc_id", "license") == list(enumerate(names.values()))
+
+
+def test_templates_may_come_from_a_table(spark):
+    # A made-up license in two editions.
+    wording = "anyone may borrow this ladder on weekdays if it is back by dusk, says edition {}"
+    editions = [(f"Ladder-{n}", wording.format(n), [f"says edition {n}"]) for n in (1, 2)]
+    templates = table(spark, "license string, wording string, required array<string>", editions)
+    docs = documents(spark, [(n, wording.format(n)) for n in (2, 3)])
+    found = rows(scan_licenses(docs, templates), "doc_id", "licenses")
+    assert found == [(2, ["Ladder-2"]), (3, [])]
+
+
+def test_randomly_edited_wordings_match_brute_force(spark):
+    random, texts = Random(6), []
+    for n, (_, wording, *_) in enumerate(standard_templates() + PASSAGES * 8):
+        words = wording.split()
+        for _ in range(random.randrange(3)):
+            place = random.randrange(len(words))
+            words[place : place + random.randrange(2)] = prose(n, random.choice([1, 4, 25]))
+        texts.append(" ".join(prose(-n, n % 30) + words))
+    findings = scan_licenses(documents(spark, enumerate(texts)))
+    found = rows(findings, "doc_id", "license", "containment")
+    assert found == [(n, *best_match(text)) for n, text in enumerate(texts)]
+
+
 @pytest.mark.usefixtures("only_built_in_steps")
 def test_the_sample_matches_brute_force(spark, sample):
-    templates, expected = [(name, shingles(text)) for name, text in standard_templates()], []
-    for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
-        own = shingles(text)
-        shared = [(name, len(wanted & own), len(wanted)) for name, wanted in templates]
-        ranked = [(size - 2 * n, name) for name, n, size in shared if n / size >= 0.8]
-        expected.append((doc_id, min(ranked, default=(0, None))[1]))
+    texts = sample_rows(sample, "documents", "doc_id", "text")
+    expected = [(doc_id, *best_match(text)) for doc_id, text in texts]
     findings = saved(queries.license_findings(spark, str(sample)))
-    assert rows(findings, "doc_id", "license") == expected
-    assert len({name for _, name in expected}) > 4
+    assert rows(findings, "doc_id", "license", "containment") == expected
+    assert len({name for _, name, _ in expected}) > 4
