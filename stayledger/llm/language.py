@@ -58,7 +58,7 @@ class LanguageModel:
         return np.unique(self.languages, return_inverse=True)[1]
 
     def classify(self, counts: Sparse, text: pa.StringScalar) -> tuple[int, float, float]:
-        """The centroid that names a text, the best cosine, and that as a share of what is possible.
+        """The centroid that names a text, its cosine, and that as a share of what is possible.
 
         If a second language is close as well, the text's passages decide between the languages.
         """
@@ -66,8 +66,8 @@ class LanguageModel:
         best = nearest = cosines.argmax()
         if (cosines[language != language[nearest]] > RIVAL_SHARE * cosines[nearest]).any():
             best = np.lexsort([-cosines, -self._votes(text)[language]])[0]
-        share = cosines[nearest] / self._best_cosines[len(counts[0]) - 1, nearest]
-        return int(best), min(float(cosines[nearest]), 1.0), min(float(share), 1.0)
+        share = cosines[best] / self._best_cosines[len(counts[0]) - 1, best]
+        return int(best), min(float(cosines[best]), 1.0), min(float(share), 1.0)
 
     def _cosines(self, counts: Sparse) -> np.ndarray:
         dimensions, weights = _unit_vector(counts, self.idf)
@@ -137,15 +137,16 @@ def identify_languages(
 ) -> DataFrame:
     """Classify every whole text, without a shuffle.
 
-    Returns `doc_id`, `lang_pred`, `score`, the nearest centroid's `cosine` and `rejected`. The
-    language is that centroid's or, for a text close to several, the one nearest to most of its
-    passages. A short text cannot come close to any centroid, so the score is the cosine as a share
-    of the best that its number of n-grams allows. A text is rejected if its distance, 1 less the
-    score, exceeds `max_distance`.
+    Returns `doc_id`, `lang_pred`, `score`, `cosine` and `rejected`. The language is that of the
+    nearest centroid or, for a text close to several, the one nearest to most of its passages. The
+    cosine is with that language's nearest centroid. A short text cannot come close to any, so the
+    score is the cosine as a share of the best that its number of n-grams allows. A text is rejected
+    if its distance, 1 less the score, exceeds `max_distance`.
 
     Each row gives one row, also if its id is null or repeated. A text that is null or has no
     letter is `und`, has a score of 0 and is rejected; so is any text if the model knows no
-    language. Ties go to the first centroid. Other columns are ignored.
+    language. A text of any length is read to its end. Ties go to the first centroid. Other columns
+    are ignored, and no rows give no rows.
     """
     nearest = _nearest_centroid(docs.sparkSession, text_column, model)
     found = docs.select(F.col(id_column).alias("doc_id"), computed_once(nearest=nearest))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayledger.llm import queries
+from stayledger.llm import language, queries
 from stayledger.llm.frames import saved
 from stayledger.llm.language import drop_rejected, fit_languages, identify_languages, ngram_counts
 from tests.comparing import rows
@@ -75,6 +77,35 @@ def test_a_mixed_text_takes_the_language_of_most_of_it(spark):
     assert rows(found, "doc_id", "lang_pred") == list(enumerate(["bb", "bb", "aa", "aa"]))
 
 
+def test_cosines_and_scores_are_those_of_dense_vectors_and_the_named_language(spark):
+    def frequencies(text: str) -> dict[int, int]:
+        return dict(zip(*next(ngram_counts(pa.array([text])))))
+
+    kinds = enumerate([(PLAIN, "aa"), (LATIN, "bb")] * 20)
+    pure = [(n, speak(script, n), lang) for n, (script, lang) in kinds]
+    model = fit_languages(table(spark, LABELLED, pure))
+    holders = Counter(dimension for _, text, _ in pure for dimension in frequencies(text))
+    texts = [f"{speak(PLAIN, n, n)} {speak(LATIN, n, 200 - n)}" for n in range(201)]
+    n_overruled = 0
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        vector, counts = np.zeros(language.DIMENSIONS), frequencies(texts[row.doc_id])
+        for at, count in counts.items():
+            vector[at] = (1 + math.log(count)) * (1 + math.log((1 + len(pure)) / (1 + holders[at])))
+        cosines = vector @ model.centroids / np.linalg.norm(vector)
+        own = np.where(np.array(model.languages) == row.lang_pred, cosines, -1).argmax()
+        reachable = np.linalg.norm(np.sort(model.centroids[:, own])[-len(counts) :])
+        assert row.cosine == pytest.approx(cosines[own], 1e-4)
+        assert row.score == pytest.approx(cosines[own] / reachable, 1e-4)
+        assert cosines[own] > language.RIVAL_SHARE * cosines.max()
+        n_overruled += own != cosines.argmax()
+    assert n_overruled
+
+
+def test_of_equal_centroids_the_first_names_a_text(spark, model):
+    twins = language.LanguageModel(model.idf, model.centroids[:, [0, 0]], ["zz", "aa"])
+    assert identify_languages(documents(spark, [(1, speak(PLAIN, 1))]), twins).first()[1] == "zz"
+
+
 def test_a_language_of_one_much_repeated_row_is_learned(spark):
     docs = table(spark, LABELLED, [(1, speak(GREEK, 1), "bb")] * 5000)
     found = identify_languages(docs, fit_languages(docs, sample_per_language=2))
