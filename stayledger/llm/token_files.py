@@ -12,6 +12,7 @@ them in order. All numbers in a file are little-endian:
 
 from __future__ import annotations
 
+import math
 import struct
 import uuid
 from itertools import chain
@@ -100,19 +101,21 @@ def write_token_files(
     *,
     end_id: int = 2,
     percentile: float = 90,
+    text_bytes_per_file: int = 64 << 20,
     vocabulary: str | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Tokenize all documents into a new corpus in `folder`, in ascending order of integer id.
 
-    Each task writes one range of documents to a file with a name of its own, and only files of
-    successful tasks enter the manifest, so a repeated task does no harm. Returns the manifest:
-    `shard`, `file`, `n_docs`, `n_tokens`, `n_bytes` and the corpus-wide `first_token`.
+    Each task writes one range of documents, of about `text_bytes_per_file`, to a file with a name
+    of its own; a small corpus is spread further, so as to use all cores. Only files of successful
+    tasks enter the manifest, so a repeated task does no harm. Returns the manifest: `shard`,
+    `file`, `n_docs`, `n_tokens`, `n_bytes` and the corpus-wide `first_token`.
 
-    Every row is a document that ends with `end_id`; a null or empty text is just that token. Null
-    ids come first, and rows with one id are ordered by a hash of their text. Other columns are
-    ignored, and no rows give an empty manifest.
+    Every row is a document, of any length, that ends with `end_id`; a null or empty text is just
+    that token. Null ids come first, and rows with one id are ordered by a hash of their text. Other
+    columns are ignored, and no rows give an empty manifest.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must be between 0 and 100")
@@ -121,8 +124,10 @@ def write_token_files(
         F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
     )
     order = ["doc_id", F.xxhash64("text")]
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_files = max(math.ceil(n_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
     shards = map_batches(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order),
+        texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order),
         _write_shard,
         "shard long, file string, n_docs long, n_tokens long, n_bytes long",
         folder=files.qualified(spark, folder),

@@ -70,6 +70,12 @@ def test_any_stretch_can_be_read_and_a_cut_file_is_refused(spark, output, encode
         TokenFileReader(io.BytesIO(content[:-3]))
 
 
+def test_the_number_of_files_follows_the_size_of_the_corpus(spark, output):
+    n_files = 2 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, [(n, "ten bytes!") for n in range(5 * n_files)])
+    assert write_token_files(docs, output, text_bytes_per_file=50).count() == n_files
+
+
 def test_no_documents_give_an_empty_corpus(spark, output):
     assert write_token_files(documents(spark, []), output).isEmpty()
     assert read_token_files(spark, output).isEmpty()
