@@ -1,13 +1,13 @@
 """Aligning two tokenizations of a corpus, and weighing each link by how common its pair is.
 
-This is what it takes to carry labels, logits or embeddings from one vocabulary to another. Pairs are
-counted by an external merge sort whose passes are Spark stages:
+This is what it takes to carry labels, logits or embeddings from one vocabulary to another. Pairs
+are counted by an external merge sort whose passes are Spark stages:
 
 1. Each task tokenizes its documents once (`token_links`) and spills their links as compressed
    runs, one per radix partition (`spill_runs`).
 2. Bundles of runs are merged, level by level, until one run of counts is left per partition.
-3. That run, in B-major order, gives each B token's highest count. Each bundle of records is streamed
-   past it, and what its links contribute goes back to their documents.
+3. That run, in B-major order, gives each B token's highest count. Each bundle of records is
+   streamed past it, and what its links contribute goes back to their documents.
 
 A task never has more than one bundle, however many documents hold a token.
 """
@@ -68,8 +68,8 @@ def align_tokenizers(
     groups, and two tokens whose bytes overlap are a link. A pair's count is the number of its links
     in all of `docs`.
 
-    Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `n_best` (links whose count is the highest
-    of their B token, ties included), `count_sum` over the links, and `groups`: the ids as
+    Returns `doc_id`, `n_a`, `n_b`, `n_groups`, `n_links`, `n_best` (links whose count is the
+    highest of their B token, ties included), `count_sum` over the links, and `groups`: the ids as
     `a1,a2|b1;a3|b2,b3`, which `parsed_groups` reads. As that is several times longer than the text,
     `keep` may be any expression of `groups` to store in its place.
 
@@ -98,10 +98,11 @@ def align_tokenizers(
         layout=to_arrow_schema(StructType.fromDDL(schema)),
     )
     with scratch(spark) as save:
-        spilled = save(tokenized.withColumn("groups", F.col(keep) if isinstance(keep, str) else keep))
+        kept = F.col(keep) if isinstance(keep, str) else keep
+        spilled = save(tokenized.withColumn("groups", kept))
         is_run = F.col("partition").isNotNull()
         sums = _weigh_links(spilled.where(is_run), spilling.fan_in)
-        aligned = spilled.where(~is_run).join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
+        aligned = spilled.where(~is_run).join(sums, "row", "left").fillna(0, sums.columns)
         return saved(aligned.select("doc_id", *COUNTS, "n_best", "count_sum", "groups"))
 
 
@@ -116,7 +117,7 @@ def parsed_groups(groups: Column) -> Column:
 
 
 def _weigh_links(runs: DataFrame, fan_in: int) -> DataFrame:
-    """`n_best` and `count_sum` for each `row` that has links. A run's `row` is its spill's first."""
+    """`n_best` and `count_sum` of each `row` with links. A run has its spill's first `row`."""
     n_bundles = max(math.ceil(runs.select("row").distinct().count() / fan_in), 1)
     bundle = ["partition", "bundle"]
     runs = runs.withColumn("bundle", F.pmod(F.xxhash64("row"), F.lit(n_bundles)))

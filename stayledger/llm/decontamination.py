@@ -182,7 +182,8 @@ def benchmark_overlap(
 
     Every row is a document, also if its id is null or repeated. A null text has no words. An item
     is listed once however often it is given; one without an id hits words but is not listed. Other
-    columns are ignored, and an empty benchmark leaves all documents clean.
+    columns are ignored. Texts of any length are indexed whole. An empty benchmark leaves all
+    documents clean, and no documents give no rows.
     """
     with scratch(docs.sparkSession) as save:
         windows = save(item_windows(items, window))

@@ -65,8 +65,8 @@ def exact_duplicates(
 
     Returns `doc_id`, `keep_id`, `group_size` (rows with that content), `kept` (the two ids are
     equal) and `text_sha256` of the content. A null text counts as empty, and a null id ranks after
-    all others. A repeated row counts, and is reported, as often as it occurs. Other columns are
-    ignored, and no rows give no rows.
+    all others. A repeated row counts, and is reported, as often as it occurs. Texts of any length
+    are compared whole. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
     digest = F.sha2("content", 256).alias("text_sha256")

@@ -73,8 +73,8 @@ def jaccard_join(
 
     Ids are integers, and words are as in `shingle_sets`. A null or blank text has no shingles,
     represents itself and links with nothing. Rows without an id are left out. Rows with one id are
-    one document, whose text is the one with the greatest hash. Other columns are ignored, and no
-    rows give no rows.
+    one document, whose text is the one with the greatest hash. A text of any length keeps all
+    its shingles. Other columns are ignored, and no rows give no rows.
     """
     members, links = _join(docs, settings, id_column, text_column, spanning=False)
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")

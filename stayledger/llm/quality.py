@@ -3,7 +3,8 @@
 One cutoff cannot suit every corpus: German words are longer than English ones, and a forum on
 programming is full of symbols. Each signal is therefore sketched per language and source, and a
 document fails if it lies far outside the quartiles of its own group (Tukey's fences). Unlike a cut
-at a fixed percentile, that drops nothing from a clean group, and withstands up to a quarter of junk.
+at a fixed percentile, that drops nothing from a clean group, and withstands up to a quarter of
+junk.
 
 The texts are read once and never shuffled. The steps can be run apart: sketches that were saved
 from several batches of a corpus may simply be united.

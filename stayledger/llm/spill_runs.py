@@ -66,8 +66,9 @@ def merge_counts(runs: Iterable[Blocks]) -> Blocks:
         n_final = pairs.searchsorted(more_pairs[0]) // BLOCK_ENTRIES * BLOCK_ENTRIES
         merged += _encode_counts(pairs[:n_final], counts[:n_final])
         pairs = np.concatenate([pairs[n_final:], more_pairs])
+        counts = np.concatenate([counts[n_final:], more_counts])
         order = np.argsort(pairs, kind="stable")
-        pairs, counts = _summed(pairs[order], np.concatenate([counts[n_final:], more_counts])[order])
+        pairs, counts = _summed(pairs[order], counts[order])
     return merged + _encode_counts(pairs, counts)
 
 
@@ -81,7 +82,7 @@ class Totals:
         self.is_best = self.counts == np.repeat(maxima, np.diff(firsts, append=len(self.pairs)))
 
     def contributions(self, records: Blocks, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
-        """Stream a run past the counts: each document's best links, and its links' summed counts."""
+        """Stream a run past the counts, for each document's best links and sum of counts."""
         n_best, count_sum = np.zeros((2, n_docs), np.uint64)
         for pairs, docs, uses in map(_decode_records, records):
             place = self.pairs.searchsorted(pairs)

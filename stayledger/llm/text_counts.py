@@ -63,7 +63,7 @@ def _is_repeated(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         hashes *= GOLDEN_RATIO
     starts = np.flatnonzero(owners[:n_windows] == owners[len(owners) - n_windows :])
 
-    # A window's start takes the place of its hash's low bits, so that a plain sort carries it along.
+    # A window's start replaces its hash's low bits, so that a plain sort carries it along.
     start_bits = len(words).bit_length()
     keys = np.sort(hashes[starts].view(np.int64) >> start_bits << start_bits | starts)
     like_next = np.flatnonzero((keys[1:] ^ keys[:-1]) >> start_bits == 0)

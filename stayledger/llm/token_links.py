@@ -37,7 +37,7 @@ class Aligner:
         pieces = self.b.id_to_piece(list(range(self.b.get_piece_size())))
         self.n_ids = max(len(pieces), len(self.a.token_bytes))
         if not self.a.works_by_word or self.n_ids > 1 << ID_BITS:
-            raise ValueError(f"Side A must be a plain byte-level BPE, and ids fit in {ID_BITS} bits")
+            raise ValueError(f"A must be a plain byte-level BPE, and ids fit in {ID_BITS} bits")
         self.piece_bytes = pa.array(map(self._bytes_of, range(len(pieces))), pa.large_binary())
         spans_words = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}")
         self.works_by_word = not any(map(spans_words.search, pieces))
@@ -53,7 +53,8 @@ class Aligner:
         n_words = np.diff(offsets)
         is_sound = segment_sums(found.field("is_misspelled").to_numpy(False), offsets) == 0
         if not is_sound.all():
-            found, offsets = found.filter(np.repeat(is_sound, n_words)), offsets_of(n_words * is_sound)
+            found = found.filter(np.repeat(is_sound, n_words))
+            offsets = offsets_of(n_words * is_sound)
         data, word_offsets = string_bytes(found.field("groups"))
         groups = pc.ascii_rtrim(cut_bytes(data, word_offsets[offsets]), SEPARATORS[-1])
         counts = {name: segment_sums(found.field(name).to_numpy(), offsets) for name in COUNTS}
@@ -99,7 +100,7 @@ class Aligner:
         group_ends = ends[n_sides == 2]
         linked = a_ids[a_ends.searchsorted(ends)], b_ids[b_ends.searchsorted(ends)]
         borders = offsets_of(pc.binary_length(words).to_numpy() * is_sound)
-        before = [marks.searchsorted(borders, "right") for marks in (a_ends, b_ends, group_ends, ends)]
+        before = [at.searchsorted(borders, "right") for at in (a_ends, b_ends, group_ends, ends)]
         data, id_offsets = self._spelled_out([(a_ids, a_ends), (b_ids, b_ends)], group_ends)
         columns = {name: np.diff(n).astype(np.int32) for name, n in zip(COUNTS, before)} | {
             "is_misspelled": ~is_sound,

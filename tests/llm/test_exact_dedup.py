@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import replace
+from hashlib import sha256
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +52,18 @@ def test_dropping_leaves_one_whole_row_of_each_group(spark, equality):
     assert rows(kept, "doc_id", "hash") == [(doc_id, "extra") for doc_id in ids]
 
 
+def test_random_texts_are_grouped_as_a_dictionary_groups_them(spark):
+    random, groups = Random(1), defaultdict(list)
+    texts = ["".join(random.choices("aé😀 \n\xa0", k=random.randrange(6))) for _ in range(800)]
+    for doc_id, text in enumerate(texts):
+        groups[b"".join(text.encode().split())].append((-len(text), doc_id))
+    assert rows(exact_duplicates(documents(spark, enumerate(texts)), COLLIDING)) == sorted(
+        (doc_id, min(group)[1], len(group), doc_id == min(group)[1], sha256(content).hexdigest())
+        for content, group in groups.items()
+        for _, doc_id in group
+    )
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
