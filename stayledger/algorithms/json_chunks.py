@@ -100,7 +100,7 @@ def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A piece of a feature has the number of features that its chunk has begun by then, so 0 means
     that it goes on from the chunk before. All else in a chunk is one piece without that number.
     """
-    for chunk in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+    for chunk in (row.as_py() for batch in batches for row in batch.to_struct_array()):
         features, rest, ends_inside = cut(
             chunk["text"], chunk["in_string"], chunk["depth"], chunk["in_array"]
         )
@@ -115,7 +115,9 @@ def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(place | pieces, schema=PIECES)
 
 
-def cut(text: bytes, in_string: bool, depth: int, in_array: bool) -> tuple[list[bytes], bytes, bool]:
+def cut(
+    text: bytes, in_string: bool, depth: int, in_array: bool
+) -> tuple[list[bytes], bytes, bool]:
     """A chunk's pieces of features, the rest of its text, and whether it ends among features."""
     signs = _signs(text)
     is_plain = signs.is_flipped == in_string

@@ -53,7 +53,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
 
 
 def parse_large_object(text: str, fields: str, label: str) -> Column:
-    """As `parse_object`, but fail, naming the row by its `label`, if size may be all that is wrong."""
+    """As `parse_object`, but fail with the row's `label` if size may be all that is wrong."""
     problem = F.concat(F.lit(f"The {text} of {label} "), label, F.lit(" is too large to read"))
     is_large = F.octet_length(text) > ALWAYS_FITTING_BYTES
     return F.coalesce(parse_object(text, fields), F.when(is_large, F.raise_error(problem)))

@@ -23,6 +23,7 @@ from stayledger.session import checkpointed
 CHUNK_BYTES = 1 << 20
 # A feature, or a geometry that is a file by itself, has to fit in one row and one VARIANT value.
 MAX_FEATURE_BYTES = 128 << 20
+FRAME_FIELDS = "type: string, features: array<string>"
 COLLECTION_START, COLLECTION_END = '{"type": "FeatureCollection", "features": [', "]}"
 
 
@@ -35,8 +36,8 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = _read_features(spark, path, lambda frame: F.lit(True), F.col("n_rows"))
     fields = "geometry: string, properties: struct<name: string>"
-    file_name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    file_stem = F.regexp_replace(file_name, r"\.[^.]*(\.gz)?$", "")
+    encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
+    file_stem = F.regexp_replace(F.url_decode(encoded_name), r"\.[^.]*(\.gz)?$", "")
     return rows.select("*", computed_once(feature=parse_object("text", fields))).select(
         (F.col("n_earlier") + F.coalesce("index", F.lit(0)) + 1).alias("boundary_id"),
         F.lit("neighborhood").alias("layer"),
@@ -71,7 +72,8 @@ def _read_features(
     pieces = checkpointed(_pieces(checkpointed(_chunks(spark, path))))
     n_begun = F.coalesce(F.max("n_begun"), F.lit(0)).alias("n_features")
     per_chunk = pieces.groupBy("file", "split", "chunk").agg(n_begun)
-    offsets = checkpointed(per_chunk.withColumn("n_before", _sum_before("n_features")).drop("split"))
+    n_before = _sum_before("n_features").alias("n_before")
+    offsets = checkpointed(per_chunk.select("file", "chunk", "n_features", n_before))
     index = (F.col("n_before") + F.col("n_begun") - 1).alias("index")
     _refuse_oversized(pieces, offsets, index)
 
@@ -80,7 +82,7 @@ def _read_features(
     frames = (
         _rejoined(pieces.where(F.isnull("n_begun") & (F.length("text") > 0)), ["file"])
         .join(offsets.groupBy("file").agg(F.sum("n_features").alias("n_features")), "file")
-        .select("*", computed_once(frame=parse_object("text", "type: string, features: array<int>")))
+        .select("*", computed_once(frame=parse_object("text", FRAME_FIELDS)))
         .select(
             "file",
             "text",

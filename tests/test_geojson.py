@@ -145,7 +145,7 @@ def test_a_large_cell_that_cannot_be_parsed_fails_instead_of_passing_for_invalid
     spark, inputs, monkeypatch
 ):
     monkeypatch.setattr(documents, "ALWAYS_FITTING_BYTES", 20)
-    cells = [b.boundary(b.box_ring(0, 0, 1, 1)), b.boundary(geojson="{"), b.boundary(geojson="[" * 21)]
+    cells = [b.boundary(geojson=text) for text in (json.dumps(SQUARE), "{", "[" * 21)]
     boundaries = read_input(spark, b.write_tables(inputs, boundaries=cells), "boundaries")
     small = shapes.parse_boundaries(boundaries.where("boundary_id < 3"))
     assert rows(small, "boundary_id", "is_valid") == [(1, True), (2, False)]

@@ -103,7 +103,8 @@ def test_a_cell_is_cleared_from_a_later_export_but_not_by_an_older_one(desk, tmp
         (1, "2", "host_name", None, "Kim"),
     ]
     numbers = history.where("listing_id = '1' AND column_name = 'street_number'")
-    told = numbers.select("revision", "old_value", "new_value", F.substring_index("origin", "/", -1))
+    file_name = F.substring_index("origin", "/", -1)
+    told = numbers.select("revision", "old_value", "new_value", file_name)
     assert rows(told) == [(2, None, "7", "a.csv"), (3, "7", None, "b.csv")]
 
 
