@@ -16,7 +16,7 @@ from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
 from stayledger.operators.reconciliation import cell_texts, crawl_changes, reconcile
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
-from stayledger.plans.registry import report_unusable
+from stayledger.plans.registry import quarantine_lines
 from stayledger.session import checkpointed, spread
 from stayledger.sources.copies import copy_digests, read_copies, read_curated
 from stayledger.sources.csv_files import write_csv
@@ -85,19 +85,23 @@ def _with_hand_edits(
 ) -> tuple[DataFrame, list[DataFrame], list[DataFrame]]:
     """The listings that the crawl is merged into, and any changes and conflicts on the way."""
     given = [lines for lines in (curated, edited) if lines is not None]
-    no_rows = saved.out.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
     if given:
-        report_unusable(reduce(DataFrame.unionByName, given), saved.out)
+        quarantine_lines(reduce(DataFrame.unionByName, given), saved.out)
     if saved.table.exists():
         start = saved.table.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
     else:
+        no_rows = saved.out.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
         first_load = no_rows if curated is None else given.pop(0)
         start = registry.load_listings(first_load).select(*LISTING_COLUMNS)
     if not given:
         return start, [], []
-    lines = reduce(DataFrame.unionByName, given)
-    dated = lines.withColumn("base_revision", saved.revision_of(F.col("stamp")))
-    merged = reconcile(start, dated, saved.history())
+
+    base_revision = saved.revision_of(F.col("stamp"))
+    lines = reduce(DataFrame.unionByName, given).withColumn("base_revision", base_revision)
+    saved.out.save("unreadable_cells", registry.unreadable_cells(lines, "copy"))
+    # What every line has seen is not read, so the cost does not grow with the registry's age.
+    oldest = lines.fillna({"base_revision": 0}).agg(F.min("base_revision")).first()[0]
+    merged = reconcile(start, lines, saved.history().where(F.col("revision") > oldest))
     listings = checkpointed(merged.listings.select(*LISTING_COLUMNS))
     return listings, [merged.changes], [merged.conflicts]
 

@@ -150,7 +150,8 @@ def registry_reconcile_copies(
     listings = checkpointed(registry.typed_cells(last_lines).select(*LISTING_COLUMNS, "stamp"))
     lines = checkpointed(read_copies(spark, copies))
     _refuse_other_exports(listings, lines)
-    report_unusable(lines, out)
+    quarantine_lines(lines, out)
+    out.save("unreadable_cells", registry.unreadable_cells(lines, "copy"))
 
     dated = lines.withColumn("base_revision", F.when(F.col("stamp").isNotNull(), 0))
     merged = reconcile(listings.drop("stamp"), dated)
@@ -167,10 +168,9 @@ def _refuse_other_exports(base: DataFrame, lines: DataFrame) -> None:
         raise ValueError(f"{stray['copy']} was made from revision {stray['stamp']}, not {stamp}")
 
 
-def report_unusable(lines: DataFrame, out: Output) -> None:
-    """Save the lines of copies that have no id, and the cells that do not fit their type."""
+def quarantine_lines(lines: DataFrame, out: Output) -> None:
+    """Set aside the lines of copies that have no id."""
     out.quarantine("registry_rows", registry.rows_without_id(lines).drop("stamp", "absent"))
-    out.save("unreadable_cells", registry.unreadable_cells(lines, "copy"))
 
 
 def listing_title_cleanup(spark: SparkSession, source: Source) -> DataFrame:
