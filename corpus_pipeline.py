@@ -4,8 +4,9 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 tables. The first four return those of the documents that they keep, with all their columns.
 
 Null texts and texts without a letter go in the first stage, and repeated rows in the second. The
-third and fourth stage remove by id, so different rows with one id stay or go together there. An
-empty table passes through every stage.
+third and fourth stage remove by id, so different rows with one id stay or go together there. Ties
+go to the least id, and texts of any length are used whole. Further columns, whatever their names,
+pass through the first four stages unchanged, and an empty table passes through all.
 """
 
 from __future__ import annotations
