@@ -63,9 +63,13 @@ def scratch(spark: SparkSession) -> Iterator[Save]:
         yield lambda rows: saved(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a saved table of narrow rows, and have joins broadcast it only if it is small."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, collection: str | None = None) -> DataFrame:
+    """Count a saved table of narrow rows, and have joins broadcast it only if it is small.
+
+    If the rows have an array or map, name it as `collection` to have its elements counted instead.
+    """
+    size = rows.select(F.explode_outer(collection)).count() if collection else rows.count()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def only_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:

@@ -78,15 +78,14 @@ def scan_licenses(
     retrieved = saved(
         _window_bands(texts, bands)
         .join(broadcast_if_small(saved(_template_bands(spark, catalog, bands))), "minhash")
-        .withColumn("start", F.explode(_stretch_starts(F.col("first"), F.col("length"))))
         .groupBy(F.col("doc_id").alias("retrieved_id"))
-        .agg(F.collect_set(F.struct("template", "start")).alias("candidates"))
+        .agg(F.collect_set(F.struct("template", "first")).alias("candidates"))
     )
     is_same = F.col("doc_id").eqNullSafe(F.col("retrieved_id"))
     shingles = F.when(F.col("candidates").isNotNull(), _shingles(F.col("text")))
     best = F.get("matches", 0)
     return (
-        texts.join(broadcast_if_small(retrieved), is_same, "left")
+        texts.join(broadcast_if_small(retrieved, "candidates"), is_same, "left")
         .select("doc_id", "candidates", computed_once(shingles=shingles))
         .select("doc_id", computed_once(verified=_verified(catalog, min_containment)))
         .select("doc_id", computed_once(matches=_distinct_matches(F.col("verified"))))
@@ -180,7 +179,7 @@ def _template_bands(spark: SparkSession, catalog: Column, bands: Column) -> Data
         spark.range(1)
         .select(F.posexplode(catalog).alias("template", "entry"))
         .withColumn("band", F.explode(bands))
-        .select("template", "entry.length", F.array_min(hashes).alias("minhash"))
+        .select("template", F.array_min(hashes).alias("minhash"))
     )
 
 
@@ -203,14 +202,17 @@ def _window_bands(texts: DataFrame, bands: Column) -> DataFrame:
 
 
 def _verified(catalog: Column, min_containment: float) -> Column:
-    """Each template's best match in the `candidates` stretches of `shingles`, best first."""
+    """Each template's best match in `shingles` around its `candidates` windows, best first."""
 
     def best_match(number: Column) -> Column:
-        own = F.filter("candidates", lambda candidate: candidate["template"] == number)["start"]
-        return once(
-            F.get(catalog, number),
-            lambda template: F.array_min(F.transform(own, lambda start: match(template, start))),
-        )
+        firsts = F.filter("candidates", lambda candidate: candidate["template"] == number)["first"]
+
+        def of_template(template: Column) -> Column:
+            starts = F.transform(firsts, lambda first: _stretch_starts(first, template["length"]))
+            distinct = F.array_distinct(F.flatten(starts))
+            return F.array_min(F.transform(distinct, lambda start: match(template, start)))
+
+        return once(F.get(catalog, number), of_template)
 
     def match(template: Column, start: Column) -> Column:
         stretch = F.slice("shingles", start + 1, _stretches(template["length"])[1])
