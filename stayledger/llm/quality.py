@@ -160,7 +160,7 @@ def apply_thresholds(
         base_failed=(n_words < rules.min_words) | is_repetitive,
         failed_signals=F.coalesce(failed, F.array()),
     )
-    by_group = broadcast_if_small(thresholds.select(group, "limits"))
+    by_group = broadcast_if_small(thresholds.select(group, "limits"), "limits")
     return (
         skew_join(measures.select("*", group), by_group, ["group"], "left")
         .select(*measures.columns, verdicts)
