@@ -3,11 +3,12 @@
 Spark splits a file, `json_chunks` finds the features in each chunk, and those that cross from one
 chunk into the next are put together by a grouping. No row ever holds more than one feature or one
 chunk. What is left of a document without its features is its frame, which says what the file is.
+
+A sequence, which has one feature on each line (RFC 8142), is simply read `by_line`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.algorithms import json_chunks
-from stayledger.algorithms.ranking import with_preceding_total
+from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.ranking import numbered, with_preceding_total
 from stayledger.functions.barriers import computed_once
 from stayledger.functions.documents import parse_object
 from stayledger.session import checkpointed
@@ -23,18 +25,19 @@ from stayledger.session import checkpointed
 CHUNK_BYTES = 1 << 20
 # A feature, or a geometry that is a file by itself, has to fit in one row and one VARIANT value.
 MAX_FEATURE_BYTES = 128 << 20
+RECORD_SEPARATOR = "\x1e"
 FRAME_FIELDS = "type: string, features: array<string>"
 COLLECTION_START, COLLECTION_END = '{"type": "FeatureCollection", "features": [', "]}"
 
 
-def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
+def read_boundaries(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """One shape per feature, numbered from 1 in the order of the files' paths.
 
     A file is a collection of features, one feature or a bare geometry. A shape without a name takes
     that of its file. A feature that cannot be read, or a file that is not one whole document, still
     gives a row, so that it is reported as an invalid shape.
     """
-    rows = _read_features(spark, path, lambda frame: F.lit(True), F.col("n_rows"))
+    rows = (_read_sequences if by_line else _read_documents)(spark, path, F.col("n_rows"))
     fields = "geometry: string, properties: struct<name: string>"
     encoded_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
     file_stem = F.regexp_replace(F.url_decode(encoded_name), r"\.[^.]*(\.gz)?$", "")
@@ -46,13 +49,14 @@ def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_street_layers(spark: SparkSession, path: str) -> DataFrame:
+def read_street_layers(spark: SparkSession, path: str, by_line: bool = False) -> DataFrame:
     """One layer per file, numbered from 1 in the order of their paths, and one row per feature.
 
     Each row is a collection of its own, and `first_feature` is its place in the file. A file that
     is not a whole collection gives one row without that number.
     """
-    rows = _read_features(spark, path, lambda frame: frame["type"] == "FeatureCollection", F.lit(1))
+    read = _read_sequences if by_line else partial(_read_documents, of_type="FeatureCollection")
+    rows = read(spark, path, F.lit(1))
     wrapped = F.concat(F.lit(COLLECTION_START), "text", F.lit(COLLECTION_END))
     return rows.select(
         (F.col("n_earlier") + 1).alias("layer_id"),
@@ -61,10 +65,22 @@ def read_street_layers(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_features(
-    spark: SparkSession, path: str, accepts: Callable[[Column], Column], weight: Column
+def _read_sequences(spark: SparkSession, path: str, weight: Column) -> DataFrame:
+    """As `_read_documents`, with a feature on each line that is not blank."""
+    text = F.ltrim("text", F.lit(RECORD_SEPARATOR))
+    lines = _stretches(spark, path, "\n").withColumn("text", text)
+    features = lines.where(F.col("text").rlike(r"\S"))
+    placed = numbered(features, ["file"], ["split", "chunk"], "number", "n_rows")
+    sizes = placed.where("number = 1").select("file", "n_rows")
+    totals = with_preceding_total(sizes, ["file"], weight, "n_earlier")
+    index = (F.col("number") - 1).alias("index")
+    return skew_join(placed, totals, ["file"], "left").select("file", "n_earlier", index, "text")
+
+
+def _read_documents(
+    spark: SparkSession, path: str, weight: Column, of_type: str | None = None
 ) -> DataFrame:
-    """The `text` and `index` of each feature of the collections whose frame `accepts` passes.
+    """The `text` and `index` of each feature of the whole documents, of any type or `of_type`.
 
     Any other `file` gives its frame, without an index. `n_earlier` sums `weight` over the files
     before a row's own; it may refer to `n_rows`, the number of rows that a file gives.
@@ -78,7 +94,9 @@ def _read_features(
     _refuse_oversized(pieces, offsets, index)
 
     frame = F.col("frame")
-    is_collection = F.coalesce(frame["features"].isNotNull() & accepts(frame), F.lit(False))
+    is_collection = frame["features"].isNotNull()
+    if of_type:
+        is_collection &= frame["type"].eqNullSafe(of_type)
     frames = (
         _rejoined(pieces.where(F.isnull("n_begun") & (F.length("text") > 0)), ["file"])
         .join(offsets.groupBy("file").agg(F.sum("n_features").alias("n_features")), "file")
@@ -101,13 +119,19 @@ def _read_features(
     )
 
 
-def _chunks(spark: SparkSession, path: str) -> DataFrame:
-    stretches = spark.read.text(path, lineSep=json_chunks.SEPARATOR.decode()).select(
+def _stretches(spark: SparkSession, path: str, separator: str) -> DataFrame:
+    """The `text` between separators. Within a `file`, `split` and `chunk` give the order."""
+    return spark.read.text(path, lineSep=separator).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("chunk"),
-        F.col("value").cast("binary").alias("text"),
+        F.col("value").alias("text"),
     )
+
+
+def _chunks(spark: SparkSession, path: str) -> DataFrame:
+    stretches = _stretches(spark, path, json_chunks.SEPARATOR.decode())
+    stretches = stretches.withColumn("text", F.col("text").cast("binary"))
     gather = partial(json_chunks.gather_chunks, size=CHUNK_BYTES)
     return stretches.mapInArrow(gather, from_arrow_schema(json_chunks.CHUNKS))
 

@@ -19,7 +19,14 @@ from stayledger.sources import files, geojson
 from stayledger.sources.csv_files import read_csv
 from stayledger.sources.schemas import CSV_HEADERS, SCHEMAS, STAMP_HEADER
 
-FORMAT_BY_SUFFIX = {"csv": "csv", "json": "json", "jsonl": "json", "geojson": "geojson"}
+FORMAT_BY_SUFFIX = {
+    "csv": "csv",
+    "json": "json",
+    "jsonl": "json",
+    "geojson": "geojson",
+    "geojsonl": "geojsonl",
+    "geojsons": "geojsonl",
+}
 GEOJSON_READERS = {
     "boundaries": geojson.read_boundaries,
     "street_layers": geojson.read_street_layers,
@@ -36,8 +43,8 @@ class Location:
 
     Attributes:
         path: A file, a folder or a glob.
-        format: `parquet`, `csv`, `json` (one row per line) or `geojson`. By default the path's
-            suffix decides, and a path without a known suffix is Parquet.
+        format: `parquet`, `csv`, `json` (one row per line), `geojson` or `geojsonl` (one feature
+            per line). By default the path's suffix decides, and one that is unknown means Parquet.
         constants: Values for columns that the files lack, such as the city of a one-city export.
         number_rows: Number the rows of a CSV export that has no id column.
     """
@@ -85,7 +92,7 @@ def read_input(
     schema = StructType.fromDDL(SCHEMAS[table])
     if location.file_format == "csv":
         rows = _read_export(spark, location, table, schema)
-    elif location.file_format == "geojson":
+    elif location.file_format in ("geojson", "geojsonl"):
         rows = _read_geojson(spark, location, table)
     else:
         reader = spark.read.format(location.file_format).schema(schema)
@@ -227,4 +234,4 @@ def _read_export(
 def _read_geojson(spark: SparkSession, location: Location, table: str) -> DataFrame:
     if table not in GEOJSON_READERS:
         raise ValueError(f"{table} cannot be read from GeoJSON")
-    return GEOJSON_READERS[table](spark, location.path)
+    return GEOJSON_READERS[table](spark, location.path, location.file_format == "geojsonl")

@@ -127,6 +127,21 @@ def test_street_files_keep_the_places_of_their_features(spark, inputs, output, m
     ]
 
 
+def test_a_sequence_has_a_feature_on_each_line(spark, inputs):
+    elm, ward = json.dumps(b.street("Elm St", [[0, 0], [1, 1]])), json.dumps(shape("Ward"))
+    # The second feature is cut off on purpose.
+    texts = {
+        "a.geojsonl": f"{ward}\r\n\n{elm[:-9]}\n{elm}",
+        "b.geojsonl": f"\x1e{elm}\n\x1e{ward}\n",
+    }
+    files(inputs, "boundaries", texts)
+    location = Location(f"{inputs}/*.geojsonl", constants={"city": b.CITY})
+    shapes_found = boundary_load(spark, {"boundaries": location})
+    assert rows(shapes_found, "boundary_id", "is_valid") == [(n, n in (1, 5)) for n in range(1, 6)]
+    streets = street_layer_load(spark, {"street_layers": location})
+    assert rows(streets, "layer_id", "feature_idx") == [(1, 2), (2, 0)]
+
+
 @pytest.mark.parametrize(
     ("text", "part"),
     [
