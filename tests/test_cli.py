@@ -64,3 +64,10 @@ def test_a_job_that_writes_other_tables_has_its_result_saved_too(spark, run, out
 def test_help_lists_every_job():
     text = cli.build_parser().format_help()
     assert all(name in text for name in all_jobs())
+
+
+def test_a_first_refresh_takes_edited_copies_of_its_input(run, inputs):
+    (inputs / "ann.csv").write_text(FILES["registry_rows"].replace(",7,", ",8,"))
+    (inputs / "bo.csv").write_text("id,comments\n5,blue door\n")
+    refreshed = run("registry_refresh", "--copies", f"{inputs}/ann.csv", f"{inputs}/bo.csv")
+    assert rows(refreshed, "city", "street_number", "comments") == [(b.CITY, "8", "blue door")]

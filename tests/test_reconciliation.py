@@ -157,9 +157,10 @@ LATE_CASES = {
 }
 
 
-def test_each_copy_is_judged_against_what_it_had_seen(spark):
+def merge_cases(spark, cases: dict[str, tuple]) -> dict[str, tuple]:
+    """Merge each case, laid out as in `LATE_CASES`, as a listing and a copy of its own."""
     pair, history, saved, offered = ("street_name", "comments"), [], [], []
-    for case, (steps, base_revision, cells, _, _) in LATE_CASES.items():
+    for case, (steps, base_revision, cells, _, _) in cases.items():
         state = (None, None)
         for revision, origin, *after in steps:
             changes = (change for change in zip(pair, state, after) if change[1] != change[2])
@@ -177,10 +178,32 @@ def test_each_copy_is_judged_against_what_it_had_seen(spark):
     log = spark.createDataFrame(history, LOGS["registry_history"])
     merged = reconcile(typed_cells(table(saved)), lines, log)
     conflicts = rows(merged.conflicts, "listing_id", "value")
-    assert {
+    return {
         case: (tuple(cells), [value for other, value in conflicts if other == case])
         for case, *cells in rows(merged.listings, "listing_id", *pair)
-    } == {case: expected[3:] for case, expected in LATE_CASES.items()}
+    }
+
+
+def test_each_copy_is_judged_against_what_it_had_seen(spark):
+    assert merge_cases(spark, LATE_CASES) == {name: case[3:] for name, case in LATE_CASES.items()}
+
+
+def test_the_history_of_changes_serves_as_well_as_keeping_every_revision(spark):
+    random, values, cases = Random(8), [None, "x", "y", "z"], {}
+    for number in range(1000):
+        states = [(None, None), *(random.choices(values, k=2) for _ in range(4))]
+        base, offered = random.randrange(len(states)), random.choices(values, k=2)
+        merged, conflicts = list(states[-1]), []
+        for place, value in enumerate(offered):
+            since_export = [state[place] for state in states[base:]]
+            if value not in since_export and since_export[0] == since_export[-1]:
+                merged[place] = value
+            elif value not in since_export:
+                conflicts.append(value)
+        steps = [(revision, "someone", *state) for revision, state in enumerate(states)]
+        conflicts.sort(key=values.index)
+        cases[str(number)] = steps, base, offered, tuple(merged), conflicts
+    assert merge_cases(spark, cases) == {name: case[3:] for name, case in cases.items()}
 
 
 def test_random_copies_merge_as_a_plain_loop_says_whatever_their_order(spark, tmp_path, output):
