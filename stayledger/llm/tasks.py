@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -23,6 +24,8 @@ from stayledger.sources import files
 
 # Routines work on this much text at a time, or on one document if that is longer.
 SLICE_BYTES = 2 << 20
+# Both the JVM and the worker hold a whole batch outside the heap, and by default it may be 64 MB.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -43,15 +46,21 @@ def supply_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def _prepare(spark: SparkSession) -> None:
+    supply_package(spark)
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, routine: Callable[..., Batches], schema: StructType | str, **options: object
 ) -> DataFrame:
     """Pass each partition to `routine` as a stream of Arrow batches, followed by `options`."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(batches: Batches) -> Batches:
-        yield from routine(batches, **options)
-        _release_memory()
+        with _returning_memory():
+            yield from routine(batches, **options)
 
     return rows.mapInArrow(apply, schema)
 
@@ -67,18 +76,20 @@ def map_column(
 
     The rest of each row stays in the JVM, so rows can be filtered by the result without a join.
     """
-    supply_package(spark)
+    _prepare(spark)
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from routine(arrays, **options)
-        _release_memory()
+        with _returning_memory():
+            yield from routine(arrays, **options)
 
     return F.arrow_udf(apply, result_type)(column)
 
 
-def _release_memory() -> None:
-    """The worker lives on beside the JVM, and its allocators would keep their largest size."""
-    pa.default_memory_pool().release_unused()
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator, and trim that afterwards, as the worker lives on."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
     pa.system_memory_pool().release_unused()
 
 
@@ -90,7 +101,7 @@ def map_groups(
     **options: object,
 ) -> DataFrame:
     """Pass each group, which must be of bounded size, to `routine` as a table, with `options`."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def apply(group: pa.Table) -> pa.Table:
         return routine(group, **options)

@@ -18,7 +18,7 @@ from stayledger.llm.tasks import Batches, cut_bytes, offsets_of, slices, string_
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_BYTES_PER_STEP = 6 << 20
-MAX_REMEMBERED_BYTES = 6 << 20
+MAX_REMEMBERED_BYTES = 4 << 20
 WORDS_PER_CALL = 4096
 
 BYTES = np.arange(256)
