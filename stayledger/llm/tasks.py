@@ -25,7 +25,7 @@ from stayledger.sources import files
 # Routines work on this much text at a time, or on one document if that is longer.
 SLICE_BYTES = 2 << 20
 # Both the JVM and the worker hold a whole batch outside the heap, and by default it may be 64 MB.
-BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6_000_000
 
 Batches = Iterable[pa.RecordBatch]
 

@@ -18,7 +18,7 @@ from stayledger.llm.tasks import Batches, cut_bytes, offsets_of, slices, string_
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TEXT_BYTES_PER_STEP = 6 << 20
-MAX_REMEMBERED_BYTES = 4 << 20
+MAX_REMEMBERED_BYTES = 6 << 20
 WORDS_PER_CALL = 4096
 
 BYTES = np.arange(256)
@@ -124,8 +124,8 @@ class Encoder:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
-        encoding = self.tokenizer.encode(
-            text, is_pretokenized=isinstance(text, list), add_special_tokens=False
+        (encoding,) = self.tokenizer.encode_batch_fast(
+            [text], is_pretokenized=isinstance(text, list), add_special_tokens=False
         )
         return np.array(encoding.ids, np.uint32)
 
@@ -150,8 +150,13 @@ def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     These are the ends of texts, the space in front of a word, and the end of a run of letters or
     digits. Only cases that two bytes can decide are taken; a cut left out just costs time.
     """
+    raw = data.tobytes()
+    is_never_space, is_alnum, is_other = (
+        np.frombuffer(raw.translate(table.tobytes()), bool)
+        for table in (IS_NEVER_SPACE, IS_ASCII_ALNUM, IS_ASCII_OTHER)
+    )
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == 0x20) & IS_NEVER_SPACE[data[1:]]
-    is_cut[1:-1] |= IS_ASCII_ALNUM[data[:-1]] & IS_ASCII_OTHER[data[1:]]
+    is_cut[:-2] = (data[:-1] == 0x20) & is_never_space[1:]
+    is_cut[1:-1] |= is_alnum[:-1] & is_other[1:]
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
