@@ -109,9 +109,10 @@ def write_token_files(
     """Tokenize all documents into a new corpus in `folder`, in ascending order of integer id.
 
     Each task writes one range of documents, of about `text_bytes_per_file`, to a file with a name
-    of its own; a small corpus is spread further, so as to use all cores. Only files of successful
-    tasks enter the manifest, so a repeated task does no harm. Returns the manifest: `shard`,
-    `file`, `n_docs`, `n_tokens`, `n_bytes` and the corpus-wide `first_token`.
+    of its own; a small corpus is spread further, over the session's chosen partitions or else all
+    cores. Only files of successful tasks enter the manifest, so a repeated task does no harm.
+    Returns the manifest: `shard`, `file`, `n_docs`, `n_tokens`, `n_bytes` and the corpus-wide
+    `first_token`.
 
     Every row is a document, of any length, that ends with `end_id`; a null or empty text is just
     that token. Null ids come first, and rows with one id are ordered by a hash of their text. Other
@@ -125,7 +126,9 @@ def write_token_files(
     )
     order = ["doc_id", F.xxhash64("text")]
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_files = max(math.ceil(n_bytes / text_bytes_per_file), spark.sparkContext.defaultParallelism)
+    n_tasks = spark.conf.get("spark.sql.shuffle.partitions", None)
+    least_files = int(n_tasks or spark.sparkContext.defaultParallelism)
+    n_files = max(math.ceil(n_bytes / text_bytes_per_file), least_files)
     shards = map_batches(
         texts.repartitionByRange(n_files, *order).sortWithinPartitions(*order),
         _write_shard,

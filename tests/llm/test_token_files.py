@@ -71,7 +71,7 @@ def test_any_stretch_can_be_read_and_a_cut_file_is_refused(spark, output, encode
 
 
 def test_the_number_of_files_follows_the_size_of_the_corpus(spark, output):
-    n_files = 2 * spark.sparkContext.defaultParallelism
+    n_files = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = documents(spark, [(n, "ten bytes!") for n in range(5 * n_files)])
     assert write_token_files(docs, output, text_bytes_per_file=50).count() == n_files
 
