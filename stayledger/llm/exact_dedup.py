@@ -19,6 +19,7 @@ from stayledger.llm.frames import (
     broadcast_if_small,
     only_ids,
     saved,
+    scratch,
     text_or_empty,
     with_salted_totals,
     without_ids,
@@ -99,7 +100,8 @@ def drop_exact_duplicates(
         text_or_empty(text_column).alias("text"),
         F.struct("*").alias("row"),
     )
-    suspects = _sharing_a_hash(saved(_contents(texts, equality).select("doc_id", "hash")))
+    with scratch(docs.sparkSession) as save:
+        suspects = _sharing_a_hash(save(_contents(texts, equality).select("doc_id", "hash")))
     groups = _contents(only_ids(texts, "doc_id", suspects), equality).groupBy("hash", "content")
     winners = groups.agg(F.min_by("row", "precedence").alias("row")).select("row.*")
     return without_ids(docs, id_column, suspects).union(winners)

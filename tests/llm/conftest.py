@@ -6,13 +6,15 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from tokenizers import Tokenizer
 
 from stayledger.llm import frames
 from stayledger.llm.tokenizing import DEFAULT_VOCABULARY
+from stayledger.session import shared_folder
 
 pytest.register_assert_rewrite("tests.llm.corpora")
 
@@ -39,15 +41,38 @@ def no_broadcasts(monkeypatch, configure) -> None:
 
 
 @pytest.fixture
-def only_built_in_steps(monkeypatch) -> Iterator[None]:
-    """Fail if any table that the test writes is computed with Python or with a cross join."""
-    plans, write = [], DataFrameWriter.parquet
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of each table that the test has written so far."""
+    plans = []
+
+    def recording(write: Callable[..., None]) -> Callable[..., None]:
+        def record(writer: DataFrameWriter, *arguments, **options) -> None:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            write(writer, *arguments, **options)
+
+        return record
 
-    def record(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+
+@pytest.fixture
+def only_built_in_steps(written_plans) -> Iterator[None]:
+    """Fail if any table that the test writes is computed with Python or with a cross join."""
     yield
-    assert plans
-    assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoop", "\n".join(plans))
+    plans = "\n".join(written_plans)
+    assert plans and not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoop", plans)
+
+
+@pytest.fixture
+def unread_tables(spark) -> Callable[[DataFrame], set[str]]:
+    """Names the tables that the test left in the shared folder, though a result needs none."""
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+
+    def unread(result: DataFrame) -> set[str]:
+        tables = (new for new in set(shared.iterdir()) - before if any(new.rglob("*.parquet")))
+        return {table.name for table in tables if table.name not in " ".join(result.inputFiles())}
+
+    return unread

@@ -64,6 +64,11 @@ def test_random_texts_are_grouped_as_a_dictionary_groups_them(spark):
     )
 
 
+@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])
+def test_only_tables_that_the_result_reads_are_left(spark, unread_tables, operator):
+    assert not unread_tables(operator(documents(spark, [(1, "a"), (2, "a"), (3, "b")])))
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
     assert drop_exact_duplicates(documents(spark, [])).isEmpty()
