@@ -1,74 +1,18 @@
 """Finding benchmark passages in training documents through a positional inverted index.
 
-Only built-in functions run. The index holds every word of every document and does not depend on
-the benchmark, so one index serves any number of searches.
+Benchmark items are cut into windows, each distinct window is sought as a phrase in an index of all
+documents, and the matches are fused into spans. Only built-in functions run.
 """
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.barriers import computed_once
-from stayledger.llm.frames import (
-    Save,
-    broadcast_if_small,
-    saved,
-    scratch,
-    text_or_empty,
-    without_ids,
-)
-
-# ASCII letters and digits, and everything beyond ASCII. Ranges are tried in order, commonest first.
-WORD = r"[a-z\P{ASCII}A-Z0-9]++"
-# The term of the posting that closes each document. No word is empty.
-END = ""
-# Postings take ten times the room of their text, and a segment should be sorted in memory.
-SEGMENTS_PER_PARTITION = 3
-# Postings meet on stretches of 2**4 positions, which bounds the work on a much repeated word.
-STRETCH_BITS = 4
-
-
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
-def _term(word: Column) -> Column:
-    """The word with A to Z in lower case. `lower` is faster, but right only for ASCII words."""
-    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(translated)
-
-
-def build_postings(
-    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """The index: one row of `term`, `doc` and `position` for each word. Save it before use.
-
-    Documents are dealt into small segments, and each segment's postings are gathered into one list
-    per term by a radix sort on the term's hash. No posting is shuffled, and the list of a frequent
-    term is spread over all files. `doc` numbers the input rows. After a document's last word comes
-    a posting of the term `END`, which alone carries the `doc_id`.
-    """
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
-    numbered = texts.repartition(SEGMENTS_PER_PARTITION * n_partitions).select(
-        F.monotonically_increasing_id().alias("doc"),
-        "doc_id",
-        F.array_append(_words(F.col("text")), END).alias("words"),
-    )
-    word = F.col("word")
-    return (
-        numbered.select("doc", "doc_id", F.posexplode_outer("words").alias("position", "word"))
-        .select(
-            _term(word).alias("term"),
-            "doc",
-            "position",
-            F.when(word == END, F.col("doc_id")).alias("doc_id"),
-        )
-        .sortWithinPartitions(F.hash("term"))
-    )
+from stayledger.llm.frames import broadcast_if_small, saved, scratch, text_or_empty, without_ids
+from stayledger.llm.positional_index import build_index, search_phrases, terms_of
+from stayledger.sources.files import scratch_folder
 
 
 def item_windows(
@@ -80,7 +24,7 @@ def item_windows(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    terms = F.transform(_words(text_or_empty(text_column)), _term)
+    terms = terms_of(text_or_empty(text_column))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
     return (
         items.select(computed_once(item_id=F.col(id_column), terms=terms))
@@ -91,78 +35,6 @@ def item_windows(
     )
 
 
-def search_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Find all occurrences of `phrases` (a unique `phrase` id and its `terms`) in saved `postings`.
-
-    A phrase's rarest term proposes where it starts, the second rarest thins these places out, and
-    only then are the long lists of the other terms read, in the documents that are left. A term
-    may lie up to `slop` words from where the rarest one puts it.
-
-    Returns `doc`, `phrase`, `start`, `length` and `shift`, the greatest such distance: 0 for the
-    exact phrase, more for a proximity match.
-    """
-    if slop < 0:
-        raise ValueError("slop must not be negative")
-    postings = postings.select("term", "doc", "position")
-    with scratch(postings.sparkSession) as save:
-        slots = save(_slots_by_rarity(postings, phrases, save))
-        places = postings.join(broadcast_if_small(slots.where("rank = 1")), "term").select(
-            "doc",
-            "phrase",
-            (F.col("position") - F.col("offset")).alias("start"),
-            "length",
-            F.lit(0).alias("shift"),
-        )
-        length = F.col("length")
-        second = _intersect(places.where(length > 1), postings, slots.where("rank = 2"), slop, save)
-        places = save(second.drop("n_found").union(places.where(length == 1)))
-
-        longer = places.where(length > 2)
-        docs_left = broadcast_if_small(save(longer.select("doc").distinct()))
-        postings = postings.join(docs_left, "doc", "left_semi")
-        rest = _intersect(longer, postings, slots.where("rank > 2"), slop, save)
-        complete = rest.where(F.col("n_found") == length - 2).drop("n_found")
-        return saved(complete.union(places.where(length <= 2)))
-
-
-def _slots_by_rarity(postings: DataFrame, phrases: DataFrame, save: Save) -> DataFrame:
-    """One row per term of a phrase, ranked from 1 by how seldom the corpus has it."""
-    slots = phrases.select(
-        "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
-    counts = broadcast_if_small(save(_postings_of(postings, slots, save).groupBy("term").count()))
-    rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-    rank = F.row_number().over(rarest_first)
-    return slots.join(counts, "term", "left").withColumn("rank", rank).drop("count")
-
-
-def _postings_of(postings: DataFrame, slots: DataFrame, save: Save) -> DataFrame:
-    terms = broadcast_if_small(save(slots.select("term").distinct()))
-    return postings.join(terms, "term", "left_semi")
-
-
-def _intersect(
-    places: DataFrame, postings: DataFrame, slots: DataFrame, slop: int, save: Save
-) -> DataFrame:
-    """The places at which some of their phrase's `slots` are filled, and `n_found`, how many."""
-    expected = F.col("start") + F.col("offset")
-    reach = [F.shiftright(expected + step, STRETCH_BITS) for step in (-slop, slop)]
-    wanted = places.join(broadcast_if_small(slots.select("phrase", "offset", "term")), "phrase")
-    wanted = wanted.withColumn("stretch", F.explode(F.sequence(*reach)))
-    found = _postings_of(postings, slots, save)
-    found = found.withColumn("stretch", F.shiftright("position", STRETCH_BITS))
-    distance = F.abs(F.col("position") - expected)
-    place = ["doc", "phrase", "start", "length"]
-    return (
-        wanted.join(found.hint("merge"), ["doc", "stretch", "term"])
-        .where(distance <= slop)
-        .groupBy(*place, "offset")
-        .agg(F.min(F.greatest("shift", distance)).alias("shift"))
-        .groupBy(*place)
-        .agg(F.max("shift").alias("shift"), F.count("*").alias("n_found"))
-    )
-
-
 def benchmark_overlap(
     docs: DataFrame,
     items: DataFrame,
@@ -185,22 +57,19 @@ def benchmark_overlap(
     columns are ignored. Texts of any length are indexed whole. An empty benchmark leaves all
     documents clean, and no documents give no rows.
     """
-    with scratch(docs.sparkSession) as save:
+    with scratch(docs.sparkSession) as save, scratch_folder(docs.sparkSession) as folder:
         windows = save(item_windows(items, window))
         phrases = save(_numbered_phrases(windows))
-        postings = save(build_postings(docs, id_column=id_column, text_column=text_column))
-        matches = search_phrases(postings, phrases, slop)
+        index = build_index(docs, folder, id_column=id_column, text_column=text_column)
+        matches = search_phrases(index, phrases, slop, save)
         owners = broadcast_if_small(save(windows.join(phrases, "terms").drop("terms")))
-        report = (
-            postings.where(F.col("term") == END)
-            .join(_hit_spans(matches.where("shift = 0")), "doc", "left")
-            .join(_matched_items(matches, owners), "doc", "left")
-        )
+        report = index.documents.join(_hit_spans(matches.where("shift = 0")), "doc", "left")
+        report = report.join(_matched_items(matches, owners), "doc", "left")
         lists = ("hit_spans", "item_ids", "near_item_ids")
         return saved(
             report.select(
                 "doc_id",
-                F.col("position").cast("long").alias("n_words"),
+                "n_words",
                 F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                 *(F.coalesce(name, F.array()).alias(name) for name in lists),
                 F.col("n_hit").isNotNull().alias("contaminated"),
@@ -220,12 +89,11 @@ def drop_contaminated(
 
     The search is the same, but neither spans nor items are worked out.
     """
-    with scratch(docs.sparkSession) as save:
+    with scratch(docs.sparkSession) as save, scratch_folder(docs.sparkSession) as folder:
         phrases = save(_numbered_phrases(item_windows(items, window)))
-        postings = save(build_postings(docs, id_column=id_column, text_column=text_column))
-        hit = search_phrases(postings, phrases).select("doc").distinct()
-        closing = postings.where(F.col("term") == END)
-        leaked = saved(closing.join(hit, "doc", "left_semi").select("doc_id").distinct())
+        index = build_index(docs, folder, id_column=id_column, text_column=text_column)
+        hit = search_phrases(index, phrases, save=save).select("doc").distinct()
+        leaked = saved(index.documents.join(hit, "doc", "left_semi").select("doc_id").distinct())
     return without_ids(docs, id_column, broadcast_if_small(leaked))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_SALTS = 1024
 SMALL_FILE_BYTES = 128 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +40,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of one block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table that survives the loss of any executor.
 
@@ -47,15 +61,28 @@ def saved(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     prepare_session(spark)
     path = path or new_folder(spark, "table")
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(spark, {SHUFFLE_CLEANUP: "true"}):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def saved_in_buckets(rows: DataFrame, column: str, n_buckets: int, path: str) -> DataFrame:
+    """Like `saved`, but Spark knows of the result that each value of `column` lies in one bucket.
+
+    A task should hold few buckets, as it writes a file for each. Rows keep their order. Only the
+    catalog can declare buckets, so the table has an entry there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    prepare_session(spark)
+    writer = rows.write.bucketBy(n_buckets, column).option("path", files.qualified(spark, path))
+    try:
+        with configured(spark, {SHUFFLE_CLEANUP: "true", **WRITE_WITHOUT_SORTING}):
+            writer.saveAsTable(name, "parquet", compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Save]:
     """A version of `saved` whose tables last for one block."""

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from stayledger.llm import queries
-from stayledger.llm.decontamination import (
-    benchmark_overlap,
-    build_postings,
-    drop_contaminated,
-    search_phrases,
-)
-from stayledger.llm.frames import saved
+from stayledger.llm.decontamination import benchmark_overlap, drop_contaminated
+from stayledger.llm.positional_index import build_index, search_phrases, terms_of
 from tests.comparing import rows
 from tests.llm.corpora import assert_matches_sql, documents, prose, table
 
 ITEMS = "item_id long, text string"
+PHRASES = "phrase long, terms array<string>"
 SENTENCE = "one two three four five six seven eight nine ten eleven"
 
 
@@ -37,13 +36,48 @@ def test_search_finds_what_brute_force_finds(spark, slop):
                 )
                 expected += [(doc_id, number, start, shift)] * (shift <= slop)
 
-    postings = saved(build_postings(documents(spark, enumerate(map(" ".join, texts)))))
-    sought = table(spark, "phrase long, terms array<string>", enumerate(phrases))
-    ids = postings.select("doc", "doc_id").dropna()
-    matches = search_phrases(postings, sought, slop).join(ids, "doc")
+    index = build_index(documents(spark, enumerate(map(" ".join, texts))))
+    sought = table(spark, PHRASES, enumerate(phrases))
+    matches = search_phrases(index, sought, slop).join(index.documents, "doc")
     assert rows(matches, "doc_id", "phrase", "start", "shift") == sorted(expected)
 
 
+def test_the_index_has_position_lists_counts_and_lengths_in_segments_by_size(spark):
+    tables = spark.catalog.listTables()
+    docs = documents(spark, [(1, "b A, b É b a" + " " * 984), (2, None), (None, "a b")])
+    index = build_index(docs, segment_bytes=50)
+    assert rows(index.postings.join(index.documents, "doc"), "doc_id", "term", "positions") == [
+        *((None, "a", [0]), (None, "b", [1])),
+        *((1, "a", [1, 5]), (1, "b", [0, 2, 4]), (1, "É", [3])),
+    ]
+    assert rows(index.terms) == [("a", 3), ("b", 4), ("É", 1)]
+    assert rows(index.documents, "doc_id", "n_words") == [(None, 2), (1, 6), (2, 0)]
+    assert index.n_buckets == max(20, spark.sparkContext.defaultParallelism)
+    assert spark.catalog.listTables() == tables
+
+
+def test_words_end_at_exactly_the_ascii_characters_that_are_no_letter_or_digit(spark):
+    text = "X".join(map(chr, [*range(300), 0x130, 0x212A, 0x1F600]))
+    expected = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+    assert rows(documents(spark, [(1, text)]).select(terms_of(F.col("text")))) == [(expected,)]
+
+
+def test_a_search_shuffles_no_posting(spark, written_plans):
+    index = build_index(documents(spark, [(doc_id, SENTENCE) for doc_id in range(30)]))
+    sought = table(spark, PHRASES, [(1, ["two", "three", "four"]), (2, []), (3, None)])
+    written_plans.clear()
+    assert rows(search_phrases(index, sought), "phrase", "start") == [(1, 1)] * 30
+    intersections = [plan for plan in written_plans if "positions#" in plan]
+    assert sum("SortMergeJoin" in plan for plan in intersections) == 2
+    assert not any("Exchange hashpartitioning" in plan for plan in intersections)
+
+
+@pytest.mark.parametrize("operator", [benchmark_overlap, drop_contaminated])
+def test_only_tables_that_the_result_reads_are_left(spark, unread_tables, operator):
+    docs, items = documents(spark, [(1, SENTENCE)]), table(spark, ITEMS, [(1, SENTENCE)])
+    assert not unread_tables(operator(docs, items))
+
+
 def test_the_report_on_odd_documents_and_items(spark):
     items = [(10, SENTENCE), (10, SENTENCE), (2, "Élan_VITAL"), (3, None), (4, "?!"), (None, "zed")]
     docs = [
