@@ -4,19 +4,29 @@ After Zhang et al., "An Efficient Framework for Exact Set Similarity Search Usin
 Indexes" (2017). Tokens are hashed into groups, and a set becomes the point of its counts per group.
 Two sets share at most the sum of their coordinates' minima, and the same sum over the upper
 corners of two boxes holds for all the sets inside them.
+
+`CountScreen` needs only packed count vectors, and tells which sets are worth fetching.
+`CountTreeJoin` has the sets themselves, and verifies the pairs that the bound lets through.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
 
+from stayledger.llm.tasks import ranges
+
 FANOUT = 4
 LEAF_SIZE = 24
 MIN_GROUPS, MAX_GROUPS = 16, 1024
+# A pair that wrongly passes the screen costs a shuffle of its sets, so packed vectors are finer.
+PACKED_GROUPS_PER_TOKEN = 4
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class Box(NamedTuple):
@@ -29,19 +39,45 @@ class Box(NamedTuple):
     children: tuple[Box, ...]
 
 
-class CountTreeJoin:
-    """Finds the pairs of sorted, non-empty `sets` that have `percent` of their union in common."""
+def pack_counts(tokens: np.ndarray) -> bytes:
+    """A set's count vector in 5 to 9 bits per token: for each group its count in ones, then a 0."""
+    n_groups = _n_packed_groups(len(tokens))
+    bits = np.zeros(n_groups + len(tokens), bool)
+    bits[np.sort(tokens % n_groups) + np.arange(len(tokens))] = True
+    return np.packbits(bits).tobytes()
 
-    def __init__(self, sets: Sequence[np.ndarray], percent: int) -> None:
-        self.sets, self.percent = sets, percent
+
+def _unpack_groups(vector: bytes) -> np.ndarray:
+    ones = np.flatnonzero(np.unpackbits(np.frombuffer(vector, np.uint8)))
+    return ones - np.arange(len(ones))
+
+
+def _n_packed_groups(size: int) -> int:
+    """A power of two, so that the groups of a larger set fold into those of a smaller one."""
+    return 1 << (PACKED_GROUPS_PER_TOKEN * size - 1).bit_length()
+
+
+def _level_bits(points: np.ndarray) -> tuple[int, np.ndarray]:
+    """The sum of the points' lower corner, and for each point a bit per level it has above that.
+
+    The minima of two points add up to that sum plus the number of bits that both have.
+    """
+    lower = points.min(axis=0).astype(np.int64)
+    heights = points.max(axis=0) - lower
+    groups, levels = np.repeat(np.arange(len(lower)), heights), ranges(lower, heights)
+    bits = np.stack([np.packbits(point[groups] > levels) for point in points])
+    return int(lower.sum()), np.pad(bits, [(0, 0), (0, 8 - bits.shape[1] % 8)]).view(np.uint64)
+
+
+class CountTree(ABC):
+    """Finds the pairs of non-empty `sets` that may have `percent` of their union in common."""
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int, n_groups: int) -> None:
+        self.percent = percent
         self.sizes = np.array([len(tokens) for tokens in sets])
-        # With about two groups per token, few differing tokens cancel out in the counts.
-        n_groups = int(np.clip(2 * self.sizes.mean(), MIN_GROUPS, MAX_GROUPS))
-        self.points = np.array(
-            [np.bincount(tokens % n_groups, minlength=n_groups) for tokens in sets],
-            np.min_scalar_type(self.sizes.max()),
-        )
-        self.labels = np.arange(len(sets))
+        counts = (np.bincount(tokens % n_groups, minlength=n_groups) for tokens in sets)
+        self.points = np.stack([row.astype(np.min_scalar_type(row.max())) for row in counts])
+        self.common, self.bits = _level_bits(self.points)
 
     def tree(self, members: np.ndarray) -> Box:
         """Load the given sets top-down, cutting each box along its longest side or by size."""
@@ -55,34 +91,23 @@ class CountTreeJoin:
             children = tuple(map(self.tree, slabs))
         return Box(members, upper, int(sizes.min()), int(sizes.max()), children)
 
-    def links(self, left: Box, right: Box) -> Iterator[tuple[int, int, int]]:
-        """The similar pairs between two trees, or within one, each with its exact overlap.
-
-        Pairs that `connect` has put in one component by then are skipped.
-        """
-        for a, b in self._candidates(left, right):
-            if self.labels[a] != self.labels[b]:
-                places = self.sets[a].searchsorted(self.sets[b])
-                overlap = np.count_nonzero(self.sets[a].take(places, mode="clip") == self.sets[b])
-                if self._is_enough(overlap, self.sizes[a] + self.sizes[b]):
-                    yield a, b, overlap
-
-    def connect(self, a: int, b: int) -> None:
-        """Give the component of set `b` the label of that of set `a`."""
-        self.labels[self.labels == self.labels[b]] = self.labels[a]
+    @abstractmethod
+    def _is_decided(self, members: np.ndarray) -> bool:
+        """Whether no further pair among these sets can change the result."""
 
     def _is_enough(self, overlap: int | np.ndarray, both_sizes: int | np.ndarray) -> np.ndarray:
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
-    def _candidates(self, left: Box, right: Box) -> Iterator[tuple[int, int]]:
+    def _candidates(self, left: Box, right: Box) -> Iterator[Pairs]:
         bound = min(int(np.minimum(left.upper, right.upper).sum()), left.max_size, right.max_size)
         if not self._is_enough(bound, left.min_size + right.min_size):
             return
-        labels = self.labels[np.concatenate([left.members, right.members])]
-        if (labels == labels[0]).all():
+        if self._is_decided(np.concatenate([left.members, right.members])):
             return
         if not left.children and not right.children:
-            yield from self._leaf_candidates(left, right)
+            a, b = self._leaf_candidates(left, right)
+            if len(a):
+                yield a, b
         elif left is right:
             for pair in combinations_with_replacement(left.children, 2):
                 yield from self._candidates(*pair)
@@ -90,9 +115,62 @@ class CountTreeJoin:
             for pair in product(left.children or [left], right.children or [right]):
                 yield from self._candidates(*pair)
 
-    def _leaf_candidates(self, left: Box, right: Box) -> Iterator[tuple[int, int]]:
+    def _leaf_candidates(self, left: Box, right: Box) -> Pairs:
         a, b = left.members, right.members
-        bounds = np.minimum(self.points[a, None], self.points[b]).sum(axis=2, dtype=np.int64)
+        shared = np.bitwise_count(self.bits[a, None] & self.bits[b])
+        bounds = self.common + shared.sum(axis=2, dtype=np.int64)
         survives = self._is_enough(bounds, self.sizes[a, None] + self.sizes[b])
         rows, columns = np.nonzero(np.triu(survives, 1) if left is right else survives)
-        return zip(a[rows].tolist(), b[columns].tolist())
+        return a[rows], b[columns]
+
+
+class CountScreen(CountTree):
+    """Tells from the `vectors` of `pack_counts` which sets may be similar to one of another id."""
+
+    def __init__(self, vectors: Sequence[bytes], ids: np.ndarray, percent: int) -> None:
+        groups = [_unpack_groups(vector) for vector in vectors]
+        super().__init__(groups, percent, _n_packed_groups(min(map(len, groups))))
+        self.ids, self.survives = ids, np.zeros(len(ids), bool)
+
+    def survivors(self, left: Box, right: Box) -> np.ndarray:
+        """Whether each set is in a pair, between two trees or within one, that passes the bound."""
+        for a, b in self._candidates(left, right):
+            proper = self.ids[a] != self.ids[b]
+            self.survives[a[proper]] = self.survives[b[proper]] = True
+        return self.survives
+
+    def _is_decided(self, members: np.ndarray) -> bool:
+        return self.survives[members].all()
+
+
+class CountTreeJoin(CountTree):
+    """Finds the pairs of sorted, non-empty `sets` that have `percent` of their union in common."""
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int) -> None:
+        # With about two groups per token, few differing tokens cancel out in the counts.
+        n_groups = int(np.clip(2 * sum(map(len, sets)) / len(sets), MIN_GROUPS, MAX_GROUPS))
+        super().__init__(sets, percent, n_groups)
+        self.sets, self.labels = sets, np.arange(len(sets))
+
+    def links(self, left: Box, right: Box) -> Iterator[tuple[int, int, int]]:
+        """The similar pairs between two trees, or within one, each with its exact overlap.
+
+        Pairs that `connect` has put in one component by then are skipped.
+        """
+        for lefts, rights in self._candidates(left, right):
+            for a, b in zip(lefts.tolist(), rights.tolist()):
+                if self.labels[a] != self.labels[b]:
+                    overlap = self._overlap(a, b)
+                    if self._is_enough(overlap, self.sizes[a] + self.sizes[b]):
+                        yield a, b, overlap
+
+    def connect(self, a: int, b: int) -> None:
+        """Give the component of set `b` the label of that of set `a`."""
+        self.labels[self.labels == self.labels[b]] = self.labels[a]
+
+    def _overlap(self, a: int, b: int) -> int:
+        places = self.sets[a].searchsorted(self.sets[b])
+        return np.count_nonzero(self.sets[a].take(places, mode="clip") == self.sets[b])
+
+    def _is_decided(self, members: np.ndarray) -> bool:
+        return (self.labels[members] == self.labels[members[0]]).all()

@@ -8,8 +8,9 @@ Spark first deals the documents into cells, in steps that provably lose no link:
 3. With shingles ordered from rare to common, two similar sets share one of their first few (the
    prefix filter of Chaudhuri et al., 2006). Holders of such a shingle meet in one cell.
 
-Cells are cut into blocks of bounded size, and `count_tree` finds and verifies the links. Shingles
-are compared by 64-bit hash, and whole sets by 128-bit hash.
+Cells are cut into blocks of bounded size, and `count_tree` finds and verifies the links. Between
+the blocks of a crowded cell only count vectors are copied; shingles follow for the pairs that
+survive the trees. Shingles are compared by 64-bit hash, and whole sets by 128-bit hash.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from xxhash import xxh3_128_digest
 from stayledger.algorithms.components import connected_components
 from stayledger.algorithms.joins import skew_join
 from stayledger.algorithms.ranking import numbered
-from stayledger.llm.count_tree import CountTreeJoin
+from stayledger.llm.count_tree import Box, CountScreen, CountTree, CountTreeJoin, pack_counts
 from stayledger.llm.frames import (
     Save,
     broadcast_if_small,
@@ -42,6 +43,8 @@ from stayledger.llm.tasks import Batches, map_batches, map_groups, offsets_of, s
 SHINGLES_PER_SLOT = 1000
 # Step 2 looks at this many times the share of shingles that a linked document may have alone.
 EVIDENCE_FACTOR = 1.5
+# The sets that agree in these columns are searched together.
+TASK = ["cell", "block", "share"]
 
 
 class Settings(NamedTuple):
@@ -245,11 +248,10 @@ def _search_cells(
     """
 
     def search(placed: DataFrame) -> DataFrame:
-        task, schema = ["cell", "block", "share"], "cell long, a long, b long, overlap long"
-        placed = broadcast_if_small(save(placed.select(*task, "side", "doc_id")))
-        filled = sets.select("doc_id", "shingles").join(placed, "doc_id")
+        schema = "cell long, a long, b long, overlap long"
+        filled = _filled(placed, sets.select("doc_id", "shingles"), save)
         options = {"percent": settings.percent, "spanning": spanning}
-        return saved(map_groups(filled, task, _search_block, schema, **options))
+        return saved(map_groups(filled, TASK, _search_block, schema, **options))
 
     is_leader = F.col("doc_id") == F.col("cell")
     cells = save(with_salted_totals(cells, ["cell"], "doc_id", _n_blocks(settings.block_size)))
@@ -261,7 +263,24 @@ def _search_cells(
     led = within.where(F.lit(spanning) & (F.col("b") == F.col("cell")))
     crowded = crowded.join(led.withColumnRenamed("a", "doc_id"), ["cell", "doc_id"], "left")
     crowded = save(crowded.withColumn("settled", is_leader | ~F.isnull("b")))
-    return within.union(search(_across_blocks(crowded, settings.block_size, save)))
+    ids = broadcast_if_small(save(crowded.select("doc_id").distinct()))
+    shingles = sets.select("doc_id", "shingles").join(ids, "doc_id", "left_semi")
+    vectors = map_batches(shingles, _vector_batches, "doc_id long, vector binary")
+    placed = _filled(_across_blocks(crowded, settings.block_size, save), vectors, save)
+    schema = placed.drop("vector").schema
+    survivors = map_groups(placed, TASK, _screen_block, schema, percent=settings.percent)
+    return within.union(search(survivors))
+
+
+def _filled(placed: DataFrame, contents: DataFrame, save: Save) -> DataFrame:
+    """A copy of a set's `contents` for each task and side in which it is `placed`."""
+    return contents.join(broadcast_if_small(save(placed.select(*TASK, "side", "doc_id"))), "doc_id")
+
+
+def _vector_batches(batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        vectors = [pack_counts(tokens) for tokens in _sets_of(batch["shingles"])]
+        yield pa.record_batch({"doc_id": batch["doc_id"], "vector": vectors})
 
 
 def _across_blocks(members: DataFrame, block_size: int, save: Save) -> DataFrame:
@@ -299,14 +318,29 @@ def _every_block() -> Column:
     return F.sequence(F.lit(0), F.col("n_blocks") - 1)
 
 
+def _sets_of(shingles: pa.ListArray) -> list[np.ndarray]:
+    ends = np.cumsum(shingles.value_lengths().to_numpy())
+    return np.split(shingles.flatten().to_numpy(), ends[:-1])
+
+
+def _trees_of_sides(rows: pa.Table, search: CountTree) -> tuple[Box, Box]:
+    """A tree for each of two sides, or the tree of the only side twice."""
+    sides = rows["side"].to_numpy()
+    trees = [search.tree(np.flatnonzero(sides == side)) for side in set(sides.tolist())]
+    return trees[0], trees[-1]
+
+
+def _screen_block(rows: pa.Table, percent: int) -> pa.Table:
+    """The rows whose count vectors leave room for a link within one side or between two."""
+    screen = CountScreen(rows["vector"].to_pylist(), rows["doc_id"].to_numpy(), percent)
+    return rows.drop_columns("vector").filter(screen.survivors(*_trees_of_sides(rows, screen)))
+
+
 def _search_block(rows: pa.Table, percent: int, spanning: bool) -> pa.Table:
     """The links within one side or between two; with `spanning`, from each set to its root."""
-    ids, sides, cell = rows["doc_id"].to_numpy(), rows["side"].to_numpy(), rows["cell"][0].as_py()
-    shingles = rows["shingles"].combine_chunks()
-    ends = np.cumsum(shingles.value_lengths().to_numpy())
-    join = CountTreeJoin(np.split(shingles.flatten().to_numpy(), ends[:-1]), percent)
-    trees = [join.tree(np.flatnonzero(sides == side)) for side in set(sides.tolist())]
-    links = join.links(trees[0], trees[-1])
+    ids, cell = rows["doc_id"].to_numpy(), rows["cell"][0].as_py()
+    join = CountTreeJoin(_sets_of(rows["shingles"].combine_chunks()), percent)
+    links = join.links(*_trees_of_sides(rows, join))
     if spanning:
         for a, b, _ in links:
             join.connect(a, b)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from stayledger.llm import queries
-from stayledger.llm.count_tree import CountTreeJoin
+from stayledger.llm.count_tree import CountScreen, CountTreeJoin, pack_counts
 from stayledger.llm.jaccard import Settings, drop_near_duplicates, jaccard_components, jaccard_join
 from tests.comparing import rows
 from tests.llm.corpora import assert_matches_sql, documents, prose
@@ -67,6 +67,36 @@ def test_the_bound_spares_unrelated_sets_their_verification():
     assert tree.children and not list(join._candidates(tree, tree))
 
 
+@pytest.mark.parametrize("percent", [1, 50, 85, 100])
+@pytest.mark.parametrize("sizes", [(1, 3000), (110, 150)])
+def test_the_screen_keeps_every_set_that_has_a_link(percent, sizes):
+    draw = np.random.default_rng(percent)
+    tokens = draw.integers(-(2**63), 2**63 - 1, 4000)
+    lengths = [sizes[0], *draw.integers(*sizes, 99)]
+    sets = [tokens[draw.integers(1000) :][:length] for length in lengths]
+    sets.append(sets[-1])
+    screen = CountScreen(list(map(pack_counts, sets)), np.arange(len(sets)), percent)
+    tree = screen.tree(np.arange(len(sets)))
+    linked = [
+        pair
+        for pair, (x, y) in zip(combinations(range(len(sets)), 2), combinations(map(set, sets), 2))
+        if 100 * len(x & y) >= percent * len(x | y)
+    ]
+    assert linked and screen.survivors(tree, tree)[np.ravel(linked)].all()
+
+
+def test_small_vectors_screen_out_form_letters_though_each_meets_itself():
+    draw = np.random.default_rng(0)
+    form = draw.integers(0, 2**62, 160)
+    letters = [np.append(form, draw.integers(0, 2**62, 40)) for _ in range(200)]
+    letters[7] = letters[150][:-5]
+    vectors = list(map(pack_counts, letters))
+    screen = CountScreen(vectors * 2, np.tile(np.arange(200), 2), 80)
+    survives = screen.survivors(screen.tree(np.arange(200)), screen.tree(np.arange(200, 400)))
+    assert np.flatnonzero(survives).tolist() == [7, 150, 207, 350]
+    assert 10 * len(vectors[0]) < letters[0].nbytes
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_the_join_finds_every_link_between_different_sets(spark, corpus):
     docs = documents(spark, enumerate(map(" ".join, corpus)))
