@@ -79,7 +79,7 @@ def jaccard_join(
     one document, whose text is the one with the greatest hash. A text of any length keeps all
     its shingles. Other columns are ignored, and no rows give no rows.
     """
-    members, links = _join(docs, settings, id_column, text_column, spanning=False)
+    members, links = _join(_texts(docs, id_column, text_column), settings, saved, spanning=False)
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return members, links.select(*ends, "overlap").distinct()
 
@@ -96,11 +96,8 @@ def jaccard_components(
     Links and odd rows are as in `jaccard_join`. Pairs that are known to be connected are never
     compared, so a large group of close copies costs time in proportion to its size.
     """
-    members, links = _join(docs, settings, id_column, text_column, spanning=True)
-    components = connected_components(links.select("a", "b")).toDF("representative", "component")
-    component = F.coalesce("component", "representative").alias("component_id")
-    labelled = skew_join(members, components, ["representative"], "left")
-    return labelled.select("doc_id", "n_shingles", component)
+    with scratch(docs.sparkSession) as save:
+        return saved(_components(_texts(docs, id_column, text_column), settings, save))
 
 
 def drop_near_duplicates(
@@ -111,31 +108,43 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, with all columns, that have the least id of their component or no id at all."""
-    components = jaccard_components(docs, settings, id_column=id_column, text_column=text_column)
-    copies = saved(components.where("doc_id != component_id").select("doc_id"))
+    with scratch(docs.sparkSession) as save:
+        components = _components(_texts(docs, id_column, text_column), settings, save)
+        copies = saved(components.where("doc_id != component_id").select("doc_id"))
     return without_ids(docs, id_column, broadcast_if_small(copies))
 
 
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
+    )
+    return texts.where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+
+
+def _components(texts: DataFrame, settings: Settings, keep: Save) -> DataFrame:
+    members, links = _join(texts, settings, keep, spanning=True)
+    components = connected_components(links.select("a", "b")).toDF("representative", "component")
+    component = F.coalesce("component", "representative").alias("component_id")
+    labelled = skew_join(members, components, ["representative"], "left")
+    return labelled.select("doc_id", "n_shingles", component)
+
+
 def _join(
-    docs: DataFrame, settings: Settings, id_column: str, text_column: str, spanning: bool
+    texts: DataFrame, settings: Settings, keep: Save, spanning: bool
 ) -> tuple[DataFrame, DataFrame]:
-    """The saved members and links; with `spanning`, only enough links to connect the same sets."""
+    """The members and links, saved by `keep`; with `spanning`, only enough to connect the same."""
     if min(settings) < 1 or settings.percent > 100:
         raise ValueError("width and block_size must be positive, and percent from 1 to 100")
-    texts = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("text")
-    )
-    texts = texts.where("doc_id IS NOT NULL").withColumn("version", F.xxhash64("text"))
-    with scratch(docs.sparkSession) as save:
-        with scratch(docs.sparkSession) as save_briefly:
+    with scratch(texts.sparkSession) as save:
+        with scratch(texts.sparkSession) as save_briefly:
             share = min(1.0, EVIDENCE_FACTOR * (100 - settings.percent) / 100)
             samples = save_briefly(_shingled(texts, settings.width, share))
-            members = saved(_members(samples))
+            members = keep(_members(samples))
             linkable = save(_linkable(samples, members, settings.percent))
         chosen = texts.join(broadcast_if_small(linkable), ["doc_id", "version"], "left_semi")
         sets = save(_shingled(chosen.distinct(), settings.width, 1.0))
         cells = save(_cells(save(_prefixes(sets, settings.percent)), settings.percent))
-        links = _search_cells(cells, sets, settings, spanning, save)
+        links = _search_cells(cells, sets, settings, spanning, save, keep)
     return members.drop("version"), links
 
 
@@ -239,7 +248,7 @@ def _cells(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _search_cells(
-    cells: DataFrame, sets: DataFrame, settings: Settings, spanning: bool, save: Save
+    cells: DataFrame, sets: DataFrame, settings: Settings, spanning: bool, save: Save, keep: Save
 ) -> DataFrame:
     """Search random blocks of each cell together with its leader, and then across the blocks.
 
@@ -251,7 +260,7 @@ def _search_cells(
         schema = "cell long, a long, b long, overlap long"
         filled = _filled(placed, sets.select("doc_id", "shingles"), save)
         options = {"percent": settings.percent, "spanning": spanning}
-        return saved(map_groups(filled, TASK, _search_block, schema, **options))
+        return keep(map_groups(filled, TASK, _search_block, schema, **options))
 
     is_leader = F.col("doc_id") == F.col("cell")
     cells = save(with_salted_totals(cells, ["cell"], "doc_id", _n_blocks(settings.block_size)))

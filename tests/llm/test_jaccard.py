@@ -141,6 +141,14 @@ def test_dropping_keeps_the_first_of_each_group_and_no_rows_give_no_rows(spark):
     assert jaccard_components(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("operator", [jaccard_components, drop_near_duplicates])
+def test_only_the_tables_that_the_result_reads_are_left(spark, unread_tables, operator):
+    texts = [(seed, " ".join(edited(prose(1, 200), seed, 1))) for seed in range(6)]
+    result = operator(documents(spark, texts), Settings(block_size=2))
+    assert unread_tables(result) == set()
+    assert result.count() == (6 if operator is jaccard_components else 1)
+
+
 def test_the_sample_matches_its_sql(spark, sample):
     found = queries.near_copy_components(spark, str(sample))
     assert_matches_sql(found, "near_copy_components", sample)
