@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.jobs import Job, all_jobs
 from stayledger.plans.registry import registry_reconcile_copies
+from stayledger.plans.revisions import registry_at_revision, registry_undo_edits
 from stayledger.session import build_session
 from stayledger.sources.inputs import Location, Source, locate
 from stayledger.sources.outputs import Output
 from stayledger.sources.schemas import SCHEMAS
 
 OPTION_TYPES = {"int": int, "float": float, "str": str, "date": date.fromisoformat}
+# These work on exports or on a saved registry instead of the input tables.
+JOBS_WITHOUT_SOURCE = (registry_reconcile_copies, registry_at_revision, registry_undo_edits)
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -30,13 +33,15 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the job's keyword parameters as its options."""
     parser = argparse.ArgumentParser(prog="stayledger", description="Run one registry job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in [*all_jobs().values(), registry_reconcile_copies]:
+    for job in [*all_jobs().values(), *JOBS_WITHOUT_SOURCE]:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
         command.set_defaults(job=job)
         _add_inputs(command, job)
-        command.add_argument("--output", help="folder for the results")
+        output = inspect.signature(job).parameters.get("output")
+        is_needed = output is not None and output.default is output.empty
+        command.add_argument("--output", required=is_needed, help="folder for the results")
         for option in _options(job):
             _add_option(command, option)
     return parser
@@ -46,7 +51,7 @@ def _add_inputs(command: argparse.ArgumentParser, job: Job) -> None:
     if job is registry_reconcile_copies:
         command.add_argument("--base", required=True, help="the CSV export that was copied")
         command.add_argument("--copies", required=True, nargs="+", help="its edited copies")
-    else:
+    elif job not in JOBS_WITHOUT_SOURCE:
         command.add_argument("--data", help="folder that holds <table>.parquet for each input")
         command.add_argument("--inputs", type=Path, help="JSON file that locates single inputs")
 
@@ -57,6 +62,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument(flag, action="store_true")
     elif option.annotation == "Sequence[str]":
         command.add_argument(flag, nargs="+", default=option.default)
+    elif option.default is option.empty:
+        command.add_argument(flag, type=OPTION_TYPES[option.annotation], required=True)
     else:
         convert = OPTION_TYPES[option.annotation.removesuffix(" | None")]
         shown = "default: %(default)s"

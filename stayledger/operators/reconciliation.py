@@ -74,7 +74,12 @@ def reconcile(
         (is_disputed | F.max("is_late")).alias("is_conflict"),
     )
     conflicts = skew_join(edits, verdicts.where("is_conflict"), CELL, "left_semi")
-    changes = verdicts.where(~F.col("is_conflict")).drop("is_conflict")
+    # A new listing is inserted even if its city is in dispute, and then has the empty one.
+    changes = (
+        verdicts.where(~F.col("is_conflict") | is_insertion())
+        .withColumn("new_value", F.when(F.col("is_conflict"), "").otherwise(F.col("new_value")))
+        .drop("is_conflict")
+    )
     return Reconciled(_applied(listings, verdicts), changes, conflicts.select(*reported))
 
 
@@ -93,6 +98,26 @@ def crawl_changes(listings: DataFrame, before: str) -> DataFrame:
     return by_cell.where(is_changed).withColumn("origin", F.lit(CRAWL))
 
 
+def change_order() -> Column:
+    """The order of the history. Within a revision, the edits by hand come before the crawl."""
+    return F.struct("revision", F.col("origin") == CRAWL)
+
+
+def is_insertion() -> Column:
+    """Whether a change brought its listing into the registry, where no city is null."""
+    return (F.col("column_name") == "city") & F.col("old_value").isNull()
+
+
+def with_cells(listings: DataFrame, values: str) -> DataFrame:
+    """Overwrite the cells that the map column `values` gives as text, and drop that column."""
+
+    def cell(name: str) -> Column:
+        given = F.col(values)[name].cast(listings.schema[name].dataType)
+        return F.when(F.map_contains_key(values, name), given).otherwise(F.col(name))
+
+    return listings.withColumns({name: cell(name) for name in CELL_COLUMNS}).drop(values)
+
+
 def _by_cell(rows: DataFrame, keys: list[str], **arrays: str) -> DataFrame:
     """One row per cell, with its `column_name` and its element of each of the `arrays`."""
     names = F.posexplode(F.array(*map(F.lit, CELL_COLUMNS))).alias("place", "column_name")
@@ -140,11 +165,6 @@ def _differences(offers: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _change_order() -> Column:
-    """Within a revision, the edits by hand come before the crawl."""
-    return F.struct("revision", F.col("origin") == CRAWL)
-
-
 def _recognized_changes(offers: DataFrame, history: DataFrame) -> DataFrame:
     """The sets of changes, by `revision` and `origin`, that a `copy` of unknown base has seen.
 
@@ -154,7 +174,7 @@ def _recognized_changes(offers: DataFrame, history: DataFrame) -> DataFrame:
     place = mapped(F.col("column_name"), {name: at for at, name in enumerate(CELL_COLUMNS)})
     value = F.get("cells", place)
     is_old, is_new = (value.eqNullSafe(F.col(name)) for name in ("old_value", "new_value"))
-    so_far = Window.partitionBy("copy", *CELL).orderBy(_change_order())
+    so_far = Window.partitionBy("copy", *CELL).orderBy(change_order())
     vote = F.when(F.col("is_old"), -1).when(F.col("is_new") & ~F.max("is_old").over(so_far), 1)
     return (
         skew_join(offers.where(F.col("base_revision").isNull()), history, ["listing_id"])
@@ -175,7 +195,7 @@ def _against_own_base(
     """
     is_seen = F.coalesce(F.col("revision") <= F.col("base_revision"), "is_recognized", F.lit(False))
     is_unseen = F.col("revision").isNotNull() & ~is_seen
-    order = F.when(is_unseen, _change_order())
+    order = F.when(is_unseen, change_order())
     met = skew_join(differences, history, CELL, "left")
     base = F.when(F.col("last_origin").isNull(), F.col("kept_value")).otherwise(F.col("oldest"))
     was_edited = (F.col("last_origin") != CRAWL) & ~base.eqNullSafe(F.col("kept_value"))
@@ -200,14 +220,5 @@ def _applied(listings: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.count_if(~is_conflict).cast("int").alias("n_changed"),
         F.count_if(is_conflict).cast("int").alias("n_conflicts"),
     )
-
-    def settled(name: str) -> Column:
-        edited = F.col("accepted")[name].cast(listings.schema[name].dataType)
-        return F.when(F.map_contains_key("accepted", name), edited).otherwise(F.col(name))
-
-    return (
-        listings.join(per_listing, "listing_id", "full")
-        .withColumns({name: settled(name) for name in CELL_COLUMNS})
-        .fillna({"city": "", "n_changed": 0, "n_conflicts": 0})
-        .drop("accepted")
-    )
+    settled = with_cells(listings.join(per_listing, "listing_id", "full"), "accepted")
+    return settled.fillna({"city": "", "n_changed": 0, "n_conflicts": 0})

@@ -88,7 +88,7 @@ def _with_hand_edits(
     if given:
         quarantine_lines(reduce(DataFrame.unionByName, given), saved.out)
     if saved.table.exists():
-        start = saved.table.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
+        start = saved.listings()
     else:
         no_rows = saved.out.spark.range(0).to(StructType.fromDDL(SCHEMAS["registry_rows"]))
         first_load = no_rows if curated is None else given.pop(0)

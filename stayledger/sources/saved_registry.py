@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.sources.inputs import short_digest
 from stayledger.sources.outputs import Output
 
@@ -56,6 +57,10 @@ class SavedRegistry:
         """Whether a copy with this content has been merged before."""
         return digest in self._notes["curations"]
 
+    def listings(self) -> DataFrame:
+        """One row per listing, without the columns that every refresh recomputes."""
+        return self.table.read().select(*LISTING_COLUMNS).dropDuplicates(["listing_id"])
+
     def history(self) -> DataFrame:
         """Every change to a cell since the first load, with its revision and origin."""
         return self._read("registry_history")
