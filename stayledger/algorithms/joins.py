@@ -13,6 +13,8 @@ from stayledger.session import checkpointed
 
 # Short keys: some tens of megabytes as a hash table.
 MAX_BROADCAST_KEYS = 500_000
+# The 64-bit words of a sieve. With 4 million keys it lets about 4% of the other rows through.
+SIEVE_WORDS = 1 << 19
 
 
 def skew_join(
@@ -57,3 +59,21 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     if keys.count() > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of an exact match, drop most `rows` that match none of `keys`, without moving any row.
+
+    The keys are folded into a Bloom filter of at most `SIEVE_WORDS` rows, which is broadcast. No
+    matching row is ever lost; the more keys there are, the more other rows stay too. The columns
+    of `keys` must have the same names and types in `rows`.
+    """
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at) for at in places)
+    )
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import sieved, skew_join
 from stayledger.algorithms.ranking import exact_medians, first_per_key, numbered
 from stayledger.algorithms.subtotals import subtotals
 from stayledger.functions.addresses import ADDRESS, is_addressed, street_key
@@ -134,13 +134,15 @@ def _last_sale_as_of(rows: DataFrame, deeds: DataFrame, day: str) -> DataFrame:
     """Add the latest `sale` at each row's address on or before its `day`.
 
     Both sides are reduced to one row per address and day and then laid on one timeline, so many
-    listings and many sales at the same address are never paired.
+    listings and many sales at the same address are never paired. Deeds are reduced before they
+    are first shuffled, so the calendar bounds what one address brings to a task.
     """
     keys = [*ADDRESS, day]
     questions = rows.select(*keys).distinct()
-    relevant = skew_join(deeds, questions.drop(day).distinct(), ADDRESS, "left_semi")
+    deed = ["sale_id", "sold_at", "sale_amount"]
+    relevant = sieved(deeds.select(*ADDRESS, *deed), rows.select(*ADDRESS))
     daily = first_per_key(relevant.withColumn(day, utc_date("sold_at")), keys, sales.latest_first())
-    answers = daily.select(*keys, F.struct("sale_id", "sold_at", "sale_amount").alias("deed"))
+    answers = daily.select(*keys, F.struct(*deed).alias("deed"))
     is_question = F.col("deed").isNull()
     timeline = Window.partitionBy(*ADDRESS).orderBy(day, is_question)
     answered = (
