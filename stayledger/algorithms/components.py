@@ -2,7 +2,8 @@
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the
-longest chain, and no step gathers the neighbors of a node.
+longest chain, and no step gathers the neighbors of a node. Both sides of every join grow with the
+graph, so they are merged: a broadcast would take the graph through the driver twice in each pass.
 """
 
 from __future__ import annotations
@@ -39,14 +40,14 @@ def _resolved(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at its parent's smallest parent."""
     above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return skew_join(links, above, ["parent"], "left").select(
+    return skew_join(links, above.hint("merge"), ["parent"], "left").select(
         "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's smallest parent and hang its other parents below that one."""
-    links = with_group_totals(links, ["node"], F.min("parent").alias("lowest"))
+    links = with_group_totals(links.hint("merge"), ["node"], F.min("parent").alias("lowest"))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return links.select(child.alias("node"), F.col("lowest").alias("parent"))
 

@@ -153,8 +153,10 @@ def owner_spelling_groups(spark: SparkSession, source: Source, *, min_length: in
     slips = one_edit_links(long_names, ["city"], "owner_name")
     node = composite_key("city", "owner_name").alias("node")
     groups = connected_components(slips.select(node, composite_key("city", "other").alias("other")))
+    # Groups and their totals grow with the names, so neither may be broadcast.
+    members = checkpointed(names.select("*", node).join(groups.hint("merge"), "node").drop("node"))
     grouped = with_group_totals(
-        names.select("*", node).join(groups, "node"),
+        members.hint("merge"),
         ["component"],
         F.min_by("owner_name", F.struct(-F.col("n_parcels"), "owner_name")).alias("group_name"),
         F.sum("n_parcels").alias("group_parcels"),
