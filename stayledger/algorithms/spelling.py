@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.joins import skew_join
-
 
 def one_edit_links(texts: DataFrame, scope: Sequence[str], column: str) -> DataFrame:
     """Link the distinct texts of a scope that one insertion, deletion or substitution separates.
@@ -52,17 +50,14 @@ def edit_distance_join(
     offsets = range(-max_edits, max_edits + 1)
 
     def with_pieces(rows: DataFrame, text: str, cuts: list[tuple[int, int, int]]) -> DataFrame:
-        piece, growth, shift = (F.col("_cut")[index] for index in range(3))
-        length = F.length(text) - growth
-
-        def start(of_piece: Column) -> Column:
-            return (length * of_piece / n_pieces).cast("int")
+        def digest(piece: int, growth: int, shift: int) -> Column:
+            length = F.length(text) - growth
+            start, end = ((length * at / n_pieces).cast("int") for at in (piece, piece + 1))
+            return F.hash(F.lit(piece), F.substr(text, start + shift + 1, end - start))
 
-        content = F.substr(text, start(piece) + shift + 1, start(piece + 1) - start(piece))
-        all_cuts = F.array(*(F.array(*map(F.lit, cut)) for cut in cuts))
-        return rows.withColumn("_cut", F.explode(all_cuts)).select(
-            *rows.columns, F.xxhash64(length, piece, content).alias("_piece")
-        )
+        # Cuts for neighboring lengths often give the same piece, which is then shuffled once.
+        digests = F.array_distinct(F.array(*(digest(*cut) for cut in cuts)))
+        return rows.withColumn("_piece", F.explode(digests))
 
     # Some intact piece has no more edits before it than pieces, and likewise after it.
     sought = [
@@ -73,10 +68,9 @@ def edit_distance_join(
         if abs(shift) <= piece and abs(growth - shift) <= max_edits - piece
     ]
     offered = [(piece, 0, 0) for piece in range(n_pieces)]
-    candidates = skew_join(
-        with_pieces(left, left_text, sought),
-        with_pieces(right, right_text, offered),
-        [*scope, "_piece"],
+    # `_piece` is new on both sides, so each gets its own shuffle and a hot piece can be split.
+    candidates = with_pieces(left, left_text, sought).join(
+        with_pieces(right, right_text, offered), ["_piece", *scope]
     )
     return (
         candidates.drop("_piece")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.components import connected_components
-from stayledger.algorithms.joins import skew_join, with_group_totals
+from stayledger.algorithms.joins import sieved, skew_join, with_group_totals
 from stayledger.algorithms.ranking import first_per_key, last_per_key
 from stayledger.algorithms.spelling import edit_distance_join
 from stayledger.functions.addresses import ADDRESS, ASSESSOR_ADDRESS, street_key
@@ -48,8 +48,11 @@ def owner_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     rented = parcels.rental_parcels(data.raw("parcels"), listings)
-    rented = rented.select(*ASSESSOR_ADDRESS, F.col("owner_raw").alias("source_key")).distinct()
-    landlords = checkpointed(skew_join(rented, owners, ["city", "source_key"]))
+    rented = checkpointed(
+        rented.select(*ASSESSOR_ADDRESS, F.col("owner_raw").alias("source_key")).distinct()
+    )
+    text = ["city", "source_key"]
+    landlords = checkpointed(skew_join(rented, sieved(owners, rented.select(*text)), text))
     evidence = [
         _omitted_initials(owners),
         _shared_households(owners),
@@ -59,22 +62,36 @@ def owner_identity_resolution(spark: SparkSession, source: Source) -> DataFrame:
     ]
     entities = connected_components(reduce(DataFrame.union, evidence))
     mentions = owners.unionByName(_host_mentions(listings), allowMissingColumns=True)
-    resolved = skew_join(mentions, entities, ["node"], "left").select(
-        *MENTION, F.md5(F.coalesce("component", "node")).alias("entity_id")
+    return _with_entity_totals(_with_entity_ids(mentions, entities))
+
+
+def _with_entity_ids(mentions: DataFrame, entities: DataFrame) -> DataFrame:
+    """The mentions with their `entity_id`, and whether each `is_alone` in having that id."""
+    repeated = mentions.groupBy("node").count().where(F.col("count") > 1)
+    entity = F.coalesce("component", "node")
+    shared = repeated.join(entities, "node", "full").select("node", entity.alias("component"))
+    is_alone = F.col("component").isNull() & F.col("node").isNotNull()
+    return skew_join(mentions, shared, ["node"], "left").select(
+        *MENTION, F.md5(entity).alias("entity_id"), is_alone.alias("is_alone")
     )
-    return _with_entity_totals(resolved)
 
 
 def _with_entity_totals(resolved: DataFrame) -> DataFrame:
+    """Add each entity's name and totals. A mention that is alone has them without a shuffle."""
     is_host, n_records = F.col("source") == "host", F.col("n_records")
-    totals = {
-        "entity_name": F.min_by("name", F.struct(is_host, -n_records, "name")),
-        "entity_parcels": F.sum(F.when(is_host, 0).otherwise(n_records)),
-        "entity_listings": F.sum(F.when(is_host, n_records).otherwise(0)),
+    shares = {
+        "entity_parcels": F.when(is_host, 0).otherwise(n_records),
+        "entity_listings": F.when(is_host, n_records).otherwise(0),
     }
     named = checkpointed(resolved.withColumn("name", title_case(F.col("name"))))
-    aggregates = (total.alias(name) for name, total in totals.items())
-    return with_group_totals(named, ["entity_id"], *aggregates).select(*named.columns, *totals)
+    alone = named.where("is_alone").withColumns({"entity_name": F.col("name"), **shares})
+    together = with_group_totals(
+        named.where(~F.col("is_alone")),
+        ["entity_id"],
+        F.min_by("name", F.struct(is_host, -n_records, "name")).alias("entity_name"),
+        *(F.sum(share).alias(name) for name, share in shares.items()),
+    )
+    return alone.unionByName(together).drop("is_alone")
 
 
 def _host_node() -> Column:
@@ -145,8 +162,9 @@ def _shared_households(owners: DataFrame) -> DataFrame:
     """Namesakes in different cities are the same if they own together with the same person."""
     household = ["name", "initial", "co_owner"]
     paired = owners.withColumn("co_owner", F.explode("co_owners"))
-    members = paired.select(*household, "node").distinct()
-    linked = with_group_totals(members, household, F.min("node").alias("hub"))
+    ends = paired.groupBy(*household).agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    hubs = checkpointed(ends.where(F.col("hub") != F.col("last")).drop("last"))
+    linked = skew_join(sieved(paired, hubs.select(*household)), hubs, household)
     return linked.select("node", "hub")
 
 
@@ -172,9 +190,10 @@ def _typing_slips(owners: DataFrame) -> DataFrame:
     Only the city's own records tell which spellings are usual, so other cities change nothing.
     """
     key = ["city", "kind", "name"]
-    names = owners.select(*key, "node", "n_records")
+    # A node repeats the whole key, so only its initial is carried through the shuffles.
+    names = owners.select(*key, "initial", "n_records")
     total = F.sum("n_records").alias("n_parcels")
-    names = checkpointed(first_per_key(names, key, [-F.col("n_records"), "node"], total))
+    names = checkpointed(first_per_key(names, key, [-F.col("n_records"), "initial"], total))
     words = names.select("*", F.posexplode(F.split("name", " ")).alias("place", "word"))
 
     def mend(word: Column, place: Column) -> Column:
@@ -184,9 +203,9 @@ def _typing_slips(owners: DataFrame) -> DataFrame:
     mended = skew_join(long_enough, _misspellings(words), ["city", "word"]).select(
         *key[:2],
         F.array_join(F.transform(F.split("name", " "), mend), " ").alias("name"),
-        F.col("node").alias("slip"),
+        _owner_node().alias("slip"),
     )
-    existing = skew_join(mended, names, key)
+    existing = skew_join(mended, names, key).withColumn("node", _owner_node())
     return first_per_key(existing, ["slip"], [-F.col("n_parcels"), "name"]).select("slip", "node")
 
 

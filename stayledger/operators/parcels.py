@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import sieved, skew_join
 from stayledger.functions.addresses import ASSESSOR_ADDRESS, street_key
 from stayledger.functions.barriers import computed_once
 from stayledger.functions.owners import owner_name
@@ -29,11 +29,11 @@ def whole_parcels(parcels: DataFrame) -> DataFrame:
 def rental_parcels(parcels: DataFrame, listings: DataFrame) -> DataFrame:
     """The whole parcels at the address of any listing, with `owner_name`.
 
-    Most parcels are not rentals, so names are cleaned after the match.
+    Most parcels are not rentals, so they are sieved before the match and names cleaned after it.
     """
-    matched = skew_join(
-        whole_parcels(parcels), rental_addresses(listings), ASSESSOR_ADDRESS, "left_semi"
-    )
+    addresses = rental_addresses(listings)
+    likely = sieved(whole_parcels(parcels), addresses)
+    matched = skew_join(likely, addresses, ASSESSOR_ADDRESS, "left_semi")
     return matched.select(
         *ASSESSOR_ADDRESS, "record_id", "owner_raw", owner_name("owner_raw").alias("owner_name")
     )
