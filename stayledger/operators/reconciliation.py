@@ -56,12 +56,12 @@ def reconcile(
     nothing, lines without an id are ignored, and an unknown id is inserted. Neither the order of
     the copies nor a repeat of one matters. `listings` is read twice.
     """
-    offers = _offers(lines)
-    edits = _differences(offers, listings)
+    lines = _lines_that_count(lines)
+    edits = _differences(lines, listings)
     if history is None:
         edits = edits.withColumns({"base_value": F.col("kept_value"), "is_late": F.lit(False)})
     else:
-        edits = _against_own_base(edits, _recognized_changes(offers, history), history)
+        edits = _against_own_base(edits, _recognized_changes(_offers(lines), history), history)
     reported = [*CELL, "copy", "base_value", "value", "kept_value"]
     edits = checkpointed(edits.select(*reported, "is_late").distinct())
 
@@ -83,11 +83,12 @@ def reconcile(
     return Reconciled(_applied(listings, verdicts), changes, conflicts.select(*reported))
 
 
-def cell_texts() -> Column:
-    """The typed cells of a listing as an array of text, in the order of `CELL_COLUMNS`."""
+def cell_texts(struct: str | None = None) -> Column:
+    """The typed cells of a listing, or those in `struct`, as texts in `CELL_COLUMNS` order."""
+    cells = {name: F.col(struct)[name] if struct else F.col(name) for name in CELL_COLUMNS}
     # Adding zero makes -0.0 and 0.0 one value.
-    coordinates = {name: plain_degrees(F.col(name) + 0.0) for name in ("lat", "lon")}
-    return F.array(*(coordinates.get(name, F.col(name).cast("string")) for name in CELL_COLUMNS))
+    coordinates = {name: plain_degrees(cells[name] + 0.0) for name in ("lat", "lon")}
+    return F.array(*(coordinates.get(name, cell.cast("string")) for name, cell in cells.items()))
 
 
 def crawl_changes(listings: DataFrame, before: str) -> DataFrame:
@@ -125,12 +126,21 @@ def _by_cell(rows: DataFrame, keys: list[str], **arrays: str) -> DataFrame:
     return rows.select("*", names).select(*keys, "column_name", *elements)
 
 
-def _offers(lines: DataFrame) -> DataFrame:
-    """The lines that count, with their `cells` and whether each of these is `stated`.
+def _lines_that_count(lines: DataFrame) -> DataFrame:
+    """The lines that speak for their listing in a copy.
 
     An export repeats a listing in equal lines, so an edit in any of them counts. In other files
     a later line supersedes the earlier ones.
     """
+    origin = ["copy", "line_no", "base_revision", "absent"]
+    lines = lines.where(has_id()).select(*origin, *LISTING_COLUMNS)
+    is_exported = F.col("base_revision").isNotNull()
+    last_lines = last_per_key(lines.where(~is_exported), ["copy", "listing_id"], ["line_no"])
+    return lines.where(is_exported).unionByName(last_lines).drop("line_no")
+
+
+def _offers(lines: DataFrame) -> DataFrame:
+    """The lines with their text read into `cells`, and whether each of these is `stated`."""
 
     def is_stated(name: str) -> Column:
         is_present = ~F.array_contains("absent", name)
@@ -139,21 +149,19 @@ def _offers(lines: DataFrame) -> DataFrame:
         is_readable = CELL_READERS[name](F.col(name)).isNotNull()
         return is_present & (blank_to_null(name).isNull() | is_readable)
 
-    marked = lines.where(has_id()).withColumn("stated", F.array(*map(is_stated, CELL_COLUMNS)))
-    offers = typed_cells(marked).select(
-        "copy", "listing_id", "line_no", "base_revision", "stated", cell_texts().alias("cells")
-    )
-    is_exported = F.col("base_revision").isNotNull()
-    last_lines = last_per_key(offers.where(~is_exported), ["copy", "listing_id"], ["line_no"])
-    return offers.where(is_exported).unionByName(last_lines).drop("line_no")
+    marked = lines.withColumn("stated", F.array(*map(is_stated, CELL_COLUMNS)))
+    return typed_cells(marked).withColumn("cells", cell_texts()).drop("absent", *CELL_COLUMNS)
 
 
-def _differences(offers: DataFrame, listings: DataFrame) -> DataFrame:
-    """The cells whose `value` in a copy is not the registry's `kept_value`."""
+def _differences(lines: DataFrame, listings: DataFrame) -> DataFrame:
+    """The cells whose `value` in a copy is not the registry's `kept_value`.
+
+    Most lines repeat the registry to the letter, so only the others have their cells read.
+    """
     kept = listings.select("listing_id", cell_texts().alias("kept"))
-    differing = (
-        skew_join(offers, kept, ["listing_id"], "left")
-        .where(~F.col("cells").eqNullSafe(F.col("kept")))
+    differing = _offers(
+        skew_join(lines, kept, ["listing_id"], "left")
+        .where(~F.array(*CELL_COLUMNS).eqNullSafe(F.col("kept")))
         .withColumn("is_new", F.col("kept").isNull())
     )
     keys = ["copy", "listing_id", "base_revision", "is_new"]
