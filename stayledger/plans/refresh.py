@@ -13,7 +13,7 @@ from stayledger.algorithms.joins import thinned
 from stayledger.operators import hosts, markers, pages, registry
 from stayledger.operators.enrichment import enrich
 from stayledger.operators.permits import DEFAULT_PERMIT_YEAR
-from stayledger.operators.reconciliation import cell_texts, crawl_changes, reconcile
+from stayledger.operators.reconciliation import CELL_COLUMNS, cell_texts, crawl_changes, reconcile
 from stayledger.operators.registry import LISTING_COLUMNS
 from stayledger.plans.datasets import Datasets
 from stayledger.plans.registry import quarantine_lines
@@ -51,7 +51,8 @@ def registry_refresh(
     change, by hand or by the crawl, with its old value.
 
     Steps already finished for the same files and feeds are not repeated, and the log
-    `parsed_pages` lets a later refresh parse only the search pages of new files.
+    `parsed_pages` and the table `latest_sightings` let a later refresh parse and rank only the
+    search pages of new files.
     """
     data, saved = Datasets(spark, source), SavedRegistry(Output(spark, output))
     curated, edited, digests = None, None, []
@@ -66,7 +67,8 @@ def registry_refresh(
         crawled = _with_crawl(start, data, saved.out)
         listings = crawled.select(*LISTING_COLUMNS)
         rows = enrich(listings, data.raw("permits"), data.raw("parcels"), permit_year)
-        saved.commit(rows, tag, [*changes, crawl_changes(crawled, "before")], conflicts, digests)
+        by_crawl = crawl_changes(crawled.where(F.col("before").isNotNull()), "before")
+        saved.commit(rows, tag, [*changes, by_crawl], conflicts, digests)
     _export(saved, permit_year)
     return saved.table.read()
 
@@ -107,15 +109,16 @@ def _with_hand_edits(
 
 
 def _with_crawl(start: DataFrame, data: Datasets, out: Output) -> DataFrame:
-    """The listings with their latest sightings and hosts, and their cells as they were `before`."""
-    parsed = _parsed_pages(data, out)
+    """The listings with their latest sightings and hosts, and if changed their cells `before`."""
+    parsed, fresh = _pages_and_latest_sightings(data, out)
     out.quarantine("search_pages", pages.bad_pages(parsed))
-    fresh = pages.latest_sightings(pages.sightings(parsed))
-    merged = registry.merge_sightings(start.withColumn("before", cell_texts()), fresh)
+    cells = F.struct(*CELL_COLUMNS)
+    merged = registry.merge_sightings(start.withColumn("before", cells), fresh)
     without_host = start.where(F.isnull("host_id") | F.isnull("host_name")).select("listing_id")
     lookups = hosts.parse_details(thinned(data.raw("detail_pages"), without_host))
     hosted = hosts.backfill_hosts(merged, hosts.latest_hosts(lookups), ~F.col("is_new"))
-    return checkpointed(hosted.select(*LISTING_COLUMNS, "before"))
+    before = F.when(~cells.eqNullSafe(F.col("before")), cell_texts("before"))
+    return checkpointed(hosted.select(*LISTING_COLUMNS, before.alias("before")))
 
 
 def _export(saved: SavedRegistry, permit_year: int) -> None:
@@ -131,15 +134,26 @@ def _export(saved: SavedRegistry, permit_year: int) -> None:
     plain.publish(lambda path: write_csv(cells.drop("city"), path), version)
 
 
-def _parsed_pages(data: Datasets, out: Output) -> DataFrame:
-    """All deliveries of search pages, parsing only those that the output folder lacks."""
-    log = out.log("parsed_pages")
+def _pages_and_latest_sightings(data: Datasets, out: Output) -> tuple[DataFrame, DataFrame]:
+    """All deliveries of search pages, and each listing's latest sighting on them.
+
+    Only the pages that the output folder lacks are parsed, and ranked against the saved sightings.
+    Both tables carry the mark of the files they cover, so a stop between them is noticed.
+    """
+    log, latest = out.log("parsed_pages"), out.table("latest_sightings")
     mark = log.current_tag()
     arrivals = read_arrivals(data.spark, data.source, "search_pages", mark)
     if arrivals.mark != mark:
         write = log.write if arrivals.are_additions else log.replace
         write(pages.parse_pages(spread(arrivals.rows)), arrivals.mark)
-    return log.read()
+    parsed, ranked = log.read(), latest.current_tag()
+    if ranked != arrivals.mark:
+        if arrivals.are_additions and ranked == mark:
+            seen = pages.sightings(log.read_versions(log.current())).unionByName(latest.read())
+        else:
+            seen = pages.sightings(parsed)
+        latest.write(pages.latest_sightings(seen), arrivals.mark)
+    return parsed, latest.read()
 
 
 def refresh_map_markers(
