@@ -16,7 +16,7 @@ from stayledger.functions.dates import utc_text
 from stayledger.operators import permits, registry, sales, shapes
 from stayledger.plans.datasets import Datasets
 from stayledger.session import checkpointed
-from stayledger.sources.csv_files import write_csv
+from stayledger.sources.csv_files import write_small_csv_folders
 from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
 
@@ -104,7 +104,7 @@ def _write_sales_report(in_order: DataFrame, path: str) -> None:
         utc_text("sold_at").alias("SaleDate"),
         F.col("sale_amount").alias("SaleAmount"),
     )
-    write_csv(lines, path, "boundary_id")
+    write_small_csv_folders(lines, path, "boundary_id")
 
 
 def neighborhood_compliance(

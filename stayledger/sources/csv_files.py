@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import csv
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
+from pathlib import Path
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.sources import files
@@ -96,3 +100,37 @@ def write_csv(rows: DataFrame, path: str, *folder_columns: str) -> None:
     """
     writer = rows.write.options(**CSV_OPTIONS).partitionBy(*folder_columns)
     writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").csv(path)
+
+
+def write_small_csv_folders(rows: DataFrame, path: str, id_column: str) -> None:
+    """As `write_csv`, for very many small folders; `rows` are sorted by the integer `id_column`.
+
+    On a mounted disk, Hadoop without its native library starts a process for every file and folder
+    to set its permissions, which takes far longer than the writing. There the tasks save Spark's
+    lines themselves. A task that is run again replaces its files, so it must get the same rows.
+    """
+    scheme, _, root = files.qualified(rows.sparkSession, path).partition(":")
+    if scheme != "file":
+        write_csv(rows, path, id_column)
+        return
+
+    def save(lines: Iterator[Row]) -> None:
+        name = f"part-{TaskContext.get().partitionId():05d}.csv"
+        for (value, header), group in groupby(lines, lambda row: row[:2]):
+            folder = Path(root, f"{id_column}={value}")
+            folder.mkdir(parents=True, exist_ok=True)
+            draft = folder / f".{uuid.uuid4().hex}"
+            with draft.open("wb") as file:
+                file.write(header + b"\n")
+                file.writelines(row.line + b"\n" for row in group)
+            draft.replace(folder / name)
+
+    def line(cells: Iterator[Column]) -> Column:
+        return F.to_csv(F.struct(*cells), CSV_OPTIONS).cast("binary")
+
+    names = rows.drop(id_column).columns
+    rows.select(
+        F.coalesce(F.col(id_column).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")),
+        line(map(F.lit, names)).alias("header"),
+        line(map(F.col, names)).alias("line"),
+    ).foreachPartition(save)
