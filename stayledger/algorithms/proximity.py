@@ -88,12 +88,16 @@ def _search(
     answer = [*carried, "site", "weight", "distance_m"]
     outer_grid = Grid(2 * radius_m)
 
-    def meet(askers: DataFrame, targets: DataFrame) -> DataFrame:
+    def meet(askers: DataFrame, targets: DataFrame, are_crowds: bool = False) -> DataFrame:
         if "_path" in askers.columns:
             pairs = skew_join(askers, targets, [*scope, "_path"])
-        else:
+        elif are_crowds:
             cells = outer_grid.cells_near(targets, center, center, radius_m + F.col("_spread"))
             pairs = skew_join(askers.withColumns(outer_grid.cell(probe)), cells, [*scope, *CELL])
+        else:
+            # Single sites tend to outnumber the probes, so it is the probes that are repeated.
+            cells = outer_grid.cells_near(askers, probe, probe, F.lit(float(radius_m)))
+            pairs = skew_join(cells, targets.withColumns(outer_grid.cell(center)), [*scope, *CELL])
         pairs = pairs.withColumn("distance_m", distance_m(probe, center))
         return pairs.where(F.col("distance_m") - F.col("_spread") <= F.col("_reach"))
 
@@ -113,7 +117,7 @@ def _search(
         crowds = checkpointed(crowds)
         crowded_cells = crowds.select(*scope, "_cell")
         sparse = skew_join(sites, crowded_cells, crowded_cells.columns, "left_anti")
-        met = checkpointed(triage(meet(askers, crowds)))
+        met = checkpointed(triage(meet(askers, crowds, are_crowds=True)))
         found += [meet(askers, sparse), met.where("_settled")]
 
         is_open = ~F.col("_settled") & (F.col("distance_m") - F.col("_spread") <= F.col("_reach"))

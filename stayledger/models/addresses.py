@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.algorithms.containment import points_in_polygons
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import sieved, skew_join
 from stayledger.algorithms.proximity import nearest_within
 from stayledger.algorithms.ranking import first_per_key, last_per_key, top_per_key
 from stayledger.functions.addresses import is_addressed, is_located, tidy, tidy_street_name
@@ -108,7 +108,8 @@ def address_inference(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("unused_permit", F.explode(F.lit([True, False])))
     )
     scope = ["city", "clue", "clue_value", "unused_permit"]
-    shortlist = nearest_within(probes, _candidate_sites(data, known), RADIUS_M, 2, scope)
+    sites = _candidate_sites(data, known, probes.select("city", "clue", "clue_value"))
+    shortlist = nearest_within(probes, sites, RADIUS_M, 2, scope)
     proposals = _best_proposals(shortlist)
     return unknown.select("listing_id", "city").join(proposals, "listing_id", "left")
 
@@ -195,22 +196,23 @@ def _listings_with_best_positions(data: Datasets) -> DataFrame:
     )
 
 
-def _candidate_sites(data: Datasets, known: DataFrame) -> DataFrame:
-    """Every placed parcel address, once for each clue that points to it."""
+def _candidate_sites(data: Datasets, known: DataFrame, sought: DataFrame) -> DataFrame:
+    """Every placed parcel address, once for each clue that points to it and may be `sought`.
+
+    A name or host that no listing of the city asks for can never be part of a proposal.
+    """
     place = list(PLACE)
     parcels = checkpointed(
         _with_place(spread(data.raw("parcels")))
         .withColumn("text", comparable_owner_text("owner_raw"))
         .select(*place, parties(F.col("text"))["given"].alias("given_names"))
     )
-    addresses = parcels.select(*place).distinct()
+    addresses = checkpointed(parcels.select(*place).distinct())
     owners = parcels.select(*place, F.explode("given_names").alias("given"))
-    clues = (
-        addresses.select(*place, _clues(nearby=F.lit("")))
-        .union(owners.select(*place, _clues(owner_name=first_word("given"))))
-        .union(known.select(*place, _clues(same_host=F.col("host_id"))))
-        .distinct()
-    )
+    by_owner = owners.select(*place, _clues(owner_name=first_word("given")))
+    by_host = known.select(*place, _clues(same_host=F.col("host_id")))
+    personal = sieved(by_owner.union(by_host), sought).distinct()
+    clues = addresses.select(*place, _clues(nearby=F.lit(""))).union(personal)
     permitted = _with_place(data.raw("permits")).select(*place).distinct()
     unused = permitted.join(known.select(*place).distinct(), place, "left_anti")
     placed = (
