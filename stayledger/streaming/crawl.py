@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import SECONDS_PER_DAY, seconds_between, utc_date
@@ -18,9 +18,15 @@ SESSION_GAP = "30 minutes"
 LOOKUP_SALTS = 16
 
 
-def _new_pages(spark: SparkSession, source: Source, files_per_batch: int) -> DataFrame:
+def _new_pages(
+    spark: SparkSession, source: Source, files_per_batch: int, **extracts: Column
+) -> DataFrame:
+    """The parsed pages, each once, with `extracts` computed before they are shuffled.
+
+    Spark leaves unused columns out of that shuffle, but not the unused fields of `listings`.
+    """
     deliveries = stream_input(spark, source, "search_pages", files_per_batch)
-    return pages.distinct_pages(pages.parse_pages(deliveries))
+    return pages.distinct_pages(pages.parse_pages(deliveries).withColumns(extracts))
 
 
 def stream_sightings_ingest(
@@ -126,14 +132,15 @@ def stream_host_lookups(
     key, so a listing's long history is never compared as a whole. A busy day is spread further:
     pages are salted by `fetch_id`, and each lookup is offered to every salt.
     """
-    parsed = _new_pages(spark, source, files_per_batch)
+    listing_ids = F.array_distinct("listings.listing_id")
+    parsed = _new_pages(spark, source, files_per_batch, listing_ids=listing_ids)
     shown = parsed.select(
         "fetch_id",
         "run_date",
         "city",
         F.col("fetched_at").alias("shown_at"),
         F.pmod(F.hash("fetch_id"), F.lit(LOOKUP_SALTS)).alias("salt"),
-        F.explode(F.array_distinct("listings.listing_id")).alias("listing_id"),
+        F.explode("listing_ids").alias("listing_id"),
     ).withColumn("shown_on", utc_date("shown_at"))
 
     details = hosts.parse_details(stream_input(spark, source, "detail_pages", files_per_batch))

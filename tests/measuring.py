@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
-def steps(query: DataFrame, name: str) -> list[JavaObject]:
-    """The operators called `name` in the plan of a query that has been run."""
+def steps(query: DataFrame | StreamingQuery, name: str) -> list[JavaObject]:
+    """The operators called `name` in a query that has been run, or in a stream's last batch."""
 
     def walk(node: JavaObject) -> Iterator[JavaObject]:
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -21,7 +22,10 @@ def steps(query: DataFrame, name: str) -> list[JavaObject]:
             for index in range(node.children().size()):
                 yield from walk(node.children().apply(index))
 
-    plan = query._jdf.queryExecution().executedPlan()
+    if isinstance(query, StreamingQuery):
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+    else:
+        plan = query._jdf.queryExecution().executedPlan()
     return [node for node in walk(plan) if node.nodeName() == name]
 
 

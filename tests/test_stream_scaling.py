@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql.streaming import StreamingQuery
+
 from stayledger.session import prepare_session
+from stayledger.streaming import crawl
+from tests import building as b
+from tests.comparing import assert_matches_definition, rows
+from tests.measuring import record_calls, steps
 
 
 def test_state_stores_reserve_disk_only_if_the_session_asks_for_it(spark):
@@ -12,3 +18,30 @@ def test_state_stores_reserve_disk_only_if_the_session_asks_for_it(spark):
     for session, expected in ((plain, "false"), (opinionated, "true")):
         prepare_session(session)
         assert session.conf.get(setting, None) == expected
+
+
+def test_only_the_ids_of_listings_are_shuffled(spark, inputs, monkeypatch):
+    title = "x" * 100_000
+    source = b.write_tables(
+        inputs,
+        search_pages=[b.page(1, b.result("a", name=title))],
+        detail_pages=[b.lookup(7, "a", "h", "Jo")],
+    )
+    awaited = record_calls(monkeypatch, StreamingQuery, "awaitTermination")
+    assert rows(crawl.stream_host_lookups(spark, source), "lookup_id", "fetch_id") == [(7, 1)]
+    [(stream,)] = awaited
+    sizes = [step.metrics().apply("dataSize").value() for step in steps(stream, "Exchange")]
+    assert 0 < sum(sizes) < len(title)
+
+
+def test_repeated_empty_and_broken_deliveries_add_no_pairs(spark, inputs):
+    shown_twice = b.page(1, b.result("a"), b.result("a", name="Again"), b.result("b"))
+    # Made-up pages: one empty, one without a body, and one spoiled by a null id.
+    without_listings = [b.page(2), b.page(3, body=None), b.page(4, b.result("a"), b.result(None))]
+    lookups = [b.lookup(1, "a", "h", "Jo"), b.lookup(2, "b", None, ""), b.lookup(3, None, "h", "")]
+    source = b.write_tables(
+        inputs, search_pages=[shown_twice, *without_listings] * 2, detail_pages=lookups * 2
+    )
+    pairs = crawl.stream_host_lookups(spark, source)
+    assert rows(pairs, "lookup_id", "fetch_id", "host_name") == [(1, 1, "Jo"), (2, 1, None)]
+    assert_matches_definition(pairs, "stream_host_lookups", source)
