Rank only the deeds of rental parcels in neighborhood_sales_report

Symptom: neighborhood_sales_report wrote 176 MB of shuffle and read 210 MB for 0.03 GB of input.
Evidence: It found the latest sale of every parcel (1,014,241 rows, 89 MB) and shuffled all of those again to match addresses (32 MB, read twice), although few parcels are at a rental.
Fix: Find the parcels that have any deed at a rental address, and drop most other deeds before the first shuffle, using the Bloom filters of bounded size. All deeds of a kept parcel still compete, and every unreadable date is still quarantined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 616 s, shuffle 1.92 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.42 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 336 -> 206 MB; at 6 GB of input CPU 2286 -> 1595 s, shuffle 11.65 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.50 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 872 -> 348 MB; with hot keys, at 1 GB of input CPU 722 -> 633 s, shuffle 1.75 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.41 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 336 -> 206 MB.

@@ -61,12 +61,12 @@ def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def sieved(rows: DataFrame, keys: DataFrame, spared: Column | None = None) -> DataFrame:
     """Ahead of an exact match, drop most `rows` that match none of `keys`, without moving any row.
 
     The keys are folded into a Bloom filter of at most `SIEVE_WORDS` rows, which is broadcast. No
     matching row is ever lost; the more keys there are, the more other rows stay too. The columns
-    of `keys` must have the same names and types in `rows`.
+    of `keys` must have the same names and types in `rows`. Rows that meet `spared` always stay.
     """
     digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
     word = F.pmod(digest, F.lit(SIEVE_WORDS))
@@ -76,4 +76,7 @@ def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    if spared is None:
+        return rows.join(F.broadcast(sieve), passes, "left_semi")
+    probed = rows.join(F.broadcast(sieve), passes, "left")
+    return probed.where(F.col("_word").isNotNull() | spared).drop(*sieve.columns)

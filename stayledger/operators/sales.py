@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayledger.algorithms.joins import skew_join
+from stayledger.algorithms.joins import sieved, skew_join
 from stayledger.algorithms.ranking import first_per_key
 from stayledger.functions.addresses import ADDRESS
 from stayledger.functions.barriers import computed_once
@@ -69,8 +69,20 @@ def latest_sales(sales: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     return first_per_key(recent, PARCEL, latest_first()).select(*SALE_COLUMNS)
 
 
-def latest_and_unreadable(deeds: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The rows of `latest_sales`, and the raw deeds with an unreadable date, from one scan."""
+def likely_parcels(deeds: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Every parcel with a raw deed at one of `addresses`, and a few others; with repeats."""
+    likely = sieved(deeds, addresses.select(*ADDRESS))
+    return likely.withColumns(blanks_to_nulls("parcel_number")).select(*PARCEL)
+
+
+def latest_and_unreadable(
+    deeds: DataFrame, cutoff: date, parcels: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `latest_sales`, and the raw deeds with an unreadable date, from one scan.
+
+    If only the sales of some `parcels` are needed, most others are left out before the shuffle.
+    Unreadable deeds are returned whatever their parcel.
+    """
     is_unreadable = F.col("date_status") == "unreadable"
     typed = typed_sales(deeds.withColumn("raw", F.struct("*")))
     wanted = typed.where(sold_since(cutoff) | is_unreadable).select(
@@ -78,6 +90,8 @@ def latest_and_unreadable(deeds: DataFrame, cutoff: date) -> tuple[DataFrame, Da
         F.when(is_unreadable, F.col("raw")).alias("raw"),
         F.when(is_unreadable, F.col("sale_id")).alias("unreadable_id"),
     )
+    if parcels is not None:
+        wanted = sieved(wanted, parcels, spared=F.col("raw").isNotNull())
     picked = checkpointed(first_per_key(wanted, ["unreadable_id", *PARCEL], latest_first()))
     latest = picked.where("raw IS NULL").select(*SALE_COLUMNS)
     return latest, picked.where("raw IS NOT NULL").select("raw.*")

@@ -80,12 +80,19 @@ def neighborhood_sales_report(
     data, out = Datasets(spark, source), Output(spark, output)
     parsed = checkpointed(shapes.parse_boundaries(data.raw("boundaries")))
     out.quarantine("boundaries", shapes.invalid_boundaries(parsed))
-    latest, unreadable = sales.latest_and_unreadable(data.raw("parcel_sales"), cutoff)
-    out.quarantine("parcel_sales", unreadable)
 
     neighborhoods = shapes.valid_boundaries(parsed).where(F.col("layer") == "neighborhood")
     inside = points_in_polygons(registry.address_points(data.stored), neighborhoods, "boundary_id")
-    rentals = inside.select("boundary_id", *ADDRESS[:2], F.col("street_key").alias("street_name"))
+    rentals = checkpointed(
+        inside.select("boundary_id", *ADDRESS[:2], F.col("street_key").alias("street_name"))
+    )
+
+    # Deeds are narrowed by parcel, not by address: a later deed elsewhere still has to win.
+    deeds = data.raw("parcel_sales")
+    parcels = sales.likely_parcels(deeds, rentals)
+    latest, unreadable = sales.latest_and_unreadable(deeds, cutoff, parcels)
+    out.quarantine("parcel_sales", unreadable)
+
     sold = skew_join(latest.drop("parcel_number"), rentals, ADDRESS)
     # Many small files take time however few bytes they hold, so the slices must not be merged.
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
