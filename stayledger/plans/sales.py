@@ -15,13 +15,15 @@ from stayledger.functions.dates import utc_date
 from stayledger.operators import pages, registry, sales
 from stayledger.operators.sales import DEFAULT_CUTOFF
 from stayledger.plans.datasets import Datasets
-from stayledger.session import checkpointed
+from stayledger.session import checkpointed, with_settings
 from stayledger.sources.inputs import Source
 from stayledger.sources.outputs import Output
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The inverse of the greatest error in rank, as a share of the group.
 QUANTILE_ACCURACY = 2000
+# A task sorts its rows by folder unless it may open more files than there are date statuses.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def sales_ingest(
@@ -29,8 +31,9 @@ def sales_ingest(
 ) -> DataFrame:
     """Load the exports of recorded deeds and turn their mixed date texts into instants.
 
-    Writes `sales`, and copies the rows with unreadable dates to `quarantine/parcel_sales`. With
-    `strict`, such a row raises ValueError before `sales` is replaced.
+    Writes `sales` with one folder per `date_status`, so that the rows with unreadable dates are
+    copied to `quarantine/parcel_sales` without reading the others. With `strict`, such a row
+    raises ValueError before `sales` is replaced.
     """
     data, out = Datasets(spark, source), Output(spark, output)
     is_unreadable = F.col("date_status") == "unreadable"
@@ -38,7 +41,7 @@ def sales_ingest(
 
     # The new version is checked before it is marked complete, so the exports are parsed only once.
     def save_and_check(path: str) -> None:
-        typed.write.parquet(path)
+        with_settings(typed, UNSORTED_WRITE).write.partitionBy("date_status").parquet(path)
         unreadable = spark.read.schema(typed.schema).parquet(path).where(is_unreadable)
         out.quarantine("parcel_sales", unreadable.select(*data.raw("parcel_sales").columns))
         if strict and (first := unreadable.orderBy("sale_id").first()):

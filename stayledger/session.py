@@ -72,6 +72,19 @@ def prepare_session(spark: SparkSession) -> None:
         _set_if_unset(spark, BROADCAST_SETTINGS)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """`rows` in a copy of their session that has the `settings` its owner has not chosen.
+
+    Other jobs that run in the same session see no change.
+    """
+    spark = rows.sparkSession
+    # Unlike `newSession`, a clone keeps what was set while the session was running.
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    _set_if_unset(copy, settings)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(copy._jsparkSession, rows._jdf.logicalPlan()), copy)
+
+
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
